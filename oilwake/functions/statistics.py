@@ -1,37 +1,36 @@
 """Aggregates that give null, not an error or noise, where a statistic is undefined."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_PAIRS = 3
 
 
-def varies(value: str, frame: WindowSpec | None = None) -> Column:
+def varies(value: str) -> Column:
     """Whether a column takes two different values.
 
     A variance merged from partial aggregates can be a hair above zero for a constant column, so
     the extremes are compared instead.
     """
-    return _over(F.max(value), frame) > _over(F.min(value), frame)
+    return F.max(value) > F.min(value)
 
 
-def correlation(y: str, x: str, frame: WindowSpec | None = None) -> Column:
+def correlation(y: str, x: str) -> Column:
     """Pearson's correlation of two columns that are null on the same rows.
 
     Null with fewer than three pairs or if either side is constant.
     """
-    spread = _over(F.stddev_pop(y), frame) * F.sqrt(_over(F.var_pop(x), frame))
-    value = F.try_divide(_over(F.covar_pop(y, x), frame), spread)
-    return F.when(_can_fit(x, frame) & varies(y, frame), value)
+    value = F.try_divide(F.covar_pop(y, x), F.stddev_pop(y) * F.sqrt(F.var_pop(x)))
+    return F.when(_can_fit(x) & varies(y), value)
 
 
-def slope(y: str, x: str, frame: WindowSpec | None = None) -> Column:
+def slope(y: str, x: str) -> Column:
     """The least-squares slope of ``y`` on ``x``, with an intercept.
 
     Null with fewer than three pairs or a constant ``x``; exactly 0 for a constant ``y``.
     """
-    value = F.try_divide(_over(F.covar_pop(y, x), frame), _over(F.var_pop(x), frame))
-    return F.when(_can_fit(x, frame), F.when(varies(y, frame), value).otherwise(0.0))
+    value = F.try_divide(F.covar_pop(y, x), F.var_pop(x))
+    return F.when(_can_fit(x), F.when(varies(y), value).otherwise(0.0))
 
 
 def share(condition: Column) -> Column:
@@ -39,9 +38,5 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("double"))
 
 
-def _can_fit(x: str, frame: WindowSpec | None) -> Column:
-    return (_over(F.count(x), frame) >= MIN_PAIRS) & varies(x, frame)
-
-
-def _over(aggregate: Column, frame: WindowSpec | None) -> Column:
-    return aggregate if frame is None else aggregate.over(frame)
+def _can_fit(x: str) -> Column:
+    return (F.count(x) >= MIN_PAIRS) & varies(x)

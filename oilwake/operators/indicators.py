@@ -1,7 +1,7 @@
 """Technical indicators over clean bars: one row per ticker and date, each with a finite close.
 
 Periods count bars, not days, and a rolling value is null until its frame is full. Everything shares
-one shuffle and one sort by ticker and date, and no row depends on a later one.
+one shuffle by ticker, and no row depends on a later one.
 """
 
 from collections.abc import Sequence
@@ -9,54 +9,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.operators.series import last_rows, with_trailing_means
+from oilwake.operators.rolling import Rolling
 from oilwake.operators.smoothing import with_smoothed_indicators
 
 AVERAGE_PERIODS = (5, 20, 50, 200)
+BAND_PERIOD, BAND_WIDTH = 20, 2.0
+VOLUME_PERIOD = 20
+
+# The money traded in a bar, in local currency.
+TURNOVER = "close * volume"
 
 
 def with_moving_averages(bars: DataFrame, periods: Sequence[int] = AVERAGE_PERIODS) -> DataFrame:
     """Add ``ma<period>``, the simple mean close, for each period."""
-    return with_trailing_means(bars, F.col("close"), {f"ma{period}": period for period in periods})
+    rolling = Rolling()
+    return rolling.add(bars, _averages(rolling, periods))
 
 
-def with_bollinger_bands(bars: DataFrame, period: int = 20, width: float = 2.0) -> DataFrame:
+def with_bollinger_bands(
+    bars: DataFrame, period: int = BAND_PERIOD, width: float = BAND_WIDTH
+) -> DataFrame:
     """Add ``bb_upper`` and ``bb_lower``: the mean close, ``width`` population deviations away."""
-    if f"ma{period}" not in bars.columns:
-        bars = with_moving_averages(bars, [period])
-    mean, offset = F.col(f"ma{period}"), width * F.col("_deviation")
-    return (
-        bars.withColumn("_deviation", F.stddev_pop("close").over(last_rows(period)))
-        .withColumns({"bb_upper": mean + offset, "bb_lower": mean - offset})
-        .drop("_deviation")
-    )
+    rolling = Rolling()
+    return rolling.add(bars, _bands(rolling, period, width))
+
+
+def with_volume_measures(bars: DataFrame, period: int = VOLUME_PERIOD) -> DataFrame:
+    """Add ``volume_ratio`` and ``mean_turnover``, both over frames that include the current bar.
 
+    The first is volume over its mean, if that is positive; the second the mean money traded.
+    """
+    rolling = Rolling()
+    return rolling.add(bars, _volume_measures(rolling, period))
 
-def with_volume_ratio(bars: DataFrame, period: int = 20) -> DataFrame:
-    """Add ``volume_ratio``: volume over its mean, this bar included, if that mean is positive."""
-    mean = F.col("_mean_volume")
-    return (
-        with_trailing_means(bars, F.col("volume"), {"_mean_volume": period})
-        .withColumn("volume_ratio", F.when(mean > 0, F.col("volume") / mean))
-        .drop("_mean_volume")
+
+def with_indicators(bars: DataFrame) -> DataFrame:
+    """Add every column of the indicators table, and ``mean_turnover``."""
+    rolling = Rolling()
+    columns = (
+        _averages(rolling, AVERAGE_PERIODS)
+        | _bands(rolling, BAND_PERIOD, BAND_WIDTH)
+        | _volume_measures(rolling, VOLUME_PERIOD)
     )
+    return rolling.add(with_smoothed_indicators(bars), columns)
 
 
-def turnover() -> Column:
-    """The money traded in a bar, in local currency."""
-    return F.col("close") * F.col("volume")
+def _averages(rolling: Rolling, periods: Sequence[int]) -> dict[str, Column]:
+    return {f"ma{period}": rolling.mean("close", period) for period in periods}
 
 
-def with_mean_turnover(bars: DataFrame, period: int = 20) -> DataFrame:
-    """Add ``mean_turnover``, the mean money traded per bar."""
-    return with_trailing_means(bars, turnover(), {"mean_turnover": period})
+def _bands(rolling: Rolling, period: int, width: float) -> dict[str, Column]:
+    mean, offset = rolling.mean("close", period), width * F.sqrt(rolling.variance("close", period))
+    return {"bb_upper": mean + offset, "bb_lower": mean - offset}
 
 
-def with_indicators(bars: DataFrame) -> DataFrame:
-    """Add every column of the indicators table."""
-    return (
-        bars.transform(with_volume_ratio)
-        .transform(with_moving_averages)
-        .transform(with_bollinger_bands)
-        .transform(with_smoothed_indicators)
-    )
+def _volume_measures(rolling: Rolling, period: int) -> dict[str, Column]:
+    mean_volume = rolling.mean("volume", period)
+    return {
+        "volume_ratio": F.when(mean_volume > 0, F.col("volume") / mean_volume),
+        "mean_turnover": rolling.mean(TURNOVER, period),
+    }

@@ -3,14 +3,15 @@
 ``pairs`` are returns over matching intervals, from ``oil_alignment``.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oilwake.functions.statistics import MIN_PAIRS, correlation, share, slope, varies
 from oilwake.operators.date_joins import join_daily, join_date_ranges
 from oilwake.operators.oil_alignment import SECTOR
 from oilwake.operators.ranking import exact_median
-from oilwake.operators.series import by_date, last_rows
+from oilwake.operators.rolling import Rolling
+from oilwake.operators.series import by_date
 from oilwake.operators.signals import previous_day_sentiment
 
 MIN_REGRESSION_PAIRS = 30
@@ -54,17 +55,19 @@ def sensitive_stocks(
 
 
 def rolling_oil_beta(pairs: DataFrame, span: int = 60) -> DataFrame:
-    """Correlation and beta over each sector's last ``span`` pairs, once it has that many."""
-    return (
-        pairs.select(
-            *SECTOR,
-            "date",
-            F.row_number().over(by_date(*SECTOR)).alias("number"),
-            *_fit("sector_return", last_rows(span, *SECTOR)),
-        )
-        .where(F.col("number") >= span)
-        .drop("number")
-    )
+    """Correlation and beta over each sector's last ``span`` pairs, once it has that many.
+
+    Both are null while oil is constant. A constant sector has beta 0 and no correlation.
+    """
+    rolling = Rolling(*SECTOR)
+    covariance = rolling.covariance("sector_return", "oil_return", span)
+    of_oil, of_sector = (rolling.variance(name, span) for name in ("oil_return", "sector_return"))
+    fit = {
+        "is_full": covariance.isNotNull(),
+        "correlation": F.try_divide(covariance, F.sqrt(of_oil) * F.sqrt(of_sector)),
+        "beta": F.try_divide(covariance, of_oil),
+    }
+    return rolling.add(pairs, fit).where("is_full").select(*SECTOR, "date", "correlation", "beta")
 
 
 def oil_lead_lag(pairs: DataFrame, max_shift: int = 5) -> DataFrame:
@@ -139,10 +142,10 @@ def sentiment_sector_correlation(pairs: DataFrame, daily_sentiment: DataFrame) -
     )
 
 
-def _fit(response: str, frame: WindowSpec | None = None) -> list[Column]:
+def _fit(response: str) -> list[Column]:
     return [
-        correlation(response, "oil_return", frame).alias("correlation"),
-        slope(response, "oil_return", frame).alias("beta"),
+        correlation(response, "oil_return").alias("correlation"),
+        slope(response, "oil_return").alias("beta"),
     ]
 
 

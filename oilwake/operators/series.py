@@ -1,28 +1,17 @@
 """Window building blocks for series that have one row per date."""
 
-import functools
-import operator
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oilwake.functions import ColumnOrName
 from oilwake.functions.numeric import simple_return
 
-_BLOCK = 10
-
 
 def by_date(*series: str) -> WindowSpec:
     """Each series in date order; a ticker's bars unless other columns are named."""
     return Window.partitionBy(*series or ["ticker"]).orderBy("date")
 
 
-def last_rows(count: int, *series: str) -> WindowSpec:
-    """The frame of ``count`` rows that ends with the current one."""
-    return by_date(*series).rowsBetween(1 - count, Window.currentRow)
-
-
 def bar_number() -> Column:
     """A bar's place in its ticker's history, from 1."""
     return F.row_number().over(by_date())
@@ -55,33 +44,3 @@ def with_streak(bars: DataFrame, value: str, name: str) -> DataFrame:
     marked = bars.withColumns({"_bar": bar_number(), "_continues": continues})
     start = F.max(F.when(F.col("_continues"), 1).otherwise(F.col("_bar"))).over(by_date())
     return marked.withColumn(name, F.col("_bar") - start + 1).drop("_bar", "_continues")
-
-
-def with_trailing_means(bars: DataFrame, value: Column, periods: Mapping[str, int]) -> DataFrame:
-    """Add, under each name, the mean of ``value`` over that many bars; null unless all exist.
-
-    Spark re-adds a sliding frame for every row, which makes a 200-bar mean cost 200 additions.
-    Sums of 10 bars, then of 10 such sums and so on are shared instead, and a period is tiled from
-    them like the digits of a number. Unlike a difference of running totals this loses no precision
-    on long histories, and a bad print stops mattering once it leaves the frame.
-    """
-    if min(periods.values()) < 1:
-        raise ValueError(f"Periods must be at least 1: {dict(periods)}")
-    spans = [1]
-    sums = bars.withColumn("_sum1", value.cast("double"))
-    while (span := spans[-1] * _BLOCK) <= max(periods.values()):
-        sums = sums.withColumn(f"_sum{span}", _tiled_sum(span, spans))
-        spans.append(span)
-    means = {name: _tiled_sum(period, spans) / period for name, period in periods.items()}
-    return sums.withColumns(means).drop(*(f"_sum{span}" for span in spans))
-
-
-def _tiled_sum(period: int, spans: list[int]) -> Column:
-    history = by_date()
-    tiles, covered = [], 0
-    for span in reversed(spans):
-        while covered + span <= period:
-            tile = F.col(f"_sum{span}")
-            tiles.append(F.lag(tile, covered).over(history) if covered else tile)
-            covered += span
-    return functools.reduce(operator.add, tiles)

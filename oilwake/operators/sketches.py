@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oilwake.functions.tickers import market_from_ticker
-from oilwake.operators.indicators import turnover
+from oilwake.operators.indicators import TURNOVER
 from oilwake.sources.price_bars import drop_missing_close, with_trade_date
 
 # Quantiles are off by at most 1/2000 of a group's rows.
@@ -17,7 +17,8 @@ _LOG_SKETCH_SIZE = 14
 
 def turnover_quantiles(bars: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Estimated percentiles of turnover per market and month, for setting liquidity thresholds."""
-    estimates = F.percentile_approx(turnover(), [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    fractions = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx(F.expr(TURNOVER), fractions, _QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
         bars.where(F.col("volume").isNotNull())

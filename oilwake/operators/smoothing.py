@@ -1,101 +1,98 @@
-"""RSI and MACD, the two indicators that no window aggregate can express.
+"""RSI and MACD, the two indicators that feed on their own previous value.
 
-Both feed on their own previous value. They run in a vectorised function placed directly on the
-per-ticker window, which delivers each history in date order. Only bar numbers and price changes
-cross into Python, one Arrow batch at a time, and no history is ever held whole. The rows keep
-their partitioning and order, so further windows need neither a shuffle nor a sort.
+Both come down to decayed sums, ``total = decay * previous total + value``. Weighting the n-th value
+by ``decay ** -n`` turns that into a plain running sum, which a window computes in one pass. So no
+history is gathered into an array or sent to Python, and the bars stay partitioned by ticker.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.operators.series import bar_number, earlier
 
+_START = Window.unboundedPreceding
+
 
 def with_smoothed_indicators(
     bars: DataFrame, rsi_period: int = 14, fast: int = 12, slow: int = 26, signal: int = 9
 ) -> DataFrame:
-    """Add ``rsi<period>``, ``macd`` and ``macd_signal``.
+    """Add ``rsi<period>``, ``macd`` and ``macd_signal``; those not selected later cost nothing.
 
     RSI follows Wilder: gains and losses start as plain means over the first ``rsi_period`` changes,
     before which it is null, and are then smoothed by 1/period. Without any change it is 50. MACD is
     the ``fast`` minus the ``slow`` exponential average of the close, both starting at the first
     close, and its signal line is the ``signal``-bar exponential average of that.
     """
-
-    def smooth(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        rsi, macd, previous = _Rsi(rsi_period), _Macd(fast, slow, signal), 0
-        for batch in batches:
-            number, change = (column.to_numpy(zero_copy_only=False) for column in batch)
-            if np.any((number != 1) & (np.diff(number, prepend=previous) != 1)):
-                raise RuntimeError("Bars reached the smoothing step out of order")
-            previous = number[-1]
-            values = [rsi(number, change), *macd(number, change)]
-            yield pa.StructArray.from_arrays(values, ["rsi", "line", "signal"])
-
-    # Declared non-deterministic so that the optimiser moves no filter between window and function.
-    smoothed = F.arrow_udf(smooth, "rsi double, line double, signal double").asNondeterministic()
-    change = F.coalesce(F.col("close") - earlier("close"), F.lit(0.0))
+    if min(rsi_period, fast, slow, signal) < 2:
+        raise ValueError("Smoothing periods must be at least 2")
+    wilder = 1 - 1 / rsi_period
+    fast_decay, slow_decay, signal_decay = (1 - 2 / (n + 1) for n in (fast, slow, signal))
+    step, change = F.col("_step"), F.col("_change")
+    lengths = {_block_length(decay) for decay in (wilder, fast_decay, slow_decay, signal_decay)}
+
+    # The changes that seed Wilder's means are scaled up to arrive at the last of them undecayed.
+    seeded = F.when(step < rsi_period, change / F.pow(wilder, rsi_period - step)).otherwise(change)
+    # Each exponential average is tracked as its gap below the close, so large prices never cancel.
+    sums = {
+        "_gains": (F.greatest(seeded, F.lit(0.0)), wilder),
+        "_moves": (F.abs(seeded), wilder),
+        "_fast_gap": (fast_decay * change, fast_decay),
+        "_slow_gap": (slow_decay * change, slow_decay),
+    }
+    macd = F.col("_slow_gap") - F.col("_fast_gap")
+    # An unchanged close shrinks gains and moves alike, so the index holds through any halt.
+    gain_share = F.when(change != 0, F.try_divide("_gains", "_moves"))
+    so_far = Window.partitionBy("ticker").orderBy(f"_block{_block_length(wilder)}", "date")
+    held_share = F.last(gain_share, ignorenulls=True).over(so_far.rowsBetween(_START, 0))
+    rsi = F.when(step >= rsi_period, 100 * F.coalesce(held_share, F.lit(0.5)))
     return (
-        bars.withColumns({"_bar": bar_number(), "_change": change})
-        .withColumn("_smoothed", smoothed("_bar", "_change"))
-        .select(
-            *bars.columns,
-            F.col("_smoothed.rsi").alias(f"rsi{rsi_period}"),
-            F.col("_smoothed.line").alias("macd"),
-            F.col("_smoothed.signal").alias("macd_signal"),
-        )
+        bars.withColumns({"_step": bar_number() - 1, "_change": F.col("close") - earlier("close")})
+        .withColumns({f"_block{length}": F.expr(f"_step div {length}") for length in lengths})
+        .withColumns({name: value for name, (value, _) in sums.items()})
+        .transform(_accumulate, {name: decay for name, (_, decay) in sums.items()})
+        .withColumns({f"rsi{rsi_period}": rsi, "macd": macd})
+        .withColumn("macd_signal", (1 - signal_decay) * F.col("macd"))
+        .transform(_accumulate, {"macd_signal": signal_decay})
+        .select(*bars.columns, f"rsi{rsi_period}", "macd", "macd_signal")
     )
 
 
-class _DecayingSum:
-    """``total[t] = decay[t] * total[t - 1] + inflow[t]``, continued from batch to batch.
+def _accumulate(bars: DataFrame, decays: Mapping[str, float]) -> DataFrame:
+    """Replace each named column with its decayed sum; null counts as 0.
 
-    A decay of 0 starts a new series. The recurrence is solved for a whole batch by doubling its
-    reach in each step (Kogge and Stone, 1973), so there is no loop over rows or tickers.
+    The weights would overflow on a long history, so they start again in each block of bars, and the
+    total at the end of the block before is carried in.
     """
-
-    def __init__(self):
-        self._last = 0.0
-
-    def __call__(self, decay: np.ndarray, inflow: np.ndarray) -> np.ndarray:
-        total, weight = np.append(self._last, inflow), np.append(0.0, decay)
-        reach = 1
-        while reach < len(total) and (linked := weight[reach:] != 0).any():
-            # Masked, because zero times another ticker's overflow would not be zero.
-            total[reach:] += weight[reach:] * np.where(linked, total[:-reach], 0.0)
-            weight[reach:] = weight[reach:] * weight[:-reach]
-            reach *= 2
-        self._last = total[-1]
-        return total[1:]
-
-
-class _Rsi:
-    def __init__(self, period: int):
-        self._period = period
-        self._gains, self._losses = _DecayingSum(), _DecayingSum()
-
-    def __call__(self, number: np.ndarray, change: np.ndarray) -> pa.Array:
-        # Sums stand in for Wilder's means; the common factor cancels in the ratio.
-        seeding = number <= self._period + 1
-        decay = np.select([number == 1, seeding], [0.0, 1.0], 1 - 1 / self._period)
-        gains = self._gains(decay, np.maximum(change, 0.0))
-        moves = gains + self._losses(decay, np.maximum(-change, 0.0))
-        share = np.divide(gains, moves, out=np.full(len(gains), 0.5), where=moves > 0)
-        return pa.array(100 * share, mask=number <= self._period)
-
-
-class _Macd:
-    def __init__(self, fast: int, slow: int, signal: int):
-        self._rates = [2 / (period + 1) for period in (fast, slow, signal)]
-        self._fast_gap, self._slow_gap, self._signal = (_DecayingSum() for _ in range(3))
-
-    def __call__(self, number: np.ndarray, change: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        # Each average is tracked as its gap below the close, so large prices never cancel.
-        fast, slow, signal = (np.where(number == 1, 0.0, 1 - rate) for rate in self._rates)
-        line = self._slow_gap(slow, slow * change) - self._fast_gap(fast, fast * change)
-        return pa.array(line), pa.array(self._signal(signal, (1 - signal) * line))
+    weights, within_block, whole = {}, {}, {}
+    for name, decay in decays.items():
+        length = _block_length(decay)
+        block, place = f"_block{length}", f"(_step % {length})"
+        weight = weights.setdefault(f"pow({decay}D, {length // 2} - {place})", f"_weight{name}")
+        within_block[name] = F.expr(f"""
+            sum(coalesce({name}, 0) * {weight})
+                OVER (PARTITION BY ticker, {block} ORDER BY date ROWS UNBOUNDED PRECEDING)
+            / {weight}
+        """)
+        whole[name] = F.expr(f"""
+            {name} + coalesce(
+                last(if({place} = {length - 1}, {name}, NULL)) IGNORE NULLS OVER (
+                    PARTITION BY ticker ORDER BY {block}, date
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+                ) * pow({decay}D, {place} + 1),
+                0
+            )
+        """)
+    weighted = bars.withColumns({name: F.expr(sql) for sql, name in weights.items()})
+    return weighted.withColumns(within_block).withColumns(whole)
+
+
+def _block_length(decay: float) -> int:
+    """A number of bars over which a value decays by 30 to 300 powers of ten.
+
+    Then the weights fit into doubles, and blocks before the previous one are beyond their precision.
+    The length is a round number so that similar decays, such as all the usual ones, share a sort.
+    """
+    return 3 * 10 ** math.floor(math.log10(100 / -math.log10(decay)))

@@ -37,7 +37,7 @@ def golden_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that traded at least twice their usual volume, and how the price moved."""
     return (
-        indicators.with_volume_ratio(Inputs(spark, data_dir).bars())
+        indicators.with_volume_measures(Inputs(spark, data_dir).bars())
         .select("ticker", "date", "volume", "volume_ratio", past_return().alias("daily_return"))
         .where(signals.is_volume_spike())
     )
@@ -106,8 +106,7 @@ def rank_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def technical_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquid stocks of oil-sensitive sectors, ranked by their latest technical score."""
     inputs = Inputs(spark, data_dir)
-    scored = signals.with_technical_score(indicators.with_mean_turnover(inputs.bars()))
-    return screening.technical_screener(scored, inputs.sensitive_stocks())
+    return screening.technical_screener(inputs.technical_scores(), inputs.sensitive_stocks())
 
 
 def report_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps a window over a daily history since 1970 in memory; the default spills from 4,096 rows.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # A daily run generates several hundred classes; the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -7,6 +7,10 @@ from oilwake.session import build_session
 from oilwake.sinks.store import Store
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the subfolder of TEST_DATA_DIR to test on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -30,8 +34,8 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def data_dir(data_root, pytestconfig) -> str:
+    return str(data_root / pytestconfig.getoption("sample"))
 
 
 @pytest.fixture
