@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -23,7 +24,10 @@ class Folder:
         if not self.exists(subfolder):
             return []
         entries = self._files.listStatus(self._at(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, since fetching the entries one by one costs a round trip each.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

@@ -27,6 +27,11 @@ def collapse_spaces(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
+def normalise_header(name: ColumnOrName) -> Column:
+    """The spelling under which a column is looked up: ``GICS Sector`` gives ``gics_sector``."""
+    return F.translate(F.lower(name), " ", "_")
+
+
 def or_blank(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -35,15 +35,19 @@ def cluster_sectors(sensitivity: DataFrame, events: DataFrame, clusters: int = 4
 
 def sector_profiles(sensitivity: DataFrame, events: DataFrame) -> DataFrame:
     """Per sector with any correlation, one coordinate per event; 0 where it has none."""
-    names = sorted(row["event"] for row in events.select("event").collect())
-    coordinates = (
-        F.coalesce(F.max(F.when(F.col("event") == name, F.col("correlation"))), F.lit(0.0))
-        for name in names
+    by_event = F.map_from_entries(F.collect_list(F.struct("event", "correlation")))
+
+    def coordinate(event: Column) -> Column:
+        # Twelve decimals keep float noise from telling equal profiles apart.
+        return F.round(F.coalesce(F.try_element_at("by_event", event), F.lit(0.0)), 12)
+
+    return (
+        sensitivity.where(F.col("correlation").isNotNull())
+        .groupBy(*SECTOR)
+        .agg(by_event.alias("by_event"))
+        .withColumn("events", events.select(F.sort_array(F.collect_list("event"))).scalar())
+        .select(*SECTOR, F.transform("events", coordinate).alias("profile"))
     )
-    # Twelve decimals keep float noise from telling equal profiles apart.
-    profile = F.array(*(F.round(value, 12) for value in coordinates)).cast("array<double>")
-    known = sensitivity.where(F.col("correlation").isNotNull())
-    return known.groupBy(*SECTOR).agg(profile.alias("profile"))
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import functools
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +16,6 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots, as ``7203.T`` does."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def normalise_header(name: str) -> str:
-    """``GICS Sector`` gives ``gics_sector``."""
-    return name.strip().lower().replace(" ", "_")
-
-
-def normalise_headers(rows: DataFrame) -> DataFrame:
-    """Normalise every column name; of columns that then share a name the leftmost is kept."""
-    names = [normalise_header(name) for name in rows.columns]
-    numbered = rows.toDF(*(f"_{position}" for position in range(len(names))))
-    return numbered.select(*(F.col(f"_{names.index(n)}").alias(n) for n in dict.fromkeys(names)))
-
-
-def missing_columns(present: Iterable[str], required: Iterable[str]) -> list[str]:
-    return sorted(set(required) - set(present))
-
-
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table's columns, in order and type. Absent ones and unfit values become null."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(name) if name in present else F.lit(None)).try_cast(kind).alias(name)
-            for name, kind in spec.columns.items()
-        )
-    )
-
-
 def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name.
 
@@ -60,7 +28,12 @@ def union_relaxed(tables: Sequence[DataFrame]) -> DataFrame:
             types[name].add(kind)
     if mixed := {name for name, kinds in types.items() if "string" in kinds and len(kinds) > 1}:
         tables = [
-            table.withColumns({n: named(n).cast("string") for n in mixed & set(table.columns)})
+            table.withColumns({n: _named(n).cast("string") for n in mixed & set(table.columns)})
             for table in tables
         ]
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def _named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots, as ``7203.T`` does."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oilwake.operators.rolling import Rolling
+from oilwake.operators.series import latest_bars
 from oilwake.operators.smoothing import with_smoothed_indicators
 
 AVERAGE_PERIODS = (5, 20, 50, 200)
 BAND_PERIOD, BAND_WIDTH = 20, 2.0
 VOLUME_PERIOD = 20
+_LONGEST_FRAME = max(*AVERAGE_PERIODS, BAND_PERIOD, VOLUME_PERIOD)
 
 # The money traded in a bar, in local currency.
 TURNOVER = "close * volume"
@@ -45,13 +47,26 @@ def with_volume_measures(bars: DataFrame, period: int = VOLUME_PERIOD) -> DataFr
 
 def with_indicators(bars: DataFrame) -> DataFrame:
     """Add every column of the indicators table, and ``mean_turnover``."""
+    return _with_rolling_indicators(with_smoothed_indicators(bars))
+
+
+def latest_indicators(bars: DataFrame, count: int = 1) -> DataFrame:
+    """What ``with_indicators`` gives for each ticker's last ``count`` bars.
+
+    Only the smoothed indicators need the whole history; the rest is cut to the longest frame first.
+    """
+    in_reach = latest_bars(with_smoothed_indicators(bars), count + _LONGEST_FRAME - 1)
+    return latest_bars(_with_rolling_indicators(in_reach), count)
+
+
+def _with_rolling_indicators(bars: DataFrame) -> DataFrame:
     rolling = Rolling()
     columns = (
         _averages(rolling, AVERAGE_PERIODS)
         | _bands(rolling, BAND_PERIOD, BAND_WIDTH)
         | _volume_measures(rolling, VOLUME_PERIOD)
     )
-    return rolling.add(with_smoothed_indicators(bars), columns)
+    return rolling.add(bars, columns)
 
 
 def _averages(rolling: Rolling, periods: Sequence[int]) -> dict[str, Column]:

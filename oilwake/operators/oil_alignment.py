@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oilwake.functions.numeric import is_positive
 from oilwake.markets import SECTOR_WEIGHTS_SOURCE
-from oilwake.operators.date_joins import join_daily
+from oilwake.operators.date_joins import join_daily, join_date_ranges
 from oilwake.operators.series import by_date
 
 SECTOR = ("market", "sector")
@@ -42,6 +42,15 @@ def align_with_oil(
     )
 
 
+def oil_around(oil: DataFrame, events: DataFrame) -> DataFrame:
+    """The oil prices that returns dated within the event windows can start or end on.
+
+    Aligning with these drops the decades between events before anything is shuffled.
+    """
+    widened = events.withColumn("start_date", F.date_sub("start_date", MAX_RETURN_DAYS))
+    return join_date_ranges(oil, widened).select(*oil.columns).distinct()
+
+
 def align_oil_sector(indices: DataFrame, oil: DataFrame, crude: str = "wti") -> DataFrame:
     """Every sector index beside oil. Weight snapshots share the table but are not levels."""
     levels = indices.where(~F.col("source").eqNullSafe(SECTOR_WEIGHTS_SOURCE))

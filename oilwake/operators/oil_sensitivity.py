@@ -3,12 +3,12 @@
 ``pairs`` are returns over matching intervals, from ``oil_alignment``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.functions.statistics import MIN_PAIRS, correlation, share, slope, varies
 from oilwake.operators.date_joins import join_daily, join_date_ranges
-from oilwake.operators.oil_alignment import SECTOR
+from oilwake.operators.oil_alignment import SECTOR, oil_around, sector_pairs, stock_pairs
 from oilwake.operators.ranking import exact_median
 from oilwake.operators.rolling import Rolling
 from oilwake.operators.series import by_date
@@ -20,17 +20,48 @@ MIN_REGRESSION_PAIRS = 30
 _COLLINEAR = 0.999999
 
 
-def sector_sensitivity(pairs: DataFrame, events: DataFrame) -> DataFrame:
+def sector_sensitivity(
+    indices: DataFrame, oil: DataFrame, events: DataFrame, crude: str = "wti"
+) -> DataFrame:
     """Correlation and beta of each sector against oil within each event window."""
+    pairs = sector_pairs(indices, oil_around(oil, events), crude)
     return join_date_ranges(pairs, events).groupBy(*SECTOR, "event").agg(*_fit("sector_return"))
 
 
-def stock_sensitivity(pairs: DataFrame, events: DataFrame) -> DataFrame:
+def stock_sensitivity(
+    bars: DataFrame, oil: DataFrame, events: DataFrame, crude: str = "wti"
+) -> DataFrame:
     """Correlation and beta of each single stock against oil within each event window."""
-    in_events = join_date_ranges(pairs, events)
+    in_events = join_date_ranges(stock_pairs(bars, oil_around(oil, events), crude), events)
     return in_events.groupBy("ticker", "event").agg(_count("pairs"), *_fit("stock_return"))
 
 
+def sensitivity_persistence(sensitivity: DataFrame, events: DataFrame) -> DataFrame:
+    """Per market and event, how well its sectors' betas agree with those of earlier events.
+
+    The screener assumes that past shocks tell how a sector will take the next one; this tests it. A
+    sector's expected beta is its mean over the events that had ended before this one began.
+    """
+    # Each fit is a result on its event's last day and a question on the eve of its first day.
+    sector = Window.partitionBy(*SECTOR).orderBy("day")
+    days = F.create_map(F.lit(True), F.col("end_date"), F.lit(False), F.date_sub("start_date", 1))
+    beta, expected = F.col("beta"), F.col("expected")
+    return (
+        sensitivity.where(beta.isNotNull())
+        .join(events, "event")
+        .select("*", F.explode(days).alias("is_result", "day"))
+        .withColumn("expected", F.avg(F.when(F.col("is_result"), beta)).over(sector))
+        .where(~F.col("is_result") & expected.isNotNull())
+        .groupBy("market", "event")
+        .agg(
+            _count("sectors"),
+            correlation("beta", "expected").alias("correlation"),
+            share(F.signum(beta) == F.signum(expected)).alias("share_same_sign"),
+            F.avg(F.abs(beta - expected)).alias("mean_abs_error"),
+        )
+    )
+
+
 def sensitive_stocks(
     universe: DataFrame,
     sensitivity: DataFrame,
@@ -142,6 +173,23 @@ def sentiment_sector_correlation(pairs: DataFrame, daily_sentiment: DataFrame) -
     )
 
 
+def keyword_burst_response(pairs: DataFrame, bursts: DataFrame) -> DataFrame:
+    """What each sector and oil did on the days that follow a burst of news about a keyword."""
+    next_day = F.date_add("date", 1).alias("date")
+    keywords = F.collect_set("keyword").alias("keywords")
+    return (
+        join_daily(pairs, bursts.where("is_burst").groupBy(next_day).agg(keywords))
+        .withColumn("keyword", F.explode("keywords"))
+        .groupBy("keyword", *SECTOR)
+        .agg(
+            _count("days"),
+            F.avg("sector_return").alias("mean_sector_return"),
+            F.avg("oil_return").alias("mean_oil_return"),
+            share(F.col("sector_return") > 0).alias("share_up"),
+        )
+    )
+
+
 def _fit(response: str) -> list[Column]:
     return [
         correlation(response, "oil_return").alias("correlation"),

@@ -33,9 +33,10 @@ def forward_return(bars: int) -> Column:
     return simple_return(later("close", bars), "close")
 
 
-def latest_bars(bars: DataFrame) -> DataFrame:
-    """Each ticker's last bar, found in the sort order that its indicators already use."""
-    return bars.withColumn("_next", later("date")).where(F.col("_next").isNull()).drop("_next")
+def latest_bars(bars: DataFrame, count: int = 1) -> DataFrame:
+    """Each ticker's last ``count`` bars, found in the sort order that its indicators already use."""
+    marked = bars.withColumn("_followed", later("date", count))
+    return marked.where(F.col("_followed").isNull()).drop("_followed")
 
 
 def with_streak(bars: DataFrame, value: str, name: str) -> DataFrame:

@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.functions.statistics import MIN_PAIRS, share
+from oilwake.operators.date_joins import join_daily
 from oilwake.operators.indicators import AVERAGE_PERIODS, with_moving_averages
+from oilwake.operators.price_audit import BAD_PRINT_FACTOR
 from oilwake.operators.ranking import rank_spans
-from oilwake.operators.series import forward_return
+from oilwake.operators.screening import rank_stocks
+from oilwake.operators.sectors import BASE_LEVEL
+from oilwake.operators.series import by_date, forward_return
 from oilwake.operators.signals import SIGNALS, VOTES, crosses_above
+from oilwake.workspace import materialise
 
 
 def signal_forward_returns(scored: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
@@ -103,5 +108,34 @@ def score_rank_correlation(scored: DataFrame, horizon: int = 5) -> DataFrame:
     )
 
 
+def top_stock_backtest(scored: DataFrame, by: str = "technical_score", top: int = 10) -> DataFrame:
+    """What holding each day's ``top`` stocks for one bar would have earned, per market and date.
+
+    Stocks are weighted equally and trading is free. The yardstick is the mean return of all stocks
+    of the market, and both levels start from 100. Returns into or out of a bad print are left out;
+    a day without any other holding earns nothing.
+    """
+    day, history = ["market", "date"], by_date("market")
+    change = forward_return(1)
+    believable = (change > 1 / BAD_PRINT_FACTOR - 1) & (change < BAD_PRINT_FACTOR - 1)
+    bars = materialise(scored.select(*day, "ticker", by, F.when(believable, change).alias("change")))
+    held = rank_stocks(bars, by, top).groupBy(*day)
+    portfolio = held.agg(
+        F.count("change").cast("int").alias("holdings"),
+        F.coalesce(F.avg("change"), F.lit(0.0)).alias("portfolio_return"),
+    )
+    market = bars.dropna(subset="change").groupBy(*day).agg(F.avg("change").alias("market_return"))
+    levels = {
+        f"{side}_level": BASE_LEVEL * F.product(1 + F.col(f"{side}_return")).over(history)
+        for side in ("portfolio", "market")
+    }
+    peak = F.greatest(F.max("portfolio_level").over(history), F.lit(BASE_LEVEL))
+    return (
+        join_daily(portfolio, market, day)
+        .withColumns(levels)
+        .withColumn("drawdown", 1 - F.col("portfolio_level") / peak)
+    )
+
+
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from oilwake.functions.numeric import is_above, is_below
 from oilwake.operators.date_joins import join_daily
-from oilwake.operators.indicators import with_indicators
-from oilwake.operators.series import earlier, past_return, with_streak
+from oilwake.operators.indicators import latest_indicators, with_indicators
+from oilwake.operators.series import earlier, latest_bars, past_return, with_streak
 
 SIGNALS = ("momentum", "cross", "volume", "rsi", "band")
 VOTES = tuple(f"{signal}_vote" for signal in SIGNALS)
@@ -48,18 +48,14 @@ def with_technical_score(
     bars: DataFrame, weights: Mapping[str, float] = EQUAL_WEIGHTS
 ) -> DataFrame:
     """Add the indicators, the five votes and their weighted mean, which lies from -1 to 1."""
-    if set(weights) - set(SIGNALS) or not any(weights.values()):
-        raise ValueError(f"Give a non-zero weight to some of {SIGNALS}, not {dict(weights)}")
-    votes = {
-        "momentum_vote": momentum_vote(),
-        "cross_vote": _vote(crosses_above()),
-        "volume_vote": _vote(is_volume_spike()),
-        "rsi_vote": rsi_vote(),
-        "band_vote": band_vote(),
-    }
-    total = sum(F.col(f"{signal}_vote") * weight for signal, weight in weights.items())
-    score = total / sum(map(abs, weights.values()))
-    return with_indicators(bars).withColumns(votes).withColumn("technical_score", score)
+    return _with_votes(with_indicators(bars), weights)
+
+
+def latest_technical_score(
+    bars: DataFrame, weights: Mapping[str, float] = EQUAL_WEIGHTS
+) -> DataFrame:
+    """What ``with_technical_score`` gives for each ticker's last bar, without scoring the rest."""
+    return latest_bars(_with_votes(latest_indicators(bars, MOMENTUM_BARS + 1), weights))
 
 
 def previous_day_sentiment(daily_sentiment: DataFrame) -> DataFrame:
@@ -107,6 +103,21 @@ def signal_changes(scores: DataFrame) -> DataFrame:
     )
 
 
+def _with_votes(indicators: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    if set(weights) - set(SIGNALS) or not any(weights.values()):
+        raise ValueError(f"Give a non-zero weight to some of {SIGNALS}, not {dict(weights)}")
+    votes = {
+        "momentum_vote": momentum_vote(),
+        "cross_vote": _vote(crosses_above()),
+        "volume_vote": _vote(is_volume_spike()),
+        "rsi_vote": rsi_vote(),
+        "band_vote": band_vote(),
+    }
+    total = sum(F.col(f"{signal}_vote") * weight for signal, weight in weights.items())
+    score = total / sum(map(abs, weights.values()))
+    return indicators.withColumns(votes).withColumn("technical_score", score)
+
+
 def _vote(bullish: Column, bearish: Column | None = None) -> Column:
     vote = F.when(bullish, 1)
     return (vote if bearish is None else vote.when(bearish, -1)).otherwise(0)

@@ -1,13 +1,15 @@
 """Parsing landed downloads, without writing any table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from oilwake.operators.batches import oil_batch, sector_index_batch
 from oilwake.queries.inputs import Inputs
 from oilwake.schemas import PAYLOADS, PRICE_FRAMES, WORKBOOKS
 from oilwake.sources import constituents, html_pages, price_frames
+from oilwake.sources.index_csv import parse_index_csv
 from oilwake.sources.outcomes import response_outcomes
 from oilwake.sources.rss import first_seen, parse_rss
+from oilwake.sources.sector_weights import parse_sector_weights
 from oilwake.sources.series_json import parse_series_json
 from oilwake.sources.workbooks import parse_workbooks
 
@@ -28,6 +30,30 @@ def ingest_series_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.reported_rows().drop("fetched_at")
 
 
+def oil_full_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed WTI and Brent prices side by side in date order, null where one has no print."""
+    parsed = parse_series_json(Inputs(spark, data_dir).read(PAYLOADS))
+    return oil_batch(parsed.rows).orderBy("date")
+
+
+def ingest_index_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One close of the headline index per date, out of overlapping wide downloads."""
+    parsed = price_frames.parse_index_frames(Inputs(spark, data_dir).read(PRICE_FRAMES))
+    return sector_index_batch(parsed.rows, parsed.id_column)
+
+
+def ingest_index_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One level per sector index and date, out of overlapping CSV histories."""
+    parsed = parse_index_csv(Inputs(spark, data_dir).read(PAYLOADS))
+    return sector_index_batch(parsed.rows, parsed.id_column)
+
+
+def ingest_sector_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weight per sector and fetch day, out of the exchange's workbooks."""
+    parsed = parse_sector_weights(Inputs(spark, data_dir).read(WORKBOOKS))
+    return sector_index_batch(parsed.rows, parsed.id_column)
+
+
 def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headings and table rows of every landed page, in document order."""
     return html_pages.html_table_rows(Inputs(spark, data_dir).read(PAYLOADS))
@@ -57,7 +83,8 @@ def constituents_html_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rss(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feed item, as the first poll that carried it had it."""
     items = first_seen(parse_rss(Inputs(spark, data_dir).read(PAYLOADS)).reported_rows())
-    return items.select("id", "published", "source", "title", F.col("fetched_at").alias("first_seen"))
+    items = items.withColumnRenamed("fetched_at", "first_seen")
+    return items.select("id", "published", "source", "title", "first_seen")
 
 
 def source_fault_isolation(spark: SparkSession, data_dir: str) -> DataFrame:

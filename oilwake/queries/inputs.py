@@ -59,7 +59,8 @@ class Inputs(Landing):
         return sector_pairs(self.read(SECTOR_INDICES), self.read(RAW_OIL_PRICES))
 
     def sector_sensitivity(self) -> DataFrame:
-        return sector_sensitivity(self.sector_pairs(), self.read(EVENT_WINDOWS))
+        return sector_sensitivity(*map(self.read, (SECTOR_INDICES, RAW_OIL_PRICES, EVENT_WINDOWS)))
 
     def sensitive_stocks(self) -> DataFrame:
-        return sensitive_stocks(self.read(UNIVERSE), self.sector_sensitivity(), self.read(SECTOR_MAP))
+        sensitivity = self.sector_sensitivity()
+        return sensitive_stocks(self.read(UNIVERSE), sensitivity, self.read(SECTOR_MAP))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oilwake.operators import oil_events, oil_sensitivity
-from oilwake.operators.oil_alignment import stock_pairs
+from oilwake.operators.news import keyword_bursts, keyword_filter
 from oilwake.plans import analytics
 from oilwake.queries.inputs import Inputs
 from oilwake.schemas import EVENT_WINDOWS, RAW_OIL_PRICES, SECTOR_INDICES, SECTOR_SENSITIVITY
@@ -32,8 +32,15 @@ def sensitive_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_oil_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each single stock's correlation and beta against oil in every shock."""
     inputs = Inputs(spark, data_dir)
-    pairs = stock_pairs(inputs.bars(), inputs.read(RAW_OIL_PRICES))
-    return oil_sensitivity.stock_sensitivity(pairs, inputs.read(EVENT_WINDOWS))
+    oil, events = inputs.read(RAW_OIL_PRICES), inputs.read(EVENT_WINDOWS)
+    return oil_sensitivity.stock_sensitivity(inputs.bars(), oil, events)
+
+
+def sensitivity_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sectors' oil betas in earlier shocks foretold those in each later one."""
+    inputs = Inputs(spark, data_dir)
+    sensitivity = inputs.sector_sensitivity()
+    return oil_sensitivity.sensitivity_persistence(sensitivity, inputs.read(EVENT_WINDOWS))
 
 
 def event_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +80,10 @@ def sentiment_sector_correlation(spark: SparkSession, data_dir: str) -> DataFram
     inputs = Inputs(spark, data_dir)
     pairs = inputs.sector_pairs()
     return oil_sensitivity.sentiment_sector_correlation(pairs, inputs.daily_sentiment())
+
+
+def keyword_burst_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sector and oil move on the day after a keyword bursts into the news."""
+    inputs = Inputs(spark, data_dir)
+    bursts = keyword_bursts(keyword_filter(inputs.stories()))
+    return oil_sensitivity.keyword_burst_response(inputs.sector_pairs(), bursts)

@@ -22,12 +22,22 @@ def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_audit.price_quality_audit(Inputs(spark, data_dir).read(PRICE_BARS))
 
 
+def bad_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars whose close is not positive, or jumps fivefold for a single day."""
+    return price_audit.bad_prints(Inputs(spark, data_dir).bars())
+
+
 def sector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sector of the universe, how many tickers and bars are held, over which dates."""
     inputs = Inputs(spark, data_dir)
     return price_audit.sector_coverage(bar_dates(inputs.read(PRICE_BARS)), inputs.read(UNIVERSE))
 
 
+def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of each market, numbered, with how many tickers have a bar on each."""
+    return price_audit.trading_calendar(bar_dates(Inputs(spark, data_dir).read(PRICE_BARS)))
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a ticker has no bars although its market traded."""
     return price_audit.trading_gaps(bar_dates(Inputs(spark, data_dir).read(PRICE_BARS)))
@@ -46,6 +56,11 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history.price_revisions(bar_versions(Inputs(spark, data_dir).read(PRICE_BARS)))
 
 
+def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and dividends that show in the restated closes, with their factors."""
+    return price_history.price_adjustments(price_revisions(spark, data_dir))
+
+
 def prices_as_known(spark: SparkSession, data_dir: str, moment: datetime = KNOWN_AT) -> DataFrame:
     """The bars as they were known at a past moment, beside their closes as restated since."""
     versions = bar_versions(Inputs(spark, data_dir).read(PRICE_BARS))

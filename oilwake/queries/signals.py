@@ -11,6 +11,7 @@ from oilwake.operators.smoothing import with_smoothed_indicators
 from oilwake.plans import analytics
 from oilwake.queries.inputs import Inputs
 from oilwake.schemas import SCORES, UNIVERSE
+from oilwake.sinks.html_report import report_pages
 from oilwake.sinks.report import CsvReport
 from oilwake.workspace import new_folder
 
@@ -54,8 +55,9 @@ def bollinger_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that close outside their Bollinger bands."""
     return (
         indicators.with_bollinger_bands(Inputs(spark, data_dir).bars())
-        .select("ticker", "date", "close", "bb_upper", "bb_lower", signals.band_vote().alias("vote"))
+        .withColumn("vote", signals.band_vote())
         .where(F.col("vote") != 0)
+        .select("ticker", "date", "close", "bb_upper", "bb_lower", "vote")
     )
 
 
@@ -106,7 +108,8 @@ def rank_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def technical_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """The liquid stocks of oil-sensitive sectors, ranked by their latest technical score."""
     inputs = Inputs(spark, data_dir)
-    return screening.technical_screener(inputs.technical_scores(), inputs.sensitive_stocks())
+    latest = signals.latest_technical_score(inputs.bars())
+    return screening.technical_screener(latest, inputs.sensitive_stocks())
 
 
 def report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +121,12 @@ def report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read(rows.schema)
 
 
+def report_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's top stocks as a self-contained web page."""
+    inputs = Inputs(spark, data_dir)
+    return report_pages(inputs.final_scores(), inputs.read(UNIVERSE))
+
+
 def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's daily health: members rising, falling and above their 200-bar average."""
     inputs = Inputs(spark, data_dir)
@@ -137,3 +146,8 @@ def score_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossover_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of the four moving averages, compared as a crossover signal."""
     return signal_evaluation.crossover_period_sweep(Inputs(spark, data_dir).bars())
+
+
+def top_stock_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each day's ten best-scoring stocks would have earned against their market."""
+    return signal_evaluation.top_stock_backtest(Inputs(spark, data_dir).technical_scores())

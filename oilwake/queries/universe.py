@@ -3,7 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oilwake.operators import universe
+from oilwake.plans.loads import member_prices
 from oilwake.queries.inputs import Inputs
+from oilwake.schemas import PRICE_BARS, PRICE_FRAMES
+
+
+def universe_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three landed constituent lists merged to one row per ticker, by list priority."""
+    return universe.build_universe(Inputs(spark, data_dir).constituents().rows)
+
+
+def prices_for_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that a price load brings: long and wide downloads of the latest crawl's members."""
+    inputs = Inputs(spark, data_dir)
+    listed = inputs.constituents().reported_rows()
+    return member_prices(listed, inputs.read(PRICE_BARS), inputs.read(PRICE_FRAMES))
 
 
 def universe_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:

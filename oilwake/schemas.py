@@ -16,6 +16,11 @@ class TableSpec:
     key: tuple[str, ...] = ()
     clustered_by: str | None = None
 
+    @property
+    def id_column(self) -> str:
+        """The first column, which identifies a row of a landed response table."""
+        return next(iter(self.columns))
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())

@@ -7,14 +7,14 @@ replaced key are rewritten, so adding new days rewrites nothing. One writer per
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oilwake.filesystem import Folder
-from oilwake.operators.columns import empty_table
+from oilwake.operators.columns import empty_table, union_relaxed
 from oilwake.schemas import TableSpec
 from oilwake.sinks.versions import Draft, Version, latest_version, superseded_files
 
@@ -67,11 +67,12 @@ class KeyedTable:
         self._key = list(spec.key)
         self._seed = seed
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
+    def create(self, copy_seed: bool = False) -> None:
+        """Create the table unless it exists; ``copy_seed`` does not wait for the first write."""
         with Draft(self._folder) as draft:
-            if draft.base.number == 0 and self._seed is None:
-                draft.publish([], self.spec.ddl)
+            if draft.base.number == 0 and (self._seed is None or copy_seed):
+                files = [] if self._seed is None else self._save(draft, self._seed)
+                draft.publish(files, asdict(self.spec))
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
@@ -109,7 +110,7 @@ class KeyedTable:
             if audit.replaced and mode == "append":
                 raise KeyViolation(f"{self.spec.name}: {audit.replaced} keys are already stored")
             kept_files = self._files_without(draft, incoming, audit.hit_files)
-            draft.publish(kept_files + new_files, self.spec.ddl)
+            draft.publish(kept_files + new_files, asdict(self.spec))
         log.info("%s: wrote %d rows, replacing %d", self.spec.name, audit.rows, audit.replaced)
         kept = self._scan(kept_files)
         return Write(self.spec, audit.rows, audit.replaced, incoming, kept, before)
@@ -120,40 +121,37 @@ class KeyedTable:
             hits = self._rows_by_file(draft.base).join(keys, self._key, "left_semi")
             hit_files = {row["_file"] for row in hits.select("_file").distinct().collect()}
             if hit_files:
-                draft.publish(self._files_without(draft, keys, hit_files), self.spec.ddl)
+                draft.publish(self._files_without(draft, keys, hit_files), asdict(self.spec))
 
     def compact(self) -> None:
         """Rewrite the table into well-sized files, after many small writes."""
         with Draft(self._folder) as draft:
-            draft.publish(self._save(draft, self._rows_by_file(draft.base)), self.spec.ddl)
+            draft.publish(self._save(draft, self._rows_by_file(draft.base)), asdict(self.spec))
 
     def superseded_files(self) -> list[str]:
         """Files that the table no longer needs."""
         return superseded_files(self._folder)
 
     def _audit(self, incoming: DataFrame, stored: DataFrame) -> _Audit:
-        """Check the batch's keys. Only one summary row per hit file leaves the cluster."""
+        """Check the batch's keys. Only one count per defect and per hit file leaves the cluster.
+
+        The batch is already on disk, so Spark knows its size. It broadcasts a small one, and then
+        the table is scanned for hits but not shuffled.
+        """
         null_key = F.array_contains(F.array(*map(F.isnull, self._key)), True)
-        by_file = (
-            incoming.groupBy(*self._key)
-            .agg(F.count("*").alias("_copies"))
-            .join(self._within_dates(stored, incoming), self._key, "left")
-            .groupBy("_file")
-            .agg(
-                F.count("*").alias("keys"),
-                F.count_if(null_key).alias("null"),
-                F.count_if(F.col("_copies") > 1).alias("repeated"),
-            )
-            .collect()
-        )
+        state = F.when(null_key, "null").when(F.count("*") > 1, "repeated").otherwise("sound")
+        keys = incoming.groupBy(*self._key).agg(state.alias("_state")).select("_state")
+        hits = self._within_dates(stored, incoming).join(incoming, self._key, "left_semi")
+        tallies = union_relaxed([keys, hits.select("_file")]).groupBy("_state", "_file").count()
+        counts = {(state, file): count for state, file, count in tallies.collect()}
         for defect in ("null", "repeated"):
-            if count := sum(row[defect] for row in by_file):
+            if count := counts.get((defect, None)):
                 raise KeyViolation(f"{self.spec.name}: the batch has {count} {defect} keys")
-        hits = {row["_file"]: row["keys"] for row in by_file if row["_file"] is not None}
-        return _Audit(sum(row["keys"] for row in by_file), sum(hits.values()), set(hits))
+        rows = counts.pop(("sound", None), 0)
+        return _Audit(rows, sum(counts.values()), {file for _, file in counts})
 
     def _files_without(self, draft: Draft, keys: DataFrame, hit: Collection[str]) -> list[str]:
-        """Files that hold every stored row but those of ``keys``, which lie in the files ``hit``."""
+        """Files with every stored row but those of ``keys``, which lie in the files ``hit``."""
         untouched = [file for file in draft.base.files if basename(file) not in hit]
         if self._reads_seed(draft.base):
             touched = self._seed

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oilwake.filesystem import Folder
 from oilwake.operators.columns import union_relaxed
 from oilwake.schemas import STORE_TABLES, TableSpec
 from oilwake.sinks.keyed_table import KeyedTable
+from oilwake.sinks.versions import latest_version
 from oilwake.sources.landing import Landing
 
 
@@ -27,13 +29,20 @@ class Store:
         seed = self._seed.read(spec) if self._seed and self._seed.has(spec) else None
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec, seed)
 
+    def written_table(self, name: str) -> KeyedTable:
+        """Any table that has been written here, those that streams keep included."""
+        version = latest_version(Folder(self.spark, f"{self.root}/{name}"))
+        if version.number == 0:
+            raise FileNotFoundError(f"There is no table {name} in {self.root}")
+        return self.table(TableSpec(**version.layout))
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def create_tables(self) -> None:
+    def create_tables(self, copy_seeds: bool = False) -> None:
         """Create those of the eight tables that are absent; the others keep their rows."""
         for spec in STORE_TABLES:
-            self.table(spec).create()
+            self.table(spec).create(copy_seeds)
 
     def snapshot(self) -> dict[str, DataFrame]:
         """The eight tables as of now, by name."""

@@ -8,7 +8,7 @@ number. Published files are never changed or removed.
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from oilwake.filesystem import Folder
 
@@ -23,14 +23,16 @@ class Version:
 
     number: int = 0
     files: tuple[str, ...] = ()
+    layout: dict = field(default_factory=dict)
 
 
 def latest_version(folder: Folder) -> Version:
     published = [name for name in folder.names("versions") if name.endswith(".json")]
     if not published:
         return Version()
-    files = json.loads(folder.read_text(f"versions/{published[-1]}"))["files"]
-    return Version(int(published[-1].removesuffix(".json")), tuple(files))
+    content = json.loads(folder.read_text(f"versions/{published[-1]}"))
+    number = int(published[-1].removesuffix(".json"))
+    return Version(number, tuple(content["files"]), content["layout"])
 
 
 def superseded_files(folder: Folder) -> list[str]:
@@ -62,11 +64,11 @@ class Draft:
         writer.save(self._folder.join(subfolder))
         return _parts(self._folder, subfolder)
 
-    def publish(self, files: list[str], columns: str) -> None:
-        """Make ``files``, whose schema is ``columns``, the content of the folder in one rename."""
+    def publish(self, files: list[str], layout: dict) -> None:
+        """Make ``files``, described by ``layout``, the content of the folder in one rename."""
         pending = f"versions/{uuid.uuid4().hex}.pending"
         self._unpublished.append(pending)
-        self._folder.write_text(pending, json.dumps({"columns": columns, "files": files}, indent=1))
+        self._folder.write_text(pending, json.dumps({"layout": layout, "files": files}, indent=1))
         # If the rename raises, it may still have happened, and then the files must stay.
         written, self._unpublished = self._unpublished, []
         if not self._folder.rename(pending, f"versions/{self.base.number + 1:010d}.json"):

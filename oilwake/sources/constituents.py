@@ -12,6 +12,7 @@ from oilwake.functions.text import (
     blank_sentinels,
     clean_heading,
     collapse_spaces,
+    normalise_header,
     or_blank,
     strip_text,
 )
@@ -75,7 +76,7 @@ def parse_member_tables(payloads: DataFrame) -> Parsed:
     rows = page_nodes(of_kind(payloads, "table_html"), strip_fragments=False).withColumn(
         "cells", F.when(in_member_table, F.transform("cells", collapse_spaces))
     )
-    names = F.transform("cells", lambda cell: F.translate(F.lower(cell), " ", "_"))
+    names = F.transform("cells", normalise_header)
     fields = fields_by_header(rows, page.orderBy("position"), names, MEMBER_TABLE_HEADERS)
     candidates = fields.withColumn("ticker", us_ticker("symbol"))
     return _members(candidates, "payload_id", "position", US, SP_500)

@@ -12,7 +12,7 @@ log = logging.getLogger(__name__)
 
 
 class Landing:
-    """A read-only folder with one ``<table>.parquet`` file or subfolder per table."""
+    """A folder with one ``<table>.parquet`` file or subfolder per table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -20,11 +20,14 @@ class Landing:
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no landing folder at {root}")
 
+    def path(self, spec: TableSpec) -> str:
+        return self._folder.join(f"{spec.name}.parquet")
+
     def has(self, spec: TableSpec) -> bool:
         return self._folder.exists(f"{spec.name}.parquet")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(self._folder.join(f"{spec.name}.parquet"))
+        return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """For loads, which go on when a downloader delivered nothing at all."""
