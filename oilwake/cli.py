@@ -144,7 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--data", required=True, help="the folder of <table>.parquet tables")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "queries:\n" + "\n".join(
-        f"  {name}\n      {inspect.getdoc(function).splitlines()[0].replace('%', '%%')}"
+        f"  {name}\n      {inspect.getdoc(function).splitlines()[0]}"
         for name, function in all_queries().items()
     )
     return parser

@@ -49,9 +49,9 @@ def to_trade_date(stamp: ColumnOrName) -> Column:
 
 def parse_rfc822(text: ColumnOrName) -> Column:
     """Read a feed date such as ``Fri, 30 Aug 2024 08:39:00 EDT`` as an instant, else null."""
-    day, month, year, hour, minute, second, zone = (
-        F.regexp_extract(F.upper(text), _RFC_822, group) for group in range(1, 8)
-    )
+    # One match puts all parts between commas; text of any other form leaves them empty.
+    parts = F.regexp_replace(F.upper(text), rf"{_RFC_822}|(?s)\A.*", "$1,$2,$3,$4,$5,$6,$7")
+    day, month, year, hour, minute, second, zone = (F.split(parts, ",")[n] for n in range(7))
     century = F.when(F.length(year) == 4, 0).when(year < "50", 2000).otherwise(1900)
     clock = F.try_make_timestamp(
         F.nullif(century + year.try_cast("int"), F.lit(0)),

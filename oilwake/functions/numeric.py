@@ -45,7 +45,9 @@ def parse_decimal(text: ColumnOrName) -> Column:
     Padding, a sign, an exponent and the digits of any script are accepted. Text that only Spark's
     own cast would take, such as ``5d``, ``0x1p3`` or ``nan``, is not.
     """
-    plain = F.translate(strip_text(text), *_digit_translation())
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, *_digit_translation())
+    plain = strip_text(F.when(is_ascii, as_column(text)).otherwise(translated))
     return finite(F.regexp_extract(plain, _DECIMAL, 0).try_cast("double"))
 
 

@@ -11,20 +11,22 @@ from oilwake.functions import ColumnOrName, as_column
 MISSING_MARKERS = ("nan", "None", "NaN")
 
 # Decorations of a sector heading: edit or footnote links, and a member count such as （10銘柄）.
-_BRACKETED_LINK = r"\[.*?\]"
+# A bracket that never closes is captured and put back, so that it is scanned only once.
+_BRACKETED_LINK = r"\[[^\]\n]*+\]|(\[[^\]\n]*+)"
 _MEMBER_COUNT = r"(?U)[（(]\d+銘柄[）)]"
 
-WORD = r"[\p{L}\p{N}]+"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def strip_text(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; ``trim`` leaves tabs, U+00A0 and U+3000."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def collapse_spaces(text: ColumnOrName) -> Column:
     """Turn each run of Unicode white space into one space and strip the ends."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " "))
 
 
 def normalise_header(name: ColumnOrName) -> Column:
@@ -44,13 +46,13 @@ def blank_sentinels(text: ColumnOrName, markers: Iterable[str] = MISSING_MARKERS
 
 def clean_heading(heading: ColumnOrName) -> Column:
     """The sector name in a page heading: ``食品（10銘柄）[編集]`` gives ``食品``."""
-    without_links = F.regexp_replace(heading, _BRACKETED_LINK, "")
+    without_links = F.regexp_replace(heading, _BRACKETED_LINK, "$1")
     return strip_text(F.regexp_replace(without_links, _MEMBER_COUNT, ""))
 
 
 def words(text: ColumnOrName) -> Column:
     """The runs of letters and digits, lower-cased, in order; none for null."""
-    runs = F.regexp_extract_all(or_blank(text), F.lit(WORD), 0)
+    runs = F.regexp_extract_all(or_blank(text), F.lit(_WORD), 0)
     return F.transform(runs, lambda run: F.lower(run))
 
 

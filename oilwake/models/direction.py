@@ -37,7 +37,7 @@ def forecast_direction(
         with_indicators(inputs).select(
             "ticker",
             "date",
-            *(F.coalesce(finite(value), F.lit(0.0)).alias(name) for name, value in features.items()),
+            *(F.coalesce(finite(features[name]), F.lit(0.0)).alias(name) for name in features),
             F.when(later("date", horizon) < cutoff, rose).alias("label"),
         )
     )

@@ -38,7 +38,8 @@ def oil_batch(
         series_id.isin(*series.values()) & date_range(start, end, include_fetch_day=True)
     )
     columns = (
-        F.max(F.when(series_id == code, F.col("value"))).alias(name) for name, code in series.items()
+        F.max(F.when(series_id == code, F.col("value"))).alias(name)
+        for name, code in series.items()
     )
     prints = latest_response_wins(wanted, ["series_id", "date"], "payload_id")
     return prints.groupBy("date").agg(*columns)

@@ -14,9 +14,9 @@ def join_daily(
 ) -> DataFrame:
     """Join a table with at most one row per date, or per date and each of the two markets.
 
-    This is the only place that forces a broadcast. The calendar bounds such a table at 36,525 rows
-    a century however much data it summarises, which the planner cannot know. The large side keeps
-    its partitioning, and no crowded date is shuffled into one task.
+    The calendar bounds such a table at 36,525 rows a century however much data it summarises, which
+    the planner cannot know, so it is always broadcast. The large side keeps its partitioning, and
+    no crowded date is shuffled into one task.
     """
     return rows.join(F.broadcast(daily), on, how)
 

@@ -37,7 +37,7 @@ def with_publication_day(stories: DataFrame) -> DataFrame:
 def keyword_bursts(
     matches: DataFrame, baseline_days: int = 28, factor: int = 3, min_stories: int = 5
 ) -> DataFrame:
-    """Stories per keyword and day, flagged where they reach ``factor`` times the recent daily mean."""
+    """Stories per keyword and day, flagged from ``factor`` times the recent daily mean up."""
     days_before = (
         Window.partitionBy("keyword").orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
     )

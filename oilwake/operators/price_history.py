@@ -46,7 +46,7 @@ def price_adjustments(
 ) -> DataFrame:
     """The splits and dividends behind the ``price_revisions``, one row per ticker and download.
 
-    An adjustment rescales all older closes alike, so it shows as at least ``min_bars`` bars restated
+    An adjustment rescales all older closes alike, so it shows as ``min_bars`` or more bars restated
     together, by their median ``factor``. It is a ``split`` from ``min_split`` times up or down;
     a smaller step down is a ``dividend`` and a smaller step up a ``correction``.
     """

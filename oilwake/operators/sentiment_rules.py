@@ -143,7 +143,8 @@ def _longest_matches(tokens: DataFrame, entries: DataFrame) -> DataFrame:
         F.slice("ahead", 1, length) == F.col("phrase")
     )
     in_title = Window.partitionBy("id").orderBy("index", length.desc())
-    reached = F.max(F.col("index") + length).over(in_title.rowsBetween(Window.unboundedPreceding, -1))
+    before = in_title.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.col("index") + length).over(before)
     only_negates = (F.col("word0") == "no") & F.lead("valence").over(in_title).isNotNull()
     return (
         tokens.withColumn("ahead", ahead)

@@ -34,7 +34,7 @@ def forward_return(bars: int) -> Column:
 
 
 def latest_bars(bars: DataFrame, count: int = 1) -> DataFrame:
-    """Each ticker's last ``count`` bars, found in the sort order that its indicators already use."""
+    """Each ticker's last ``count`` bars, found in the order that its windows already use."""
     marked = bars.withColumn("_followed", later("date", count))
     return marked.where(F.col("_followed").isNull()).drop("_followed")
 

@@ -118,7 +118,8 @@ def top_stock_backtest(scored: DataFrame, by: str = "technical_score", top: int
     day, history = ["market", "date"], by_date("market")
     change = forward_return(1)
     believable = (change > 1 / BAD_PRINT_FACTOR - 1) & (change < BAD_PRINT_FACTOR - 1)
-    bars = materialise(scored.select(*day, "ticker", by, F.when(believable, change).alias("change")))
+    outcome = F.when(believable, change).alias("change")
+    bars = materialise(scored.select(*day, "ticker", by, outcome))
     held = rank_stocks(bars, by, top).groupBy(*day)
     portfolio = held.agg(
         F.count("change").cast("int").alias("holdings"),

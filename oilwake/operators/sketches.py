@@ -30,7 +30,7 @@ def turnover_quantiles(bars: DataFrame, percents: Sequence[int] = (10, 50, 90, 9
 
 
 def active_tickers(downloads: DataFrame) -> DataFrame:
-    """Landed rows, and estimated distinct tickers and bars, per market and year with ``ALL`` totals.
+    """Landed rows, and estimated distinct tickers and bars, per market and year and for ``ALL``.
 
     Totals merge the sketches of the finest groups, so the rows are read once. A merged theta sketch
     depends only on the set of values, not on their order or how often they were downloaded.

@@ -92,7 +92,7 @@ def _accumulate(bars: DataFrame, decays: Mapping[str, float]) -> DataFrame:
 def _block_length(decay: float) -> int:
     """A number of bars over which a value decays by 30 to 300 powers of ten.
 
-    Then the weights fit into doubles, and blocks before the previous one are beyond their precision.
+    Then the weights fit into doubles, and blocks before the previous one are below their precision.
     The length is a round number so that similar decays, such as all the usual ones, share a sort.
     """
     return 3 * 10 ** math.floor(math.log10(100 / -math.log10(decay)))

@@ -12,7 +12,8 @@ _USES = re.compile(r"-- uses: (.+)")
 
 
 def names() -> set[str]:
-    return {file.name.removesuffix(".sql") for file in _FILES.iterdir() if file.name.endswith(".sql")}
+    files = (file.name for file in _FILES.iterdir())
+    return {name.removesuffix(".sql") for name in files if name.endswith(".sql")}
 
 
 def statement(name: str) -> str:

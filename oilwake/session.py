@@ -12,12 +12,18 @@ _SETTINGS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     # A daily run generates several hundred classes; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bars compress to a few bytes each but cost many windows, so even small partitions earn a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording the Python call site of every column takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create the session. The master and the sizing normally come from ``spark-submit``.
 
     No result depends on these settings; the library works in any session that it is handed.

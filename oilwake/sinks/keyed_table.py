@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oilwake.filesystem import Folder
+from oilwake.operators.broadcasts import broadcast_if_small
 from oilwake.operators.columns import empty_table, union_relaxed
 from oilwake.schemas import TableSpec
 from oilwake.sinks.versions import Draft, Version, latest_version, superseded_files
@@ -44,13 +45,6 @@ class Write:
         return self.kept.withColumn("action", F.lit("kept")).unionByName(incoming)
 
 
-@dataclass(frozen=True)
-class _Audit:
-    rows: int
-    replaced: int
-    hit_files: set[str]
-
-
 class KeyedTable:
     """One table of the store.
 
@@ -103,17 +97,19 @@ class KeyedTable:
             before = stored.drop("_file")
             new_files = self._save(draft, batch)
             incoming = self._scan(new_files)
-            audit = self._audit(incoming, stored)
-            if audit.rows == 0:
+            rows = incoming.count()
+            if rows == 0:
                 log.info("%s: empty batch, nothing written", self.spec.name)
                 return Write(self.spec, 0, 0, self._scan([]), before, before)
-            if audit.replaced and mode == "append":
-                raise KeyViolation(f"{self.spec.name}: {audit.replaced} keys are already stored")
-            kept_files = self._files_without(draft, incoming, audit.hit_files)
+            keys = broadcast_if_small(incoming.select(*self._key), rows)
+            hits = self._audit(incoming, keys, stored)
+            replaced = sum(hits.values())
+            if replaced and mode == "append":
+                raise KeyViolation(f"{self.spec.name}: {replaced} keys are already stored")
+            kept_files = self._files_without(draft, keys, hits)
             draft.publish(kept_files + new_files, asdict(self.spec))
-        log.info("%s: wrote %d rows, replacing %d", self.spec.name, audit.rows, audit.replaced)
-        kept = self._scan(kept_files)
-        return Write(self.spec, audit.rows, audit.replaced, incoming, kept, before)
+        log.info("%s: wrote %d rows, replacing %d", self.spec.name, rows, replaced)
+        return Write(self.spec, rows, replaced, incoming, self._scan(kept_files), before)
 
     def delete(self, keys: DataFrame) -> None:
         """Drop the rows with these keys; keys that are not stored are ignored."""
@@ -132,23 +128,22 @@ class KeyedTable:
         """Files that the table no longer needs."""
         return superseded_files(self._folder)
 
-    def _audit(self, incoming: DataFrame, stored: DataFrame) -> _Audit:
-        """Check the batch's keys. Only one count per defect and per hit file leaves the cluster.
+    def _audit(self, incoming: DataFrame, keys: DataFrame, stored: DataFrame) -> dict[str, int]:
+        """Refuse null and repeated keys, and count the ``keys`` that each stored file holds.
 
-        The batch is already on disk, so Spark knows its size. It broadcasts a small one, and then
-        the table is scanned for hits but not shuffled.
+        Only those counts leave the cluster. For a small batch the table is scanned, not shuffled.
         """
         null_key = F.array_contains(F.array(*map(F.isnull, self._key)), True)
-        state = F.when(null_key, "null").when(F.count("*") > 1, "repeated").otherwise("sound")
-        keys = incoming.groupBy(*self._key).agg(state.alias("_state")).select("_state")
-        hits = self._within_dates(stored, incoming).join(incoming, self._key, "left_semi")
-        tallies = union_relaxed([keys, hits.select("_file")]).groupBy("_state", "_file").count()
-        counts = {(state, file): count for state, file, count in tallies.collect()}
-        for defect in ("null", "repeated"):
-            if count := counts.get((defect, None)):
-                raise KeyViolation(f"{self.spec.name}: the batch has {count} {defect} keys")
-        rows = counts.pop(("sound", None), 0)
-        return _Audit(rows, sum(counts.values()), {file for _, file in counts})
+        defect = F.when(null_key, "null").when(F.count("*") > 1, "repeated").alias("_defect")
+        defects = incoming.groupBy(*self._key).agg(defect).select("_defect").dropna()
+        hits = self._within_dates(stored, incoming).join(keys, self._key, "left_semi")
+        findings = union_relaxed([defects, hits.select("_file")]).groupBy("_defect", "_file")
+        counts = {}
+        for kind, file, count in findings.count().collect():
+            if kind is not None:
+                raise KeyViolation(f"{self.spec.name}: the batch has {count} {kind} keys")
+            counts[file] = count
+        return counts
 
     def _files_without(self, draft: Draft, keys: DataFrame, hit: Collection[str]) -> list[str]:
         """Files with every stored row but those of ``keys``, which lie in the files ``hit``."""
@@ -170,7 +165,8 @@ class KeyedTable:
             month = F.trunc(self.spec.clustered_by, "month")
             rows = rows.withColumn("_month", month).hint("rebalance", "_month").drop("_month")
         else:
-            rows = rows.hint("rebalance")
+            # By key and not in turns, so that a task that is run again sends each row the same way.
+            rows = rows.hint("rebalance", *self._key)
         return draft.save(rows.write.format("parquet"))
 
     def _within_dates(self, stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -84,7 +84,11 @@ def parse_member_tables(payloads: DataFrame) -> Parsed:
 
 def parse_constituents(payloads: DataFrame, workbooks: DataFrame) -> Parsed:
     """The rows of all three lists, with the page's or workbook's id as ``source_id``."""
-    lists = parse_sectioned_pages(payloads), parse_listings(workbooks), parse_member_tables(payloads)
+    lists = (
+        parse_sectioned_pages(payloads),
+        parse_listings(workbooks),
+        parse_member_tables(payloads),
+    )
     records = [each.records.withColumnRenamed(each.id_column, "source_id") for each in lists]
     return Parsed("constituent lists", "source_id", union_relaxed(records))
 

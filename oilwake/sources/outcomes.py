@@ -37,8 +37,8 @@ def _outcomes(
     parsers: Sequence[Callable[[DataFrame], Parsed]],
 ) -> DataFrame:
     answered = responses.where(~fetch_failed())
-    records = union_relaxed([parse(answered).records.select(id_column, "problem") for parse in parsers])
-    tallies = records.groupBy(id_column).agg(
+    records = [parse(answered).records.select(id_column, "problem") for parse in parsers]
+    tallies = union_relaxed(records).groupBy(id_column).agg(
         F.count_if(F.col("problem").isNull()).alias("rows"), F.min("problem").alias("problem")
     )
     row_count = F.coalesce("rows", F.lit(0))

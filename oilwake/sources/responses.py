@@ -46,8 +46,9 @@ class Parsed:
         """Log and return the number of rejects for each of the few possible problems."""
         summary = self.rejects.groupBy("problem").agg(F.count("*"), F.min(self.id_column))
         counts = {}
-        for problem, count, example in sorted(summary.collect()):
-            log.warning("%s: %d x %s (first %s %s)", self.name, count, problem, self.id_column, example)
+        for problem, count, first in sorted(summary.collect()):
+            example = f"{self.id_column} {first}"
+            log.warning("%s: %d x %s (first %s)", self.name, count, problem, example)
             counts[problem] = count
         return counts
 

@@ -23,7 +23,8 @@ def parse_workbooks(workbooks: DataFrame) -> Parsed:
     error cells are null.
     """
     bodies = usable_bodies(workbooks, "workbook_id")
-    records = parse_bodies(bodies, _first_sheet, "sheet_row int, cells array<string>", "empty sheet")
+    fields = "sheet_row int, cells array<string>"
+    records = parse_bodies(bodies, _first_sheet, fields, "empty sheet")
     return Parsed("workbooks", "workbook_id", records)
 
 

@@ -112,9 +112,10 @@ def _sheet_rows(body: bytes) -> list[tuple[int, list]]:
     for row in tags(targets[tags("workbook.xml", "sheet")[0].getAttribute("r:id")], "row"):
         cells = [None] * 26
         for cell in row.getElementsByTagName("c"):
-            kind, stored = cell.getAttribute("t"), "".join(map(_dom_text, cell.getElementsByTagName("v")))
+            kind, column = cell.getAttribute("t"), ord(cell.getAttribute("r")[0]) - ord("A")
+            stored = "".join(map(_dom_text, cell.getElementsByTagName("v")))
             value = shared[int(stored)] if kind == "s" else rich_text(cell) or stored
-            cells[ord(cell.getAttribute("r")[0]) - ord("A")] = value if value and kind != "e" else None
+            cells[column] = value if value and kind != "e" else None
         while cells and cells[-1] is None:
             cells.pop()
         if cells:
@@ -169,7 +170,8 @@ class Expected:
                 body = (_elements("tbody", table[2]) or [table])[0]
                 for cells in map(_cells, _elements("tr", body[2])):
                     if len(cells) > 1 and len(cells[0]) == 4 and cells[0].isdecimal():
-                        rows.append(_member(payload, f"{cells[0]}.T", cells[1], sector, "Nikkei225"))
+                        ticker = f"{cells[0]}.T"
+                        rows.append(_member(payload, ticker, cells[1], sector, "Nikkei225"))
         return first_of_each(rows, "payload_id", "ticker")
 
     @cached_property
@@ -233,7 +235,8 @@ class Expected:
     def universe_market_counts(self) -> list[dict]:
         counts = []
         for day in {row["day"] for row in self.listed}:
-            rows = first_of_each((r for r in self.listed if r["day"] == day), "ticker", "index_name")
+            crawl = (row for row in self.listed if row["day"] == day)
+            rows = first_of_each(crawl, "ticker", "index_name")
             tickers = [row["ticker"] for row in rows]
             markets = [row["market"] for row in first_of_each(rows, "ticker")]
             counts.append(
@@ -254,10 +257,12 @@ class Expected:
             rows, running = [row for row in self.listed if row["index_name"] == index_name], {}
             for day in sorted({row["day"] for row in rows}):
                 members = {row["ticker"] for row in rows if row["day"] == day}
-                periods += [running.pop(left) | {"valid_to": day} for left in set(running) - members]
+                for ticker in set(running) - members:
+                    periods.append(running.pop(ticker) | {"valid_to": day})
                 for ticker in members:
                     start = {"index_name": index_name, "ticker": ticker, "valid_from": day}
-                    running.setdefault(ticker, start | {"valid_to": None, "crawls": 0})["crawls"] += 1
+                    running.setdefault(ticker, start | {"valid_to": None, "crawls": 0})
+                    running[ticker]["crawls"] += 1
             periods += running.values()
         return periods
 
@@ -268,8 +273,8 @@ class Expected:
             label = (row["cells"][0] or "").strip()
             weights = [value for value in map(number, row["cells"][1:]) if value and value > 0]
             if weights and not re.fullmatch(r"|nan|None|[\d.]*\d[\d.]*", label):
-                found = {"date": row["fetched_at"].date(), "sector": label, "index_value": weights[0]}
-                rows.append(row | found | {"market": "JP", "source": "JPX"})
+                found = {"market": "JP", "sector": label, "index_value": weights[0]}
+                rows.append(row | found | {"date": row["fetched_at"].date(), "source": "JPX"})
         return rows
 
     @property

@@ -1,6 +1,7 @@
 """Small hand-made inputs. All tickers, names, pages and headlines in the tests are made up."""
 
 import io
+import json
 import zipfile
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from oilwake.schemas import RAW_PRICES, TableSpec
 
 NAN, INF = float("nan"), float("inf")
+WTI, BRENT = "DCOILWTICO", "DCOILBRENTEU"
 
 
 def day(number: int) -> date:
@@ -47,6 +49,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else row for row in ordered]
 
 
+def in_order(rows: DataFrame) -> dict[str, list]:
+    """Each column of one series as a list in date order."""
+    return rows.toArrow().sort_by("date").to_pydict()
+
+
 def land(folder: Path, spec: TableSpec, rows: list[dict | tuple] | pa.Table) -> None:
     """Deliver one more file of a table to a landing folder."""
     target = folder / f"{spec.name}.parquet"
@@ -62,6 +69,12 @@ def download(ticker: str, day_number: int, close, fetched: int = 900, **others)
     return defaults | {"ticker": ticker, "bar_time": bar_time, "close": close} | others
 
 
+def frame(number: int, tickers: list, header: list[tuple], records: list[tuple]) -> dict:
+    """A landed wide download, fetched on day 900."""
+    layout = {"tickers": tickers, "header": header, "records": records}
+    return {"frame_id": number, "fetched_at": at(900)} | layout
+
+
 def history(spark: SparkSession, closes: dict[str, list], volumes: list | None = None) -> DataFrame:
     """Clean bars on consecutive days, from each ticker's list of closes."""
     rows = [
@@ -84,6 +97,13 @@ def response(number: int, kind: str, body, fetched: int = 900, **others) -> dict
     return ids | {"kind": kind, "source": "wire", "status": 200, "body": body} | others
 
 
+def series(number: int, series_id: str, prints: dict[int, str], fetched: int = 900) -> dict:
+    """A landed JSON response with a value for each day number."""
+    observations = [{"date": str(day(n)), "value": value} for n, value in prints.items()]
+    body = json.dumps({"observations": observations})
+    return response(number, "series_json", body, fetched, source=series_id)
+
+
 def sighting(entry_id: int, story: str, title, published, fetched=None, **others) -> dict:
     times = {"published": published, "fetched_at": fetched or published}
     return {"entry_id": entry_id, "id": story, "source": "wire", "title": title} | times | others

@@ -1,10 +1,12 @@
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from oilwake.session import build_session
 from oilwake.sinks.store import Store
+from oilwake.sinks.versions import Draft
 
 
 def pytest_addoption(parser):
@@ -41,3 +43,34 @@ def data_dir(data_root, pytestconfig) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    original = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash_on_write():
+    """A context in which every write to the named table fails just before it is published."""
+    publish = Draft.publish
+
+    def crashing(table_name: str):
+        def publish_or_crash(draft: Draft, files: list[str], layout: dict) -> None:
+            if files and layout.get("name") == table_name:
+                raise OSError(f"Simulated crash while writing {table_name}")
+            publish(draft, files, layout)
+
+        return mock.patch.object(Draft, "publish", publish_or_crash)
+
+    return crashing
