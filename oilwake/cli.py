@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oilwake.functions.tickers import market_from_ticker
-from oilwake.plans.analytics import refresh_indicators
+from oilwake.operators.columns import union_relaxed
+from oilwake.plans.analytics import refresh_indicators, stored_bars
 from oilwake.plans.daily import run_daily_signals
 from oilwake.plans.foundation import ALL_LOADS, FOUNDATION_LOADS, run_data_foundation
 from oilwake.queries.catalogue import all_queries
-from oilwake.schemas import PRICE_BARS, SCORES, UNIVERSE
+from oilwake.schemas import PRICE_BARS, PRICE_FRAMES, SCORES, UNIVERSE
 from oilwake.session import build_session
 from oilwake.sinks.html_report import report_pages
 from oilwake.sinks.report import CsvReport
 from oilwake.sinks.store import Store
 from oilwake.sources.files import RESPONSE_TABLES, land_response_files
 from oilwake.sources.landing import Landing
+from oilwake.sources.price_bars import bar_versions
+from oilwake.sources.price_frames import parse_stock_frames
 from oilwake.streaming.jobs import STREAMS
 
 Options = argparse.Namespace
@@ -56,9 +59,11 @@ def daily(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
-    """Recompute only the indicators that downloads since a given moment can have changed."""
-    downloads = Landing(spark, options.landing).read(PRICE_BARS)
-    refresh_indicators(Store(spark, options.store), downloads, options.since)
+    """After a price load, recompute the indicators that downloads since a moment have changed."""
+    store, landed = Store(spark, options.store), Landing(spark, options.landing).read_or_empty
+    versions = [bar_versions(landed(PRICE_BARS)), parse_stock_frames(landed(PRICE_FRAMES)).rows]
+    changes = union_relaxed(versions).where(F.col("fetched_at") >= options.since)
+    refresh_indicators(store, stored_bars(store), changes)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -69,7 +74,7 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
-    """Answer a Spark SQL question about the eight tables."""
+    """Answer a Spark SQL question about the stored tables."""
     return Store(spark, options.store).sql(options.question)
 
 
@@ -85,7 +90,9 @@ def page(spark: SparkSession, options: Options) -> None:
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Rewrite a table into well-sized files and print the files that it no longer needs."""
-    table = Store(spark, options.store).written_table(options.table)
+    tables = Store(spark, options.store).written_tables()
+    if (table := tables.get(options.table)) is None:
+        raise SystemExit(f"There is no table {options.table}; choose from {sorted(tables)}")
     table.compact()
     for path in table.superseded_files():
         print(path)

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.functions.statistics import MIN_PAIRS, correlation, share, slope, varies
+from oilwake.operators.broadcasts import broadcast_if_small
 from oilwake.operators.date_joins import join_daily, join_date_ranges
 from oilwake.operators.oil_alignment import SECTOR, oil_around, sector_pairs, stock_pairs
 from oilwake.operators.ranking import exact_median
 from oilwake.operators.rolling import Rolling
 from oilwake.operators.series import by_date
 from oilwake.operators.signals import previous_day_sentiment
+from oilwake.workspace import materialise
 
 MIN_REGRESSION_PAIRS = 30
 
@@ -135,7 +137,7 @@ def oil_beta_net_of_market(pairs: DataFrame, min_pairs: int = MIN_REGRESSION_PAI
     null if a regressor is constant or the two are collinear.
     """
     interval = ["market", "date", "previous_date"]
-    market_returns = exact_median(pairs, interval, "sector_return", "market_return")
+    medians = materialise(exact_median(pairs, interval, "sector_return", "market_return"))
     sector, oil, market = "sector_return", "oil_return", "market_return"
     var_oil, var_market, overlap = F.var_pop(oil), F.var_pop(market), F.covar_pop(oil, market)
     with_oil, with_market = F.covar_pop(sector, oil), F.covar_pop(sector, market)
@@ -147,7 +149,7 @@ def oil_beta_net_of_market(pairs: DataFrame, min_pairs: int = MIN_REGRESSION_PAI
     market_beta = F.try_divide(with_market * var_oil - with_oil * overlap, determinant)
     alpha = F.avg(sector) - oil_beta * F.avg(oil) - market_beta * F.avg(market)
     return (
-        pairs.join(market_returns, interval)
+        pairs.join(broadcast_if_small(medians, medians.count()), interval)
         .groupBy(*SECTOR)
         .agg(
             _count("pairs"),

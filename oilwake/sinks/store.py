@@ -29,12 +29,12 @@ class Store:
         seed = self._seed.read(spec) if self._seed and self._seed.has(spec) else None
         return KeyedTable(self.spark, f"{self.root}/{spec.name}", spec, seed)
 
-    def written_table(self, name: str) -> KeyedTable:
-        """Any table that has been written here, those that streams keep included."""
-        version = latest_version(Folder(self.spark, f"{self.root}/{name}"))
-        if version.number == 0:
-            raise FileNotFoundError(f"There is no table {name} in {self.root}")
-        return self.table(TableSpec(**version.layout))
+    def written_tables(self) -> dict[str, KeyedTable]:
+        """Every table that has been written here, those that streams keep included, by name."""
+        folders = Folder(self.spark, self.root).names()
+        versions = (latest_version(Folder(self.spark, f"{self.root}/{name}")) for name in folders)
+        specs = (TableSpec(**version.layout) for version in versions if "key" in version.layout)
+        return {spec.name: self.table(spec) for spec in specs}
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -49,9 +49,10 @@ class Store:
         return {spec.name: self.read(spec) for spec in STORE_TABLES}
 
     def sql(self, question: str) -> DataFrame:
-        """Run Spark SQL with the eight tables registered as temporary views under their names."""
-        for name, rows in self.snapshot().items():
-            rows.createOrReplaceTempView(name)
+        """Run Spark SQL with every table registered as a temporary view under its name."""
+        tables = {spec.name: self.table(spec) for spec in STORE_TABLES} | self.written_tables()
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)
         return self.spark.sql(question)
 
     def growth_since(self, earlier: Mapping[str, DataFrame]) -> DataFrame:

@@ -47,6 +47,7 @@ class Draft:
 
     def __init__(self, folder: Folder):
         self.base = latest_version(folder)
+        self._name = f"{self.base.number + 1:010d}"
         self._folder = folder
         self._unpublished: list[str] = []
 
@@ -59,7 +60,7 @@ class Draft:
 
     def save(self, writer) -> list[str]:
         """Run a configured ``DataFrameWriter`` into a new subfolder and name the files it made."""
-        subfolder = f"data/{uuid.uuid4().hex}"
+        subfolder = f"data/{self._name}-{uuid.uuid4().hex}"
         self._unpublished.append(subfolder)
         writer.save(self._folder.join(subfolder))
         return _parts(self._folder, subfolder)
@@ -71,7 +72,7 @@ class Draft:
         self._folder.write_text(pending, json.dumps({"layout": layout, "files": files}, indent=1))
         # If the rename raises, it may still have happened, and then the files must stay.
         written, self._unpublished = self._unpublished, []
-        if not self._folder.rename(pending, f"versions/{self.base.number + 1:010d}.json"):
+        if not self._folder.rename(pending, f"versions/{self._name}.json"):
             self._unpublished = written
             raise ConcurrentWriteError(f"{self._folder.path} changed during this write")
 

@@ -97,7 +97,9 @@ class _Outline(HTMLParser):
         self._end_fragment()
 
     def close(self):
-        super().close()
+        # The unparsed rest of a page that is cut off inside a tag or a comment is not text.
+        if not self.rawdata.startswith("<"):
+            super().close()
         self._end_fragment()
 
     def _open_in(self, table: _Table, tag: str) -> None:

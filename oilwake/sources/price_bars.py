@@ -48,10 +48,6 @@ def bar_dates(downloads: DataFrame) -> DataFrame:
     return bar_versions(downloads).select(*RAW_PRICES.key).distinct()
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    return first_per_key(versions, RAW_PRICES.key, descending(*VERSION))
-
-
 def conform_ohlcv(rows: DataFrame, *carried: str) -> DataFrame:
     """The ``carried`` columns, then those of the price table: no NaN, and whole volumes."""
     return rows.select(
@@ -72,4 +68,5 @@ def ingest_prices(
     Versions are resolved by ticker and date, not by ticker, so a ticker that is downloaded again
     and again is spread over the cluster and has shrunk to its history before any window sees it.
     """
-    return conform_ohlcv(newest_versions(bar_versions(downloads, start, end)))
+    versions = bar_versions(downloads, start, end)
+    return conform_ohlcv(first_per_key(versions, RAW_PRICES.key, descending(*VERSION)))

@@ -1,10 +1,8 @@
 """Whole jobs and the command line, on a tiny made-up market of two stocks."""
 
-from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from oilwake import cli, schemas
 from oilwake.operators.indicators import with_indicators
@@ -15,7 +13,6 @@ from oilwake.sinks.keyed_table import KeyViolation
 from oilwake.sinks.report import CsvReport
 from oilwake.sinks.store import Store
 from oilwake.sources.landing import Landing
-from oilwake.sources.price_bars import ingest_prices
 from tests import builders
 from tests.builders import WTI, day, download, history, land, response, values
 from tests.compare import assert_same_rows
@@ -113,16 +110,16 @@ def test_appending_takes_only_new_days_and_refuses_the_same_batch_twice(spark, s
 
 
 def test_a_refresh_equals_a_rebuild_but_writes_only_what_changed(spark, store):
-    rows = [download(ticker, n, float(n), fetched=50) for ticker in ("AAA", "BBB") for n in DAYS]
-    downloads = builders.table(spark, schemas.PRICE_BARS, [*rows, download("AAA", 28, 1.0)])
-    since = datetime(2025, 1, 1, tzinfo=UTC)
-    analytics.build_indicators(store, ingest_prices(downloads.where(F.col("fetched_at") < since)))
+    analytics.build_indicators(store, history(spark, {"AAA": DAYS, "BBB": DAYS}))
+    bars = history(spark, {"AAA": [1 if n == 28 else n for n in DAYS], "BBB": DAYS})
+    changes = builders.table(spark, "ticker string, date date", [("AAA", day(28))] * 2)
+    rebuilt = with_indicators(bars).select(*schemas.INDICATORS.columns).toArrow()
 
-    write = analytics.refresh_indicators(store, downloads, since)
+    for _ in range(2):
+        write = analytics.refresh_indicators(store, bars, changes)
 
-    assert values(write.batch, "ticker", "date") == [("AAA", day(n)) for n in (28, 29, 30)]
-    rebuilt = with_indicators(ingest_prices(downloads)).select(*schemas.INDICATORS.columns)
-    assert_same_rows(store.read(schemas.INDICATORS), rebuilt)
+        assert values(write.batch, "ticker", "date") == [("AAA", day(n)) for n in (28, 29, 30)]
+        assert_same_rows(store.read(schemas.INDICATORS), rebuilt)
 
 
 def test_the_command_line_goes_from_exports_and_files_to_an_answer(spark, tmp_path, capsys):

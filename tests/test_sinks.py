@@ -97,12 +97,10 @@ def test_only_files_that_hold_a_replaced_key_are_rewritten(quotes, batch):
 def test_deleting_and_compacting_keep_the_other_rows(store, quotes, batch):
     quotes.append(batch(("c", day(2), 3.0)))
     quotes.delete(batch(("a", day(1)), ("never stored", day(1))))
-    store.written_table("quotes").compact()
-    assert values(quotes.read(), "ticker") == ["b", "c"]
+    store.written_tables()["quotes"].compact()
+    assert values(store.sql("SELECT ticker FROM quotes")) == ["b", "c"]
     assert len(quotes.read().inputFiles()) == 1
     assert len(quotes.superseded_files()) == 3
-    with pytest.raises(FileNotFoundError):
-        store.written_table("unheard_of")
 
 
 def test_the_second_of_two_concurrent_writers_is_refused(spark, tmp_path, batch):
@@ -131,8 +129,8 @@ def test_a_store_adopts_exports_without_changing_them(spark, tmp_path):
     found = store.sql("SELECT ticker, market FROM universe ANTI JOIN scores USING (ticker)")
     assert values(found) == [("AAA", "US"), ("BBB", "JP")]
     assert files_in(tmp_path / "exports") == exports
-    for spec in STORE_TABLES:
-        assert store.written_table(spec.name).read().dtypes == list(spec.columns.items())
+    layouts = {name: dict(each.read().dtypes) for name, each in store.written_tables().items()}
+    assert layouts == {spec.name: spec.columns for spec in STORE_TABLES}
 
 
 def test_a_csv_report_round_trips_awkward_text_and_replaces_its_predecessor(spark, tmp_path):

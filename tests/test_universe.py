@@ -1,5 +1,7 @@
 """Constituent lists and the universe built from them. All pages and companies are made up."""
 
+import pytest
+
 from oilwake.operators import universe
 from oilwake.schemas import PAYLOADS, WORKBOOKS
 from oilwake.sources.constituents import parse_listings, parse_member_tables, parse_sectioned_pages
@@ -39,6 +41,12 @@ def test_a_page_is_flattened_despite_comments_scripts_and_unclosed_tags(spark):
     ]
 
 
+@pytest.mark.parametrize("ending", ["", "<td cla", "</t", "<!-- <b></b><td>b", "<script>b"])
+def test_a_page_may_be_cut_off_anywhere(spark, ending):
+    rows = html_table_rows(page(spark, "table_html", "<table><tr><td>A&T", ending))
+    assert values(rows, "cells") == [["A&T"]]
+
+
 def test_members_take_their_sector_from_the_last_heading_before_their_table(spark):
     markup = (
         sector_table(["1001", "Before any heading"]),
