@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 250_000
 
 
+def is_small(count: int) -> bool:
+    return count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` narrow rows for a broadcast join, or for a sort-merge join if they are many.
 
     Left to itself Spark goes by file size, which understates well-compressed keys many times over.
     """
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if is_small(count) else rows.hint("merge")

@@ -118,7 +118,7 @@ def report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = screening.top_stocks_report(inputs.final_scores(), inputs.read(UNIVERSE))
     report = CsvReport(spark, new_folder(spark, "report"))
     report.write(rows.sortWithinPartitions("date", "market", "rank"))
-    return report.read(rows.schema)
+    return report.read()
 
 
 def report_html(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 class TableSpec:
     """A table's name, its column types in order and, if it is keyed, its key.
 
-    ``clustered_by`` names a date or timestamp column of the key. Written files are grouped by its
-    month, so that a write to recent dates leaves the files of other months alone.
+    ``clustered_by`` names the key column by which written files are grouped, by month if it is a
+    date. A write to a few months or series then leaves the files of all others alone.
     """
 
     name: str
@@ -117,7 +117,7 @@ SECTOR_INDICES = TableSpec(
     "sector_indices",
     {"date": "date", **strings("market", "sector"), "index_value": "double", "source": "string"},
     key=("market", "sector", "date"),
-    clustered_by="date",
+    clustered_by="sector",
 )
 INDICATORS = TableSpec(
     "indicators",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oilwake.filesystem import Folder
-from oilwake.operators.broadcasts import broadcast_if_small
+from oilwake.operators.broadcasts import broadcast_if_small, is_small
 from oilwake.operators.columns import empty_table, union_relaxed
 from oilwake.schemas import TableSpec
 from oilwake.sinks.versions import Draft, Version, latest_version, superseded_files
@@ -28,7 +28,11 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class Write:
-    """What one write did. The DataFrames read written files and stay valid after later writes."""
+    """What one write did. The DataFrames read written files and stay valid after later writes.
+
+    ``batch`` holds the ``rows`` that came in, of which ``replaced`` had a stored key. ``before`` is
+    the table as it was, and ``kept`` the part of it that remains.
+    """
 
     spec: TableSpec
     rows: int
@@ -41,8 +45,9 @@ class Write:
         """The table after the write, each row marked ``inserted``, ``replaced`` or ``kept``."""
         key = list(self.spec.key)
         stored = self.before.select(*key, F.lit("replaced").alias("action"))
-        incoming = self.batch.join(stored, key, "left").fillna("inserted", "action")
-        return self.kept.withColumn("action", F.lit("kept")).unionByName(incoming)
+        incoming = self.batch.join(broadcast_if_small(stored, stored.count()), key, "left")
+        kept = self.kept.withColumn("action", F.lit("kept"))
+        return kept.unionByName(incoming.fillna("inserted", "action"))
 
 
 class KeyedTable:
@@ -63,18 +68,20 @@ class KeyedTable:
 
     def create(self, copy_seed: bool = False) -> None:
         """Create the table unless it exists; ``copy_seed`` does not wait for the first write."""
-        with Draft(self._folder) as draft:
-            if draft.base.number == 0 and (self._seed is None or copy_seed):
-                files = [] if self._seed is None else self._save(draft, self._seed)
-                draft.publish(files, asdict(self.spec))
+        with Draft(self._folder, asdict(self.spec)) as draft:
+            if self._reads_seed(draft.base):
+                if copy_seed:
+                    draft.publish(self._save_clustered(draft, self._seed))
+            elif draft.base.number == 0:
+                draft.publish([])
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
         return self._rows_by_file(latest_version(self._folder)).drop("_file")
 
     def read_near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``batch``, going by the dates it spans."""
-        return self._within_dates(self.read(), batch)
+        """The stored rows that could share a key with ``batch``, going by the range it spans."""
+        return self._rows_by_file(latest_version(self._folder), near=batch).drop("_file")
 
     def upsert(self, batch: DataFrame) -> Write:
         """Add the rows; one whose key is stored replaces that whole row, nulls included."""
@@ -92,98 +99,103 @@ class KeyedTable:
         """
         if mode not in ("upsert", "append"):
             raise ValueError(f"Unknown write mode {mode!r}; use 'upsert' or 'append'")
-        with Draft(self._folder) as draft:
-            stored = self._rows_by_file(draft.base)
-            before = stored.drop("_file")
-            new_files = self._save(draft, batch)
+        with Draft(self._folder, asdict(self.spec)) as draft:
+            before = self._rows_by_file(draft.base).drop("_file")
+            new_files = self._save_clustered(draft, batch)
             incoming = self._scan(new_files)
             rows = incoming.count()
             if rows == 0:
                 log.info("%s: empty batch, nothing written", self.spec.name)
                 return Write(self.spec, 0, 0, self._scan([]), before, before)
-            keys = broadcast_if_small(incoming.select(*self._key), rows)
-            hits = self._audit(incoming, keys, stored)
+            hits = self._audit(draft.base, incoming, rows)
             replaced = sum(hits.values())
             if replaced and mode == "append":
                 raise KeyViolation(f"{self.spec.name}: {replaced} keys are already stored")
-            kept_files = self._files_without(draft, keys, hits)
-            draft.publish(kept_files + new_files, asdict(self.spec))
+            kept_files = self._files_without(draft, incoming, rows, hits)
+            draft.publish(kept_files + new_files)
         log.info("%s: wrote %d rows, replacing %d", self.spec.name, rows, replaced)
         return Write(self.spec, rows, replaced, incoming, self._scan(kept_files), before)
 
     def delete(self, keys: DataFrame) -> None:
-        """Drop the rows with these keys; keys that are not stored are ignored."""
-        with Draft(self._folder) as draft:
-            hits = self._rows_by_file(draft.base).join(keys, self._key, "left_semi")
-            hit_files = {row["_file"] for row in hits.select("_file").distinct().collect()}
-            if hit_files:
-                draft.publish(self._files_without(draft, keys, hit_files), asdict(self.spec))
+        """Drop the rows with these distinct keys; keys that are not stored are ignored."""
+        with Draft(self._folder, asdict(self.spec)) as draft:
+            count = keys.count()
+            if count and (hits := self._audit(draft.base, keys, count)):
+                draft.publish(self._files_without(draft, keys, count, hits))
 
     def compact(self) -> None:
-        """Rewrite the table into well-sized files, after many small writes."""
-        with Draft(self._folder) as draft:
-            draft.publish(self._save(draft, self._rows_by_file(draft.base)), asdict(self.spec))
+        """Rewrite the table into well-sized, well-grouped files, after many small writes."""
+        with Draft(self._folder, asdict(self.spec)) as draft:
+            draft.publish(self._save_clustered(draft, self._rows_by_file(draft.base)))
 
     def superseded_files(self) -> list[str]:
         """Files that the table no longer needs."""
         return superseded_files(self._folder)
 
-    def _audit(self, incoming: DataFrame, keys: DataFrame, stored: DataFrame) -> dict[str, int]:
-        """Refuse null and repeated keys, and count the ``keys`` that each stored file holds.
+    def _audit(self, version: Version, batch: DataFrame, rows: int) -> dict[str, int]:
+        """Refuse null and repeated keys, and count the batch's keys in each stored file.
 
         Only those counts leave the cluster. For a small batch the table is scanned, not shuffled.
         """
         null_key = F.array_contains(F.array(*map(F.isnull, self._key)), True)
         defect = F.when(null_key, "null").when(F.count("*") > 1, "repeated").alias("_defect")
-        defects = incoming.groupBy(*self._key).agg(defect).select("_defect").dropna()
-        hits = self._within_dates(stored, incoming).join(keys, self._key, "left_semi")
-        findings = union_relaxed([defects, hits.select("_file")]).groupBy("_defect", "_file")
-        counts = {}
-        for kind, file, count in findings.count().collect():
+        defects = batch.groupBy(*self._key).agg(defect).select("_defect").dropna()
+        stored = self._rows_by_file(version, near=batch)
+        hits = stored.join(broadcast_if_small(batch, rows), self._key, "left_semi").select("_file")
+        findings = union_relaxed([defects, hits]).groupBy("_defect", "_file").count().collect()
+        for kind, _, count in findings:
             if kind is not None:
                 raise KeyViolation(f"{self.spec.name}: the batch has {count} {kind} keys")
-            counts[file] = count
-        return counts
+        return {file: count for _, file, count in findings}
 
-    def _files_without(self, draft: Draft, keys: DataFrame, hit: Collection[str]) -> list[str]:
-        """Files with every stored row but those of ``keys``, which lie in the files ``hit``."""
+    def _files_without(
+        self, draft: Draft, batch: DataFrame, rows: int, hit: Collection[str]
+    ) -> list[str]:
+        """Files with every stored row but those of the batch's keys, which lie in files ``hit``."""
         untouched = [file for file in draft.base.files if basename(file) not in hit]
         if self._reads_seed(draft.base):
-            touched = self._seed
+            kept = self._seed
         elif hit:
-            touched = self._scan([file for file in draft.base.files if basename(file) in hit])
+            kept = self._scan([file for file in draft.base.files if basename(file) in hit])
         else:
             return untouched
-        return untouched + self._save(draft, touched.join(keys, self._key, "left_anti"))
-
-    def _save(self, draft: Draft, rows: DataFrame) -> list[str]:
-        rows = rows.selectExpr(
-            *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
-        )
-        if self.spec.clustered_by:
-            # Rebalancing splits a crowded month over many tasks and merges thin ones.
-            month = F.trunc(self.spec.clustered_by, "month")
-            rows = rows.withColumn("_month", month).hint("rebalance", "_month").drop("_month")
-        else:
+        if hit:
+            kept = kept.join(broadcast_if_small(batch, rows), self._key, "left_anti")
+        if hit and not is_small(rows):
+            return untouched + self._save_clustered(draft, kept)
+        # No shuffle has scattered these rows, so they go straight from file to file.
+        return untouched + draft.save(self._conformed(kept).write.format("parquet"))
+
+    def _save_clustered(self, draft: Draft, rows: DataFrame) -> list[str]:
+        column = self.spec.clustered_by
+        if column is None:
             # By key and not in turns, so that a task that is run again sends each row the same way.
-            rows = rows.hint("rebalance", *self._key)
-        return draft.save(rows.write.format("parquet"))
+            cluster = F.hash(*self._key)
+        elif self.spec.columns[column] in ("date", "timestamp"):
+            cluster = F.trunc(column, "month")
+        else:
+            cluster = F.hash(column)
+        # Rebalancing splits a crowded cluster over many tasks and merges thin ones.
+        rows = self._conformed(rows).withColumn("_cluster", cluster).hint("rebalance", "_cluster")
+        return draft.save(rows.drop("_cluster").write.format("parquet"))
 
-    def _within_dates(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        column = self.spec.clustered_by
-        if column is None or latest_version(self._folder).files == ():
-            return stored
-        first, last = (batch.select(bound(column)).scalar() for bound in (F.min, F.max))
-        return stored.where(F.col(column).between(first, last))
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        columns = self.spec.columns.items()
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
 
     def _reads_seed(self, version: Version) -> bool:
         return version.number == 0 and self._seed is not None
 
-    def _rows_by_file(self, version: Version) -> DataFrame:
-        if version.files:
-            return self._scan(version.files).withColumn("_file", F.col("_metadata.file_name"))
-        rows = self._seed if self._reads_seed(version) else self._scan([])
-        return rows.withColumn("_file", F.lit("seed"))
+    def _rows_by_file(self, version: Version, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their ``_file``, skipping files outside the range of ``near``."""
+        if not version.files:
+            rows = self._seed if self._reads_seed(version) else self._scan([])
+            return rows.withColumn("_file", F.lit("seed"))
+        rows = self._scan(version.files).withColumn("_file", F.col("_metadata.file_name"))
+        if near is None or (column := self.spec.clustered_by) is None:
+            return rows
+        first, last = (near.select(bound(column)).scalar() for bound in (F.min, F.max))
+        return rows.where(F.col(column).between(first, last))
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not files:

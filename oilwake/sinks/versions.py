@@ -10,6 +10,8 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrameWriter
+
 from oilwake.filesystem import Folder
 
 
@@ -43,12 +45,16 @@ def superseded_files(folder: Folder) -> list[str]:
 
 
 class Draft:
-    """The next version of a folder. Left without ``publish``, it removes what it wrote."""
+    """The next version of a folder. Left without ``publish``, it removes what it wrote.
+
+    ``layout`` describes the files, so that they can be read without any other knowledge.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, layout: dict):
         self.base = latest_version(folder)
         self._name = f"{self.base.number + 1:010d}"
         self._folder = folder
+        self._layout = layout
         self._unpublished: list[str] = []
 
     def __enter__(self) -> "Draft":
@@ -58,18 +64,19 @@ class Draft:
         for name in self._unpublished:
             self._folder.remove(name)
 
-    def save(self, writer) -> list[str]:
-        """Run a configured ``DataFrameWriter`` into a new subfolder and name the files it made."""
+    def save(self, writer: DataFrameWriter) -> list[str]:
+        """Run a configured writer into a new subfolder and name the files it made."""
         subfolder = f"data/{self._name}-{uuid.uuid4().hex}"
         self._unpublished.append(subfolder)
         writer.save(self._folder.join(subfolder))
         return _parts(self._folder, subfolder)
 
-    def publish(self, files: list[str], layout: dict) -> None:
-        """Make ``files``, described by ``layout``, the content of the folder in one rename."""
+    def publish(self, files: list[str]) -> None:
+        """Make ``files`` the content of the folder in one rename."""
         pending = f"versions/{uuid.uuid4().hex}.pending"
         self._unpublished.append(pending)
-        self._folder.write_text(pending, json.dumps({"layout": layout, "files": files}, indent=1))
+        content = {"layout": self._layout, "files": files}
+        self._folder.write_text(pending, json.dumps(content, indent=1))
         # If the rename raises, it may still have happened, and then the files must stay.
         written, self._unpublished = self._unpublished, []
         if not self._folder.rename(pending, f"versions/{self._name}.json"):

@@ -41,11 +41,12 @@ def parse_sectioned_pages(payloads: DataFrame) -> Parsed:
         & F.col("in_first_body")
         & (F.array_size("cells") >= 2)
     )
-    candidates = nearest_heading(page_nodes(of_kind(payloads, "sectioned_html"))).withColumns(
+    nodes = page_nodes(of_kind(payloads, "sectioned_html"))
+    candidates = nearest_heading(nodes.withColumn("text", clean_heading("text"))).withColumns(
         {
             "ticker": F.when(is_member_row, jp_ticker(F.get("cells", 0))),
             "name": F.get("cells", 1),
-            "sector": clean_heading("heading"),
+            "sector": F.col("heading"),
         }
     )
     return _members(candidates, "payload_id", "position", JP, NIKKEI_225)
@@ -109,17 +110,18 @@ def fields_by_header(
     name it stands under. ``<column>_at`` is that name's place, from 1, or 0 if it is absent.
     Absent columns and cells, and the header row itself, read as blank.
     """
+    in_header = F.col("_row") == 1
+    below_header = F.when(~in_header, F.col("cells"))
     places = {
-        f"{column}_at": F.first(F.array_position(names, name), ignorenulls=True).over(table)
+        f"{column}_at": F.max(F.when(in_header, F.array_position(names, name))).over(table)
         for column, name in headers.items()
     }
-    below_header = F.when(F.col("_row") > 1, F.col("cells"))
     fields = {
         column: or_blank(F.get(below_header, F.col(f"{column}_at").cast("int") - 1))
         for column in headers
     }
-    numbered = rows.withColumns({**places, "_row": F.count("cells").over(table)})
-    return numbered.withColumns(fields).drop("_row")
+    numbered = rows.withColumn("_row", F.count("cells").over(table))
+    return numbered.withColumns(places).withColumns(fields).drop("_row")
 
 
 def _members(

@@ -4,9 +4,9 @@ from unittest import mock
 
 import pytest
 
+from oilwake.filesystem import Folder
 from oilwake.session import build_session
 from oilwake.sinks.store import Store
-from oilwake.sinks.versions import Draft
 
 
 def pytest_addoption(parser):
@@ -66,15 +66,15 @@ def configure(spark):
 
 @pytest.fixture
 def crash_on_write():
-    """A context in which every write to the named table fails just before it is published."""
-    publish = Draft.publish
+    """A context in which every write to the named table fails at the moment of publication."""
+    rename = Folder.rename
 
     def crashing(table_name: str):
-        def publish_or_crash(draft: Draft, files: list[str], layout: dict) -> None:
-            if files and layout.get("name") == table_name:
+        def rename_or_crash(folder: Folder, name: str, new_name: str) -> bool:
+            if folder.path.endswith(f"/{table_name}") and folder.exists("data"):
                 raise OSError(f"Simulated crash while writing {table_name}")
-            publish(draft, files, layout)
+            return rename(folder, name, new_name)
 
-        return mock.patch.object(Draft, "publish", publish_or_crash)
+        return mock.patch.object(Folder, "rename", rename_or_crash)
 
     return crashing

@@ -73,7 +73,7 @@ def test_the_daily_run_fills_all_tables_and_reports_its_ranking(spark, finished)
         "news_events": 1,
     }
     assert values(ranking) == [("DRL", "US", day(30), "Driller", "Energy", 0, 1, 0.25, 0, "HOLD")]
-    assert_same_rows(CsvReport(spark, str(finished / "report")).read(ranking.schema), ranking)
+    assert_same_rows(CsvReport(spark, str(finished / "report")).read(), ranking)
 
 
 def test_a_run_that_crashes_twice_ends_like_an_undisturbed_one(

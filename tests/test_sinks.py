@@ -105,12 +105,12 @@ def test_deleting_and_compacting_keep_the_other_rows(store, quotes, batch):
 
 def test_the_second_of_two_concurrent_writers_is_refused(spark, tmp_path, batch):
     folder = Folder(spark, str(tmp_path))
-    with Draft(folder) as slow:
+    with Draft(folder, {}) as slow:
         slow_files = slow.save(batch(*STORED).write)
-        with Draft(folder) as fast:
-            fast.publish([], {})
+        with Draft(folder, {}) as fast:
+            fast.publish([])
         with pytest.raises(ConcurrentWriteError):
-            slow.publish(slow_files, {})
+            slow.publish(slow_files)
     assert latest_version(folder).files == ()
     assert folder.names("data") == []
 
@@ -141,7 +141,7 @@ def test_a_csv_report_round_trips_awkward_text_and_replaces_its_predecessor(spar
     report.write(rows.withColumn("score", F.lit(9.0)))
     report.write(rows)
 
-    assert values(report.read(rows.schema)) == values(rows)
+    assert values(report.read()) == values(rows)
     assert all(Path(file).read_bytes().startswith(b"name,score\n") for file in report.files())
 
 
