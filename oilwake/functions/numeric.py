@@ -39,6 +39,12 @@ def whole_number(value: ColumnOrName) -> Column:
     return F.when(value < 2.0**63, value.try_cast("bigint"))
 
 
+def rounded(value: ColumnOrName, decimals: int) -> Column:
+    """The value without its float noise. Spark's ``round`` goes through text and is far slower."""
+    scale = 10.0**decimals
+    return F.rint(as_column(value) * scale) / scale
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
     """Read a finite decimal number, else null.
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oilwake.functions.numeric import rounded
 from oilwake.operators.date_joins import join_date_ranges
 from oilwake.operators.oil_alignment import SECTOR
 from oilwake.operators.ranking import rank_all
 from oilwake.operators.sectors import BASE_LEVEL
-from oilwake.operators.series import by_date
+from oilwake.operators.series import so_far
 
 _PATH = ("event", *SECTOR)
 
@@ -16,7 +17,7 @@ def event_paths(aligned: DataFrame, events: DataFrame) -> DataFrame:
     """Each sector and oil through every event window, rebased to 100 on its first date there."""
 
     def rebased(level: str) -> Column:
-        return BASE_LEVEL * F.col(level) / F.first(level).over(by_date(*_PATH))
+        return BASE_LEVEL * F.col(level) / F.first(level).over(so_far(*_PATH))
 
     return join_date_ranges(aligned, events).select(
         *_PATH,
@@ -35,7 +36,7 @@ def event_performance(aligned: DataFrame, events: DataFrame) -> DataFrame:
 
     performance = (
         join_date_ranges(aligned, events)
-        .withColumn("peak", F.max("index_value").over(by_date(*_PATH)))
+        .withColumn("peak", F.max("index_value").over(so_far(*_PATH)))
         .groupBy(*_PATH)
         .agg(
             F.count("*").cast("int").alias("observations"),
@@ -45,5 +46,5 @@ def event_performance(aligned: DataFrame, events: DataFrame) -> DataFrame:
         )
         .where(F.col("observations") >= 2)
     )
-    best_first = [F.round("sector_return", 9).desc(), "sector"]
+    best_first = [rounded("sector_return", 9).desc(), "sector"]
     return rank_all(performance, ["event", "market"], best_first)

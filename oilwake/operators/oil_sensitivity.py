@@ -6,6 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oilwake.functions.numeric import rounded
 from oilwake.functions.statistics import MIN_PAIRS, correlation, share, slope, varies
 from oilwake.operators.broadcasts import broadcast_if_small
 from oilwake.operators.date_joins import join_daily, join_date_ranges
@@ -119,7 +120,7 @@ def oil_lead_lag(pairs: DataFrame, max_shift: int = 5) -> DataFrame:
 
 def oil_surge_response(pairs: DataFrame, threshold: float = 0.03) -> DataFrame:
     """Each sector's returns when oil surges or slumps by ``threshold``, and when it is calm."""
-    move = F.round("oil_return", 9)
+    move = rounded("oil_return", 9)
     regime = F.when(move >= threshold, "surge").when(move <= -threshold, "slump").otherwise("calm")
     return pairs.groupBy(*SECTOR, regime.alias("regime")).agg(
         _count("pairs"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oilwake.functions.numeric import is_above
 from oilwake.functions.statistics import share
-from oilwake.operators.series import by_date, earlier, past_return
+from oilwake.operators.series import earlier, past_return, so_far
 from oilwake.operators.universe import sector_members
 
 BASE_LEVEL = 100
@@ -14,7 +14,7 @@ BASE_LEVEL = 100
 def sector_index_from_members(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """An equal-weight index per market and sector, compounding its members' mean daily return."""
     members = sector_members(universe).where((F.col("market") != "") & (F.col("sector") != ""))
-    growth = F.product(1 + F.col("mean_return")).over(by_date("market", "sector"))
+    growth = F.product(1 + F.col("mean_return")).over(so_far("market", "sector"))
     return (
         bars.select("ticker", "date", past_return().alias("change"))
         .where(F.col("change").isNotNull())

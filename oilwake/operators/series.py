@@ -12,6 +12,11 @@ def by_date(*series: str) -> WindowSpec:
     return Window.partitionBy(*series or ["ticker"]).orderBy("date")
 
 
+def so_far(*series: str) -> WindowSpec:
+    """The frame from the first row of a series through the current one."""
+    return by_date(*series).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def bar_number() -> Column:
     """A bar's place in its ticker's history, from 1."""
     return F.row_number().over(by_date())
@@ -43,5 +48,5 @@ def with_streak(bars: DataFrame, value: str, name: str) -> DataFrame:
     """Add the number of consecutive bars, ending with this one, that share its ``value``."""
     continues = F.col(value).eqNullSafe(earlier(value))
     marked = bars.withColumns({"_bar": bar_number(), "_continues": continues})
-    start = F.max(F.when(F.col("_continues"), 1).otherwise(F.col("_bar"))).over(by_date())
+    start = F.max(F.when(F.col("_continues"), 1).otherwise(F.col("_bar"))).over(so_far())
     return marked.withColumn(name, F.col("_bar") - start + 1).drop("_bar", "_continues")

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oilwake.functions.numeric import rounded
 from oilwake.functions.statistics import MIN_PAIRS, share
 from oilwake.operators.date_joins import join_daily
 from oilwake.operators.indicators import AVERAGE_PERIODS, with_moving_averages
@@ -13,7 +14,7 @@ from oilwake.operators.price_audit import BAD_PRINT_FACTOR
 from oilwake.operators.ranking import rank_spans
 from oilwake.operators.screening import rank_stocks
 from oilwake.operators.sectors import BASE_LEVEL
-from oilwake.operators.series import by_date, forward_return
+from oilwake.operators.series import forward_return, so_far
 from oilwake.operators.signals import SIGNALS, VOTES, crosses_above
 from oilwake.workspace import materialise
 
@@ -79,7 +80,7 @@ def score_rank_correlation(scored: DataFrame, horizon: int = 5) -> DataFrame:
     """
     day = ["date", "market"]
     cells = (
-        scored.withColumn("change", F.round(forward_return(horizon), 12))
+        scored.withColumn("change", rounded(forward_return(horizon), 12))
         .where(F.col("change").isNotNull())
         .groupBy(*day, "change", "technical_score")
         .agg(F.count("*").alias("stocks"))
@@ -115,7 +116,7 @@ def top_stock_backtest(scored: DataFrame, by: str = "technical_score", top: int
     of the market, and both levels start from 100. Returns into or out of a bad print are left out;
     a day without any other holding earns nothing.
     """
-    day, history = ["market", "date"], by_date("market")
+    day, history = ["market", "date"], so_far("market")
     change = forward_return(1)
     believable = (change > 1 / BAD_PRINT_FACTOR - 1) & (change < BAD_PRINT_FACTOR - 1)
     outcome = F.when(believable, change).alias("change")

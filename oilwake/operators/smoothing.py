@@ -8,13 +8,11 @@ history is gathered into an array or sent to Python, and the bars stay partition
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.operators.series import bar_number, earlier
 
-_START = Window.unboundedPreceding
-
 
 def with_smoothed_indicators(
     bars: DataFrame, rsi_period: int = 14, fast: int = 12, slow: int = 26, signal: int = 9
@@ -30,36 +28,42 @@ def with_smoothed_indicators(
         raise ValueError("Smoothing periods must be at least 2")
     wilder = 1 - 1 / rsi_period
     fast_decay, slow_decay, signal_decay = (1 - 2 / (n + 1) for n in (fast, slow, signal))
-    step, change = F.col("_step"), F.col("_change")
-    lengths = {_block_length(decay) for decay in (wilder, fast_decay, slow_decay, signal_decay)}
+    decays = {"_gains": wilder, "_moves": wilder, "_fast_gap": fast_decay, "_slow_gap": slow_decay}
+    lengths = {_block_length(decay) for decay in (*decays.values(), signal_decay)}
 
+    step, change = F.col("_step"), F.col("_change")
     # The changes that seed Wilder's means are scaled up to arrive at the last of them undecayed.
     seeded = F.when(step < rsi_period, change / F.pow(wilder, rsi_period - step)).otherwise(change)
-    # Each exponential average is tracked as its gap below the close, so large prices never cancel.
-    sums = {
-        "_gains": (F.greatest(seeded, F.lit(0.0)), wilder),
-        "_moves": (F.abs(seeded), wilder),
-        "_fast_gap": (fast_decay * change, fast_decay),
-        "_slow_gap": (slow_decay * change, slow_decay),
+    inflows = {
+        "_gains": F.greatest(seeded, F.lit(0.0)),
+        "_moves": F.abs(seeded),
+        # Each average is tracked as its gap below the close, so that large prices never cancel.
+        "_fast_gap": fast_decay * change,
+        "_slow_gap": slow_decay * change,
     }
-    macd = F.col("_slow_gap") - F.col("_fast_gap")
-    # An unchanged close shrinks gains and moves alike, so the index holds through any halt.
-    gain_share = F.when(change != 0, F.try_divide("_gains", "_moves"))
-    so_far = Window.partitionBy("ticker").orderBy(f"_block{_block_length(wilder)}", "date")
-    held_share = F.last(gain_share, ignorenulls=True).over(so_far.rowsBetween(_START, 0))
-    rsi = F.when(step >= rsi_period, 100 * F.coalesce(held_share, F.lit(0.5)))
+    rsi = F.when(step >= rsi_period, 100 * _share_of_gains(wilder))
     return (
         bars.withColumns({"_step": bar_number() - 1, "_change": F.col("close") - earlier("close")})
-        .withColumns({f"_block{length}": F.expr(f"_step div {length}") for length in lengths})
-        .withColumns({name: value for name, (value, _) in sums.items()})
-        .transform(_accumulate, {name: decay for name, (_, decay) in sums.items()})
-        .withColumns({f"rsi{rsi_period}": rsi, "macd": macd})
+        .withColumns({f"_block{n}": F.expr(f"_step div {n}") for n in lengths} | inflows)
+        .transform(_accumulate, decays)
+        .withColumns({f"rsi{rsi_period}": rsi, "macd": F.col("_slow_gap") - F.col("_fast_gap")})
         .withColumn("macd_signal", (1 - signal_decay) * F.col("macd"))
         .transform(_accumulate, {"macd_signal": signal_decay})
         .select(*bars.columns, f"rsi{rsi_period}", "macd", "macd_signal")
     )
 
 
+def _share_of_gains(decay: float) -> Column:
+    """Gains over all moves, or one half before the first move.
+
+    An unchanged close shrinks both alike, so the share is held through a halt of any length.
+    """
+    history = Window.partitionBy("ticker").orderBy(f"_block{_block_length(decay)}", "date")
+    share = F.when(F.col("_change") != 0, F.try_divide("_gains", "_moves"))
+    held = F.last(share, ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, 0))
+    return F.coalesce(held, F.lit(0.5))
+
+
 def _accumulate(bars: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     """Replace each named column with its decayed sum; null counts as 0.
 

@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests are many small jobs, with much generated code and little data.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The tests are many small jobs, so large pages and long plan texts are wasted on them.
         "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
         # Not UTC, so that any result that leans on the session's zone fails.
