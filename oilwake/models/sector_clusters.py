@@ -2,13 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oilwake.functions import ColumnOrName
 from oilwake.operators.oil_alignment import SECTOR
 from oilwake.workspace import materialise
 
+_MIN_TASKS = 8
 _PROFILES_PER_TASK = 200_000
 _SEEDS = range(10)
 
@@ -22,7 +23,7 @@ def cluster_sectors(sensitivity: DataFrame, events: DataFrame, clusters: int = 4
     profiles = materialise(sector_profiles(sensitivity, events))
     sectors, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
     # The seeded start samples by position, so the layout must depend on the profiles alone.
-    laid_out = profiles.repartition(1 + sectors // _PROFILES_PER_TASK, *SECTOR)
+    laid_out = profiles.repartition(max(_MIN_TASKS, sectors // _PROFILES_PER_TASK), *SECTOR)
     grouped = _assign(laid_out.sortWithinPartitions(*SECTOR), min(clusters, distinct))
     gaps = F.zip_with("profile", "centre", lambda own, centre: (own - centre) ** 2)
     return grouped.join(_centres(grouped), "group").select(
@@ -64,15 +65,18 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
 
 
 def _centres(grouped: DataFrame) -> DataFrame:
-    """Each group's mean profile and its number. Only one row per group reaches the window."""
+    """Each group's mean profile, and its number among the few groups by that profile's level."""
     axes = F.sort_array(F.collect_list(F.struct("axis", "mean")))
+    in_order = F.sort_array(F.collect_list(F.struct(_total("centre"), "centre", "group")))
     return (
         grouped.select("group", F.posexplode("profile").alias("axis", "value"))
         .groupBy("group", "axis")
         .agg(F.avg("value").alias("mean"))
         .groupBy("group")
         .agg(axes["mean"].alias("centre"))
-        .withColumn("cluster", F.row_number().over(Window.orderBy(_total("centre"), "centre")))
+        .agg(in_order.alias("centres"))
+        .select(F.posexplode("centres").alias("index", "each"))
+        .select("each.group", "each.centre", (F.col("index") + 1).alias("cluster"))
     )
 
 

@@ -6,7 +6,7 @@ replaced key are rewritten, so adding new days rewrites nothing. One writer per
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from posixpath import basename
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oilwake.filesystem import Folder
 from oilwake.operators.broadcasts import broadcast_if_small, is_small
-from oilwake.operators.columns import empty_table, union_relaxed
+from oilwake.operators.columns import empty_table
 from oilwake.schemas import TableSpec
 from oilwake.sinks.versions import Draft, Version, latest_version, superseded_files
 
@@ -139,29 +139,38 @@ class KeyedTable:
         """
         null_key = F.array_contains(F.array(*map(F.isnull, self._key)), True)
         defect = F.when(null_key, "null").when(F.count("*") > 1, "repeated").alias("_defect")
-        defects = batch.groupBy(*self._key).agg(defect).select("_defect").dropna()
         stored = self._rows_by_file(version, near=batch)
-        hits = stored.join(broadcast_if_small(batch, rows), self._key, "left_semi").select("_file")
-        findings = union_relaxed([defects, hits]).groupBy("_defect", "_file").count().collect()
+        if is_small(rows):
+            stored = stored.join(F.broadcast(batch), self._key, "left_semi")
+        findings = (
+            batch.groupBy(*self._key)
+            .agg(defect)
+            .join(stored.hint("merge"), self._key, "left")
+            .groupBy("_defect", "_file")
+            .count()
+            .collect()
+        )
         for kind, _, count in findings:
             if kind is not None:
                 raise KeyViolation(f"{self.spec.name}: the batch has {count} {kind} keys")
-        return {file: count for _, file, count in findings}
+        return {file: count for _, file, count in findings if file is not None}
 
     def _files_without(
-        self, draft: Draft, batch: DataFrame, rows: int, hit: Collection[str]
+        self, draft: Draft, batch: DataFrame, rows: int, hits: Mapping[str, int]
     ) -> list[str]:
-        """Files with every stored row but those of the batch's keys, which lie in files ``hit``."""
-        untouched = [file for file in draft.base.files if basename(file) not in hit]
-        if self._reads_seed(draft.base):
-            kept = self._seed
-        elif hit:
-            kept = self._scan([file for file in draft.base.files if basename(file) in hit])
-        else:
+        """Files with every stored row but those of the batch's keys, which ``hits`` locates."""
+        untouched = [file for file in draft.base.files if basename(file) not in hits]
+        touched = [file for file in draft.base.files if basename(file) in hits]
+        if touched and not is_small(rows):
+            # A rebuild replaces most files whole, and those need not be joined at all.
+            sizes = dict(self._scan(touched).groupBy("_metadata.file_name").count().collect())
+            touched = [file for file in touched if hits[basename(file)] < sizes[basename(file)]]
+        if not touched and not self._reads_seed(draft.base):
             return untouched
-        if hit:
+        kept = self._scan(touched) if touched else self._seed
+        if hits:
             kept = kept.join(broadcast_if_small(batch, rows), self._key, "left_anti")
-        if hit and not is_small(rows):
+        if hits and not is_small(rows):
             return untouched + self._save_clustered(draft, kept)
         # No shuffle has scattered these rows, so they go straight from file to file.
         return untouched + draft.save(self._conformed(kept).write.format("parquet"))

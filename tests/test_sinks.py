@@ -54,6 +54,7 @@ def test_upsert_replaces_whole_rows_and_keeps_the_others(quotes, batch, monkeypa
         ("c", 3.0, "inserted"),
     ]
     assert quotes.upsert(incoming).replaced == 2
+    assert quotes.upsert(quotes.read()).kept.isEmpty()
     assert values(quotes.read(), "ticker", "close") == [("a", 1.0), ("b", None), ("c", 3.0)]
     assert values(before) == STORED
 
