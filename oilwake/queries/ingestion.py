@@ -15,7 +15,11 @@ from oilwake.sources.workbooks import parse_workbooks
 
 
 def ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean daily bar per ticker and date, out of overlapping downloads."""
+    """One clean daily bar per ticker and date, out of overlapping downloads.
+
+    The newest download with a close wins, since later downloads carry split and dividend
+    adjustments. Bars of the fetch day are unfinished and left out.
+    """
     return Inputs(spark, data_dir).bars()
 
 
@@ -88,6 +92,9 @@ def ingest_rss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_fault_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every landed response, how many rows it yields or why it yields none."""
+    """For every landed response, how many rows it yields or why it yields none.
+
+    Loads carry on past failed and broken responses, so this is where to see what they missed.
+    """
     inputs = Inputs(spark, data_dir)
     return response_outcomes(inputs.read(PAYLOADS), inputs.read(WORKBOOKS))

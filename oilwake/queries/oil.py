@@ -15,7 +15,10 @@ def align_oil_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensitivity table: each sector's correlation and beta against oil in every shock."""
+    """The sensitivity table: each sector's correlation and beta against oil in every shock.
+
+    It tells which sectors rise or fall when oil surges, and so which stocks the screener takes.
+    """
     inputs = Inputs(spark, data_dir)
     store = inputs.working_store()
     analytics.build_sector_sensitivity(
@@ -71,7 +74,10 @@ def oil_surge_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oil_beta_net_of_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sector's own oil exposure, once the move of its whole market is taken out."""
+    """Each sector's own oil exposure, once the move of its whole market is taken out.
+
+    A shock drags the market along, which makes every sector look sensitive in a plain beta.
+    """
     return oil_sensitivity.oil_beta_net_of_market(Inputs(spark, data_dir).sector_pairs())
 
 

@@ -39,7 +39,11 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a ticker has no bars although its market traded."""
+    """The stretches in which a ticker has no bars although its market traded.
+
+    These are the date ranges to download again. Holidays are no gap, since no ticker has a bar
+    then.
+    """
     return price_audit.trading_gaps(bar_dates(Inputs(spark, data_dir).read(PRICE_BARS)))
 
 
@@ -62,7 +66,10 @@ def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_as_known(spark: SparkSession, data_dir: str, moment: datetime = KNOWN_AT) -> DataFrame:
-    """The bars as they were known at a past moment, beside their closes as restated since."""
+    """The bars as they were known at a past moment, beside their closes as restated since.
+
+    A study of that time must use these, or it profits from adjustments that nobody had yet.
+    """
     versions = bar_versions(Inputs(spark, data_dir).read(PRICE_BARS))
     return price_history.prices_as_known(versions, moment)
 
@@ -90,7 +97,10 @@ def sector_index_from_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_turnover_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of daily turnover per market and month."""
+    """Estimated percentiles of daily turnover per market and month.
+
+    They show what share of bars a liquidity threshold would let through.
+    """
     return sketches.turnover_quantiles(Inputs(spark, data_dir).bars())
 
 

@@ -62,13 +62,19 @@ def bollinger_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def technical_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar's five signal votes and their mean."""
+    """Every bar's five signal votes and their mean.
+
+    Momentum, golden cross, volume spike, RSI and Bollinger bands each vote 1, -1 or 0.
+    """
     scored = Inputs(spark, data_dir).technical_scores()
     return scored.select("ticker", "date", *signals.VOTES, "technical_score")
 
 
 def final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores table: technical scores weighted by the previous day's news, and their signals."""
+    """The scores table: technical scores weighted by the previous day's news, and their signals.
+
+    A bar sees only news published the day before it, so that the history can be backtested.
+    """
     inputs = Inputs(spark, data_dir)
     store = inputs.working_store()
     analytics.build_scores(store, inputs.bars(), inputs.daily_sentiment())
@@ -106,7 +112,10 @@ def rank_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def technical_screener(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The liquid stocks of oil-sensitive sectors, ranked by their latest technical score."""
+    """The liquid stocks of oil-sensitive sectors, ranked by their latest technical score.
+
+    This is the short list to act on when oil moves. Stocks not priced within a week are left out.
+    """
     inputs = Inputs(spark, data_dir)
     latest = signals.latest_technical_score(inputs.bars())
     return screening.technical_screener(latest, inputs.sensitive_stocks())
@@ -134,7 +143,10 @@ def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What prices did 1, 5 and 20 bars after each vote of each signal."""
+    """What prices did 1, 5 and 20 bars after each vote of each signal.
+
+    Vote 0 is included as the baseline that a signal has to beat.
+    """
     return signal_evaluation.signal_forward_returns(Inputs(spark, data_dir).technical_scores())
 
 

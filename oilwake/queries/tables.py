@@ -34,17 +34,28 @@ MONTHLY_SECTOR_TRADING = """
 
 
 def load_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The universe table after the three constituent lists were merged into it."""
+    """The universe table after the three constituent lists were merged into it.
+
+    A stock in several lists is filed under Nikkei225 before TOPIX500 before SP500. Former members
+    stay, so that their stored prices keep a name and a sector.
+    """
     return _store_after(spark, data_dir, "universe").read(UNIVERSE)
 
 
 def load_oil(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oil table, in date order, after the WTI and Brent responses were merged into it."""
+    """The oil table, in date order, after the WTI and Brent responses were merged into it.
+
+    The latest response for a series and date wins, because providers revise their first prints.
+    """
     return _store_after(spark, data_dir, "oil").read(RAW_OIL_PRICES).orderBy("date")
 
 
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after the long and wide downloads of current members were merged into it."""
+    """The price table after the long and wide downloads of current members were merged into it.
+
+    Members are the tickers of the latest crawl. Their old dates are replaced too, since a split or
+    dividend restates them; the rows of other tickers stay as they are.
+    """
     return _store_after(spark, data_dir, "prices").read(RAW_PRICES)
 
 
@@ -55,7 +66,10 @@ def load_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sector_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sector weights after the landed workbooks were merged in."""
+    """The stored sector weights after the landed workbooks were merged in.
+
+    The exchange publishes only current weights, so each fetch day adds one dated snapshot.
+    """
     indices = _store_after(spark, data_dir, "sector_snapshot").read(SECTOR_INDICES)
     return indices.where(F.col("source") == SECTOR_WEIGHTS_SOURCE)
 
@@ -71,13 +85,20 @@ def load_news_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_foundation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and date range of the eight tables before and after the five basic loads."""
+    """The size and date range of the eight tables before and after the five basic loads.
+
+    Absent tables are created, and prices follow the universe. A run can be stopped and repeated.
+    """
     inputs = Inputs(spark, data_dir)
     return foundation.run_data_foundation(inputs.working_store(), inputs)
 
 
 def run_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day's ranked signals, after a full run that fills every table and writes the report."""
+    """The day's ranked signals, after a full run that fills every table and writes the report.
+
+    The rows are those of ``technical_screener`` on the loaded tables, with their BUY, SELL or HOLD
+    signal. A run can be stopped and repeated.
+    """
     inputs = Inputs(spark, data_dir)
     report = CsvReport(spark, new_folder(spark, "report"))
     return daily.run_daily_signals(inputs.working_store(), inputs, report)
@@ -90,7 +111,10 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after each ticker's new days were appended; stored rows never change."""
+    """The price table after each ticker's new days were appended; stored rows never change.
+
+    This is the cheap daily load for when restatements can wait: it rewrites no stored file.
+    """
     inputs = Inputs(spark, data_dir)
     store = inputs.working_store()
     loads.append_new_prices(store, inputs.bars())

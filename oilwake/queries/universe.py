@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from oilwake.operators import universe
 from oilwake.plans.loads import member_prices
 from oilwake.queries.inputs import Inputs
-from oilwake.schemas import PRICE_BARS, PRICE_FRAMES
+from oilwake.schemas import PAYLOADS, PRICE_BARS, PRICE_FRAMES, WORKBOOKS
+from oilwake.sources.constituents import recent_constituents
 
 
 def universe_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def universe_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices_for_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a price load brings: long and wide downloads of the latest crawl's members."""
     inputs = Inputs(spark, data_dir)
-    listed = inputs.constituents().reported_rows()
+    listed = recent_constituents(inputs.read(PAYLOADS), inputs.read(WORKBOOKS))
     return member_prices(listed, inputs.read(PRICE_BARS), inputs.read(PRICE_FRAMES))
 
 

@@ -6,6 +6,7 @@ Every window here is partitioned by one page or workbook, so a list takes a sing
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from oilwake.functions.dates import utc_day
 from oilwake.functions.numeric import parse_decimal
 from oilwake.functions.text import (
     MISSING_MARKERS,
@@ -21,7 +22,7 @@ from oilwake.markets import JP, NIKKEI_225, SP_500, TOPIX_500, US
 from oilwake.operators.columns import union_relaxed
 from oilwake.operators.ranking import first_per_key
 from oilwake.sources.html_pages import page_nodes
-from oilwake.sources.responses import Parsed, of_kind
+from oilwake.sources.responses import Parsed, fetch_failed, of_kind
 from oilwake.sources.workbooks import parse_workbooks
 
 # The exchange listing's column headers, and its size tiers Core30, Large70 and Mid400.
@@ -94,6 +95,19 @@ def parse_constituents(payloads: DataFrame, workbooks: DataFrame) -> Parsed:
     return Parsed("constituent lists", "source_id", union_relaxed(records))
 
 
+def recent_constituents(payloads: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Listed rows that include all of the latest crawl that yielded any.
+
+    Earlier crawls are only parsed if every response of the last day turns out to be useless.
+    """
+    crawled = of_kind(payloads, "sectioned_html", "table_html"), of_kind(workbooks, "listing")
+    day = utc_day("fetched_at").alias("day")
+    answered = union_relaxed([rows.where(~fetch_failed()).select(day) for rows in crawled])
+    (last_day,) = answered.agg(F.max("day")).first()
+    listed = parse_constituents(*(rows.where(day >= last_day) for rows in crawled)).reported_rows()
+    return parse_constituents(*crawled).reported_rows() if listed.isEmpty() else listed
+
+
 def nearest_heading(nodes: DataFrame) -> DataFrame:
     """Add ``heading``: the last section heading before the node's table opens, else blank."""
     reading_order = F.coalesce("table_start", "position"), F.col("table_number").asc_nulls_first()

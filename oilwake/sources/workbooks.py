@@ -66,21 +66,26 @@ def _elements(package: zipfile.ZipFile, part: str | None, name: str) -> Iterator
 
 
 def _cells(row: Element, shared: list[str]) -> list[str | None]:
+    # Looking children up by their full name is many times faster than with a wildcard.
+    namespace = row.tag.removesuffix("row")
     values, column = {}, 0
-    for cell in row.iterfind("{*}c"):
-        column = _column_number(cell.get("r")) if cell.get("r") else column + 1
-        if value := _value(cell, shared):
+    for cell in row.findall(f"{namespace}c"):
+        address = cell.get("r")
+        column = _column_number(_CELL_ADDRESS.fullmatch(address)[1]) if address else column + 1
+        if value := _value(cell, cell.findtext(f"{namespace}v"), shared):
             values[column] = value
     return [values.get(column) for column in range(1, max(values, default=0) + 1)]
 
 
-def _column_number(address: str) -> int:
-    letters = _CELL_ADDRESS.fullmatch(address)[1]
-    return sum((ord(letter) - ord("A") + 1) * 26**i for i, letter in enumerate(reversed(letters)))
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
-def _value(cell: Element, shared: list[str]) -> str | None:
-    kind, stored = cell.get("t"), cell.findtext("{*}v")
+def _value(cell: Element, stored: str | None, shared: list[str]) -> str | None:
+    kind = cell.get("t")
     if kind == "inlineStr":
         return "".join(map(_text, cell.iterfind("{*}is")))
     if kind == "e" or not stored:

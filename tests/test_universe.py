@@ -4,7 +4,12 @@ import pytest
 
 from oilwake.operators import universe
 from oilwake.schemas import PAYLOADS, WORKBOOKS
-from oilwake.sources.constituents import parse_listings, parse_member_tables, parse_sectioned_pages
+from oilwake.sources.constituents import (
+    parse_listings,
+    parse_member_tables,
+    parse_sectioned_pages,
+    recent_constituents,
+)
 from oilwake.sources.html_pages import html_table_rows
 from tests.builders import at, day, history, html_table, response, table, values, workbook
 
@@ -22,6 +27,10 @@ def sector_table(*rows: list[str]) -> str:
     return html_table('class="sortable wikitable"', *rows)
 
 
+def us_list(symbol: str) -> str:
+    return html_table('id="constituents"', ["Symbol"], [symbol])
+
+
 def listed(crawl: int, index_name: str, ticker: str, name: str = "", hour: int = 12) -> tuple:
     market = "US" if index_name == "SP500" else "JP"
     return 1, at(crawl, hour), ticker, market, name, "", index_name
@@ -109,6 +118,20 @@ def test_the_listing_keeps_valid_codes_of_the_three_largest_tiers(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "last_page, status, members",
+    [(us_list("NEW"), 200, ["NEW"]), (us_list("NEW"), 503, ["OLD"]), ("<p>Wait</p>", 200, ["OLD"])],
+)
+def test_a_crawl_that_yields_nothing_is_not_the_latest(spark, last_page, status, members):
+    crawls = [
+        response(1, "table_html", us_list("GONE"), fetched=1),
+        response(2, "table_html", us_list("OLD"), fetched=2),
+        response(3, "table_html", last_page, fetched=3, status=status),
+    ]
+    rows = recent_constituents(table(spark, PAYLOADS, crawls), table(spark, WORKBOOKS, []))
+    assert values(universe.fresh_tickers(rows)) == members
+
+
 def test_the_last_crawl_then_list_priority_then_the_latest_page_decide(spark):
     rows = [
         listed(1, "Nikkei225", "both", "early page", hour=1),
