@@ -10,20 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oilwake.functions.tickers import market_from_ticker
-from oilwake.operators.columns import union_relaxed
-from oilwake.plans.analytics import refresh_indicators, stored_bars
-from oilwake.plans.daily import run_daily_signals
+from oilwake.plans.daily import refresh_since, run_daily_signals
 from oilwake.plans.foundation import ALL_LOADS, FOUNDATION_LOADS, run_data_foundation
 from oilwake.queries.catalogue import all_queries
-from oilwake.schemas import PRICE_BARS, PRICE_FRAMES, SCORES, UNIVERSE
+from oilwake.schemas import SCORES, UNIVERSE
 from oilwake.session import build_session
 from oilwake.sinks.html_report import report_pages
 from oilwake.sinks.report import CsvReport
 from oilwake.sinks.store import Store
 from oilwake.sources.files import RESPONSE_TABLES, land_response_files
 from oilwake.sources.landing import Landing
-from oilwake.sources.price_bars import bar_versions
-from oilwake.sources.price_frames import parse_stock_frames
 from oilwake.streaming.jobs import STREAMS
 
 Options = argparse.Namespace
@@ -59,11 +55,8 @@ def daily(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
-    """After a price load, recompute the indicators that downloads since a moment have changed."""
-    store, landed = Store(spark, options.store), Landing(spark, options.landing).read_or_empty
-    versions = [bar_versions(landed(PRICE_BARS)), parse_stock_frames(landed(PRICE_FRAMES)).rows]
-    changes = union_relaxed(versions).where(F.col("fetched_at") >= options.since)
-    refresh_indicators(store, stored_bars(store), changes)
+    """After a price load, update only the indicators and scores that recent downloads affect."""
+    refresh_since(Store(spark, options.store), Landing(spark, options.landing), options.since)
 
 
 def stream(spark: SparkSession, options: Options) -> None:

@@ -7,6 +7,7 @@ from oilwake.functions.dates import utc_day
 from oilwake.functions.text import or_blank, text_array
 from oilwake.markets import JP, LIST_PRIORITY, US
 from oilwake.operators.ranking import descending, first_per_key
+from oilwake.operators.series import past_return
 from oilwake.schemas import UNIVERSE
 
 
@@ -87,6 +88,29 @@ def membership_history(listed: DataFrame) -> DataFrame:
     )
 
 
+def survivorship_bias(bars: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per list and date, the mean return of the members of that day and of today's members.
+
+    ``periods`` come from ``membership_history``. The difference, ``bias``, is how much a study that
+    takes today's list for the past overstates that day's return.
+    """
+    day, is_current = F.col("date"), F.col("valid_to").isNull()
+    was_member = (day >= F.col("valid_from")) & (is_current | (day < F.col("valid_to")))
+    then, now = (F.when(member, F.col("change")) for member in (was_member, is_current))
+    return (
+        bars.select("ticker", "date", past_return().alias("change"))
+        .join(periods, "ticker")
+        .groupBy("index_name", "date")
+        .agg(
+            F.count(then).cast("int").alias("members"),
+            F.avg(then).alias("member_return"),
+            F.avg(now).alias("survivor_return"),
+        )
+        .where(F.col("members") > 0)
+        .withColumn("bias", F.col("survivor_return") - F.col("member_return"))
+    )
+
+
 def _crawl_date() -> Column:
     return utc_day("fetched_at")
 

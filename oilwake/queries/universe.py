@@ -29,3 +29,9 @@ def universe_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each stock was in each list, for studies without survivorship bias."""
     return universe.membership_history(Inputs(spark, data_dir).constituents().reported_rows())
+
+
+def survivorship_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each list's past daily returns are off if they are taken from today's members."""
+    periods = membership_history(spark, data_dir)
+    return universe.survivorship_bias(Inputs(spark, data_dir).bars(), periods)

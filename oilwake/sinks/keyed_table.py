@@ -67,13 +67,17 @@ class KeyedTable:
         self._seed = seed
 
     def create(self, copy_seed: bool = False) -> None:
-        """Create the table unless it exists; ``copy_seed`` does not wait for the first write."""
+        """Create the table unless it exists.
+
+        With ``copy_seed`` the seed is copied in now and refused if it breaks the key. Otherwise it
+        is trusted and waits for the first write.
+        """
         with Draft(self._folder, asdict(self.spec)) as draft:
-            if self._reads_seed(draft.base):
-                if copy_seed:
-                    draft.publish(self._save_clustered(draft, self._seed))
-            elif draft.base.number == 0:
+            if draft.base.number == 0 and self._seed is None:
                 draft.publish([])
+            elif draft.base.number == 0 and copy_seed:
+                self._audit(self._seed, self._seed.count(), self._no_rows())
+                draft.publish(self._save_clustered(draft, self._seed))
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
@@ -107,7 +111,7 @@ class KeyedTable:
             if rows == 0:
                 log.info("%s: empty batch, nothing written", self.spec.name)
                 return Write(self.spec, 0, 0, self._scan([]), before, before)
-            hits = self._audit(draft.base, incoming, rows)
+            hits = self._audit(incoming, rows, self._rows_by_file(draft.base, near=incoming))
             replaced = sum(hits.values())
             if replaced and mode == "append":
                 raise KeyViolation(f"{self.spec.name}: {replaced} keys are already stored")
@@ -119,8 +123,8 @@ class KeyedTable:
     def delete(self, keys: DataFrame) -> None:
         """Drop the rows with these distinct keys; keys that are not stored are ignored."""
         with Draft(self._folder, asdict(self.spec)) as draft:
-            count = keys.count()
-            if count and (hits := self._audit(draft.base, keys, count)):
+            count, stored = keys.count(), self._rows_by_file(draft.base, near=keys)
+            if count and (hits := self._audit(keys, count, stored)):
                 draft.publish(self._files_without(draft, keys, count, hits))
 
     def compact(self) -> None:
@@ -132,14 +136,13 @@ class KeyedTable:
         """Files that the table no longer needs."""
         return superseded_files(self._folder)
 
-    def _audit(self, version: Version, batch: DataFrame, rows: int) -> dict[str, int]:
+    def _audit(self, batch: DataFrame, rows: int, stored: DataFrame) -> dict[str, int]:
         """Refuse null and repeated keys, and count the batch's keys in each stored file.
 
         Only those counts leave the cluster. For a small batch the table is scanned, not shuffled.
         """
         null_key = F.array_contains(F.array(*map(F.isnull, self._key)), True)
         defect = F.when(null_key, "null").when(F.count("*") > 1, "repeated").alias("_defect")
-        stored = self._rows_by_file(version, near=batch)
         if is_small(rows):
             stored = stored.join(F.broadcast(batch), self._key, "left_semi")
         findings = (
@@ -197,15 +200,19 @@ class KeyedTable:
 
     def _rows_by_file(self, version: Version, near: DataFrame | None = None) -> DataFrame:
         """The stored rows with their ``_file``, skipping files outside the range of ``near``."""
+        if self._reads_seed(version):
+            return self._seed.withColumn("_file", F.lit("seed"))
         if not version.files:
-            rows = self._seed if self._reads_seed(version) else self._scan([])
-            return rows.withColumn("_file", F.lit("seed"))
+            return self._no_rows()
         rows = self._scan(version.files).withColumn("_file", F.col("_metadata.file_name"))
         if near is None or (column := self.spec.clustered_by) is None:
             return rows
         first, last = (near.select(bound(column)).scalar() for bound in (F.min, F.max))
         return rows.where(F.col(column).between(first, last))
 
+    def _no_rows(self) -> DataFrame:
+        return self._scan([]).withColumn("_file", F.lit(""))
+
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not files:
             return empty_table(self._spark, self.spec)

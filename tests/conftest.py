@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # Not UTC, so that any result that leans on the session's zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

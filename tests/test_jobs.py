@@ -150,8 +150,11 @@ def test_the_command_line_prints_pages_and_queries(landed, finished, capsys):
     assert "surges or slumps by 3%," in capsys.readouterr().out
 
 
-def test_the_command_line_runs_streams_and_refreshes(store, landed):
+def test_streams_and_a_refresh_arrive_at_the_tables_of_a_daily_run(spark, store, landed, finished):
     places = [f"--store={store.root}", f"--landing={landed}"]
     cli.main(["stream", "prices", *places])
+    cli.main(["stream", "news", *places])
     cli.main(["refresh", "--since=2024-01-01", *places])
-    assert store.read(schemas.RAW_PRICES).count() == store.read(schemas.INDICATORS).count() == 90
+    for spec in (schemas.INDICATORS, schemas.SCORES):
+        of_members = store.read(spec).where("ticker != 'OUT'")
+        assert_same_rows(of_members, Store(spark, str(finished / "store")).read(spec))

@@ -4,11 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from oilwake.operators.news import first_sightings
+from oilwake.operators.ranking import rank_all
 from oilwake.queries.catalogue import all_queries
-from oilwake.schemas import HEADLINES, PRICE_BARS
+from oilwake.schemas import HEADLINES, PRICE_BARS, TableSpec
 from oilwake.sources.price_bars import ingest_prices
 from oilwake.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
 from tests.builders import at, download, sighting, table, values
@@ -75,6 +77,26 @@ def test_a_ticker_that_holds_every_row_is_resolved_by_all_tasks(spark, configure
     assert sum(sizes) == 800 and max(sizes) < 200
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, store):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("a session that does not retry tasks was already running")
+
+    def die_after_the_first_pass(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("Simulated loss of an executor")
+
+    def flaky(rows):
+        return rows.mapInArrow(die_after_the_first_pass, rows.schema)
+
+    ranks = store.table(TableSpec("ranks", {"rank": "int", "id": "bigint"}, key=("rank",)))
+    rows = spark.range(50_000, numPartitions=3).withColumn("market", F.lit("US"))
+
+    ranks.upsert(flaky(rank_all(flaky(rows), ["market"], ["id"])))
+
+    assert values(ranks.read()) == [(number + 1, number) for number in range(50_000)]
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get(CHECKPOINT_SETTING))
 

@@ -134,6 +134,14 @@ def test_a_store_adopts_exports_without_changing_them(spark, tmp_path):
     assert layouts == {spec.name: spec.columns for spec in STORE_TABLES}
 
 
+def test_an_export_that_breaks_the_key_is_not_copied_in(spark, tmp_path):
+    land(tmp_path / "exports", UNIVERSE, [("AAA", "US"), ("AAA", "JP")])
+    store = Store(spark, str(tmp_path / "store"), seed=Landing(spark, str(tmp_path / "exports")))
+    with pytest.raises(KeyViolation, match="1 repeated keys"):
+        store.create_tables(copy_seeds=True)
+    assert not store.written_tables()
+
+
 def test_a_csv_report_round_trips_awkward_text_and_replaces_its_predecessor(spark, tmp_path):
     names = ['a,"b"', " padded ", "日本語", "two\nlines", "ends in\r\n", "back\\slash", "#", ""]
     rows = table(spark, "name string, score double", [(name, 0.1 + 0.2) for name in names])

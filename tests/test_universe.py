@@ -166,3 +166,14 @@ def test_membership_ends_when_a_crawl_of_that_list_omits_the_ticker(spark):
         ("SP500", "stays", day(1), None, 4),
         ("TOPIX500", "stays", day(3), None, 1),
     ]
+
+
+def test_todays_members_flatter_the_days_before_a_loser_was_replaced(spark):
+    crawls = {2: ["stays", "sinks"], 3: ["stays", "soars"]}
+    rows = [listed(crawl, "SP500", ticker) for crawl, names in crawls.items() for ticker in names]
+    bars = history(spark, {"stays": [4, 4, 4], "sinks": [4, 2, 1], "soars": [4, 8, 12]})
+    periods = universe.membership_history(table(spark, LISTED, rows))
+    assert values(universe.survivorship_bias(bars, periods)) == [
+        ("SP500", day(2), 2, -0.25, 0.5, 0.75),
+        ("SP500", day(3), 2, 0.25, 0.25, 0.0),
+    ]
