@@ -74,12 +74,14 @@ def news_events(
 def daily_sentiment(events: DataFrame) -> DataFrame:
     """Per UTC day of publication: its stories, their mean sentiment, and how many lean each way."""
     sentiment = F.col("sentiment")
+    # Decimals add up the same in any order, so a rerun gives every score to the last bit.
+    mean = F.avg(sentiment.try_cast("decimal(18, 17)")).cast("double")
     return (
         with_publication_day(events)
         .groupBy("date")
         .agg(
             F.count("*").alias("stories"),
-            F.avg(sentiment).alias("mean_sentiment"),
+            mean.alias("mean_sentiment"),
             F.count_if(sentiment >= NEUTRAL_BAND).alias("positive"),
             F.count_if(sentiment <= -NEUTRAL_BAND).alias("negative"),
         )

@@ -96,6 +96,12 @@ def test_daily_sentiment_counts_first_sightings_on_their_utc_day(spark, lexicon)
     assert values(daily_sentiment(events)) == [(day(1), 2, pytest.approx(1 / math.sqrt(19)), 1, 0)]
 
 
+def test_the_daily_mean_does_not_depend_on_the_order_of_the_stories(spark):
+    rows = [(at(1), math.sin(number)) for number in range(500)]
+    events = table(spark, "published timestamp, sentiment double", rows)
+    assert values(daily_sentiment(events.repartition(7))) == values(daily_sentiment(events))
+
+
 def test_a_burst_is_measured_against_calendar_days_before_it(spark):
     per_day = {1: 5, 2: 4, 3: 13, 5: 20}
     rows = [sighting(0, "", "oil", at(n)) for n, count in per_day.items() for _ in range(count)]
