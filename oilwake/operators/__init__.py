@@ -1,5 +1,7 @@
 """DataFrame-to-DataFrame operators. They neither read nor write tables.
 
+Most are lazy. Those that need a result twice checkpoint it, and so start Spark jobs when called.
+
 On scale: a window here is partitioned by one daily series (a ticker, a sector index, a keyword)
 only after its rows were reduced to one per date, so the calendar bounds every partition however
 skewed the input was. Groups that grow with the data, such as all stocks of a market, go through
