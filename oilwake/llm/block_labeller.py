@@ -22,7 +22,9 @@ from oilwake.llm.words import hash_words
 _PATH_SIZE = 12
 _WORD_BUCKETS = 4096
 _WORD_SIZE = 4
+# Length, share of link text, the parent's share of the page, same parent as before, and a bias.
 _SHAPE_SIZE = 5
+_VECTOR_SIZE = _PATH_SIZE + _WORD_SIZE + _SHAPE_SIZE
 _STATE = 16
 _DIRECTIONS = ("forward", "backward")
 
@@ -100,7 +102,7 @@ def initial_weights(names: int, random: np.random.Generator) -> Weights:
     }
     for direction in _DIRECTIONS:
         weights |= {
-            f"{direction}_in": random_layer(random, _PATH_SIZE + _WORD_SIZE + _SHAPE_SIZE, 4 * _STATE),
+            f"{direction}_in": random_layer(random, _VECTOR_SIZE, 4 * _STATE),
             f"{direction}_loop": random_layer(random, _STATE, 4 * _STATE),
             f"{direction}_out": random_layer(random, _STATE, 1)[:, 0],
         }
@@ -133,19 +135,21 @@ def gradients(weights: Weights, examples: Sequence[tuple[Inputs, np.ndarray]]) -
 def _vectors(weights: Weights, inputs: Inputs) -> np.ndarray:
     def sums(table: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(sizes), table.shape[1]), table.dtype)
-        totals[sizes > 0] = np.add.reduceat(table.take(ids, axis=0), bounds_of(sizes[sizes > 0])[:-1])
+        filled = sizes > 0
+        totals[filled] = np.add.reduceat(table.take(ids, axis=0), bounds_of(sizes[filled])[:-1])
         return totals
 
+    paths = sums(weights["paths"], inputs.paths, inputs.path_sizes)
     words = sums(weights["words"], inputs.words, inputs.word_sizes)
     words /= inputs.word_sizes[:, None]
-    return np.hstack([sums(weights["paths"], inputs.paths, inputs.path_sizes), words, inputs.shapes])
+    return np.hstack([paths, words, inputs.shapes])
 
 
 class _Pass:
     """One direction of the LSTM over many pages at once, without padding.
 
-    The blocks are reordered by step and then by page, longest page first. Each step is then a slice,
-    and the pages that are still running are the first ones of the step before.
+    The blocks are reordered by step and then by page, longest page first. Each step is then a
+    slice, and the pages that are still running are the first ones of the step before.
     """
 
     def __init__(self, weights: Weights, direction: str, vectors: np.ndarray, sizes: np.ndarray):
@@ -186,7 +190,8 @@ class _Pass:
             at_cell = at_state * show * (1 - squashed**2)
             at_cell[: len(at_next_cell)] += at_next_cell
             at_write, at_keep = at_cell * (2 * proposal - 1), at_cell * self._old_cells[now]
-            at_gates[now] *= np.hstack([at_write, at_keep, at_state * squashed, 2 * at_cell * write])
+            at_show, at_proposal = at_state * squashed, 2 * at_cell * write
+            at_gates[now] *= np.hstack([at_write, at_keep, at_show, at_proposal])
             from_next, at_next_cell = at_gates[now] @ self._loop.T, at_cell * keep
         layers = self._vectors.T @ at_gates, self._old_states.T @ at_gates, self._states.T @ errors
         found.update(zip(self._names, layers))

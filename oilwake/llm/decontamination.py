@@ -84,13 +84,14 @@ def _starts(words: str, width: Column | int) -> Column:
 
 
 def _shingles(words: str) -> Column:
-    width = F.col("width")
-    return F.transform(_starts(words, width), lambda at: F.xxhash64(width, F.slice(words, at, width)))
+    starts = _starts(words, F.col("width"))
+    return F.transform(starts, lambda at: F.xxhash64("width", F.slice(words, at, "width")))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
-    runs = F.transform(_starts("words", window_words), lambda at: F.slice("words", at, window_words))
+    starts = _starts("words", window_words)
+    runs = F.transform(starts, lambda at: F.slice("words", at, window_words))
     return items.select("item_id", F.explode(runs).alias("window")).distinct()
 
 
@@ -116,7 +117,7 @@ def _postings(texts: DataFrame, window_shingles: DataFrame) -> DataFrame:
 
 
 def _candidates(postings: DataFrame, window_shingles: DataFrame) -> DataFrame:
-    """Per document, the ``places`` where a window would lie if its rarest shingle belonged to it."""
+    """Per document, the ``places`` that hold a window's rarest shingle and have room for it."""
     frequency = F.coalesce("count", F.lit(0)).alias("frequency")
     prefixes = (
         window_shingles.join(postings.groupBy("shingle").count(), "shingle", "left")

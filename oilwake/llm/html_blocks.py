@@ -21,6 +21,7 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -94,6 +95,9 @@ class _Flattener(HTMLParser):
             self._pieces.append((data, self._open[-1].path))
 
     def close(self):
+        # The parser would hand over a tag or comment that was cut off as if it were text.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_block()
 

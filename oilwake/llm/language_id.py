@@ -176,7 +176,8 @@ def _trigrams(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.n
     needed[0] = True
     symbols, text = symbols[needed], text[needed]
     size, within = len(alphabet), text[:-2] == text[2:]
-    coded = pc.dictionary_encode(((symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:])[within])
+    codes = (symbols[:-2] * size + symbols[1:-1]) * size + symbols[2:]
+    coded = pc.dictionary_encode(codes[within])
     trigrams = np.stack(np.unravel_index(coded.dictionary.to_numpy(), (size,) * 3), axis=1)
     return alphabet.tolist(), trigrams, text[2:][within], coded.indices.to_numpy()
 

@@ -33,8 +33,8 @@ def train[Example](
     steps: int,
     batch_size: int,
     rate: float = 0.01,
-) -> Weights:
-    """Adam (Kingma and Ba, 2015) on random minibatches, with a rate that falls to zero."""
+) -> None:
+    """Improve ``weights`` in place by Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
     means, squares = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         batch = [examples[i] for i in random.integers(len(examples), size=batch_size)]
@@ -44,4 +44,3 @@ def train[Example](
             means[name] += (1 - _MEAN_DECAY) * (gradient - means[name])
             squares[name] += (1 - _SQUARE_DECAY) * (gradient**2 - squares[name])
             weights[name] -= pace * means[name] / (np.sqrt(squares[name]) + 1e-6)
-    return weights

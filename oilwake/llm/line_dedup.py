@@ -13,7 +13,9 @@ from oilwake.llm.corpus import covered, identified, merge_spans, staged, texts_o
 _PADDING = " \t\r"
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, gram_lines: int = 2
+) -> DataFrame:
     """The documents without later repeated runs in ``text``, and with ``n_removed_lines``.
 
     A line goes if it lies in a run of at least ``min_lines`` lines that also starts earlier: in a
@@ -65,6 +67,9 @@ def _winnow(lines: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     def starts(length: int) -> Column:
         return F.sequence(F.lit(1), F.size("hashes") - length + 1)
 
+    def gram_at(first: Column) -> Column:
+        return F.xxhash64(F.slice("hashes", first, gram_lines))
+
     def minimum_from(first: Column) -> Column:
         grams = F.slice("grams", first, window)
         return first + F.array_position(grams, F.array_min(grams)).cast("int") - 1
@@ -74,7 +79,7 @@ def _winnow(lines: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
         around = (F.slice(n, first, at + min_lines - first).alias(n) for n in ("hashes", "numbers"))
         return F.struct(F.element_at("grams", at).alias("fingerprint"), *around)
 
-    grams = F.transform(starts(gram_lines), lambda at: F.xxhash64(F.slice("hashes", at, gram_lines)))
+    grams = F.transform(starts(gram_lines), gram_at)
     selected = F.array_distinct(F.transform(starts(min_lines), minimum_from))
     return (
         lines.where(F.size("hashes") >= min_lines)
@@ -114,7 +119,7 @@ def _without(text: str, spans: Column) -> Column:
     def between_spans(lines: Column) -> Column:
         firsts = F.array_prepend(spans["end"], 0)
         stops = F.array_append(spans["start"], F.size(lines))
-        kept = F.zip_with(firsts, stops, lambda first, stop: F.slice(lines, first + 1, stop - first))
+        kept = F.zip_with(firsts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
         return F.array_join(F.flatten(kept), "\n")
 
     # Passed as an argument, the text is split once and not once per span.

@@ -94,8 +94,9 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("*").alias("size"))
     shared = staged(entries.join(staged(buckets.where("size > 1"), "buckets"), "band"), "entries")
     lowest = shared.groupBy("doc_id").agg(F.min("low").alias("lowest"))
-    pooled = shared.join(lowest, "doc_id").groupBy("band").agg(F.min("lowest").alias("neighbourhood"))
-    members = shared.join(staged(pooled, "pooled-buckets"), "band").groupBy("neighbourhood", "doc_id")
+    label = F.min("lowest").alias("neighbourhood")
+    pooled = staged(shared.join(lowest, "doc_id").groupBy("band").agg(label), "pooled-buckets")
+    members = shared.join(pooled, "band").groupBy("neighbourhood", "doc_id")
     return staged(members.agg(F.sum("size").alias("centrality")), "neighbourhoods")
 
 
@@ -153,7 +154,8 @@ def _block_pairs(labelled: DataFrame, blocks: Column) -> DataFrame:
     """
     sides = labelled.groupBy("neighbourhood", "settled").agg(blocks.alias("blocks"))
     stripes = F.ceil(F.sum("blocks") / _BLOCKS_PER_STRIPE).alias("stripes")
-    layout = staged(sides.join(sides.groupBy("neighbourhood").agg(stripes), "neighbourhood"), "grid")
+    grids = sides.groupBy("neighbourhood").agg(stripes)
+    layout = staged(sides.join(grids, "neighbourhood"), "grids")
     packed = (
         labelled.join(layout, ["neighbourhood", "settled"])
         .groupBy("neighbourhood", "pivot", "stripes", "settled", _own_block().alias("block"))

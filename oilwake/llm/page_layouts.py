@@ -41,7 +41,7 @@ _FILLER = "a report on the year shows how prices and trade in oil have moved sin
 
 
 def labelled_by_markup(blocks: list[Block]) -> list[bool]:
-    """Main text is what lies in ``article`` or ``main`` and in nothing that is named as boilerplate.
+    """Main text is what lies in ``article`` or ``main`` and in nothing named as boilerplate.
 
     An article's own header gives up only its title. A page without such markup has no main text by
     this rule, and should not be trained on.
@@ -88,7 +88,7 @@ class _Page:
 
     def _article(self) -> str:
         random = self._random
-        paragraph = random.choices(["<p>{}</p>", "<p>{}", "<div>{}</div>", "{}<br>"], [7, 1, 1, 1])[0]
+        paragraph = random.choice(["<p>{}</p>"] * 7 + ["<p>{}", "<div>{}</div>", "{}<br>"])
         parts = []
         for _ in range(random.choice([1, 2, 3, 5, 8, 12])):
             parts.append(paragraph.format(self._prose(random.choice([4, 30, 60, 60, 120]))))
@@ -159,7 +159,8 @@ class _Page:
         )
 
     def _text(self, longest: int) -> str:
-        return escape(" ".join(self._random.choices(self._words, k=self._random.randint(1, longest))))
+        count = self._random.randint(1, longest)
+        return escape(" ".join(self._random.choices(self._words, k=count)))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -105,7 +105,7 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred before."""
     cleaned = remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.select("*", _n_chars())
 
 
 def minhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, sf_dir, "pages")
     extracted = extract_main_text(pages, fit_block_labeller(bootstrap_pages(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select("page_id", "url", "text", _n_chars())
 
 
 def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,5 +131,9 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def _n_chars() -> Column:
+    return F.length("text").cast("long").alias("n_chars")
+
+
 def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)

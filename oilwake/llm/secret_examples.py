@@ -25,11 +25,11 @@ _PLAIN_NAMES = """
     request_id commit checksum sha256 integrity etag
 """.split()
 _SEPARATORS = ("=", " = ", ": ", ' = "', '="', "='", '": "', ": '")
-_FILLER = "the service reads its settings when it starts and writes a report for every order".split()
+_FILLER = "the service reads its settings when it starts and writes a report on each order".split()
 
 
 def made_up_findings(words: Sequence[str], count: int, seed: int = 0) -> Iterator[Finding]:
-    """The candidates in ``count`` snippets, half of them secrets, set in prose made of ``words``."""
+    """The candidates in ``count`` snippets, half of them secrets, set among ``words``."""
     random = Random(seed)
     words = [*words, *_FILLER]
     stems = [word.lower() for word in words if word.isascii() and word.isalpha()]
@@ -77,7 +77,7 @@ def _secret(random: Random, stems: Sequence[str]) -> tuple[str, str, str]:
     return random.choice(
         [
             ("", token, ""),
-            (random.choice(["", "Authorization: "]) + random.choice(["Bearer ", "Basic "]), token, ""),
+            (random.choice(["Bearer ", "Basic ", "Authorization: Bearer "]), token, ""),
             _assigned(random, _SECRET_NAMES, token),
             _assigned(random, _SECRET_NAMES, password),
             _assigned(random, _SECRET_NAMES, password),
@@ -105,7 +105,7 @@ def _look_alike(random: Random, stems: Sequence[str]) -> tuple[str, str, str]:
         ]
     )
     shouted = value.upper() if random.random() < 0.1 else value
-    placeholder = random.choice(["*" * 8, "${" + "_".join(parts[:2]).upper() + "}", "YOUR_KEY_HERE"])
+    placeholder = random.choice(["*" * 8, f"${{{parts[0].upper()}_KEY}}", "YOUR_KEY_HERE"])
     return random.choices(
         [
             ("", shouted, ""),

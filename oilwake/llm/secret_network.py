@@ -50,7 +50,8 @@ def fit_secret_model(
     if any(len({label for _, label in part}) < 2 for part in (training, held_out)):
         raise ValueError("Too few secrets or non-secrets to train and calibrate on")
     random = np.random.default_rng(seed)
-    weights = train(initial_weights(random), gradients, training, random, steps=steps, batch_size=48)
+    weights = initial_weights(random)
+    train(weights, gradients, training, random, steps=steps, batch_size=48)
 
     candidates, labels = zip(*held_out)
     scores, labels = logits(weights, candidates), np.array(labels)
@@ -63,7 +64,7 @@ def fit_secret_model(
 
 
 def initial_weights(random: np.random.Generator) -> Weights:
-    """Digits start out alike, as do the letters of one case, so that their shape is learnt first."""
+    """Digits start out alike, as do the letters of one case, so that shapes are learnt first."""
     classes = [c.isdigit() + 2 * c.isupper() + 3 * c.islower() for c in map(chr, range(_CODES))]
     shared = random.normal(0, 0.6, (3, 4, _EMBEDDING))[:, classes].reshape(-1, _EMBEDDING)
     return {

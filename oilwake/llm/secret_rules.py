@@ -41,7 +41,8 @@ class Candidate(NamedTuple):
     @classmethod
     def at(cls, text: str, span: Span) -> "Candidate":
         before = text[max(span.start - CONTEXT_CHARACTERS, 0) : span.start]
-        return cls(before, text[span.start : span.end], text[span.end : span.end + CONTEXT_CHARACTERS])
+        after = text[span.end : span.end + CONTEXT_CHARACTERS]
+        return cls(before, text[span.start : span.end], after)
 
 
 def rule_spans(text: str) -> list[Span]:

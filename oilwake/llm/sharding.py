@@ -67,7 +67,7 @@ def permute(number: Column, count: int, seed: int = 0) -> Column:
 
     def walk(value: Column) -> Column:
         steps = F.array_repeat(F.lit(0), F.when(value < count, 0).otherwise(spare))
-        return F.aggregate(steps, value, lambda at, _: F.when(at < count, at).otherwise(network(at)))
+        return F.aggregate(steps, value, lambda n, _: F.when(n < count, n).otherwise(network(n)))
 
     return F.transform(F.array(network(number.cast("long"))), walk)[0]
 

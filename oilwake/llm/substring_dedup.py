@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from oilwake.llm.arrays import odd_multipliers, text_batches
 from oilwake.llm.compact_windows import PassageRule, compact_windows, similar_spans
 from oilwake.llm.corpus import covered, identified, merge_spans, release_shuffles, staged, texts_of
-from oilwake.llm.words import Sequences, hash_runs, hash_shingles, word_spans
+from oilwake.llm.words import hash_runs, hash_shingles, word_spans
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,8 +29,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     """Per document: ``doc_id``, its ``text`` without repeats, ``n_removed_words`` and ``spans``.
 
     ``spans`` holds the removed ranges of word positions. The document with the smallest id keeps a
-    passage, and of any run of ``min_words`` words at most one document keeps a copy. Words are split
-    at ASCII white space, with A-Z lower-cased. Repeats within one document stay.
+    passage, and of any run of ``min_words`` words at most one document keeps a copy. Words are
+    split at ASCII white space, with A-Z lower-cased. Repeats within one document stay.
 
     A null text stays null, and a wholly repeated one becomes empty. Null and repeated ids are
     resolved by ``identified``, other columns are ignored, and an empty table gives an empty result.
@@ -53,7 +53,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
 
 def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """What ``remove_repeated_passages`` cuts and why: ``doc_id``, ``start``, ``end``, ``source_id``.
+    """The repeats themselves: ``doc_id``, ``start``, ``end`` and the earlier ``source_id``.
 
     The half-open ranges of word positions may overlap.
     """
@@ -67,7 +67,8 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     # Computing the windows twice is cheaper than storing them; few have a shared min-hash.
     windows = texts.mapInArrow(
-        functools.partial(_windows, rule), "minhash long, doc_id long, left int, center int, right int"
+        functools.partial(_windows, rule),
+        "minhash long, doc_id long, left int, center int, right int",
     )
     repeated = stage(windows.groupBy("minhash").count().where(F.col("count") > 1), "minhashes")
     # A window's shortest passages start from ``start`` up to before ``end``.
@@ -80,8 +81,8 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
     shared = stage(intervals.join(repeated, "minhash", "left_semi"), "shared-windows")
 
-    pairs = _pair_with_earliest(shared)
-    candidates = stage(_overlaps(pairs, ["doc_id", "source_id", "shift"], rule.min_agreeing), "pairs")
+    pairs, alignment = _pair_with_earliest(shared), ["doc_id", "source_id", "shift"]
+    candidates = stage(_overlaps(pairs, alignment, rule.min_agreeing), "candidates")
     with_sources = candidates.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
     claims = with_sources.mapInArrow(
         functools.partial(_excerpts, rule),
@@ -154,7 +155,7 @@ def _overlaps(intervals: DataFrame, key: list[str], needed: int) -> DataFrame:
 def _tokens_by_row(batch: pa.RecordBatch, key: str, rule: PassageRule) -> Iterator[np.ndarray]:
     """The tokens of each row's text. Rows with the same ``key`` are tokenised once."""
     _, firsts, text_of_row = np.unique(batch[key], return_index=True, return_inverse=True)
-    tokens: Sequences = hash_shingles(batch["text"].take(firsts), rule.shingle_words)
+    tokens = hash_shingles(batch["text"].take(firsts), rule.shingle_words)
     return map(tokens.of, text_of_row)
 
 
@@ -206,7 +207,8 @@ def _exact_repeats(findings: DataFrame, rule: PassageRule) -> DataFrame:
     runs = findings.select("doc_id", "start", F.posexplode("uncut").alias("step", "run")).select(
         "doc_id", "run", (F.col("start") + F.col("step")).alias("start")
     )
-    holders = runs.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    first, last = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")
+    holders = runs.groupBy("run").agg(first, last)
     return (
         runs.join(staged(holders.where("source_id < last"), "exact-runs"), "run")
         .where("source_id < doc_id")
