@@ -53,7 +53,7 @@ class BlockLabeller(NamedTuple):
 
 
 def fit_block_labeller(
-    pages: Sequence[LabelledPage], steps: int = 400, seed: int = 0
+    pages: Sequence[LabelledPage], steps: int = 500, seed: int = 0
 ) -> BlockLabeller:
     """Learn from pages whose blocks are labelled as main text or not."""
     seen = Counter(name for blocks, _ in pages for name in set().union(*(b.path for b in blocks)))
@@ -63,7 +63,9 @@ def fit_block_labeller(
         raise ValueError("There is no labelled block to train on")
     random = np.random.default_rng(seed)
     weights = initial_weights(len(names), random)
-    train(weights, gradients, examples, random, steps=steps, batch_size=24, rate=0.02)
+    # Left to grow, the word vectors would learn the sample's blocks by heart.
+    settings = {"steps": steps, "batch_size": 24, "rate": 0.02, "decay": {"words": 3}}
+    train(weights, gradients, examples, random, **settings)
     return BlockLabeller(names, weights)
 
 
@@ -85,6 +87,7 @@ def encode(pages: Sequence[list[Block]], names: dict[str, int]) -> Inputs:
     words = hash_words(pa.array([block.text for blocks in pages for block in blocks], pa.string()))
     shapes = np.array(shapes, np.float32).reshape(-1, _SHAPE_SIZE)
     shapes[:, 0] = np.log(shapes[:, 0] / 50) / 2
+    shapes[:, 1:-1] = 4 * shapes[:, 1:-1] - 2
     return Inputs(
         np.array([len(blocks) for blocks in pages], np.int64),
         np.array([name for path in paths for name in path], np.int64),

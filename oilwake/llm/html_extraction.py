@@ -52,5 +52,5 @@ def bootstrap_pages(
     sample = bounded_sample(short, F.col("page_id"), max_pages).collect()
     flattened = [leaf_blocks(row.html) for row in sample]
     marked = [(blocks, labels) for blocks in flattened if any(labels := labelled_by_markup(blocks))]
-    words = [word for blocks in flattened for block in blocks for word in block.text.split()]
-    return [*marked, *made_up_pages(words, made_up)]
+    texts = [block.text for blocks in flattened for block in blocks]
+    return [*marked, *made_up_pages(texts, made_up)]

@@ -1,6 +1,7 @@
 """What the small numpy networks share: the logistic function and minibatch training."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import MappingProxyType
 
 import numpy as np
 
@@ -33,8 +34,12 @@ def train[Example](
     steps: int,
     batch_size: int,
     rate: float = 0.01,
+    decay: Mapping[str, float] = MappingProxyType({}),
 ) -> None:
-    """Improve ``weights`` in place by Adam (Kingma and Ba, 2015), at a rate that falls to zero."""
+    """Improve ``weights`` in place by Adam (Kingma and Ba, 2015), at a rate that falls to zero.
+
+    A layer with a ``decay`` of ``d`` is pulled towards zero, so that it stays within ``1 / d``.
+    """
     means, squares = ({name: np.zeros_like(w) for name, w in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         batch = [examples[i] for i in random.integers(len(examples), size=batch_size)]
@@ -43,4 +48,5 @@ def train[Example](
         for name, gradient in gradients(weights, batch).items():
             means[name] += (1 - _MEAN_DECAY) * (gradient - means[name])
             squares[name] += (1 - _SQUARE_DECAY) * (gradient**2 - squares[name])
+            weights[name] *= 1 - pace * decay.get(name, 0)
             weights[name] -= pace * means[name] / (np.sqrt(squares[name]) + 1e-6)

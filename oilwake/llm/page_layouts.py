@@ -53,15 +53,17 @@ def labelled_by_markup(blocks: list[Block]) -> list[bool]:
     ]
 
 
-def made_up_pages(words: Sequence[str], count: int, seed: int = 0) -> Iterator[LabelledPage]:
-    """Pages in random layouts, whose parts are all written with the same ``words``.
+def made_up_pages(texts: Sequence[str], count: int, seed: int = 0) -> Iterator[LabelledPage]:
+    """Pages in random layouts, whose parts are all written with the words of ``texts``.
 
     A page marks its parts by semantic tags, by telling names, or not at all. The last kind forces a
-    model to go by the shape and order of the blocks.
+    model to go by the shape and order of the blocks. Articles also quote whole texts and stock
+    phrases, so that no wording alone makes a block boilerplate.
     """
-    random, words = Random(seed), [*words, *_FILLER]
+    random, words = Random(seed), [*" ".join(texts).split(), *_FILLER]
+    quotable = [*texts, *(phrase for phrases in _PHRASES.values() for phrase in phrases)]
     for _ in range(count):
-        page = _Page(random, words)
+        page = _Page(random, words, quotable)
         blocks = leaf_blocks(page.html())
         labels = [block.text.startswith(_Page.MAIN) for block in blocks]
         yield [block._replace(text=block.text.lstrip(_Page.MAIN)) for block in blocks], labels
@@ -71,10 +73,10 @@ class _Page:
     # A private-use character that marks main text until the page has been flattened.
     MAIN = "\ue000"
 
-    def __init__(self, random: Random, words: Sequence[str]):
-        self._random, self._words = random, words
+    def __init__(self, random: Random, words: Sequence[str], quotable: Sequence[str]):
+        self._random, self._words, self._quotable = random, words, quotable
         self._styles = random.choices(
-            [["tag"], ["name"], ["tag", "name"], ["none"]], weights=[2, 3, 3, 2]
+            [["tag"], ["name"], ["tag", "name"], ["none"]], weights=[2, 3, 3, 3]
         )[0]
         self._marked = self._styles != ["none"]
 
@@ -101,7 +103,7 @@ class _Page:
                 body = "".join(f"<{inner}>{self._prose(14)}</{inner}>" for _ in range(items))
                 parts.append(body if outer == "div" else f"<{outer}>{body}</{outer}>")
             if self._marked:
-                parts.append(self._some(advert=0.06, sidebar=0.03, form=0.01, notice=0.01))
+                parts.append(self._some(advert=0.12, sidebar=0.06, form=0.03, notice=0.04))
         title = f"<h1>{self._prose(12)}</h1>" if self._chance(0.85) else ""
         if title and "tag" in self._styles and self._chance(0.2):
             title = f"<header>{title}<p>{self._text(5)}</p></header>"
@@ -123,7 +125,8 @@ class _Page:
             tag = random.choice(["div", "li", "article" if "tag" in self._styles else "div"])
             author = f"<div><a>{self._text(2)}</a></div>" * (self._chance(0.5) or not self._marked)
             posts = (f"<{tag}>{author}<p>{self._text(60)}</p></{tag}>" for _ in range(4))
-            options = [f"<h3>{phrase}</h3>" + "".join(list(posts)[: random.randint(1, 4)])]
+            heading = f"<h3>{phrase}</h3>" * (self._chance(0.6) or not self._marked)
+            options = [heading + "".join(list(posts)[: random.randint(1, 4)])]
         elif part == "form":
             fields = f"<label>{phrase}</label><input><button>{self._text(2)}</button>"
             options = [fields, f"<p>{line}</p>{fields}"]
@@ -141,7 +144,8 @@ class _Page:
         style = self._random.choice(self._styles)
         name = self._random.choice(_NEUTRAL) if self._chance(0.3) else ""
         if style == "name" or style == "tag" and (part == "comments" or self._chance(0.2)):
-            name += " " + self._random.choice(names.split())
+            count = self._random.choice([1, 2, 4]) if part == "article" else 1
+            name += " " + "-".join(self._random.sample(names.split(), count))
         tag = tag if style == "tag" else "div"
         return f'<{tag} class="{name}">{body}</{tag}>'
 
@@ -152,6 +156,8 @@ class _Page:
     def _prose(self, longest: int) -> str:
         """Main text, in places emphasised or linked."""
         inline = self._random.choice(["b", "em", "span", "strong", "code", "a"])
+        if self._marked and self._chance(0.3):
+            return self.MAIN + escape(self._random.choice(self._quotable))
         if self._chance(0.1) and inline != "a":
             return f"<{inline}>{self.MAIN}{self._text(longest)}</{inline}>"
         return self.MAIN + self._text(longest) + (

@@ -20,7 +20,8 @@ RUSSIAN = "Погода на севере была холоднее, чем он
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts, languages = [ENGLISH, GERMAN, RUSSIAN, "123", None, "x"], [*"en de ru aa bb".split(), None]
+    texts = [ENGLISH, GERMAN, RUSSIAN, "123", None, "x"]
+    languages = ["en", "de", "ru", "aa", "bb", None]
     return fit_language_model(documents(spark, texts, lang=languages))
 
 

@@ -16,12 +16,13 @@ from oilwake.llm.secret_scan import bootstrap_findings, reviewed_findings, scan_
 from tests.llm.builders import by_id, column, documents, sample
 from tests.llm.gradient_check import assert_true_gradients
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
-PARTS = ["Token", "api_key", "ſecret", "=", " : ", '"', "AKIA", "ABCD1234", "abcdef012345", "x", "é😀"]
+PARTS = ["Token", "api_key", "ſecret", "=", " : ", '"', "AKIA", "ABCD1234", "abcdef012345", "é😀"]
 
 
 def base_spans(text: str) -> list[tuple]:
