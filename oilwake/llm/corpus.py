@@ -45,6 +45,15 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_by_id(documents: DataFrame, narrow: DataFrame, how: str) -> DataFrame:
+    """Join to whole documents a table with at most a few narrow rows for each.
+
+    Such a table grows with the corpus, and its compressed size understates it, so it is never
+    broadcast. Hashing it within each partition spares the texts a sort.
+    """
+    return documents.join(narrow.hint("shuffle_hash"), "doc_id", how)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Free the disk that the shuffles behind staged tables still hold.
 

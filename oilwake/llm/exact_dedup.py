@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.corpus import identified, staged, texts_of
+from oilwake.llm.corpus import identified, join_by_id, staged, texts_of
 
 MERSENNE_61 = (1 << 61) - 1
 BASE = 0x1B873593CC9E2D51
@@ -42,7 +42,7 @@ def find_exact_duplicates(
     unsettled = staged(fingerprints(texts, chunk_bytes, modulus), "fingerprints")
     shared = unsettled.groupBy(_CLASS).count().where(F.col("count") > 1)
     contested = staged(unsettled.join(shared, _CLASS, "left_semi").select("doc_id"), "contested")
-    chunks = staged(_chunks(texts.join(contested, "doc_id", "left_semi"), chunk_bytes), "chunks")
+    chunks = staged(_chunks(join_by_id(texts, contested, "left_semi"), chunk_bytes), "chunks")
 
     passes = []
     while not passes or not unsettled.isEmpty():

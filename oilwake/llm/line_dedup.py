@@ -8,7 +8,7 @@ fingerprints have to be compared, and none of those runs is missed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.corpus import covered, identified, merge_spans, staged, texts_of
+from oilwake.llm.corpus import covered, identified, join_by_id, merge_spans, staged, texts_of
 
 _PADDING = " \t\r"
 
@@ -39,11 +39,8 @@ def remove_repeated_lines(
     spans = F.col("spans")
     remaining = F.when(spans.isNull(), F.col("row.text")).otherwise(_without("row.text", spans))
     edited = F.col("row").withField("text", remaining).withField("n_removed_lines", covered(spans))
-    return (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(repeats, "doc_id", "left")
-        .select(F.inline(F.array(edited)))
-    )
+    boxed = documents.select("doc_id", F.struct("*").alias("row"))
+    return join_by_id(boxed, repeats, "left").select(F.inline(F.array(edited)))
 
 
 def _line_hashes(texts: DataFrame) -> DataFrame:
