@@ -10,7 +10,7 @@ from oilwake.functions.numeric import rounded
 from oilwake.functions.statistics import MIN_PAIRS, share
 from oilwake.operators.date_joins import join_daily
 from oilwake.operators.indicators import AVERAGE_PERIODS, with_moving_averages
-from oilwake.operators.price_audit import BAD_PRINT_FACTOR
+from oilwake.operators.price_audit import with_print_defects
 from oilwake.operators.ranking import rank_spans
 from oilwake.operators.screening import rank_stocks
 from oilwake.operators.sectors import BASE_LEVEL
@@ -113,27 +113,32 @@ def top_stock_backtest(scored: DataFrame, by: str = "technical_score", top: int
     """What holding each day's ``top`` stocks for one bar would have earned, per market and date.
 
     Stocks are weighted equally and trading is free. The yardstick is the mean return of all stocks
-    of the market, and both levels start from 100. Returns into or out of a bad print are left out;
-    a day without any other holding earns nothing.
+    of the market, and both levels start from 100. The bars that ``bad_prints`` flags are skipped
+    and counted; every other return counts in full, however large. A day without holdings earns 0.
     """
     day, history = ["market", "date"], so_far("market")
-    change = forward_return(1)
-    believable = (change > 1 / BAD_PRINT_FACTOR - 1) & (change < BAD_PRINT_FACTOR - 1)
-    outcome = F.when(believable, change).alias("change")
-    bars = materialise(scored.select(*day, "ticker", by, outcome))
-    held = rank_stocks(bars, by, top).groupBy(*day)
+    sound_close = F.when(F.col("defect").isNull(), F.col("close"))
+    later_bars = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    next_close = F.last(sound_close, ignorenulls=True).over(
+        later_bars.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    change = (next_close / sound_close - 1).alias("change")
+    bars = materialise(with_print_defects(scored).select(*day, "ticker", by, "defect", change))
+    held = rank_stocks(bars.where(F.col("defect").isNull()), by, top).groupBy(*day)
     portfolio = held.agg(
         F.count("change").cast("int").alias("holdings"),
         F.coalesce(F.avg("change"), F.lit(0.0)).alias("portfolio_return"),
     )
-    market = bars.dropna(subset="change").groupBy(*day).agg(F.avg("change").alias("market_return"))
+    market = bars.groupBy(*day).agg(
+        F.avg("change").alias("market_return"), F.count("defect").cast("int").alias("bad_prints")
+    )
     levels = {
         f"{side}_level": BASE_LEVEL * F.product(1 + F.col(f"{side}_return")).over(history)
         for side in ("portfolio", "market")
     }
     peak = F.greatest(F.max("portfolio_level").over(history), F.lit(BASE_LEVEL))
     return (
-        join_daily(portfolio, market, day)
+        join_daily(portfolio, market.dropna(subset="market_return"), day)
         .withColumns(levels)
         .withColumn("drawdown", 1 - F.col("portfolio_level") / peak)
     )
