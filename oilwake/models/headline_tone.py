@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oilwake.functions.text import words
+from oilwake.operators.broadcasts import broadcast_if_small
 from oilwake.operators.sentiment import NEGATION_REACH, NEGATORS
 from oilwake.workspace import materialise
 
@@ -33,22 +34,25 @@ def predict_tone(stories: DataFrame, cutoff: datetime, smoothing: float = 1.0) -
     )
     evidence = F.array(*(F.round(F.coalesce(F.sum(name), F.lit(0.0)), 9) for name in TONES))
     best = F.array_position(evidence, F.array_max(evidence)).cast("int")
+    later = stories.where(F.col("published") >= cutoff)
     return (
-        _terms(stories.where(F.col("published") >= cutoff))
-        .join(weights, "term", "left")
+        _terms(later)
+        .join(broadcast_if_small(weights, vocabulary), "term")
+        # A story without any known term still gets its row.
+        .unionByName(later.select("id", "label"), allowMissingColumns=True)
         .groupBy("id", "label")
         .agg(F.element_at(F.lit(list(TONES.values())), best).alias("predicted"))
     )
 
 
 def _terms(stories: DataFrame) -> DataFrame:
-    """One row per word and per pair of words, marked if a negator precedes; null for no words."""
+    """One row per word and per pair of words, marked if a negator precedes."""
     index, word = F.col("index"), F.col("word")
     before = [F.get("words", index - distance) for distance in range(1, NEGATION_REACH + 1)]
     mark = F.when(F.greatest(*(w.isin(*NEGATORS) for w in before)), "!").otherwise("")
     terms = F.array(F.concat(mark, word), F.concat(mark, before[0], F.lit(" "), word))
     return (
         stories.select("id", "label", words("title").alias("words"))
-        .select("*", F.posexplode_outer("words").alias("index", "word"))
-        .select("id", "label", F.explode(terms).alias("term"))
+        .select("*", F.posexplode("words").alias("index", "word"))
+        .select("id", "label", F.explode(F.array_compact(terms)).alias("term"))
     )

@@ -62,9 +62,9 @@ def huber_line(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[float, f
         weights = threshold / np.maximum(np.abs(residuals), threshold)
         pull = (weights * residuals) @ design
         if not np.abs(pull).max() > _SETTLED * threshold * len(x):
-            break
+            return line[0] - line[1] * centre / scale, line[1] / scale
         # Outliers keep a trace of weight in Newton's move, so that it exists without any inlier.
         inliers = np.where(weights == 1, 1.0, weights * 1e-9)
         moves = (np.linalg.lstsq((design.T * w) @ design, pull)[0] for w in (inliers, weights))
         line = min((line + move for move in moves), key=loss)
-    return line[0] - line[1] * centre / scale, line[1] / scale
+    raise ArithmeticError(f"The robust line did not settle in {_MAX_STEPS} steps")

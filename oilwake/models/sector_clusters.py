@@ -12,6 +12,7 @@ from oilwake.workspace import materialise
 _MIN_TASKS = 8
 _PROFILES_PER_TASK = 200_000
 _SEEDS = range(10)
+_MAX_STEPS = 5000
 
 
 def cluster_sectors(sensitivity: DataFrame, events: DataFrame, clusters: int = 4) -> DataFrame:
@@ -56,9 +57,11 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("group", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(predictionCol="group", k=clusters, initSteps=3, tol=1e-5, maxIter=5000)
+    kmeans = KMeans(predictionCol="group", k=clusters, initSteps=3, tol=1e-5, maxIter=_MAX_STEPS)
     for seed in _SEEDS:
         summary = kmeans.setSeed(seed).fit(vectors).summary
+        if summary.numIter >= _MAX_STEPS:
+            raise ArithmeticError(f"k-means did not settle in {_MAX_STEPS} steps")
         if all(summary.clusterSizes):
             return summary.predictions
     raise RuntimeError(f"k-means found no split into {clusters} non-empty clusters")

@@ -53,5 +53,5 @@ def _fit_logistic(
         step = np.linalg.lstsq(curvature, gradient)[0]
         weights -= step / max(1.0, np.abs(step).sum())
         if np.abs(step).max() < 1e-12:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"The signal weights did not settle in {_MAX_STEPS} steps")

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from oilwake.models import robust_beta, sector_clusters, signal_weights
 from oilwake.models.direction import forecast_direction
 from oilwake.models.headline_tone import predict_tone
 from oilwake.models.robust_beta import huber_line, robust_oil_beta
@@ -220,3 +221,13 @@ def test_repeated_downloads_leave_the_distinct_estimates_alone(spark, data_dir):
     downloads = Inputs(spark, data_dir).read(PRICE_BARS)
     twice = downloads.union(downloads).repartition(7)
     assert_same_rows(*(active_tickers(rows).drop("landed_rows") for rows in (twice, downloads)))
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, data_root, monkeypatch):
+    for module in (robust_beta, sector_clusters, signal_weights):
+        monkeypatch.setattr(module, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        huber_line(np.arange(5.0), np.arange(5.0) ** 3, 0.01)
+    for query in (models.learn_signal_weights, models.cluster_sectors):
+        with pytest.raises(ArithmeticError, match="did not settle"):
+            query(spark, str(data_root / "sf0.001"))
