@@ -3,6 +3,8 @@
 They hold with ANSI mode on or off and in any session time zone: bad input gives null, not an error.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row even where a lambda refers to it."""
+    return F.transform(F.array(value), use)[0]
