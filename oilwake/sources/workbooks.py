@@ -5,15 +5,17 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import pairwise
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from oilwake.sources.responses import Parsed, UnreadableBody, parse_bodies, usable_bodies
 
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})\d+")
-_MAX_ROW = 1_048_576
+_LARGEST_INT = 2**31 - 1
 
 
 def parse_workbooks(workbooks: DataFrame) -> Parsed:
@@ -23,9 +25,16 @@ def parse_workbooks(workbooks: DataFrame) -> Parsed:
     error cells are null.
     """
     bodies = usable_bodies(workbooks, "workbook_id")
-    fields = "sheet_row int, cells array<string>"
+    fields = "sheet_row int, cells array<struct<skipped: int, value: string>>"
     records = parse_bodies(bodies, _first_sheet, fields, "empty sheet")
-    return Parsed("workbooks", "workbook_id", records)
+    # Holes are filled in row by row here, so a far-flung sheet costs a worker only its values.
+    dense = F.flatten(F.transform("cells", _after_its_holes))
+    return Parsed("workbooks", "workbook_id", records.withColumn("cells", dense))
+
+
+def _after_its_holes(cell: Column) -> Column:
+    holes = F.array_repeat(F.lit(None).cast("string"), cell["skipped"])
+    return F.concat(holes, F.array(cell["value"]))
 
 
 def _first_sheet(body: bytes) -> Iterator[dict]:
@@ -37,7 +46,7 @@ def _first_sheet(body: bytes) -> Iterator[dict]:
         number = 0
         for row in _elements(package, sheet_part, "row"):
             number = int(row.get("r", number + 1))
-            if not 0 < number <= _MAX_ROW:
+            if not 0 < number <= _LARGEST_INT:
                 raise UnreadableBody("row number out of range")
             if cells := _cells(row, shared):
                 yield {"sheet_row": number, "cells": cells}
@@ -65,7 +74,8 @@ def _elements(package: zipfile.ZipFile, part: str | None, name: str) -> Iterator
                 element.clear()
 
 
-def _cells(row: Element, shared: list[str]) -> list[str | None]:
+def _cells(row: Element, shared: list[str]) -> list[tuple[int, str]]:
+    """The row's values from left to right, each with the number of holes before it."""
     # Looking children up by their full name is many times faster than with a wildcard.
     namespace = row.tag.removesuffix("row")
     values, column = {}, 0
@@ -74,7 +84,7 @@ def _cells(row: Element, shared: list[str]) -> list[str | None]:
         column = _column_number(_CELL_ADDRESS.fullmatch(address)[1]) if address else column + 1
         if value := _value(cell, cell.findtext(f"{namespace}v"), shared):
             values[column] = value
-    return [values.get(column) for column in range(1, max(values, default=0) + 1)]
+    return [(column - last - 1, values[column]) for last, column in pairwise([0, *sorted(values)])]
 
 
 def _column_number(letters: str) -> int:
