@@ -3,9 +3,10 @@
 Every window here is partitioned by one page or workbook, so a list takes a single shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from oilwake.functions.csv import csv_fields, csv_lines, unquote
 from oilwake.functions.dates import utc_day
 from oilwake.functions.numeric import parse_decimal
 from oilwake.functions.text import (
@@ -55,8 +56,28 @@ def parse_sectioned_pages(payloads: DataFrame) -> Parsed:
 
 def parse_listings(workbooks: DataFrame) -> Parsed:
     """TOPIX500 members: the issues in the three largest size tiers of the exchange's listing."""
-    sheet = Window.partitionBy("workbook_id").orderBy("sheet_row")
-    rows = parse_workbooks(of_kind(workbooks, "listing")).records
+    return _listed_issues(parse_workbooks(of_kind(workbooks, "listing")).records, "workbook_id")
+
+
+def parse_listing_files(spark: SparkSession, folder: str) -> Parsed:
+    """The same from a folder of listings saved as UTF-8 CSV, by ``file_name``.
+
+    Each file has its own header, and counts as fetched when it was last modified.
+    """
+    lines = csv_lines(F.make_valid_utf8(F.col("content").cast("string")))
+    files = spark.read.format("binaryFile").load(folder)
+    records = files.select(
+        "_metadata.file_name",
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(None).cast("string").alias("problem"),
+        F.posexplode_outer(lines).alias("sheet_row", "line"),
+    )
+    cells = F.transform(csv_fields("line"), unquote)
+    return _listed_issues(records.withColumn("cells", cells), "file_name")
+
+
+def _listed_issues(rows: DataFrame, id_column: str) -> Parsed:
+    sheet = Window.partitionBy(id_column).orderBy("sheet_row")
     in_listed_tier = parse_decimal("tier").isin(*LISTED_TIERS)
     no_tiers = F.when(F.col("tier_at") == 0, "no size tier column")
     candidates = fields_by_header(rows, sheet, F.col("cells"), LISTING_HEADERS).withColumns(
@@ -67,7 +88,7 @@ def parse_listings(workbooks: DataFrame) -> Parsed:
             "problem": F.coalesce("problem", no_tiers),
         }
     )
-    return _members(candidates, "workbook_id", "sheet_row", JP, TOPIX_500)
+    return _members(candidates, id_column, "sheet_row", JP, TOPIX_500)
 
 
 def parse_member_tables(payloads: DataFrame) -> Parsed:
