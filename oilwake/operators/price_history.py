@@ -41,37 +41,6 @@ def price_revisions(versions: DataFrame) -> DataFrame:
     )
 
 
-def price_adjustments(
-    revisions: DataFrame, min_bars: int = 3, min_split: float = 1.25
-) -> DataFrame:
-    """The splits and dividends behind the ``price_revisions``, one row per ticker and download.
-
-    An adjustment rescales all older closes alike, so it shows as ``min_bars`` or more bars restated
-    together, by their median ``factor``. It is a ``split`` from ``min_split`` times up or down;
-    a smaller step down is a ``dividend`` and a smaller step up a ``correction``.
-    """
-    download, factor = ["ticker", "fetch_id", "fetched_at"], F.col("factor")
-    kind = (
-        F.when((factor >= min_split) | (factor <= 1 / min_split), "split")
-        .when(factor < 1, "dividend")
-        .otherwise("correction")
-    )
-    return (
-        revisions.where((F.col("old_close") > 0) & (F.col("new_close") > 0))
-        .groupBy(*download, "date")
-        .agg(F.product(factor).alias("factor"))
-        .groupBy(*download)
-        .agg(
-            F.count("*").cast("int").alias("restated_bars"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.median(factor).alias("factor"),
-        )
-        .where(F.col("restated_bars") >= min_bars)
-        .withColumn("kind", kind)
-    )
-
-
 def prices_as_known(versions: DataFrame, moment: datetime) -> DataFrame:
     """Each bar as the downloads before ``moment`` had it, beside its latest close."""
     version = F.struct(*VERSION)

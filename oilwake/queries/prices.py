@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oilwake.operators import price_audit, price_history, sectors, sketches
+from oilwake.operators import adjustments, price_audit, price_history, sectors, sketches
 from oilwake.queries.inputs import Inputs
 from oilwake.schemas import PRICE_BARS, RAW_OIL_PRICES, RAW_PRICES, UNIVERSE
 from oilwake.sources.price_bars import bar_dates, bar_versions, drop_missing_close
@@ -62,7 +62,7 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The splits and dividends that show in the restated closes, with their factors."""
-    return price_history.price_adjustments(price_revisions(spark, data_dir))
+    return adjustments.price_adjustments(bar_versions(Inputs(spark, data_dir).read(PRICE_BARS)))
 
 
 def prices_as_known(spark: SparkSession, data_dir: str, moment: datetime = KNOWN_AT) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from oilwake.operators import price_audit, price_history, sectors
+from oilwake.operators.adjustments import price_adjustments
 from oilwake.schemas import PRICE_BARS, RAW_PRICES, UNIVERSE
 from oilwake.sources.price_bars import bar_versions
 from tests.builders import NAN, at, day, download, history, table, values
@@ -88,18 +89,51 @@ def test_revisions_are_changes_of_close_within_and_across_hours(spark):
     assert price_history.prices_as_known(versions, at(5, hour=1)).isEmpty()
 
 
-def test_restating_several_closes_alike_is_an_adjustment(spark):
-    restated = {"split": [5, 5, 50], "dividend": [9.9] * 3, "one fix": [10, 10, 11]}
+def adjustments_in(spark, **downloads: dict[int, list]) -> list:
+    """The events in each ticker's closes, by fetch day; None is a bar that was not fetched."""
     rows = [
         download(ticker, number, float(close), fetched)
-        for ticker, closes in restated.items()
-        for number, new_close in enumerate(closes, 1)
-        for fetched, close in ((8, 10), (9, new_close))
+        for ticker, fetches in downloads.items()
+        for fetched, closes in fetches.items()
+        for number, close in enumerate(closes, 1)
+        if close is not None
     ]
-    revisions = price_history.price_revisions(bar_versions(table(spark, PRICE_BARS, rows)))
-    assert values(price_history.price_adjustments(revisions), "ticker", "kind", "factor") == [
-        ("dividend", "dividend", 0.99),
-        ("split", "split", 0.5),
+    events = price_adjustments(bar_versions(table(spark, PRICE_BARS, rows)))
+    return values(events, "ticker", "fetch_id", "kind", "factor")
+
+
+def test_restating_closes_is_an_adjustment_only_if_all_older_ones_move_alike(spark):
+    restated = {
+        "split": [5, 5, 10],
+        "short": [40, 40],
+        "dividend": [9.9] * 3,
+        "one_fix": [9, 10, 10],
+        "unlike": [1, 5, 100],
+        "not_the_oldest": [10, 10, 5, 5],
+        "raised": [10.1] * 3,
+    }
+    downloads = {name: {8: [10] * len(new), 9: new} for name, new in restated.items()}
+    assert adjustments_in(spark, **downloads) == [
+        ("dividend", 9, "dividend", 0.99),
+        ("short", 9, "split", 4),
+        ("split", 9, "split", 0.5),
+    ]
+
+
+def test_an_event_counts_once_however_many_downloads_show_it(spark):
+    newest, newer = [None] * 4 + [98] * 2, [None] * 2 + [98] * 4
+    found = adjustments_in(
+        spark,
+        once={10: [100] * 6, 11: newest, 12: newer, 13: [98] * 6},
+        then_split={10: [100] * 6, 11: newest, 12: [49] * 4},
+        twice={10: [100] * 2, 11: [98] * 2, 12: [96.04] * 2},
+    )
+    assert found == [
+        ("once", 11, "dividend", 0.98),
+        ("then_split", 11, "dividend", 0.98),
+        ("then_split", 12, "split", 0.5),
+        ("twice", 11, "dividend", 0.98),
+        ("twice", 12, "dividend", pytest.approx(0.98)),
     ]
 
 
