@@ -10,7 +10,13 @@ from oilwake.functions.numeric import rounded
 from oilwake.functions.statistics import MIN_PAIRS, correlation, share, slope, varies
 from oilwake.operators.broadcasts import broadcast_if_small
 from oilwake.operators.date_joins import join_daily, join_date_ranges
-from oilwake.operators.oil_alignment import SECTOR, oil_around, sector_pairs, stock_pairs
+from oilwake.operators.oil_alignment import (
+    MAX_RETURN_DAYS,
+    SECTOR,
+    oil_around,
+    sector_pairs,
+    stock_pairs,
+)
 from oilwake.operators.ranking import exact_median
 from oilwake.operators.rolling import Rolling
 from oilwake.operators.series import by_date
@@ -65,22 +71,27 @@ def sensitivity_persistence(sensitivity: DataFrame, events: DataFrame) -> DataFr
     )
 
 
+def with_index_sectors(universe: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """One row per stock and ``index_sector``, the series that stands for its sector.
+
+    The lists and the indices name sectors differently. ``sector_map`` translates, and a sector that
+    it does not mention is looked up under its own name.
+    """
+    mapped = universe.join(sector_map.distinct(), list(SECTOR), "left")
+    return mapped.withColumn("index_sector", F.coalesce("index_sector", "sector"))
+
+
 def sensitive_stocks(
     universe: DataFrame,
     sensitivity: DataFrame,
     sector_map: DataFrame,
     min_abs_correlation: float = 0.3,
 ) -> DataFrame:
-    """The stocks whose sector moved with or against oil strongly enough in any event.
-
-    The lists and the indices name sectors differently. ``sector_map`` translates, and a sector that
-    it does not mention is looked up under its own name.
-    """
+    """The stocks whose sector moved with or against oil strongly enough in any event."""
     strongest = F.max(F.abs("correlation")).alias("max_abs_correlation")
     by_index_sector = sensitivity.groupBy("market", F.col("sector").alias("index_sector"))
     return (
-        universe.join(sector_map.distinct(), list(SECTOR), "left")
-        .withColumn("index_sector", F.coalesce("index_sector", "sector"))
+        with_index_sectors(universe, sector_map)
         .join(by_index_sector.agg(strongest), ["market", "index_sector"])
         .groupBy("ticker", "market", "name", "sector")
         .agg(F.max("max_abs_correlation").alias("max_abs_correlation"))
@@ -177,12 +188,23 @@ def sentiment_sector_correlation(pairs: DataFrame, daily_sentiment: DataFrame) -
 
 
 def keyword_burst_response(pairs: DataFrame, bursts: DataFrame) -> DataFrame:
-    """What each sector and oil did on the days that follow a burst of news about a keyword."""
-    next_day = F.date_add("date", 1).alias("date")
-    keywords = F.collect_set("keyword").alias("keywords")
+    """What each sector and oil did in the first return after a burst of news about a keyword.
+
+    That return starts on or before the burst's day and ends after it, so a weekend's bursts count
+    once, on Monday. A burst inside a hole of a sector's series has no such return.
+    """
+    within_reach = F.sequence(F.date_add("day", 1), F.date_add("day", MAX_RETURN_DAYS))
+    recent = (
+        bursts.where("is_burst")
+        .withColumnRenamed("date", "day")
+        .withColumn("date", F.explode(within_reach))
+        .groupBy("date")
+        .agg(F.collect_list(F.struct("day", "keyword")).alias("bursts"))
+    )
+    spanned = F.filter("bursts", lambda burst: burst["day"] >= F.col("previous_date"))
     return (
-        join_daily(pairs, bursts.where("is_burst").groupBy(next_day).agg(keywords))
-        .withColumn("keyword", F.explode("keywords"))
+        join_daily(pairs, recent)
+        .withColumn("keyword", F.explode(F.array_distinct(spanned["keyword"])))
         .groupBy("keyword", *SECTOR)
         .agg(
             _count("days"),
