@@ -8,6 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._jvm = spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -16,6 +17,9 @@ class Folder:
     def join(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> "Folder":
+        return Folder(self._spark, self.join(name))
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -23,11 +27,15 @@ class Folder:
         """The entries of a subfolder, sorted; none if it is absent."""
         if not self.exists(subfolder):
             return []
-        entries = self._files.listStatus(self._at(subfolder))
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        # Joined in the JVM, since fetching the entries one by one costs a round trip each.
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+        return self._last_segments(self._files.listStatus(self._at(subfolder)), 1)
+
+    def matching(self, pattern: str) -> list[str]:
+        """The names, with their subfolders, that match a glob pattern."""
+        entries = self._files.globStatus(self._at(pattern))
+        return self._last_segments(entries, pattern.count("/") + 1)
+
+    def make(self, subfolder: str) -> None:
+        self._files.mkdirs(self._at(subfolder))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -48,8 +56,18 @@ class Folder:
         """Move a file unless the new name is taken; tells whether it moved."""
         return not self.exists(new_name) and self._files.rename(self._at(name), self._at(new_name))
 
+    def move(self, name: str, new_name: str) -> None:
+        if not self.rename(name, new_name):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+
     def remove(self, name: str) -> None:
         self._files.delete(self._at(name), True)
 
+    def _last_segments(self, entries, count: int) -> list[str]:
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, since fetching the entries one by one costs a round trip each.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-count:]) for path in listing.split("\n") if path)
+
     def _at(self, name: str):
         return self._hadoop_path(self.join(name))

@@ -7,14 +7,18 @@ from dataclasses import dataclass
 class TableSpec:
     """A table's name, its column types in order and, if it is keyed, its key.
 
-    ``clustered_by`` names the key column by which written files are grouped, by month if it is a
-    date. A write to a few months or series then leaves the files of all others alone.
+    ``clustered_by`` names the key column by which rows are sorted into folders: by month if it is a
+    date, and otherwise into ``buckets`` by hash. A write to a few months, series or ids then opens
+    none of the other folders. Daily work touches only recent months, so the dates before the year
+    ``monthly_from`` get one folder per decade. After changing either setting, compact the table.
     """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     clustered_by: str | None = None
+    buckets: int = 16
+    monthly_from: int = 2024
 
     @property
     def id_column(self) -> str:
@@ -98,6 +102,9 @@ EVENT_WINDOWS = TableSpec(
 )
 SECTOR_MAP = TableSpec("sector_map", strings("market", "sector", "index_sector"))
 LEXICON = TableSpec("lexicon", {"token": "string", "valence": "double"})
+SENTIMENT_MODIFIERS = TableSpec(
+    "sentiment_modifiers", {"token": "string", **doubles("boost", "factor")}
+)
 
 # The keyed store.
 
@@ -156,6 +163,7 @@ NEWS_EVENTS = TableSpec(
         "keywords": "array<string>",
     },
     key=("id",),
+    clustered_by="id",
 )
 
 STORE_TABLES = (

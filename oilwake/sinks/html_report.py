@@ -1,37 +1,98 @@
 """The daily ranking as web pages, one self-contained page per date."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oilwake.filesystem import Folder
 from oilwake.operators.screening import top_stocks_report
+from oilwake.sinks.editions import new_edition, write_named_files
 
-_HEADINGS = ("Market", "Rank", "Ticker", "Name", "Sector", "Score", "Signal")
+# The table's columns, with their headings and types.
+_CELLS = {
+    "market": ("Market", "string"),
+    "rank": ("Rank", "int"),
+    "ticker": ("Ticker", "string"),
+    "name": ("Name", "string"),
+    "sector": ("Sector", "string"),
+    "final_score": ("Score", "double"),
+    "signal": ("Signal", "string"),
+}
+_HEAD = '<!DOCTYPE html><html><head><meta charset="utf-8">'
 _PAGE = (
-    '<!DOCTYPE html><html><head><meta charset="utf-8"><title>Top stocks of %1$s</title><style>'
-    "td, th { padding: 0.2em 0.8em; text-align: left } .BUY, .SELL { font-weight: bold }"
+    f"{_HEAD}<title>Top stocks of %1$s</title><style>"
+    "td, th { padding: 0.2em 0.8em; text-align: left; white-space: pre-wrap } "
+    ".BUY, .SELL { font-weight: bold }"
     "</style></head><body><h2>Top stocks of %1$s</h2><table><thead><tr>"
-    + "".join(f"<th>{heading}</th>" for heading in _HEADINGS)
+    + "".join(f"<th>{heading}</th>" for heading, _ in _CELLS.values())
     + "</tr></thead><tbody>%2$s</tbody></table></body></html>"
 )
-_ROW = '<tr class="%s">' + "<td>%s</td>" * len(_HEADINGS) + "</tr>"
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+_ROW = '<tr class="%s">' + "<td>%s</td>" * len(_CELLS) + "</tr>"
+_INDEX_NAME = "index.html"
+_INDEX = _HEAD + "<title>Top stocks</title></head><body><ul>\n{}</ul></body></html>\n"
+_LINK = '<li><a href="{0}.html">{0}</a></li>\n'
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
 
 
-def report_pages(scores: DataFrame, universe: DataFrame, top: int = 10) -> DataFrame:
+def report_pages(
+    scores: DataFrame, universe: DataFrame, top: int = 10, decimals: int = 3
+) -> DataFrame:
     """For every ``date``, the HTML ``page`` with the ``top`` final scores of each market.
 
     Rows are gathered per date only after the ranking has cut each market down to ``top``.
     """
-    score = F.col("final_score").cast("decimal(9, 3)").cast("string")
-    cells = ["market", "rank", *map(_escaped, ("ticker", "name", "sector")), score, "signal"]
-    row = F.struct("market", "rank", F.format_string(_ROW, "signal", *cells).alias("markup"))
+    score = F.format_string(f"%.{decimals}f", F.round("final_score", decimals) + 0.0)
+    texts = (_replaced(F.col(name), _ENTITIES.items()) for name in ("ticker", "name", "sector"))
+    markup = F.format_string(_ROW, "signal", "market", "rank", *texts, score, "signal")
+    row = F.struct("market", "rank", markup.alias("markup"))
     body = F.array_join(F.sort_array(F.collect_list(row))["markup"], "")
     page = F.format_string(_PAGE, F.col("date").cast("string"), body)
     return top_stocks_report(scores, universe, top).groupBy("date").agg(page.alias("page"))
 
 
-def _escaped(column: str) -> Column:
-    text = F.col(column)
-    for character, entity in _ENTITIES.items():
-        text = F.replace(text, F.lit(character), F.lit(entity))
+class HtmlReport:
+    """A folder with a page ``yyyy-MM-dd.html`` per date, and an index with the newest first."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def write(self, scores: DataFrame, universe: DataFrame, top: int = 10) -> None:
+        """Replace all pages, or none if the write fails. The earlier ones are archived."""
+        pages = report_pages(scores, universe, top, decimals=10)
+        name = F.concat(F.col("date").cast("string"), F.lit(".html")).alias("name")
+        with new_edition(self._folder, r"(index|\d{4}-\d\d-\d\d)\.html") as staging:
+            write_named_files(pages.select(name, F.col("page").alias("content")), staging)
+            dates = (name.removesuffix(".html") for name in reversed(staging.names()))
+            staging.write_text(_INDEX_NAME, _INDEX.format("".join(map(_LINK.format, dates))))
+
+    def read(self) -> DataFrame:
+        """The table rows of the pages that the index links to, with the places of both, from 1."""
+        files = self._spark.read.text(self._folder.path, wholetext=True, pathGlobFilter="*.html")
+        index = self._spark.read.text(self._folder.join(_INDEX_NAME), wholetext=True)
+        links = index.select(_each('<a href="(.*?)">').alias("link", "page"))
+        rows = files.select(
+            F.col("_metadata.file_name").alias("page"),
+            _each("<tr (.*?)</tr>").alias("row", "markup"),
+        ).withColumn("cells", F.regexp_extract_all("markup", F.lit("(?s)<td>(.*?)</td>")))
+        decoding = [(entity, character) for character, entity in reversed(_ENTITIES.items())]
+        return rows.join(links, "page").select(
+            "page",
+            (F.col("link") + 1).alias("page_position"),
+            (F.col("row") + 1).alias("row_position"),
+            *(
+                _replaced(F.col("cells")[place], decoding).cast(kind).alias(name)
+                for place, (name, (_, kind)) in enumerate(_CELLS.items())
+            ),
+        )
+
+
+def _each(pattern: str) -> Column:
+    return F.posexplode(F.regexp_extract_all("value", F.lit(f"(?s){pattern}")))
+
+
+def _replaced(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text

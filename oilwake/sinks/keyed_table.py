@@ -1,26 +1,31 @@
 """Upsert and append on a Parquet table with a primary key.
 
 Each write has three steps. The batch is written, which computes it once. Its keys are audited
-against themselves and against the table. Then it is published. Only the stored files that hold a
-replaced key are rewritten, so adding new days rewrites nothing. One writer per table is assumed.
+against themselves and against the table. Then it is published. Only the folders of the months or
+buckets that the batch touches are opened, and only those that hold a replaced key are rewritten, so
+adding new days rewrites nothing. One writer per table is assumed.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from posixpath import basename
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oilwake.filesystem import Folder
+from oilwake.functions.dates import utc_day
 from oilwake.operators.broadcasts import broadcast_if_small, is_small
 from oilwake.operators.columns import empty_table
 from oilwake.schemas import TableSpec
-from oilwake.sinks.versions import Draft, Version, latest_version, superseded_files
+from oilwake.sinks import versions
+from oilwake.sinks.versions import Draft, Version, latest_version
 
 log = logging.getLogger(__name__)
 
+_CLUSTER = "cluster"
+
 
 class KeyViolation(ValueError):
     """A batch would break the table's key. Nothing was changed."""
@@ -28,7 +33,7 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class Write:
-    """What one write did. The DataFrames read written files and stay valid after later writes.
+    """What one write did. The DataFrames read written files and stay valid until a vacuum.
 
     ``batch`` holds the ``rows`` that came in, of which ``replaced`` had a stored key. ``before`` is
     the table as it was, and ``kept`` the part of it that remains.
@@ -38,8 +43,21 @@ class Write:
     rows: int
     replaced: int
     batch: DataFrame
-    kept: DataFrame
-    before: DataFrame
+    # Opening a table lists its folders, so that waits until the rows are asked for.
+    _kept: Callable[[], DataFrame] = field(repr=False)
+    _before: Callable[[], DataFrame] = field(repr=False)
+
+    @property
+    def kept(self) -> DataFrame:
+        return self._kept()
+
+    @property
+    def before(self) -> DataFrame:
+        return self._before()
+
+    @property
+    def after(self) -> DataFrame:
+        return self.kept.unionByName(self.batch)
 
     def with_actions(self) -> DataFrame:
         """The table after the write, each row marked ``inserted``, ``replaced`` or ``kept``."""
@@ -81,11 +99,25 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
-        return self._rows_by_file(latest_version(self._folder)).drop("_file")
+        return self._rows(latest_version(self._folder))
 
     def read_near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``batch``, going by the range it spans."""
-        return self._rows_by_file(latest_version(self._folder), near=batch).drop("_file")
+        """The stored rows of the months or buckets that ``batch`` has rows in."""
+        return self._rows_by_part(latest_version(self._folder), near=batch).drop("_part")
+
+    def cluster(self) -> Column:
+        """The name of the month, decade or bucket that a row is filed under."""
+        column = self.spec.clustered_by
+        if column is None:
+            return F.lit("all")
+        kind = self.spec.columns[column]
+        value = F.col(column).cast(kind)
+        if kind not in ("date", "timestamp"):
+            return F.pmod(F.xxhash64(value), F.lit(self.spec.buckets)).cast("string")
+        day = value if kind == "date" else utc_day(value)
+        decade = F.concat(F.floor(F.year(day) / 10), F.lit("0s"))
+        month = F.concat(F.year(day), F.lit("-"), F.lpad(F.month(day), 2, "0"))
+        return F.when(F.year(day) < self.spec.monthly_from, decade).otherwise(month)
 
     def upsert(self, batch: DataFrame) -> Write:
         """Add the rows; one whose key is stored replaces that whole row, nulls included."""
@@ -104,40 +136,50 @@ class KeyedTable:
         if mode not in ("upsert", "append"):
             raise ValueError(f"Unknown write mode {mode!r}; use 'upsert' or 'append'")
         with Draft(self._folder, asdict(self.spec)) as draft:
-            before = self._rows_by_file(draft.base).drop("_file")
-            new_files = self._save_clustered(draft, batch)
-            incoming = self._scan(new_files)
-            rows = incoming.count()
-            if rows == 0:
+            before = partial(self._rows, draft.base)
+            new_parts = self._save_clustered(draft, batch)
+            incoming = self._scan(new_parts)
+            if not new_parts:
                 log.info("%s: empty batch, nothing written", self.spec.name)
-                return Write(self.spec, 0, 0, self._scan([]), before, before)
-            hits = self._audit(incoming, rows, self._rows_by_file(draft.base, near=incoming))
+                return Write(self.spec, 0, 0, incoming, before, before)
+            rows = incoming.count()
+            nearby = _within(draft.base, set(map(_cluster_of, new_parts)))
+            hits = self._audit(incoming, rows, self._rows_by_part(nearby))
             replaced = sum(hits.values())
             if replaced and mode == "append":
                 raise KeyViolation(f"{self.spec.name}: {replaced} keys are already stored")
-            kept_files = self._files_without(draft, incoming, rows, hits)
-            draft.publish(kept_files + new_files)
+            kept_parts = self._parts_without(draft, incoming, rows, hits)
+            draft.publish(kept_parts + new_parts)
         log.info("%s: wrote %d rows, replacing %d", self.spec.name, rows, replaced)
-        return Write(self.spec, rows, replaced, incoming, self._scan(kept_files), before)
+        return Write(self.spec, rows, replaced, incoming, partial(self._scan, kept_parts), before)
 
     def delete(self, keys: DataFrame) -> None:
         """Drop the rows with these distinct keys; keys that are not stored are ignored."""
+        if not (count := keys.count()):
+            return
         with Draft(self._folder, asdict(self.spec)) as draft:
-            count, stored = keys.count(), self._rows_by_file(draft.base, near=keys)
-            if count and (hits := self._audit(keys, count, stored)):
-                draft.publish(self._files_without(draft, keys, count, hits))
+            if hits := self._audit(keys, count, self._rows_by_part(draft.base, near=keys)):
+                draft.publish(self._parts_without(draft, keys, count, hits))
 
     def compact(self) -> None:
-        """Rewrite the table into well-sized, well-grouped files, after many small writes."""
+        """Rewrite the table into one folder per month or bucket, after many small writes."""
         with Draft(self._folder, asdict(self.spec)) as draft:
-            draft.publish(self._save_clustered(draft, self._rows_by_file(draft.base)))
+            draft.publish(self._save_clustered(draft, self._rows(draft.base)))
 
-    def superseded_files(self) -> list[str]:
-        """Files that the table no longer needs."""
-        return superseded_files(self._folder)
+    def vacuum(self) -> None:
+        """Remove the superseded folders that this process wrote, once nobody is reading them.
+
+        What earlier runs wrote is never removed; ``superseded_folders`` lists it.
+        """
+        for part in filter(versions.written_by_this_run, versions.superseded_parts(self._folder)):
+            self._folder.remove(part)
+
+    def superseded_folders(self) -> list[str]:
+        """The paths that the table no longer needs, for a retention job to clear."""
+        return [self._folder.join(part) for part in versions.superseded_parts(self._folder)]
 
     def _audit(self, batch: DataFrame, rows: int, stored: DataFrame) -> dict[str, int]:
-        """Refuse null and repeated keys, and count the batch's keys in each stored file.
+        """Refuse null and repeated keys, and count the batch's keys in each stored part.
 
         Only those counts leave the cluster. For a small batch the table is scanned, not shuffled.
         """
@@ -149,47 +191,36 @@ class KeyedTable:
             batch.groupBy(*self._key)
             .agg(defect)
             .join(stored.hint("merge"), self._key, "left")
-            .groupBy("_defect", "_file")
+            .groupBy("_defect", "_part")
             .count()
             .collect()
         )
         for kind, _, count in findings:
             if kind is not None:
                 raise KeyViolation(f"{self.spec.name}: the batch has {count} {kind} keys")
-        return {file: count for _, file, count in findings if file is not None}
+        return {part: count for _, part, count in findings if part is not None}
 
-    def _files_without(
+    def _parts_without(
         self, draft: Draft, batch: DataFrame, rows: int, hits: Mapping[str, int]
     ) -> list[str]:
-        """Files with every stored row but those of the batch's keys, which ``hits`` locates."""
-        untouched = [file for file in draft.base.files if basename(file) not in hits]
-        touched = [file for file in draft.base.files if basename(file) in hits]
-        if touched and not is_small(rows):
-            # A rebuild replaces most files whole, and those need not be joined at all.
-            sizes = dict(self._scan(touched).groupBy("_metadata.file_name").count().collect())
-            touched = [file for file in touched if hits[basename(file)] < sizes[basename(file)]]
-        if not touched and not self._reads_seed(draft.base):
+        """Parts with every stored row but those of the batch's keys, which ``hits`` locates."""
+        untouched = [part for part in draft.base.parts if part not in hits]
+        if self._reads_seed(draft.base):
+            kept = self._seed
+        elif hits:
+            kept = self._scan(list(hits))
+        else:
             return untouched
-        kept = self._scan(touched) if touched else self._seed
         if hits:
             kept = kept.join(broadcast_if_small(batch, rows), self._key, "left_anti")
-        if hits and not is_small(rows):
-            return untouched + self._save_clustered(draft, kept)
-        # No shuffle has scattered these rows, so they go straight from file to file.
-        return untouched + draft.save(self._conformed(kept).write.format("parquet"))
+        return untouched + self._save_clustered(draft, kept)
 
     def _save_clustered(self, draft: Draft, rows: DataFrame) -> list[str]:
-        column = self.spec.clustered_by
-        if column is None:
-            # By key and not in turns, so that a task that is run again sends each row the same way.
-            cluster = F.hash(*self._key)
-        elif self.spec.columns[column] in ("date", "timestamp"):
-            cluster = F.trunc(column, "month")
-        else:
-            cluster = F.hash(column)
+        # By key and not in turns, so that a task that is run again sends each row the same way.
+        spread = [_CLUSTER] if self.spec.clustered_by else self._key
         # Rebalancing splits a crowded cluster over many tasks and merges thin ones.
-        rows = self._conformed(rows).withColumn("_cluster", cluster).hint("rebalance", "_cluster")
-        return draft.save(rows.drop("_cluster").write.format("parquet"))
+        rows = self._conformed(rows).withColumn(_CLUSTER, self.cluster()).hint("rebalance", *spread)
+        return draft.save(rows.write.partitionBy(_CLUSTER).format("parquet"))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         columns = self.spec.columns.items()
@@ -198,22 +229,35 @@ class KeyedTable:
     def _reads_seed(self, version: Version) -> bool:
         return version.number == 0 and self._seed is not None
 
-    def _rows_by_file(self, version: Version, near: DataFrame | None = None) -> DataFrame:
-        """The stored rows with their ``_file``, skipping files outside the range of ``near``."""
+    def _rows(self, version: Version) -> DataFrame:
+        return self._rows_by_part(version).drop("_part")
+
+    def _rows_by_part(self, version: Version, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows with their ``_part``, of all clusters or only those of ``near``."""
         if self._reads_seed(version):
-            return self._seed.withColumn("_file", F.lit("seed"))
-        if not version.files:
+            return self._seed.withColumn("_part", F.lit("seed"))
+        if version.parts and near is not None and self.spec.clustered_by:
+            clusters = near.select(self.cluster()).distinct().collect()
+            version = _within(version, {name for (name,) in clusters})
+        if not version.parts:
             return self._no_rows()
-        rows = self._scan(version.files).withColumn("_file", F.col("_metadata.file_name"))
-        if near is None or (column := self.spec.clustered_by) is None:
-            return rows
-        first, last = (near.select(bound(column)).scalar() for bound in (F.min, F.max))
-        return rows.where(F.col(column).between(first, last))
+        part = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+        return self._scan(version.parts).withColumn("_part", part)
 
     def _no_rows(self) -> DataFrame:
-        return self._scan([]).withColumn("_file", F.lit(""))
+        return self._scan([]).withColumn("_part", F.lit(""))
 
-    def _scan(self, files: Sequence[str]) -> DataFrame:
-        if not files:
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return empty_table(self._spark, self.spec)
-        return self._spark.read.schema(self.spec.ddl).parquet(*map(self._folder.join, files))
+        # A recursive lookup keeps Spark from turning the folder names into a column.
+        reader = self._spark.read.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder.join, parts))
+
+
+def _cluster_of(part: str) -> str:
+    return part.rpartition("=")[2]
+
+
+def _within(version: Version, clusters: set[str]) -> Version:
+    return replace(version, parts=tuple(p for p in version.parts if _cluster_of(p) in clusters))

@@ -1,9 +1,9 @@
-"""All-or-nothing publication of the files that Spark writes.
+"""All-or-nothing publication of the folders that Spark writes.
 
 Overwriting a folder in place loses the old rows if the job dies halfway, and cannot be done while
-the folder is being read. So Spark always writes to a new subfolder of ``data/``, and a numbered
-list in ``versions/`` then names the files that make up the result. Readers follow the highest
-number. Published files are never changed or removed.
+the folder is being read. So Spark always writes to a new subfolder of ``data/``, partitioned by
+cluster, and a numbered list in ``versions/`` then names the partition folders, or parts, that make
+up the result. Readers follow the highest number. Published parts are never changed.
 """
 
 import json
@@ -14,6 +14,9 @@ from pyspark.sql import DataFrameWriter
 
 from oilwake.filesystem import Folder
 
+# Marks the subfolders that this process writes, which are the only ones it will ever remove.
+_RUN = uuid.uuid4().hex[:12]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing was changed; run the write again."""
@@ -21,10 +24,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """A published list of files, relative to their folder. Number 0 precedes the first write."""
+    """A published list of parts, relative to their table. Number 0 precedes the first write."""
 
     number: int = 0
-    files: tuple[str, ...] = ()
+    parts: tuple[str, ...] = ()
     layout: dict = field(default_factory=dict)
 
 
@@ -34,20 +37,25 @@ def latest_version(folder: Folder) -> Version:
         return Version()
     content = json.loads(folder.read_text(f"versions/{published[-1]}"))
     number = int(published[-1].removesuffix(".json"))
-    return Version(number, tuple(content["files"]), content["layout"])
+    return Version(number, tuple(content["parts"]), content["layout"])
+
+
+def superseded_parts(folder: Folder) -> list[str]:
+    """The parts that the latest version has left behind. Those of a write in progress are not."""
+    latest = latest_version(folder)
+    writes = (name for name in folder.names("data") if name[:10] <= f"{latest.number:010d}")
+    written = {part for name in writes for part in _parts(folder, f"data/{name}")}
+    return sorted(written - set(latest.parts))
 
 
-def superseded_files(folder: Folder) -> list[str]:
-    """Paths outside the latest version, for a retention job to clear while no write is running."""
-    current = set(latest_version(folder).files)
-    written = (file for name in folder.names("data") for file in _parts(folder, f"data/{name}"))
-    return [folder.join(file) for file in written if file not in current]
+def written_by_this_run(part: str) -> bool:
+    return f"-{_RUN}-" in part
 
 
 class Draft:
     """The next version of a folder. Left without ``publish``, it removes what it wrote.
 
-    ``layout`` describes the files, so that they can be read without any other knowledge.
+    ``layout`` describes the parts, so that they can be read without any other knowledge.
     """
 
     def __init__(self, folder: Folder, layout: dict):
@@ -65,19 +73,19 @@ class Draft:
             self._folder.remove(name)
 
     def save(self, writer: DataFrameWriter) -> list[str]:
-        """Run a configured writer into a new subfolder and name the files it made."""
-        subfolder = f"data/{self._name}-{uuid.uuid4().hex}"
+        """Run a partitioned writer into a new subfolder and name the parts it made."""
+        subfolder = f"data/{self._name}-{_RUN}-{uuid.uuid4().hex[:12]}"
         self._unpublished.append(subfolder)
         writer.save(self._folder.join(subfolder))
         return _parts(self._folder, subfolder)
 
-    def publish(self, files: list[str]) -> None:
-        """Make ``files`` the content of the folder in one rename."""
+    def publish(self, parts: list[str]) -> None:
+        """Make ``parts`` the content of the folder in one rename."""
         pending = f"versions/{uuid.uuid4().hex}.pending"
         self._unpublished.append(pending)
-        content = {"layout": self._layout, "files": files}
+        content = {"layout": self._layout, "parts": parts}
         self._folder.write_text(pending, json.dumps(content, indent=1))
-        # If the rename raises, it may still have happened, and then the files must stay.
+        # If the rename raises, it may still have happened, and then the parts must stay.
         written, self._unpublished = self._unpublished, []
         if not self._folder.rename(pending, f"versions/{self._name}.json"):
             self._unpublished = written
@@ -85,4 +93,4 @@ class Draft:
 
 
 def _parts(folder: Folder, subfolder: str) -> list[str]:
-    return [f"{subfolder}/{name}" for name in folder.names(subfolder) if name.startswith("part-")]
+    return [f"{subfolder}/{name}" for name in folder.names(subfolder) if "=" in name]

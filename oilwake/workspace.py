@@ -3,9 +3,13 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oilwake.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
@@ -38,3 +42,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that is read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def temporarily_staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as Parquet in the shared folder until the block ends, for readers of few columns."""
+    spark = rows.sparkSession
+    folder, name = Folder(spark, shared_folder(spark)), f"staged-{uuid.uuid4().hex}"
+    try:
+        rows.write.parquet(folder.join(name))
+        yield spark.read.schema(rows.schema).parquet(folder.join(name))
+    finally:
+        folder.remove(name)

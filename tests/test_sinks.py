@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from oilwake.filesystem import Folder
 from oilwake.operators import broadcasts
 from oilwake.schemas import STORE_TABLES, UNIVERSE, TableSpec
-from oilwake.sinks.html_report import report_pages
+from oilwake.sinks import versions
+from oilwake.sinks.html_report import HtmlReport, report_pages
 from oilwake.sinks.keyed_table import KeyViolation
 from oilwake.sinks.report import CsvReport
 from oilwake.sinks.store import Store
@@ -89,30 +90,67 @@ def test_empty_failing_and_misnamed_writes_change_nothing(store, quotes, batch):
 def test_only_files_that_hold_a_replaced_key_are_rewritten(quotes, batch):
     first_files = set(quotes.read().inputFiles())
     quotes.append(batch(("a", day(100), 1.0)))
-    assert not quotes.superseded_files()
+    assert not quotes.superseded_folders()
     quotes.upsert(batch(("a", day(100), 5.0)))
     assert first_files < set(quotes.read().inputFiles())
     assert values(quotes.read()) == [STORED[0], ("a", day(100), 5.0), STORED[1]]
 
 
+def test_an_upsert_of_one_day_opens_only_the_files_of_its_month(store, quotes, batch):
+    quotes.append(batch(("a", day(40), 1.0), ("b", day(40), 2.0), ("a", day(-9000), 1.0)))
+    other_months = [f for f in Path(store.root).rglob("part-*") if "2024-02" not in f.parent.name]
+    assert {file.parent.name for file in other_months} == {"cluster=1990s", "cluster=2024-01"}
+    for file in other_months:
+        file.write_bytes(b"made unreadable for the test")
+
+    incoming = batch(("a", day(40), 5.0))
+    assert quotes.upsert(incoming).replaced == 1
+
+    assert values(quotes.read_near(incoming), "close") == [2.0, 5.0]
+
+
+@pytest.mark.parametrize("limit", [0, broadcasts.MAX_BROADCAST_ROWS])
+def test_the_layout_does_not_depend_on_the_size_of_a_batch(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", limit)
+    land(tmp_path, QUOTES, [(ticker, day(n), 1.0) for ticker in "ab" for n in (1, 40)])
+    quotes = Store(spark, str(tmp_path / "store"), Landing(spark, str(tmp_path))).table(QUOTES)
+    quotes.upsert(table(spark, QUOTES, [("a", day(1), 2.0)]))
+    filed = quotes.read().select("date", F.regexp_extract(F.input_file_name(), "=(.*)/", 1))
+    assert values(filed) == [(day(1), "2024-01")] * 2 + [(day(40), "2024-02")] * 2
+
+
+def test_a_vacuum_frees_what_this_run_wrote_and_lists_the_rest(store, quotes, batch, monkeypatch):
+    for _ in range(2):
+        quotes.upsert(batch(*STORED))
+    quotes.vacuum()
+    (only_copy,) = Path(store.root).rglob("part-*")
+
+    monkeypatch.setattr(versions, "_RUN", "a_later_run")
+    quotes.upsert(batch(*STORED))
+    quotes.vacuum()
+
+    assert quotes.superseded_folders() == [str(only_copy.parent)] and only_copy.exists()
+    assert values(quotes.read()) == STORED
+
+
 def test_deleting_and_compacting_keep_the_other_rows(store, quotes, batch):
     quotes.append(batch(("c", day(2), 3.0)))
     quotes.delete(batch(("a", day(1)), ("never stored", day(1))))
     store.written_tables()["quotes"].compact()
     assert values(store.sql("SELECT ticker FROM quotes")) == ["b", "c"]
     assert len(quotes.read().inputFiles()) == 1
-    assert len(quotes.superseded_files()) == 3
+    assert len(quotes.superseded_folders()) == 3
 
 
 def test_the_second_of_two_concurrent_writers_is_refused(spark, tmp_path, batch):
     folder = Folder(spark, str(tmp_path))
     with Draft(folder, {}) as slow:
-        slow_files = slow.save(batch(*STORED).write)
+        slow_parts = slow.save(batch(*STORED).write.partitionBy("ticker"))
         with Draft(folder, {}) as fast:
             fast.publish([])
         with pytest.raises(ConcurrentWriteError):
-            slow.publish(slow_files)
-    assert latest_version(folder).files == ()
+            slow.publish(slow_parts)
+    assert latest_version(folder).parts == ()
     assert folder.names("data") == []
 
 
@@ -154,6 +192,49 @@ def test_a_csv_report_round_trips_awkward_text_and_replaces_its_predecessor(spar
     assert all(Path(file).read_bytes().startswith(b"name,score\n") for file in report.files())
 
 
+def test_a_plain_csv_reader_sees_only_the_last_complete_report(spark, tmp_path, monkeypatch):
+    report, rename = CsvReport(spark, str(tmp_path)), Folder.rename
+    (tmp_path / "_notes.txt").write_text("the user's own file")
+    report.write(spark.range(100, 106, numPartitions=3))
+    report.write(spark.range(4, numPartitions=2))
+    assert values(spark.read.csv(str(tmp_path), header=True)) == ["0", "1", "2", "3"]
+    published = files_in(tmp_path)
+
+    with pytest.raises(PySparkException, match="lost the disk"):
+        report.write(spark.range(1).select(F.raise_error("lost the disk").cast("int").alias("id")))
+
+    def refuse_the_last_file(folder: Folder, name: str, new_name: str) -> bool:
+        is_last = name.startswith("_staging") and new_name == "report-00001.csv"
+        return not is_last and rename(folder, name, new_name)
+
+    monkeypatch.setattr(Folder, "rename", refuse_the_last_file)
+    with pytest.raises(OSError, match="Could not move"):
+        report.write(spark.range(7, 9, numPartitions=2))
+
+    assert files_in(tmp_path) == published and tmp_path / "_notes.txt" in published
+
+
+def test_published_pages_replace_the_earlier_ones_and_read_back_unchanged(spark, tmp_path):
+    def scores(*days: int):
+        rows = [(t, m, day(n), 0.25, "HOLD") for n in days for t, m in [("A", "US"), ("1.T", "JP")]]
+        columns = "ticker string, market string, date date, final_score double, signal string"
+        return table(spark, columns, rows)
+
+    name = ' </td>&amp; "日本"\r\n'
+    report, universe = HtmlReport(spark, str(tmp_path)), table(spark, UNIVERSE, [("A", "US", name)])
+
+    report.write(scores(1, 2), universe)
+    report.write(scores(2, 3), universe)
+
+    assert values(report.read(), "page_position", "page", "row_position", "ticker", "name") == [
+        (place, f"{day(n)}.html", *row)
+        for place, n in [(1, 3), (2, 2)]
+        for row in [(1, "1.T", ""), (2, "A", name)]
+    ]
+    report.write(scores(), universe)
+    assert [page.name for page in tmp_path.glob("*.html")] == ["index.html"]
+
+
 def test_a_report_page_lists_the_top_stocks_in_order_and_escapes_names(spark):
     scores = table(
         spark,
