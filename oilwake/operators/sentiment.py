@@ -1,6 +1,6 @@
 """Headline sentiment from a word lexicon with negation, after Hutto and Gilbert (ICWSM 2014)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ NEGATION_FACTOR = -0.74
 NORMALISATION = 15
 NEUTRAL_BAND = 0.05
 
+# Takes stories and a lexicon, and adds ``sentiment``.
+Scorer = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def squash(total: Column) -> Column:
     """Map a sum of valences onto -1..1."""
@@ -65,17 +68,21 @@ def news_events(
     stories: DataFrame,
     lexicon: DataFrame,
     keywords: Sequence[str] = WATCHED_KEYWORDS,
-    key: Sequence[str] = ("id",),
+    scorer: Scorer = with_sentiment,
 ) -> DataFrame:
     """The stories that mention a keyword, with their ``keywords`` and ``sentiment``."""
-    return with_sentiment(keyword_filter(stories, keywords), lexicon, key)
+    return scorer(keyword_filter(stories, keywords), lexicon)
+
+
+def exact_sentiment() -> Column:
+    """Decimals add up the same in any order, so a rerun gives every score to the last bit."""
+    return F.col("sentiment").try_cast("decimal(18, 17)")
 
 
 def daily_sentiment(events: DataFrame) -> DataFrame:
     """Per UTC day of publication: its stories, their mean sentiment, and how many lean each way."""
     sentiment = F.col("sentiment")
-    # Decimals add up the same in any order, so a rerun gives every score to the last bit.
-    mean = F.avg(sentiment.try_cast("decimal(18, 17)")).cast("double")
+    mean = F.avg(exact_sentiment()).cast("double")
     return (
         with_publication_day(events)
         .groupBy("date")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from oilwake.functions.numeric import is_finite
 from oilwake.functions.text import or_blank
-from oilwake.operators.sentiment import NEGATION_FACTOR, squash
+from oilwake.operators.columns import empty_table
+from oilwake.operators.sentiment import NEGATION_FACTOR, Scorer, squash
+from oilwake.schemas import SENTIMENT_MODIFIERS
 
 # The model's empirical constants.
 DEGREE_STEP = 0.293
@@ -48,12 +50,29 @@ _TOKEN = (
 )
 
 
-def score_with_rules(stories: DataFrame, lexicon: DataFrame) -> DataFrame:
+def rule_scorer(modifiers: DataFrame | None = None) -> Scorer:
+    """``score_with_rules`` as a scorer for the news load, which keeps the stories' columns."""
+
+    def score(stories: DataFrame, lexicon: DataFrame) -> DataFrame:
+        return stories.join(score_with_rules(stories, lexicon, modifiers), "id")
+
+    return score
+
+
+def score_with_rules(
+    stories: DataFrame, lexicon: DataFrame, modifiers: DataFrame | None = None
+) -> DataFrame:
     """One row per story ``id``: its ``hits``, its ``sentiment`` from -1 to 1, and three shares.
 
     ``positive``, ``negative`` and ``neutral`` say how much of the title leans which way and add up
-    to 1. A title without words is wholly neutral.
+    to 1. A title without words is wholly neutral. ``modifiers`` lists words and phrases, as
+    ``token``, with the ``boost`` they add to what follows and the ``factor`` they scale it by. The
+    longest one wins, and they take precedence over the built-in lists.
     """
+    if modifiers is None:
+        modifiers = empty_table(stories.sparkSession, SENTIMENT_MODIFIERS)
+    entries = _entries(lexicon)
+    tokens = _with_tokens_ahead(_tokens_in_context(stories), entries)
     worth = F.col("worth")
     emphasis, total = F.col("emphasis"), F.col("total")
     weights = {
@@ -63,7 +82,7 @@ def score_with_rules(stories: DataFrame, lexicon: DataFrame) -> DataFrame:
     }
     whole = sum(weights.values())
     return (
-        _longest_matches(_tokens_in_context(stories), _entries(lexicon))
+        _longest_matches(_with_listed_modifiers(tokens, modifiers), entries)
         .withColumn("worth", _worth())
         .groupBy("id", "emphasis")
         .agg(
@@ -131,13 +150,53 @@ def _tokens_in_context(stories: DataFrame) -> DataFrame:
     )
 
 
+def _with_listed_modifiers(tokens: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Add ``listed1`` and so on: the effect of the listed modifier so many tokens back, if any.
+
+    A phrase takes effect at its last token, and its other tokens have none. All of them are marked
+    ``in_phrase``, since they carry no tone of their own there.
+    """
+    boost, factor = F.avg("boost").alias("boost"), F.avg("factor").alias("factor")
+    entries = (
+        modifiers.where(is_finite("boost") & is_finite("factor"))
+        .groupBy(_lowered(_tokens("token")).alias("wording"))
+        .agg(F.struct(boost, factor).alias("effect"))
+        .withColumn("last_token", F.try_element_at("wording", F.lit(-1)))
+    )
+    longest_entry = F.coalesce(entries.select(F.max(F.size("wording"))).scalar(), F.lit(1))
+    index, length = F.col("index"), F.array_size("wording")
+    reach = F.least(longest_entry, index + 1)
+    behind = F.reverse(F.slice("words", index + 2 - reach, reach))
+    ends_here = (F.col("word0") == F.col("last_token")) & (
+        F.slice("behind", 1, length) == F.reverse("wording")
+    )
+    backwards = Window.partitionBy("id").orderBy(index.desc(), length.desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    inside_a_phrase = F.min(index - length).over(later) < index
+    no_effect = F.struct(F.lit(0.0).alias("boost"), F.lit(1.0).alias("factor"))
+    distances = range(1, len(DEGREE_BY_DISTANCE) + 1)
+    return (
+        tokens.withColumn("behind", behind)
+        .drop("words")
+        .join(entries, ends_here, "left")
+        .withColumn("is_longest", ~F.lag(index, 1, -1).over(backwards).eqNullSafe(index))
+        .where("is_longest")
+        .withColumn("in_phrase", F.coalesce(inside_a_phrase | (length > 1), F.lit(False)))
+        .withColumn("effect", F.when(inside_a_phrase, no_effect).otherwise(F.col("effect")))
+        .withColumns({f"listed{d}": F.lead("effect", d).over(backwards) for d in distances})
+    )
+
+
+def _with_tokens_ahead(tokens: DataFrame, entries: DataFrame) -> DataFrame:
+    longest_entry = F.coalesce(entries.select(F.max(F.size("phrase"))).scalar(), F.lit(1))
+    return tokens.withColumn("ahead", F.slice("words", F.col("index") + 1, longest_entry))
+
+
 def _longest_matches(tokens: DataFrame, entries: DataFrame) -> DataFrame:
     """Give each token the ``valence`` of the longest entry that starts at it, if any.
 
     Tokens inside an earlier match are dropped. A "no" right before a match only negates it.
     """
-    longest_entry = F.coalesce(entries.select(F.max(F.size("phrase"))).scalar(), F.lit(1))
-    ahead = F.slice("words", F.col("index") + 1, longest_entry)
     length = F.array_size("phrase")
     starts_here = (F.col("word0") == F.col("first_token")) & (
         F.slice("ahead", 1, length) == F.col("phrase")
@@ -147,9 +206,7 @@ def _longest_matches(tokens: DataFrame, entries: DataFrame) -> DataFrame:
     reached = F.max(F.col("index") + length).over(before)
     only_negates = (F.col("word0") == "no") & F.lead("valence").over(in_title).isNotNull()
     return (
-        tokens.withColumn("ahead", ahead)
-        .drop("words")
-        .join(entries, starts_here, "left")
+        tokens.join(entries, starts_here & ~F.col("in_phrase"), "left")
         .withColumn("reached", reached)
         .where(F.col("reached").isNull() | (F.col("index") >= F.col("reached")))
         .withColumn("valence", F.when(~only_negates, F.col("valence")))
@@ -172,8 +229,10 @@ def _capitals(distance: int) -> Column:
 
 
 def _degree(distance: int) -> Column:
-    word, step = F.col(f"word{distance}"), DEGREE_STEP + _capitals(distance)
-    return F.when(word.isin(BOOSTERS), step).when(word.isin(DAMPENERS), -step).otherwise(0.0)
+    word = F.col(f"word{distance}")
+    built_in = F.when(word.isin(BOOSTERS), DEGREE_STEP).when(word.isin(DAMPENERS), -DEGREE_STEP)
+    boost = F.coalesce(f"listed{distance}.boost", built_in, F.lit(0.0))
+    return boost + F.signum(boost) * _capitals(distance)
 
 
 def _negation(distance: int) -> Column:
@@ -182,9 +241,9 @@ def _negation(distance: int) -> Column:
     negates = word.isin(NEGATORS) | word.endswith("n't")
     if distance == 1:
         negates |= (word == "least") & ~or_blank("word2").isin("at", "very")
-    return (
+    built_in = (
         F.when((word == "never") & following.isin("so", "this"), NEVER_SO_FACTOR)
         .when((word == "without") & (following == "doubt"), 1.0)
         .when(negates, NEGATION_FACTOR)
-        .otherwise(1.0)
     )
+    return F.coalesce(f"listed{distance}.factor", built_in, F.lit(1.0))

@@ -28,6 +28,7 @@ _CORRUPTIONS = {
     "event_windows": (0.3, {"end_date": [date(1900, 1, 1), date(2999, 12, 31)]}),
     "sector_map": (0.1, {"index_sector": [""]}),
     "lexicon": (0.1, {"valence": [NAN, INF, 0.0]}),
+    "sentiment_modifiers": (0.1, {"token": [""], "boost": [NAN], "factor": [INF]}),
 }
 # The tables in which rows may repeat, and the columns in which only exact copies may agree.
 _COPIES = {"price_bars": ("fetch_id", "ticker", "bar_time"), "headlines": ("entry_id",)}

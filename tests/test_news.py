@@ -7,7 +7,7 @@ import pytest
 from oilwake.operators import news
 from oilwake.operators.sentiment import daily_sentiment, news_events, with_sentiment
 from oilwake.operators.sentiment_rules import score_with_rules
-from oilwake.schemas import HEADLINES, LEXICON
+from oilwake.schemas import HEADLINES, LEXICON, SENTIMENT_MODIFIERS
 from tests.builders import NAN, at, day, sighting, table, values
 
 VALENCES = {"good": 2.0, "crisis": -3.0, "no": -1.0, "broken": NAN, "sell": -0.5}
@@ -84,6 +84,22 @@ def test_each_of_the_full_rules_changes_the_sum_as_published(spark, lexicon):
     assert shares["None"] == (0, 0, 1)
 
 
+def test_the_longest_listed_modifier_overrides_its_words_and_the_built_in_lists(spark, lexicon):
+    listed = [("a little", -0.5, 1.0), ("a little too", 0.5, 1.0), ("too", 9.0, 1.0)]
+    listed += [("by no means", 0.0, -1.0), ("not only", 0.0, 1.0), ("very", 1.0, 1.0)]
+    sums = {
+        "a little good": 1.5,
+        "a little too good": 2.5,
+        "not only good": 2,
+        "not good": 2 * -0.74,
+        "very good": 3,
+        "by no means good": -2,
+    }
+    modifiers = table(spark, SENTIMENT_MODIFIERS, listed)
+    scored = score_with_rules(stories(spark, sums), lexicon, modifiers)
+    assert dict(values(scored, "id", "sentiment")) == squashed(sums)
+
+
 def test_daily_sentiment_counts_first_sightings_on_their_utc_day(spark, lexicon):
     rows = [
         sighting(1, "late", "oil good", at(1, hour=0), fetched=at(30)),
