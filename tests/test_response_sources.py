@@ -6,7 +6,9 @@ import json
 import pytest
 
 from oilwake.operators.batches import oil_batch, sector_index_batch
+from oilwake.operators.feeds import feed_health
 from oilwake.schemas import PAYLOADS, WORKBOOKS
+from oilwake.sources.constituents import parse_listing_files
 from oilwake.sources.files import land_response_files, read_response_files
 from oilwake.sources.index_csv import parse_index_csv
 from oilwake.sources.landing import Landing
@@ -66,6 +68,19 @@ def test_a_broken_json_response_gives_no_rows_at_all(spark):
     }
 
 
+def test_neither_a_body_nor_a_string_in_it_can_pass_for_more_than_it_is(spark):
+    observation = {"date": "2024-01-01", "value": "1"}
+    good = json.dumps({"observations": [observation]})
+    endings = [', "x": 1', ',"complete":true} junk', ', {"seal": "0"}] junk', ", {}", "]"]
+    quoted = json.dumps({"observations": [json.dumps(observation)]})
+    bodies = [*(good + end for end in endings), json.dumps(good), f"[{good}]"]
+    bodies += [quoted, quoted.replace('\\"', "\\u0022")]
+    bodies.append(json.dumps({"note": 'a "quote" \\', "observations": [observation], "seal": [1]}))
+    payloads = [response(n, "series_json", body) for n, body in enumerate(bodies, 1)]
+    rows = parse_series_json(table(spark, PAYLOADS, payloads)).rows
+    assert values(rows, "payload_id") == [len(bodies)]
+
+
 @pytest.mark.parametrize(
     "payloads, expected",
     [
@@ -139,6 +154,46 @@ def test_an_item_without_a_guid_is_identified_by_its_content(spark):
     ]
 
 
+def test_a_workbook_keeps_rows_that_lie_far_down_and_far_to_the_right(spark):
+    numbers = [*range(1, 2001), 1_048_577]
+    sheet = "".join(f'<row r="{n}"><c r="XFD{n}"><v>{n}</v></c></row>' for n in numbers)
+    workbooks = table(spark, WORKBOOKS, [response(1, "any", workbook_from_xml(sheet))])
+    rows = parse_workbooks(workbooks).rows.selectExpr("sheet_row", "size(cells)", "cells[16383]")
+    assert values(rows) == [(n, 16_384, str(n)) for n in numbers]
+
+
+def test_listing_files_are_read_by_their_own_headers(spark, tmp_path):
+    files = {
+        "a.csv": '\N{BOM}規模コード,コード,銘柄名\r\n1,1301,"Two\r\n""lines"""\r\n7,1302\r\n2,1301\r\n',
+        "b.csv": "コード,33業種区分,規模コード\n\n1303,食料品,4",
+        "c.csv": "コード\n1304\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    parsed = parse_listing_files(spark, str(tmp_path))
+    assert values(parsed.rows, "file_name", "ticker", "name", "sector") == [
+        ("a.csv", "1301.T", 'Two\r\n"lines"', ""),
+        ("b.csv", "1303.T", "", "食料品"),
+    ]
+    assert values(parsed.rejects) == [("c.csv", "no size tier column")]
+
+
+def test_feed_health_counts_dead_polls_gaps_and_delays(spark):
+    polls = [
+        response(1, "rss", feed(("a", "A"), ("b", "B")), fetched=1),
+        response(2, "rss", "<rss>", fetched=1),
+        response(3, "rss", feed(("b", "B"), ("c", "C")), fetched=2),
+        response(4, "rss", feed(("a", "A")), fetched=2),
+        response(5, "rss", None, fetched=2, source="dead", status=None),
+    ]
+    payloads = table(spark, PAYLOADS, polls)
+    assert values(feed_health(payloads, parse_rss(payloads).reported_rows())) == [
+        ("dead", day(2), 1, 1, 0, 0, None, 0),
+        ("wire", day(1), 2, 1, 0, 2, 3 * 3600, 0),
+        ("wire", day(2), 2, 0, 1, 1, 27 * 3600, 1),
+    ]
+
+
 def test_workbook_cells_are_read_as_stored(spark):
     shared = "<si><r><t>食</t></r><r><t>品 </t></r><rPh><t>ショクヒン</t></rPh></si>"
     sheet = (
