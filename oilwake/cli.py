@@ -4,23 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oilwake.functions.tickers import market_from_ticker
-from oilwake.plans.daily import refresh_since, run_daily_signals
+from oilwake.markets import WATCHED_KEYWORDS
+from oilwake.operators.sentiment import daily_sentiment, with_sentiment
+from oilwake.operators.sentiment_rules import rule_scorer
+from oilwake.plans.analytics import update_derived_tables
+from oilwake.plans.daily import run_daily_signals
 from oilwake.plans.foundation import ALL_LOADS, FOUNDATION_LOADS, run_data_foundation
+from oilwake.plans.loads import LoadOptions
+from oilwake.plans.validation import validate_store
 from oilwake.queries.catalogue import all_queries
-from oilwake.schemas import SCORES, UNIVERSE
+from oilwake.schemas import NEWS_EVENTS, SCORES, SECTOR_MAP, SENTIMENT_MODIFIERS, UNIVERSE
 from oilwake.session import build_session
-from oilwake.sinks.html_report import report_pages
+from oilwake.sinks.html_report import HtmlReport, report_pages
 from oilwake.sinks.report import CsvReport
 from oilwake.sinks.store import Store
 from oilwake.sources.files import RESPONSE_TABLES, land_response_files
 from oilwake.sources.landing import Landing
 from oilwake.streaming.jobs import STREAMS
+from oilwake.streaming.runner import await_stream
 
 Options = argparse.Namespace
 
@@ -43,27 +50,40 @@ def land(spark: SparkSession, options: Options) -> None:
 def load(spark: SparkSession, options: Options) -> DataFrame:
     """Merge landed downloads into the tables: the five basic loads, or the named ones."""
     store, landing = Store(spark, options.store), Landing(spark, options.landing)
-    growth = run_data_foundation(store, landing, options.names or FOUNDATION_LOADS)
+    tickers = options.tickers and spark.createDataFrame(zip(options.tickers), "ticker string")
+    scorer = with_sentiment
+    if options.full_rules:
+        scorer = rule_scorer(landing.read_or_empty(SENTIMENT_MODIFIERS))
+    scope = LoadOptions(tickers, options.start, options.end, options.keywords, scorer)
+    growth = run_data_foundation(store, landing, options.names or FOUNDATION_LOADS, scope)
     return growth.orderBy("table_name")
 
 
 def daily(spark: SparkSession, options: Options) -> DataFrame:
-    """Run every load, rebuild the derived tables and write the day's ranking as CSV."""
+    """Load what is new, update the derived tables and write the day's ranking as CSV."""
     store, landing = Store(spark, options.store), Landing(spark, options.landing)
     ranking = run_daily_signals(store, landing, CsvReport(spark, options.report))
     return ranking.orderBy("rank", "market")
 
 
 def refresh(spark: SparkSession, options: Options) -> None:
-    """After a price load, update only the indicators and scores that recent downloads affect."""
-    refresh_since(Store(spark, options.store), Landing(spark, options.landing), options.since)
+    """After a load or a stream, update the indicators and scores that it affects."""
+    store = Store(spark, options.store)
+    update_derived_tables(store, daily_sentiment(store.read(NEWS_EVENTS)))
+
+
+def validate(spark: SparkSession, options: Options) -> DataFrame:
+    """Test the stored tables, and write out the keys of the rows that fail."""
+    sector_map = Landing(spark, options.landing).read(SECTOR_MAP)
+    summary = validate_store(Store(spark, options.store), sector_map, options.failures)
+    return summary.orderBy("table_name", "rule")
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job from where it last stopped."""
     store, landing = Store(spark, options.store), Landing(spark, options.landing)
     query = STREAMS[options.name].start(landing, store, options.interval, options.files_per_batch)
-    query.awaitTermination()
+    await_stream(query)
 
 
 def sql(spark: SparkSession, options: Options) -> DataFrame:
@@ -81,14 +101,26 @@ def page(spark: SparkSession, options: Options) -> None:
     print(row["page"])
 
 
+def pages(spark: SparkSession, options: Options) -> None:
+    """Write every date's top stocks to a folder of web pages with an index."""
+    store = Store(spark, options.store)
+    scores = store.read(SCORES).withColumn("market", market_from_ticker())
+    HtmlReport(spark, options.report).write(scores, store.read(UNIVERSE))
+
+
+def superseded(spark: SparkSession, options: Options) -> None:
+    """Print the folders that no table needs any more, for a retention job to clear."""
+    for table in Store(spark, options.store).written_tables().values():
+        for path in table.superseded_folders():
+            print(path)
+
+
 def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite a table into well-sized files and print the files that it no longer needs."""
+    """Rewrite a table into well-sized files, after many small writes."""
     tables = Store(spark, options.store).written_tables()
     if (table := tables.get(options.table)) is None:
         raise SystemExit(f"There is no table {options.table}; choose from {sorted(tables)}")
     table.compact()
-    for path in table.superseded_files():
-        print(path)
 
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
@@ -123,12 +155,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(load, landing, store, result)
     command.add_argument("names", nargs="*", metavar="LOAD", help=", ".join(ALL_LOADS))
+    command.add_argument("--tickers", nargs="+", help="load these instead of the lists' members")
+    command.add_argument("--start", type=date.fromisoformat, default=date.min)
+    command.add_argument("--end", type=date.fromisoformat, help="exclusive, but inclusive for oil")
+    command.add_argument("--keywords", nargs="+", default=WATCHED_KEYWORDS)
+    command.add_argument("--full-rules", action="store_true", help="score news by the full rules")
 
     command = add(daily, landing, store, result)
     command.add_argument("--report", required=True, help="the folder of the CSV report")
 
-    command = add(refresh, landing, store)
-    command.add_argument("--since", type=_instant, required=True, help="ISO 8601; UTC by default")
+    command = add(validate, landing, store, result)
+    command.add_argument("--failures", required=True, help="a new folder for the failing keys")
 
     command = add(stream, landing, store)
     command.add_argument("name", choices=STREAMS)
@@ -137,6 +174,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(sql, store, result).add_argument("question")
     add(page, store).add_argument("date", type=date.fromisoformat)
+    add(pages, store).add_argument("--report", required=True, help="the folder of the pages")
+    add(refresh, store)
+    add(superseded, store)
     add(compact, store).add_argument("table")
 
     command = add(query, result)
@@ -161,8 +201,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
-
-
-def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

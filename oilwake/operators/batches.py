@@ -7,21 +7,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oilwake.markets import OIL_SERIES, SERIES_HISTORY_START
-from oilwake.operators.ranking import descending, first_per_key
+from oilwake.operators.ranking import descending, first_per_key, with_version
 from oilwake.schemas import BAR_FIELDS, RAW_PRICES, SECTOR_INDICES
 from oilwake.sources.price_bars import conform_ohlcv, date_range
 
+_PRICE_ORDER = ("fetched_at", "is_frame", "download_id", "bar_time", "earliness")
+
 
 def latest_response_wins(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """One row per key: from the response fetched last, and the first one within it."""
     return first_per_key(rows, key, [*descending("fetched_at", id_column), "position"])
 
 
+def response_versions(rows: DataFrame, id_column: str, precedence: int = 0) -> DataFrame:
+    """Add ``version``, greatest for the highest ``precedence`` and then as in the rule above."""
+    return with_version(rows, F.lit(precedence), "fetched_at", id_column, -F.col("position"))
+
+
 def sector_index_batch(rows: DataFrame, id_column: str) -> DataFrame:
     """Parsed index closes or sector weights, resolved to one row per market, sector and date."""
     return latest_response_wins(rows, SECTOR_INDICES.key, id_column).select(*SECTOR_INDICES.columns)
 
 
+def oil_prints(
+    observations: DataFrame,
+    series: Mapping[str, str] = OIL_SERIES,
+    start: date = SERIES_HISTORY_START,
+    end: date | None = None,
+) -> DataFrame:
+    """The observations of the ``series`` from ``start`` to before ``end``."""
+    in_period = date_range(start, end, include_fetch_day=True)
+    return observations.where(F.col("series_id").isin(*series.values()) & in_period)
+
+
 def oil_batch(
     observations: DataFrame,
     series: Mapping[str, str] = OIL_SERIES,
@@ -34,9 +52,7 @@ def oil_batch(
     rows, is null, and gaps are not filled. A revision wins even if it withdraws the value.
     """
     series_id = F.col("series_id")
-    wanted = observations.where(
-        series_id.isin(*series.values()) & date_range(start, end, include_fetch_day=True)
-    )
+    wanted = oil_prints(observations, series, start, end)
     columns = (
         F.max(F.when(series_id == code, F.col("value"))).alias(name)
         for name, code in series.items()
@@ -51,6 +67,17 @@ def price_batch(long_versions: DataFrame, frame_records: DataFrame) -> DataFrame
     The latest fetch wins. On a tie a frame beats a long download, then the greater id wins, and
     within one download the latest bar time or the first record.
     """
+    versions = _in_one_layout(long_versions, frame_records)
+    return conform_ohlcv(first_per_key(versions, RAW_PRICES.key, descending(*_PRICE_ORDER)))
+
+
+def price_versions(long_versions: DataFrame, frame_records: DataFrame) -> DataFrame:
+    """All those rows with a ``version``, which is greatest for the one that wins."""
+    rows = _in_one_layout(long_versions, frame_records)
+    return with_version(rows, *_PRICE_ORDER).drop(*_PRICE_ORDER)
+
+
+def _in_one_layout(long_versions: DataFrame, frame_records: DataFrame) -> DataFrame:
     shared = [*RAW_PRICES.key, *BAR_FIELDS, "fetched_at"]
     from_long = long_versions.select(
         *shared,
@@ -59,8 +86,9 @@ def price_batch(long_versions: DataFrame, frame_records: DataFrame) -> DataFrame
         F.col("bar_time"),
     )
     from_frames = frame_records.select(
-        *shared, F.lit(True).alias("is_frame"), F.col("frame_id").alias("download_id"), "position"
+        *shared,
+        F.lit(True).alias("is_frame"),
+        F.col("frame_id").alias("download_id"),
+        (-F.col("position")).alias("earliness"),
     )
-    versions = from_long.unionByName(from_frames, allowMissingColumns=True)
-    order = [*descending("fetched_at", "is_frame", "download_id", "bar_time"), "position"]
-    return conform_ohlcv(first_per_key(versions, RAW_PRICES.key, order))
+    return from_long.unionByName(from_frames, allowMissingColumns=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oilwake.functions import ColumnOrName
+from oilwake.functions import ColumnOrName, as_column
 from oilwake.workspace import materialise
 
 Order = Sequence[ColumnOrName]
@@ -30,6 +30,12 @@ def descending(*names: str) -> list[ColumnOrName]:
     return [F.desc(name) for name in names]
 
 
+def with_version(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Add ``version``, one value that sorts as the ``order`` columns do and can be stored."""
+    fields = (as_column(column).alias(f"by{place}") for place, column in enumerate(order))
+    return rows.withColumn("version", F.struct(*fields))
+
+
 def rank_spans(
     rows: DataFrame, group: Sequence[str], order: Order, weight: str | None = None
 ) -> DataFrame:

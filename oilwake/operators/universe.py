@@ -1,14 +1,18 @@
 """The stock universe, built from the rows of repeated crawls of the constituent lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.functions.dates import utc_day
 from oilwake.functions.text import or_blank, text_array
 from oilwake.markets import JP, LIST_PRIORITY, US
-from oilwake.operators.ranking import descending, first_per_key
+from oilwake.operators.broadcasts import broadcast_if_small
+from oilwake.operators.ranking import descending, first_per_key, with_version
 from oilwake.operators.series import past_return
 from oilwake.schemas import UNIVERSE
+from oilwake.workspace import materialise
 
 
 def build_universe(listed: DataFrame) -> DataFrame:
@@ -17,8 +21,13 @@ def build_universe(listed: DataFrame) -> DataFrame:
     Within that day the first list in priority wins, then the latest response. This equals loading
     the crawls one after the other, in a single pass.
     """
-    order = [_crawl_date().desc(), _priority(), *descending("fetched_at", "source_id")]
-    return first_per_key(listed, UNIVERSE.key, order).select(*UNIVERSE.columns)
+    winners = first_per_key(listing_versions(listed), UNIVERSE.key, descending("version"))
+    return winners.select(*UNIVERSE.columns)
+
+
+def listing_versions(listed: DataFrame) -> DataFrame:
+    """Add ``version``, which is greatest for the row of a ticker that the universe takes."""
+    return with_version(listed, _crawl_date(), -_priority(), "fetched_at", "source_id")
 
 
 def fresh_tickers(listed: DataFrame) -> DataFrame:
@@ -27,10 +36,14 @@ def fresh_tickers(listed: DataFrame) -> DataFrame:
     return listed.where(_crawl_date() == latest).select("ticker").distinct()
 
 
-def prices_for_universe(bars: DataFrame, members: DataFrame) -> DataFrame:
-    """The bars of the tickers in ``members``."""
-    # A semi-join would be pushed below the deduplication of the bars, onto skewed downloads.
-    return bars.join(members.select("ticker").distinct(), "ticker").select(*bars.columns)
+def member_filter(members: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of the tickers in ``members``, which are counted once.
+
+    While they are few enough to broadcast, it thins downloads out before anything is shuffled.
+    """
+    tickers = materialise(members.select("ticker").distinct())
+    hinted = broadcast_if_small(tickers, tickers.count())
+    return lambda rows: rows.join(hinted, "ticker", "left_semi")
 
 
 def sector_members(universe: DataFrame) -> DataFrame:

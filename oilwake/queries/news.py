@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oilwake.operators import news
+from oilwake.operators import feeds, news
 from oilwake.operators.sentiment import with_sentiment
 from oilwake.operators.sentiment_rules import score_with_rules
 from oilwake.queries.inputs import Inputs
-from oilwake.schemas import LEXICON
+from oilwake.schemas import LEXICON, PAYLOADS, SENTIMENT_MODIFIERS
+from oilwake.sources.responses import of_kind
+from oilwake.sources.rss import parse_rss
 
 
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,8 @@ def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every story's sentiment with phrases, capitals, degree words, contrast and punctuation."""
     inputs = Inputs(spark, data_dir)
-    return score_with_rules(inputs.stories(), inputs.read(LEXICON))
+    modifiers = inputs.read_or_empty(SENTIMENT_MODIFIERS)
+    return score_with_rules(inputs.stories(), inputs.read(LEXICON), modifiers)
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +44,9 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that most often accompany the keywords, as candidates for the list or lexicon."""
     inputs = Inputs(spark, data_dir)
     return news.frequent_words(news.keyword_filter(inputs.stories()), inputs.read(LEXICON))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day: dead polls, gaps in which stories may have been missed, and delays."""
+    payloads = Inputs(spark, data_dir).read(PAYLOADS)
+    return feeds.feed_health(of_kind(payloads, "rss"), parse_rss(payloads).reported_rows())

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from oilwake.operators import indicators, screening, sectors, signal_evaluation, signals
 from oilwake.operators.series import past_return, with_streak
 from oilwake.operators.smoothing import with_smoothed_indicators
+from oilwake.operators.trades import trades_from_signals
+from oilwake.operators.universe import member_filter
 from oilwake.plans import analytics
 from oilwake.queries.inputs import Inputs
-from oilwake.schemas import SCORES, UNIVERSE
-from oilwake.sinks.html_report import report_pages
+from oilwake.schemas import PRICE_BARS, SCORES, UNIVERSE
+from oilwake.sinks.html_report import HtmlReport, report_pages
 from oilwake.sinks.report import CsvReport
-from oilwake.workspace import new_folder
+from oilwake.sources.price_bars import bar_versions, ingest_prices
+from oilwake.workspace import materialise, new_folder
 
 SCREEN_DATE = date(2025, 12, 15)
 
@@ -117,8 +120,10 @@ def technical_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the short list to act on when oil moves. Stocks not priced within a week are left out.
     """
     inputs = Inputs(spark, data_dir)
-    latest = signals.latest_technical_score(inputs.bars())
-    return screening.technical_screener(latest, inputs.sensitive_stocks())
+    downloads, candidates = inputs.read(PRICE_BARS), materialise(inputs.sensitive_stocks())
+    bars = ingest_prices(downloads.transform(member_filter(candidates)))
+    newest = bar_versions(downloads).select(F.max("date")).scalar()
+    return screening.technical_screener(signals.latest_technical_score(bars), candidates, newest)
 
 
 def report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +141,19 @@ def report_html(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_pages(inputs.final_scores(), inputs.read(UNIVERSE))
 
 
+def publish_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web pages of each day's top stocks, written to a folder and read back by its index."""
+    inputs = Inputs(spark, data_dir)
+    report = HtmlReport(spark, new_folder(spark, "pages"))
+    report.write(inputs.final_scores(), inputs.read(UNIVERSE))
+    return report.read()
+
+
+def signal_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that the BUY and SELL signals imply, with a 10% stop loss and 20 bars at most."""
+    return trades_from_signals(Inputs(spark, data_dir).final_scores())
+
+
 def sector_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's daily health: members rising, falling and above their 200-bar average."""
     inputs = Inputs(spark, data_dir)

@@ -1,16 +1,31 @@
 """Loading and querying the keyed tables. Each load runs on a copy and returns it afterwards."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oilwake.markets import JP, NIKKEI_225, SECTOR_WEIGHTS_SOURCE
-from oilwake.plans import daily, foundation, loads
+from oilwake.markets import JP, NIKKEI_225, SECTOR_WEIGHTS_SOURCE, WATCHED_KEYWORDS
+from oilwake.operators.columns import union_relaxed
+from oilwake.operators.sentiment import daily_sentiment
+from oilwake.operators.sentiment_rules import rule_scorer
+from oilwake.plans import analytics, daily, foundation, loads, validation
 from oilwake.queries.inputs import Inputs
-from oilwake.schemas import NEWS_EVENTS, RAW_OIL_PRICES, RAW_PRICES, SECTOR_INDICES, UNIVERSE
+from oilwake.schemas import (
+    NEWS_EVENTS,
+    RAW_OIL_PRICES,
+    RAW_PRICES,
+    SECTOR_INDICES,
+    SECTOR_MAP,
+    SENTIMENT_MODIFIERS,
+    UNIVERSE,
+)
 from oilwake.sinks.report import CsvReport
 from oilwake.sinks.store import Store
 from oilwake.workspace import new_folder
 
+WIDER_KEYWORDS = (*WATCHED_KEYWORDS, "copper", "grain", "turmoil")
+
 MONTHLY_SECTOR_TRADING = """
     WITH trading AS (
         SELECT coalesce(p.market, '') AS market,
@@ -61,8 +76,7 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headline index after its downloaded closes were merged in."""
-    indices = _store_after(spark, data_dir, "index").read(SECTOR_INDICES)
-    return indices.where((F.col("market") == JP) & (F.col("sector") == NIKKEI_225))
+    return _headline_index(_store_after(spark, data_dir, "index").read(SECTOR_INDICES))
 
 
 def load_sector_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +118,51 @@ def run_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_daily_signals(inputs.working_store(), inputs, report)
 
 
+def run_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    index_sector: str = "fuel_extraction",
+    start: date = date(2025, 3, 3),
+    end: date = date(2025, 12, 23),
+) -> DataFrame:
+    """Prices, oil and the headline index after one sector's stocks and one period were reloaded.
+
+    Each value says whether it was inserted, replaced or kept. Nothing outside the request changes.
+    """
+    inputs = Inputs(spark, data_dir)
+    sectors = inputs.read(SECTOR_MAP).where(F.col("index_sector") == index_sector)
+    tickers = inputs.read(UNIVERSE).join(sectors, ["market", "sector"], "left_semi")
+    store, options = inputs.working_store(), loads.LoadOptions(tickers, start, end)
+    writes = foundation.run_loads(store, inputs, foundation.BACKFILL_LOADS, options)
+    prices, oil, index = (
+        writes[name].with_actions().withColumn("table_name", F.lit(writes[name].spec.name))
+        for name in foundation.BACKFILL_LOADS
+    )
+    values = [
+        prices.withColumnsRenamed({"ticker": "series", "close": "value"}),
+        oil.unpivot(["table_name", "date", "action"], ["wti", "brent"], "series", "value"),
+        _headline_index(index).withColumnsRenamed({"sector": "series", "index_value": "value"}),
+    ]
+    return union_relaxed(values).select("table_name", "series", "date", "value", "action")
+
+
+def rescore_news_and_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores, beside their old signals, after a switch to more keywords and the full rules."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.working_store()
+    foundation.run_loads(store, inputs, ["news"])
+    analytics.build_scores(store, inputs.bars(), daily_sentiment(store.read(NEWS_EVENTS)))
+    scorer = rule_scorer(inputs.read_or_empty(SENTIMENT_MODIFIERS))
+    options = loads.LoadOptions(keywords=WIDER_KEYWORDS, scorer=scorer)
+    return daily.rescore_news(store, inputs, options)
+
+
+def validate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each of ten rules; their keys are written out for inspection."""
+    inputs, failures = Inputs(spark, data_dir), new_folder(spark, "failures")
+    return validation.validate_store(inputs.working_store(), inputs.read(SECTOR_MAP), failures)
+
+
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after an upsert of all downloaded bars, with what happened to each row."""
     inputs = Inputs(spark, data_dir)
@@ -126,6 +185,10 @@ def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).working_store().sql(MONTHLY_SECTOR_TRADING)
 
 
+def _headline_index(indices: DataFrame) -> DataFrame:
+    return indices.where((F.col("market") == JP) & (F.col("sector") == NIKKEI_225))
+
+
 def _store_after(spark: SparkSession, data_dir: str, load: str) -> Store:
     inputs = Inputs(spark, data_dir)
     store = inputs.working_store()

@@ -18,7 +18,8 @@ def prices_for_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a price load brings: long and wide downloads of the latest crawl's members."""
     inputs = Inputs(spark, data_dir)
     listed = recent_constituents(inputs.read(PAYLOADS), inputs.read(WORKBOOKS))
-    return member_prices(listed, inputs.read(PRICE_BARS), inputs.read(PRICE_FRAMES))
+    members = universe.fresh_tickers(listed)
+    return member_prices(members, inputs.read(PRICE_BARS), inputs.read(PRICE_FRAMES))
 
 
 def universe_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:

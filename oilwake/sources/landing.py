@@ -10,6 +10,10 @@ from oilwake.schemas import TableSpec
 
 log = logging.getLogger(__name__)
 
+FILE_LISTING = TableSpec(
+    "files", {"path": "string", "length": "bigint", "modificationTime": "timestamp"}
+)
+
 
 class Landing:
     """A folder with one ``<table>.parquet`` file or subfolder per table."""
@@ -36,6 +40,12 @@ class Landing:
         log.warning("%s: nothing has landed in %s", spec.name, self._folder.path)
         return empty_table(self.spark, spec)
 
+    def files(self, spec: TableSpec) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the table's files, if it has any."""
+        if not self.has(spec):
+            return empty_table(self.spark, FILE_LISTING)
+        return self.spark.read.format("binaryFile").load(self.path(spec)).drop("content")
+
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
         reader = self.spark.readStream.schema(spec.ddl)

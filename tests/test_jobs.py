@@ -1,14 +1,16 @@
 """Whole jobs and the command line, on a tiny made-up market of two stocks."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from oilwake import cli, schemas
 from oilwake.operators.indicators import with_indicators
+from oilwake.operators.sentiment import daily_sentiment
 from oilwake.plans import analytics, loads
 from oilwake.plans.daily import run_daily_signals
-from oilwake.plans.foundation import run_loads
+from oilwake.plans.foundation import ALL_LOADS, run_loads
 from oilwake.sinks.keyed_table import KeyViolation
 from oilwake.sinks.report import CsvReport
 from oilwake.sinks.store import Store
@@ -93,6 +95,74 @@ def test_a_run_that_crashes_twice_ends_like_an_undisturbed_one(
         assert_same_rows(rows, undisturbed[name])
 
 
+def test_a_rerun_with_nothing_new_writes_no_loaded_or_scored_row(spark, tmp_path, landed, finished):
+    root = shutil.copytree(finished / "store", tmp_path / "store")
+    before = set(root.rglob("part-*"))
+    report = CsvReport(spark, str(tmp_path / "report"))
+
+    ranking = run_daily_signals(Store(spark, str(root)), Landing(spark, str(landed)), report)
+
+    written = {file.relative_to(root).parts[0] for file in set(root.rglob("part-*")) - before}
+    assert written == {"sector_sensitivity"}
+    assert_same_rows(ranking, spark.read.parquet(str(finished / "output")))
+
+
+def test_late_and_restated_downloads_give_the_tables_of_a_rebuild(spark, store, tmp_path, landed):
+    folder = shutil.copytree(landed, tmp_path / "landing")
+    landing, report = Landing(spark, str(folder)), CsvReport(spark, str(tmp_path / "report"))
+    run_daily_signals(store, landing, report)
+    members = builders.html_table('id="constituents"', ["Symbol"], ["DRL"], ["OUT"])
+    older_poll = builders.feed(("a", "Tin"), ("b", "Oil not good"), published="9 Jan 2024 9:00 GMT")
+    payloads = [
+        response(6, "table_html", members, fetched=901),
+        response(7, "rss", older_poll, fetched=800),
+        builders.series(8, WTI, {1: "1", 31: "2"}, fetched=800),
+        builders.series(9, builders.BRENT, {2: "3"}),
+        response(10, "index_csv", "Date,Close\n2024-01-01,4", 800, market="US", sector="energy"),
+    ]
+    bars = [download("DRL", 5, 1.0, fetched=800), download("DRL", 20, 2.0, fetched=901)]
+    land(folder, schemas.PAYLOADS, payloads)
+    land(folder, schemas.PRICE_BARS, [*bars, download("DRL", 33, 3.0), download("BNK", 33, 4.0)])
+    land(folder, schemas.LEXICON, [("oil", -0.5)])
+
+    run_daily_signals(store, landing, report)
+
+    rebuilt = Store(spark, str(tmp_path / "rebuilt"))
+    run_loads(rebuilt, Landing(spark, str(landed)), ["prices"])
+    run_loads(rebuilt, landing, ALL_LOADS)
+    sentiment = daily_sentiment(rebuilt.read(schemas.NEWS_EVENTS))
+    analytics.build_indicators(rebuilt, analytics.stored_bars(rebuilt))
+    analytics.build_scores(rebuilt, analytics.stored_bars(rebuilt), sentiment)
+    assert store.read(schemas.SCORES).count() == 91
+    for each in rebuilt.written_tables().values():
+        assert_same_rows(store.read(each.spec), each.read())
+
+
+def test_an_update_rewrites_only_the_months_that_bars_or_news_changed(spark, store):
+    def written(*sentiment: tuple) -> list:
+        days = builders.table(spark, "date date, mean_sentiment double", list(sentiment))
+        return [write.rows for write in analytics.update_derived_tables(store, days)]
+
+    prices = store.table(schemas.RAW_PRICES)
+    prices.upsert(history(spark, {"AAA": range(1, 41), "BBB": range(1, 36)}))
+    assert written() == [75, 75]
+    assert written() == []
+    prices.upsert(history(spark, {"AAA": range(1, 42)}))
+    assert written() == [10, 10]
+    assert written((day(32), 0.5)) == [14, 14]
+    assert values(store.read(schemas.SCORES).where("sentiment_score > 0"), "date") == [day(33)] * 2
+
+
+def test_a_load_can_be_held_to_tickers_and_dates(store, landed):
+    scope = ["--start=2024-01-05", "--end=2024-01-07", "--tickers", "OUT"]
+    places = [f"--store={store.root}", f"--landing={landed}"]
+    cli.main(["load", "prices", "oil", "index", *places, *scope])
+    prices = values(store.read(schemas.RAW_PRICES), "ticker", "date")
+    assert prices == [("OUT", day(5)), ("OUT", day(6))]
+    assert values(store.read(schemas.RAW_OIL_PRICES), "date") == [day(5), day(6), day(7)]
+    assert store.read(schemas.SECTOR_INDICES).isEmpty()
+
+
 def test_loads_write_nothing_when_nothing_has_landed(spark, store, tmp_path):
     landing = Landing(spark, str(tmp_path))
     assert {write.rows for write in run_loads(store, landing).values()} == {0}
@@ -131,7 +201,8 @@ def test_the_command_line_goes_from_exports_and_files_to_an_answer(spark, tmp_pa
     cli.main(["land", landing, "series_json", str(tmp_path / "wti.json"), f"--source={WTI}"])
     cli.main(["load", landing, store, "oil"])
     cli.main(["compact", store, "raw_oil_prices"])
-    assert capsys.readouterr().out.count(".parquet") == 2
+    cli.main(["superseded", store])
+    assert capsys.readouterr().out.count("/raw_oil_prices/data/") == 2
     cli.main(["sql", store, "SELECT avg(wti) FROM raw_oil_prices"])
 
     assert "65.5" in capsys.readouterr().out
@@ -154,7 +225,7 @@ def test_streams_and_a_refresh_arrive_at_the_tables_of_a_daily_run(spark, store,
     places = [f"--store={store.root}", f"--landing={landed}"]
     cli.main(["stream", "prices", *places])
     cli.main(["stream", "news", *places])
-    cli.main(["refresh", "--since=2024-01-01", *places])
+    cli.main(["refresh", f"--store={store.root}"])
     for spec in (schemas.INDICATORS, schemas.SCORES):
         of_members = store.read(spec).where("ticker != 'OUT'")
         assert_same_rows(of_members, Store(spark, str(finished / "store")).read(spec))

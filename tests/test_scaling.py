@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from oilwake.operators import screening
 from oilwake.operators.news import first_sightings
 from oilwake.operators.ranking import rank_all
 from oilwake.queries.catalogue import all_queries
@@ -69,6 +70,18 @@ def test_repeats_are_dropped_before_they_are_shuffled(spark, plan_of):
         assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_members_are_picked_out_of_both_layouts_before_any_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(all_queries()["prices_for_universe"](spark, data_dir))
+    above, below = re.split(r"\bExchange ", plan)
+    assert "Join" not in above and len(re.findall("BroadcastHashJoin .* LeftSemi", below)) == 2
+
+
+def test_the_screener_scores_only_its_candidates(spark, data_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(screening, "technical_screener", lambda latest, *_: latest)
+    plan = plan_of(all_queries()["technical_screener"](spark, data_dir))
+    assert re.search("BroadcastHashJoin .* LeftSemi", re.split(r"\bExchange ", plan)[-1])
+
+
 def test_a_ticker_that_holds_every_row_is_resolved_by_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [download("HOT", n % 800, 1.0, fetch_id=n) for n in range(8_000)]

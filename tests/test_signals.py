@@ -1,9 +1,11 @@
 """Votes, scores, screens and rankings at their thresholds."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from oilwake.operators import screening, signal_evaluation, signals
 from oilwake.operators.indicators import with_moving_averages
+from oilwake.operators.trades import trades_from_signals
 from oilwake.schemas import UNIVERSE
 from tests.builders import day, history, in_order, table, values
 
@@ -93,7 +95,7 @@ def test_the_screener_ranks_only_fresh_liquid_candidates(spark):
     ]
     candidates = table(spark, UNIVERSE, [row[:1] for row in latest[1:]])
     ranking = screening.technical_screener(
-        table(spark, f"{SCORED}, mean_turnover double", latest), candidates
+        table(spark, f"{SCORED}, mean_turnover double", latest), candidates, F.lit(day(20))
     )
     assert values(ranking, "rank", "ticker") == [(1, "best"), (2, "a week old")]
 
@@ -108,7 +110,34 @@ def test_the_backtest_earns_the_next_return_of_each_days_best_stock(spark):
 
     found = in_order(signal_evaluation.top_stock_backtest(scored, top=1))
 
-    assert found["holdings"] == [1, 1, 0]
-    assert found["portfolio_level"] == pytest.approx([110, 88, 88])
-    assert found["market_return"] == pytest.approx([0.05, -0.1, 0.1])
-    assert found["drawdown"] == pytest.approx([0, 0.2, 0.2])
+    assert found["holdings"] == [1, 1, 1]
+    assert found["portfolio_level"] == pytest.approx([110, 88, 880])
+    assert found["market_return"] == pytest.approx([0.05, -0.1, 4.55])
+    assert found["drawdown"] == pytest.approx([0, 0.2, 0])
+
+
+def test_the_backtest_bears_a_crash_in_full_and_skips_only_a_bad_print(spark):
+    bars = history(spark, {"CRASH": [100, 100, 10, 10], "TYPO": [50, 500, 55, 55]})
+    scored = bars.withColumn("technical_score", F.lit(0.0))
+
+    found = in_order(signal_evaluation.top_stock_backtest(scored, top=1))
+
+    assert found["portfolio_level"] == pytest.approx([100, 10, 10])
+    assert found["drawdown"] == pytest.approx([0, 0.9, 0.9])
+    assert found["market_return"] == pytest.approx([0.05, -0.9, 0])
+    assert found["bad_prints"] == [0, 1, 0]
+
+
+def test_trades_end_on_a_sell_a_stop_the_holding_limit_or_not_at_all(spark):
+    closes = [9, 10, 0, 10, 12, 10, 9, 8, 8, 8, 8, 8, 8, 4, 5]
+    calls = "BUY BUY SELL SELL BUY HOLD HOLD HOLD BUY HOLD HOLD HOLD BUY HOLD SELL".split()
+    rows = [("AAA", day(n), float(c), s) for n, (c, s) in enumerate(zip(closes, calls), 1)]
+    rows.append(("too late", day(1), 1.0, "BUY"))
+    scores = table(spark, "ticker string, date date, close double, signal string", rows)
+    trades = trades_from_signals(scores, max_bars=3)
+    assert values(trades.drop("ticker", "entry_close", "exit_close")) == [
+        (day(2), day(5), "sell", 2, pytest.approx(0.2)),
+        (day(6), day(8), "stop", 2, pytest.approx(-0.2)),
+        (day(10), day(13), "time", 3, 0),
+        (day(14), day(15), "open", 1, 0.25),
+    ]

@@ -152,7 +152,7 @@ def test_the_last_crawl_then_list_priority_then_the_latest_page_decide(spark):
         (day(2), 2, 1, 1, 0),
     ]
     bars = history(spark, {"AAA": [1, 2], "aaa": [1], "both": [1]})
-    priced = universe.prices_for_universe(bars, universe.fresh_tickers(crawls))
+    priced = bars.transform(universe.member_filter(universe.fresh_tickers(crawls)))
     assert values(priced, "ticker") == ["AAA", "AAA"]
 
 
