@@ -1,10 +1,18 @@
 """DataFrame steps that the corpus operators share."""
 
+import functools
+import uuid
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from oilwake.filesystem import Folder
 from oilwake.operators.ranking import first_per_key
-from oilwake.workspace import new_folder
+from oilwake.workspace import shared_folder
+
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def identified(documents: DataFrame) -> DataFrame:
@@ -40,11 +48,29 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     columns can be pruned, and Spark knows its true size when it plans the next join.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = f"{_SCRATCH.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator stage its narrow result, and remove what else it staged on the way."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+        scratch = f"scratch-{uuid.uuid4().hex}"
+        inside = copy_context()
+        inside.run(_SCRATCH.set, shared.join(scratch))
+        try:
+            return staged(inside.run(operator, rows, *arguments, **options), "result")
+        finally:
+            shared.remove(scratch)
+            release_shuffles(rows.sparkSession)
+
+    return run
+
+
 def join_by_id(documents: DataFrame, narrow: DataFrame, how: str) -> DataFrame:
     """Join to whole documents a table with at most a few narrow rows for each.
 

@@ -11,13 +11,14 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.corpus import covered, identified, merge_spans, staged, texts_of
+from oilwake.llm.corpus import covered, identified, merge_spans, staged, texts_of, tidy
 from oilwake.operators.broadcasts import broadcast_if_small
 
 # After lower-casing: ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
+@tidy
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 5
 ) -> DataFrame:

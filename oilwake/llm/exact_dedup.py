@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.corpus import identified, join_by_id, staged, texts_of
+from oilwake.llm.corpus import identified, join_by_id, staged, texts_of, tidy
 
 MERSENNE_61 = (1 << 61) - 1
 BASE = 0x1B873593CC9E2D51
@@ -25,6 +25,7 @@ _MAX_CHUNK_BYTES = 1 << 24
 _CLASS = ["fingerprint", "size"]
 
 
+@tidy
 def find_exact_duplicates(
     documents: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus: int = MERSENNE_61
 ) -> DataFrame:

@@ -8,7 +8,8 @@ fingerprints have to be compared, and none of those runs is missed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.corpus import covered, identified, join_by_id, merge_spans, staged, texts_of
+from oilwake.functions import with_value
+from oilwake.llm.corpus import covered, identified, join_by_id, merge_spans, staged, texts_of, tidy
 
 _PADDING = " \t\r"
 
@@ -29,13 +30,7 @@ def remove_repeated_lines(
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
     documents = identified(documents)
-    lines = staged(_line_hashes(texts_of(documents)), "line-hashes")
-    fingerprints = _winnow(lines, min_lines, gram_lines)
-    repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
-    matches = fingerprints.join(staged(repeated, "fingerprints"), "fingerprint", "left_semi")
-    runs = staged(_extend(matches, min_lines), "runs")
-    repeats = staged(merge_spans(_later(runs)), "repeated-runs")
-
+    repeats = _repeated_runs(texts_of(documents), min_lines, gram_lines)
     spans = F.col("spans")
     remaining = F.when(spans.isNull(), F.col("row.text")).otherwise(_without("row.text", spans))
     edited = F.col("row").withField("text", remaining).withField("n_removed_lines", covered(spans))
@@ -43,6 +38,15 @@ def remove_repeated_lines(
     return join_by_id(boxed, repeats, "left").select(F.inline(F.array(edited)))
 
 
+@tidy
+def _repeated_runs(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+    """The ``spans`` of line numbers to delete, for the documents that have any."""
+    fingerprints = _winnow(staged(_line_hashes(texts), "line-hashes"), min_lines, gram_lines)
+    repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
+    matches = fingerprints.join(staged(repeated, "fingerprints"), "fingerprint", "left_semi")
+    return merge_spans(_later(staged(_extend(matches, min_lines), "runs")))
+
+
 def _line_hashes(texts: DataFrame) -> DataFrame:
     """The ``hashes`` of each document's non-blank lines, and their line ``numbers``."""
 
@@ -119,5 +123,4 @@ def _without(text: str, spans: Column) -> Column:
         kept = F.zip_with(firsts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
         return F.array_join(F.flatten(kept), "\n")
 
-    # Passed as an argument, the text is split once and not once per span.
-    return F.transform(F.array(F.split(text, "\n")), between_spans)[0]
+    return with_value(F.split(text, "\n"), between_spans)

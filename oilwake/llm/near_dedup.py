@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from oilwake.llm.arrays import text_batches
 from oilwake.llm.components import connected_components, local_components
-from oilwake.llm.corpus import identified, staged, texts_of
+from oilwake.llm.corpus import identified, staged, texts_of, tidy
 from oilwake.llm.minhash import MinHash
 
 # A document takes one more seat in its block for every so many shingles.
@@ -33,6 +33,7 @@ _SHINGLES_PER_SEAT = 8192
 _BLOCKS_PER_STRIPE = 12
 
 
+@tidy
 def find_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), block_size: int = 128
 ) -> DataFrame:

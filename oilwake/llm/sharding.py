@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oilwake.functions import with_value
 from oilwake.llm.corpus import content_hash, staged
 
 _FEISTEL_STEPS = 8
@@ -69,7 +70,7 @@ def permute(number: Column, count: int, seed: int = 0) -> Column:
         steps = F.array_repeat(F.lit(0), F.when(value < count, 0).otherwise(spare))
         return F.aggregate(steps, value, lambda n, _: F.when(n < count, n).otherwise(network(n)))
 
-    return F.transform(F.array(network(number.cast("long"))), walk)[0]
+    return with_value(network(number.cast("long")), walk)
 
 
 def _number_rows(rows: DataFrame) -> tuple[DataFrame, int]:

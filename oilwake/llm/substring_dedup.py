@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from oilwake.llm.arrays import odd_multipliers, text_batches
 from oilwake.llm.compact_windows import PassageRule, compact_windows, similar_spans
-from oilwake.llm.corpus import covered, identified, merge_spans, release_shuffles, staged, texts_of
+from oilwake.llm.corpus import covered, identified, merge_spans, release_shuffles, staged, texts_of, tidy
 from oilwake.llm.words import hash_runs, hash_shingles, word_spans
 
 Batches = Iterator[pa.RecordBatch]
@@ -60,6 +60,7 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
     return _repeated_passages(texts_of(identified(documents)), rule)
 
 
+@tidy
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     def stage(rows: DataFrame, purpose: str) -> DataFrame:
         release_shuffles(texts.sparkSession)

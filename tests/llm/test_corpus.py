@@ -1,3 +1,4 @@
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oilwake.llm.components import connected_components, local_components
-from oilwake.llm.corpus import bounded_sample, identified, merge_spans, staged
+from oilwake.llm.corpus import bounded_sample, identified, merge_spans, staged, tidy
 from oilwake.llm.words import hash_words, shingle_sets
 from tests.llm import brute_force
 from tests.llm.builders import column, documents
@@ -46,6 +47,14 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_tidy_operator_leaves_only_its_result(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*-*/"))
+    result = tidy(lambda rows: staged(staged(rows, "first"), "second"))(spark.range(5))
+    assert result.count() == 5
+    assert [path.name.split("-")[0] for path in set(shared.glob("*-*/")) - before] == ["result"]
+
+
 def test_a_sample_is_bounded_and_independent_of_the_partitioning(spark):
     drawn = [bounded_sample(spark.range(0, 5000, 1, n), F.col("id"), 50).collect() for n in (1, 7)]
     assert drawn[0] == drawn[1] and len(drawn[0]) == 50
