@@ -19,6 +19,7 @@ from oilwake.llm.arrays import bounds_of, owners, slices_of_about
 from oilwake.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 4096
 
 # Texts are encoded in blocks of about this many characters, and longer ones in several.
 _BLOCK_CHARACTERS = 1 << 19
@@ -96,14 +97,14 @@ def fit_language_model(
     The sample is drawn by a hash of the text, and every text weighs the same whatever its length.
     Rows without a language or a letter teach nothing. Without any, the model knows no language.
     """
-    labelled = examples.select("lang", "text").where(F.col("lang").isNotNull())
-    draw = F.xxhash64("text")
-    thinned = (
-        labelled.join(F.broadcast(labelled.groupBy("lang").count()), "lang")
-        .where(F.col("text").isNotNull() & (F.pmod(draw, "count") < 2 * per_language))
-        .select("lang", "text")
-        .distinct()
-    )
+    labelled, draw = examples.select("lang", "text").dropna(), F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if not sizes:
+        return LanguageModel(space, (), np.empty((0, space.dimensions)))
+    size = F.create_map(*(F.lit(part) for entry in sizes for part in entry))[F.col("lang")]
+    thinned = labelled.where(F.pmod(draw, size) < 2 * per_language).distinct()
     tasks = min(_TASKS_PER_LANGUAGE, per_language)
     salted = thinned.withColumn("salt", F.pmod(F.hash("text"), F.lit(tasks)))
     sample = top_per_group(salted, ["lang", "salt"], [draw], per_language // tasks)
