@@ -17,10 +17,11 @@ _MIN_ASSIGNED = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Any long token, and any value that is assigned to a name or stands as the password of a URL.
+# Any long token but a number, and any value assigned to a name or given as the password of a URL.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{16,}=*")
 _VALUE = re.compile(r"""[:=] *["']?(?!//)([^\x00-\x20"',;:<>@=\x7f-\U0010ffff]{6,}=*)""")
-_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)(?:\W++|$))++")
+_WORDS = re.compile(r"(?:(?=[A-Za-z])[A-Z]*+[a-z]*+(?:\W++|$))++")
+_NUMBER = re.compile(r"[0-9+/.-]+")
 
 
 class Span(NamedTuple):
@@ -57,7 +58,7 @@ def rule_spans(text: str) -> list[Span]:
 
 def candidate_spans(text: str, known: list[Span]) -> Iterator[Span]:
     """Tokens and values that are not plain words and reach beyond the ``known`` spans."""
-    places = [match.span() for match in _TOKEN.finditer(text)]
+    places = [match.span() for match in _TOKEN.finditer(text) if not _NUMBER.fullmatch(match[0])]
     if ":" in text or "=" in text:
         places += (match.span(1) for match in _VALUE.finditer(text))
     trimmed = ((start, start + len(text[start:end].rstrip("."))) for start, end in places)

@@ -20,8 +20,7 @@ from oilwake.llm.secret_rules import (
 
 _KINDS = (*RULE_KINDS, LEARNED_KIND)
 _SECRETS = "array<struct<kind: string, start: long, end: long, probability: double>>"
-# Numbers and host names, which are no secrets whatever surrounds them.
-_HARMLESS = re.compile(r"[0-9.+-]+|[\w.-]+\.(?:com|net|org)", re.IGNORECASE)
+_HOST_NAME = re.compile(r"[\w.-]+\.(?:com|net|org)", re.IGNORECASE)
 
 
 def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
@@ -78,7 +77,7 @@ def bootstrap_findings(
     """Labelled findings for a corpus that has no reviewed ones.
 
     From a sample of at most ``max_documents`` texts of at most ``max_bytes``, the assignments and
-    access keys that the rules find count as secrets, and numbers and host names as harmless. Other
+    access keys that the rules find count as secrets, and host names as harmless. Other
     candidates stay unlabelled. To teach the kinds that the rules miss, ``made_up`` credentials and
     look-alikes are set among the sample's own words.
     """
@@ -89,6 +88,6 @@ def bootstrap_findings(
         known = rule_spans(text)
         findings += ((Candidate.at(text, span), True) for span in known if span.kind != "hex")
         others = (Candidate.at(text, span) for span in candidate_spans(text, known))
-        findings += ((other, False) for other in others if _HARMLESS.fullmatch(other.value))
+        findings += ((other, False) for other in others if _HOST_NAME.fullmatch(other.value))
     words = [word for text in texts for word in text.split()]
     return [*dict.fromkeys(findings), *made_up_findings(words, made_up)]
