@@ -53,5 +53,11 @@ def text_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches of about ``limit`` bytes of ``text``."""
     for batch in batches:
-        for rows in slices_of_about(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for rows in slices_of_about(pc.binary_length(batch["text"]).fill_null(0), limit):
             yield batch[rows]
+
+
+def as_strings(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts, with null read as empty, in lists of about ``BATCH_BYTES``."""
+    for rows in slices_of_about(pc.binary_length(texts).fill_null(0), BATCH_BYTES):
+        yield texts[rows].fill_null("").to_pylist()

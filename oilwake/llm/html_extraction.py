@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.arrays import BATCH_BYTES, slices_of_about
+from oilwake.llm.arrays import as_strings
 from oilwake.llm.block_labeller import BlockLabeller
 from oilwake.llm.corpus import bounded_sample
 from oilwake.llm.html_blocks import leaf_blocks
@@ -22,10 +22,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     table gives an empty result.
     """
 
-    def extract(column: pa.Array) -> pa.Array:
-        htmls = column.fill_null("").to_pylist()
-        groups = slices_of_about([len(html) for html in htmls], BATCH_BYTES)
-        texts = [text for rows in groups for text in main_texts(htmls[rows], labeller)]
+    def extract(htmls: pa.Array) -> pa.Array:
+        texts = [text for some in as_strings(htmls) for text in main_texts(some, labeller)]
         return pa.array(texts, pa.string())
 
     return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))

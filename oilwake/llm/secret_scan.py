@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.arrays import BATCH_BYTES, slices_of_about
+from oilwake.llm.arrays import as_strings
 from oilwake.llm.corpus import bounded_sample
 from oilwake.llm.secret_examples import made_up_findings
 from oilwake.llm.secret_network import Finding, SecretModel
@@ -34,12 +34,10 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     columns pass through, except that ``secrets`` is replaced, and an empty table stays empty.
     """
 
-    def scan(column: pa.Array) -> pa.Array:
-        texts = column.fill_null("").to_pylist()
-        blocks = slices_of_about([len(text) for text in texts], BATCH_BYTES)
+    def scan(texts: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
         return pa.array(
-            [secrets for rows in blocks for secrets in secrets_in(texts[rows], model)],
+            [secrets for some in as_strings(texts) for secrets in secrets_in(some, model)],
             pa.list_(pa.struct(fields | {"probability": pa.float64()})),
         )
 
