@@ -44,7 +44,7 @@ def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.min("parent").alias("lowest"))
+    return staged(edges.groupBy("child").agg(F.min("parent").alias("lowest")), "lowest-parents")
 
 
 def _only_stars(edges: DataFrame) -> bool:

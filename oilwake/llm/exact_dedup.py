@@ -41,7 +41,7 @@ def find_exact_duplicates(
     """
     texts = texts_of(identified(documents))
     unsettled = staged(fingerprints(texts, chunk_bytes, modulus), "fingerprints")
-    shared = unsettled.groupBy(_CLASS).count().where(F.col("count") > 1)
+    shared = staged(unsettled.groupBy(_CLASS).count().where(F.col("count") > 1), "shared")
     contested = staged(unsettled.join(shared, _CLASS, "left_semi").select("doc_id"), "contested")
     chunks = staged(_chunks(join_by_id(texts, contested, "left_semi"), chunk_bytes), "chunks")
 
@@ -51,7 +51,7 @@ def find_exact_duplicates(
         unsettled = passes[-1].where("differs").select("doc_id", *_CLASS)
 
     settled = functools.reduce(DataFrame.union, passes).where(~F.col("differs"))
-    sizes = settled.groupBy("keep_id").agg(F.count("*").alias("group_size"))
+    sizes = staged(settled.groupBy("keep_id").agg(F.count("*").alias("group_size")), "sizes")
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
     return settled.join(sizes, "keep_id").select("doc_id", "keep_id", "group_size", kept)
 

@@ -142,6 +142,8 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     seats = F.when(F.col("doc_id") == F.col("pivot"), every_block).otherwise(F.array(_own_block()))
     return (
         members.select("*", F.col("doc_id").alias("label"), F.explode(seats).alias("block"))
+        # Otherwise Spark would keep the partitioning of the join, a whole neighbourhood per task.
+        .repartition("neighbourhood", "block")
         .groupBy("neighbourhood", "pivot", "block")
         .agg(_pack().alias("left"))
         .withColumn("right", F.slice("left", 1, 0))
@@ -159,7 +161,9 @@ def _block_pairs(labelled: DataFrame, blocks: Column) -> DataFrame:
     layout = staged(sides.join(grids, "neighbourhood"), "grids")
     packed = (
         labelled.join(layout, ["neighbourhood", "settled"])
-        .groupBy("neighbourhood", "pivot", "stripes", "settled", _own_block().alias("block"))
+        .withColumn("block", _own_block())
+        .repartition("neighbourhood", "settled", "block")
+        .groupBy("neighbourhood", "pivot", "stripes", "settled", "block")
         .agg(_pack().alias("members"))
         .select(
             "neighbourhood",

@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from oilwake.llm import near_dedup, queries
 from oilwake.llm.minhash import MinHash
@@ -46,6 +47,14 @@ def test_close_copies_are_settled_without_comparing_blocks(spark, monkeypatch):
     assert set(column(found, "component_id").values()) == {0}
 
 
+def test_the_blocks_of_one_neighbourhood_go_to_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    layout = dict.fromkeys(["blocks", "pivot", "bands", "signature", "text"], F.lit(40))
+    members = spark.range(4000).selectExpr("id AS doc_id", "id DIV 4000 AS neighbourhood")
+    blocks = near_dedup._single_blocks(members.withColumns(layout).repartition("neighbourhood"))
+    assert blocks.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("shared", [0, 200, 320])
 def test_the_estimate_is_corrected_for_chance_collisions(bits, shared):
