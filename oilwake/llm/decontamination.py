@@ -6,16 +6,19 @@ join has to probe is therefore a single shingle: the rarest. Everything here is
 expression.
 """
 
+import functools
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.corpus import covered, identified, merge_spans, staged, texts_of, tidy
-from oilwake.operators.broadcasts import broadcast_if_small
+from oilwake.llm.corpus import covered, identified, join_by_id, merge_spans, staged, texts_of, tidy
 
 # After lower-casing: ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+# So many 64-bit shingle hashes make a broadcast of some tens of megabytes.
+_SHINGLES_PER_PASS = 2_000_000
 
 
 @tidy
@@ -41,9 +44,9 @@ def find_contamination(
         .distinct()
         .select("*", F.posexplode(_shingles("window")).alias("offset", "shingle"))
     )
-    postings = staged(_postings(texts, window_shingles), "postings")
-    candidates = staged(_candidates(postings.where("wanted"), window_shingles), "candidates")
-    hits = staged(_verified(candidates, texts, windows), "hits")
+    postings = staged(_postings(texts, window_shingles, window_words), "postings")
+    candidates = _candidates(postings.where("wanted"), window_shingles)
+    hits = staged(candidates.join(windows, "window", "left_semi"), "hits")
 
     items = (
         hits.select("doc_id", "window")
@@ -71,7 +74,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     """The documents, with all columns, in which ``find_contamination`` hits no word."""
     report = find_contamination(documents, benchmark, **options)
     leaking = staged(report.where(F.col("n_hit") > 0).select("doc_id"), "contaminated")
-    return identified(documents).join(leaking, "doc_id", "left_anti")
+    return join_by_id(identified(documents), leaking, "left_anti")
 
 
 def _words(text: str) -> Column:
@@ -96,29 +99,47 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.select("item_id", F.explode(runs).alias("window")).distinct()
 
 
-def _postings(texts: DataFrame, window_shingles: DataFrame) -> DataFrame:
-    """Every ``position`` of a benchmark shingle in the corpus, from one pass over it.
+def _postings(texts: DataFrame, window_shingles: DataFrame, window_words: int) -> DataFrame:
+    """Every ``position`` of a benchmark shingle in the corpus, with the words around it.
 
-    Position 0 of each document stays even if it is not ``wanted``, to carry ``n_words``.
+    The texts are not shuffled. They are scanned past the benchmark's shingles, which are broadcast
+    in blocks of bounded size. Position 0 of a document stays, ``wanted`` or not, for ``n_words``.
     """
-    widths = [row.width for row in window_shingles.select("width").distinct().collect()]
-    wanted = window_shingles.select("shingle", F.lit(True).alias("wanted")).distinct()
-    return (
+    wanted = staged(window_shingles.select("width", "shingle").distinct(), "shingles")
+    counts = dict(wanted.groupBy("width").count().collect()) or {1: 1}
+    positions = (
         texts.select("doc_id", _words("text").alias("words"))
-        .select("*", F.explode(F.lit(widths or [1])).alias("width"))
-        .select(
-            "doc_id",
-            F.size("words").alias("n_words"),
-            _shingles("words").alias("shingles"),
-        )
-        .select("doc_id", "n_words", F.posexplode_outer("shingles").alias("position", "shingle"))
-        .join(broadcast_if_small(wanted, wanted.count()), "shingle", "left")
-        .where(F.col("wanted") | (F.col("position") == 0))
+        .select("*", F.explode(F.lit(sorted(counts))).alias("width"))
+        .select("*", _shingles("words").alias("shingles"))
+        .select("*", F.posexplode_outer("shingles").alias("position", "shingle"))
     )
+    position = F.col("position")
+    first = F.greatest(position + F.col("width") - window_words, F.lit(0))
+    around = F.slice("words", first + 1, position + window_words - first)
+    blocks = math.ceil(sum(counts.values()) / _SHINGLES_PER_PASS)
+
+    def matching(block: int) -> DataFrame:
+        some = wanted.where(F.pmod("shingle", F.lit(blocks)) == block)
+        marked = F.broadcast(some.select("shingle", F.lit(True).alias("wanted")))
+        return (
+            positions.join(marked, "shingle", "left")
+            .where(F.col("wanted") | (position == 0))
+            .select(
+                "doc_id",
+                "shingle",
+                "wanted",
+                position,
+                F.size("words").alias("n_words"),
+                first.alias("first"),
+                F.when(F.col("wanted"), around).alias("around"),
+            )
+        )
+
+    return functools.reduce(DataFrame.union, map(matching, range(blocks)))
 
 
 def _candidates(postings: DataFrame, window_shingles: DataFrame) -> DataFrame:
-    """Per document, the ``places`` that hold a window's rarest shingle and have room for it."""
+    """The words, as ``window``, wherever a window's rarest shingle occurs with room around it."""
     frequency = F.coalesce("count", F.lit(0)).alias("frequency")
     prefixes = (
         window_shingles.join(postings.groupBy("shingle").count(), "shingle", "left")
@@ -129,24 +150,11 @@ def _candidates(postings: DataFrame, window_shingles: DataFrame) -> DataFrame:
     )
     start = F.col("position") - F.col("offset")
     end = start + F.col("length")
+    has_room = (start >= 0) & (end <= F.col("n_words"))
+    # Guarded, because Spark may evaluate a later join's key before the filter.
+    window = F.when(has_room, F.slice("around", start - F.col("first") + 1, "length"))
     return (
-        postings.join(prefixes, "shingle")
-        .where((start >= 0) & (end <= F.col("n_words")))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("places"))
-    )
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """The candidate places whose words, not their hashes, equal a ``window``."""
-
-    def with_words(place: Column) -> Column:
-        words = F.slice("words", place["start"] + 1, place["end"] - place["start"])
-        return place.withField("window", words)
-
-    return (
-        texts.join(candidates, "doc_id")
-        .select("doc_id", "places", _words("text").alias("words"))
-        .select("doc_id", F.inline(F.transform("places", with_words)))
-        .join(windows, "window", "left_semi")
+        postings.join(staged(prefixes, "prefixes"), "shingle")
+        .where(has_room)
+        .select("doc_id", start.alias("start"), end.alias("end"), window.alias("window"))
     )

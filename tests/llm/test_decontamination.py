@@ -2,9 +2,8 @@ from random import Random
 
 import pytest
 
-from oilwake.llm import queries, sql
+from oilwake.llm import decontamination, queries, sql
 from oilwake.llm.decontamination import drop_contaminated, find_contamination
-from oilwake.operators import broadcasts
 from tests.compare import assert_same_rows, duckdb_over
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, by_id, documents, prose, words
@@ -40,11 +39,11 @@ def test_odd_items_in_odd_and_very_long_documents(spark):
     assert_matches_brute_force(spark, texts, items)
 
 
-@pytest.mark.parametrize(("shingle_words", "broadcast_rows"), [(2, 0), (5, 1000)])
+@pytest.mark.parametrize(("shingle_words", "block_size"), [(2, 1000), (5, 10)])
 def test_a_tiny_vocabulary_makes_every_shingle_a_candidate(
-    spark, monkeypatch, shingle_words, broadcast_rows
+    spark, monkeypatch, shingle_words, block_size
 ):
-    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(decontamination, "_SHINGLES_PER_PASS", block_size)
     random = Random(3)
     texts = [" ".join(random.choices("ab", k=random.randint(0, 60))) for _ in range(60)]
     items = [(n, " ".join(random.choices("ab", k=n))) for n in (4, 7, 9, 10, 11, 25)]
