@@ -44,8 +44,8 @@ def content_hash(struct: str) -> Column:
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` as Parquet to the shared folder and read them from there.
 
-    Like a checkpoint this cuts the lineage and outlives any executor. It is also compressed, and its
-    columns can be pruned. An aggregate is staged before it is joined back on its own key, since
+    Like a checkpoint this cuts the lineage and outlives any executor. It is also compressed, and
+    its columns can be pruned. An aggregate is staged before it is joined back on its own key, since
     Spark splits a hot key of a join only if both sides come straight from a shuffle.
     """
     spark = rows.sparkSession
