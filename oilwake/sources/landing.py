@@ -46,6 +46,13 @@ class Landing:
             return empty_table(self.spark, FILE_LISTING)
         return self.spark.read.format("binaryFile").load(self.path(spec)).drop("content")
 
+    def read_files(self, spec: TableSpec, paths: list[str]) -> DataFrame:
+        """Some of the table's ``files``, with the columns that their folders are named after."""
+        if not paths:
+            return empty_table(self.spark, spec)
+        reader = self.spark.read.schema(spec.ddl).option("basePath", self._folder.path)
+        return reader.parquet(*paths)
+
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
         reader = self.spark.readStream.schema(spec.ddl)

@@ -153,6 +153,14 @@ def test_an_update_rewrites_only_the_months_that_bars_or_news_changed(spark, sto
     assert values(store.read(schemas.SCORES).where("sentiment_score > 0"), "date") == [day(33)] * 2
 
 
+def test_single_landed_files_keep_the_columns_of_their_partition_folders(spark, tmp_path):
+    landing, payloads = Landing(spark, str(tmp_path)), [response(1, "rss", "")]
+    rows = builders.table(spark, schemas.PAYLOADS, payloads)
+    rows.write.partitionBy("kind").parquet(landing.path(schemas.PAYLOADS))
+    paths = values(landing.files(schemas.PAYLOADS), "path")
+    assert values(landing.read_files(schemas.PAYLOADS, paths), "kind") == ["rss"]
+
+
 def test_a_load_can_be_held_to_tickers_and_dates(store, landed):
     scope = ["--start=2024-01-05", "--end=2024-01-07", "--tickers", "OUT"]
     places = [f"--store={store.root}", f"--landing={landed}"]
