@@ -47,7 +47,7 @@ def find_exact_duplicates(
 
     passes = []
     while not passes or not unsettled.isEmpty():
-        passes.append(staged(_compare_with_keepers(unsettled, chunks), "verdicts"))
+        passes.append(staged(_compare_with_keepers(unsettled, chunks), "comparisons"))
         unsettled = passes[-1].where("differs").select("doc_id", *_CLASS)
 
     settled = functools.reduce(DataFrame.union, passes).where(~F.col("differs"))

@@ -1,4 +1,4 @@
-"""Made-up credentials and look-alikes, to train on where nobody has reviewed findings yet.
+"""Made-up credentials and look-alikes, to train on where nobody has labelled findings yet.
 
 Every value is drawn at random here; none is or was a real credential.
 """

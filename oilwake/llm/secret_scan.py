@@ -59,20 +59,20 @@ def secrets_in(texts: list[str], model: SecretModel) -> list[list[tuple]]:
     return secrets
 
 
-def reviewed_findings(reviews: DataFrame, limit: int = 20_000) -> list[Finding]:
+def labelled_findings(findings: DataFrame, limit: int = 20_000) -> list[Finding]:
     """A sample of at most ``limit`` rows of ``before``, ``value``, ``after`` and ``is_secret``.
 
     Rows without a value or a label are left out, and a null context is empty.
     """
-    labelled = reviews.select(*Candidate._fields, "is_secret").dropna(subset=["value", "is_secret"])
-    sample = bounded_sample(labelled.fillna(""), F.struct(*Candidate._fields), limit)
+    usable = findings.select(*Candidate._fields, "is_secret").dropna(subset=["value", "is_secret"])
+    sample = bounded_sample(usable.fillna(""), F.struct(*Candidate._fields), limit)
     return [(Candidate(*candidate), bool(label)) for *candidate, label in sample.collect()]
 
 
 def bootstrap_findings(
     documents: DataFrame, max_documents: int = 1000, max_bytes: int = 16_384, made_up: int = 8000
 ) -> list[Finding]:
-    """Labelled findings for a corpus that has no reviewed ones.
+    """Labelled findings for a corpus that has none labelled by hand.
 
     From a sample of at most ``max_documents`` texts of at most ``max_bytes``, the assignments and
     access keys that the rules find count as secrets, and host names as harmless. Other

@@ -25,14 +25,16 @@ BENCHMARK_OVERLAP = r"""
         FROM texts
         WHERE doc_id IS NULL AND len(words) > 0
     ), runs AS (
-        SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, unnest(
-            [array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
-        ) AS phrase
-        FROM texts, (SELECT DISTINCT size FROM windows)
-        WHERE doc_id IS NOT NULL
+        SELECT doc_id, start,
+               list(word) OVER (PARTITION BY doc_id ORDER BY start
+                                ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start
+              FROM texts WHERE doc_id IS NOT NULL)
     ), hits AS (
         SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
-        FROM runs JOIN windows USING (size, phrase)
+        FROM (SELECT *, array_to_string(ahead[:size], ' ') AS phrase
+              FROM runs, (SELECT DISTINCT size FROM windows))
+        JOIN windows USING (size, phrase)
     )
     SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
            count(DISTINCT hits.item_id) AS n_items,

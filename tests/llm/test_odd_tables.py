@@ -1,5 +1,7 @@
 """Every query and pipeline stage, on tables that are empty or full of odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,11 +44,22 @@ def tables(request, spark, tmp_path_factory) -> tuple[str, bool]:
     return str(folder), is_empty
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    """All queries, started ahead, since each alone leaves most cores idle."""
+
+    def run(query):
+        return query(spark, tables[0]).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield {query: pool.submit(run, query) for query in PER_ID + PER_ROW}
+
+
 @pytest.mark.parametrize("query", PER_ROW + PER_ID)
-def test_a_query_answers_for_every_row_or_id(spark, tables, query):
-    folder, is_empty = tables
+def test_a_query_answers_for_every_row_or_id(tables, results, query):
+    _, is_empty = tables
     expected = [] if is_empty else IDS if query in PER_ROW else set(IDS) - {None}
-    result = query(spark, folder).toArrow()
+    result = results[query].result()
     assert sorted(result[0].to_pylist(), key=str) == sorted(expected, key=str)
     assert "clash" not in str(result.to_pylist())
 

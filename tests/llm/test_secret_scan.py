@@ -12,7 +12,7 @@ from oilwake.llm import queries, secret_network
 from oilwake.llm.secret_examples import made_up_findings
 from oilwake.llm.secret_network import fit_secret_model, gradients, initial_weights, logits
 from oilwake.llm.secret_rules import rule_spans
-from oilwake.llm.secret_scan import bootstrap_findings, reviewed_findings, scan_secrets, secrets_in
+from oilwake.llm.secret_scan import bootstrap_findings, labelled_findings, scan_secrets, secrets_in
 from tests.llm.builders import by_id, column, documents, sample
 from tests.llm.gradient_check import assert_true_gradients
 
@@ -82,7 +82,7 @@ def test_a_stricter_recall_lowers_the_threshold(spark):
     rows = [(*candidate, label) for candidate, label in made_up_findings([], 1500)]
     rows += [(None, "abc", None, True), ("a", None, "b", True), ("a", "b", "c", None)]
     schema = "before string, value string, after string, is_secret boolean"
-    findings = reviewed_findings(spark.createDataFrame(rows, schema))
+    findings = labelled_findings(spark.createDataFrame(rows, schema))
     assert len(findings) == len(rows) - 2
     strict, lax = (fit_secret_model(findings, recall, steps=15) for recall in (0.99, 0.5))
     assert strict.threshold < lax.threshold == 0.5

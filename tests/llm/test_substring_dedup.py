@@ -50,6 +50,14 @@ def test_passages_are_cut_exactly_even_if_edited(spark):
     assert cleaned == {n: " ".join(around[n]) if 1 <= n <= 4 else texts[n] for n in cleaned}
 
 
+def test_recall_on_passages_right_at_the_threshold(spark):
+    passages = [words(50, 1000 + n) for n in range(500)]
+    copies = [[*passage[:25], "changed", *passage[26:]] for passage in passages]
+    texts = [f"{prose(40, n)} {' '.join(run)}" for n, run in enumerate([*passages, *copies])]
+    found = {row.doc_id for row in find_repeated_passages(documents(spark, texts)).collect()}
+    assert min(found) >= 500 and len(found) >= 495
+
+
 def test_a_repeat_is_found_although_earlier_texts_hold_all_its_shingles(spark):
     passage = words(55, 2)
     fragments = [f"{prose(99, 100 + n)} {' '.join(run)}" for n, run in enumerate(runs(passage, 8))]
