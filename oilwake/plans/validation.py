@@ -26,8 +26,8 @@ def validate_store(store: Store, sector_map: DataFrame, failures_path: str) -> D
     tables, broken, sizes = store.snapshot(), [], []
     for spec, rows, rules in _checks(lambda spec: tables[spec.name], sector_map):
         table_name = F.lit(spec.name).alias("table_name")
-        verdicts = F.array(*(F.when(holds, None).otherwise(rule) for rule, holds in rules.items()))
-        failed_rules = F.explode(F.array_compact(verdicts)).alias("rule")
+        outcomes = F.array(*(F.when(holds, None).otherwise(rule) for rule, holds in rules.items()))
+        failed_rules = F.explode(F.array_compact(outcomes)).alias("rule")
         broken.append(rows.select(table_name, failed_rules, *spec.key))
         size = tables[spec.name].agg(table_name, F.count("*").alias("checked"))
         sizes.append(size.withColumn("rule", F.explode(F.lit(list(rules)))))

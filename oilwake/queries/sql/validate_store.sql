@@ -1,4 +1,4 @@
-WITH verdicts AS (
+WITH tested AS (
     SELECT 'universe' AS table_name, NULL::DATE AS date, MAP {
         'market': market = if(ends_with(ticker, '.T'), 'JP', 'US'),
         'index_name': index_name IN ('Nikkei225', 'TOPIX500', 'SP500'),
@@ -31,7 +31,7 @@ WITH verdicts AS (
 ), outcomes AS (
     SELECT table_name, date, unnest(map_keys(rules)) AS rule,
            unnest(map_values(rules)) IS NOT TRUE AS broken
-    FROM verdicts
+    FROM tested
 ), names (table_name, rules) AS (
     VALUES ('universe', ['market', 'index_name', 'has_history']),
            ('raw_prices', ['market', 'in_universe', 'close']),
