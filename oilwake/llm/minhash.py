@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from oilwake.llm.arrays import mix, odd_multipliers, owners
 from oilwake.llm.words import Sequences, shingle_sets
 
-_SHINGLES_PER_PRODUCT = 1 << 14
+_CELLS_PER_PRODUCT = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -126,8 +126,9 @@ def _intersections(one: Sequences, other: Sequences) -> np.ndarray:
         return matrix
 
     shared = np.zeros((len(one.bounds) - 1, len(other.bounds) - 1), np.int64)
-    for first in range(0, total, _SHINGLES_PER_PRODUCT):
-        width = min(_SHINGLES_PER_PRODUCT, total - first)
+    step = _CELLS_PER_PRODUCT // sum(shared.shape)
+    for first in range(0, total, step):
+        width = min(step, total - first)
         left, right = (
             incidence(sets, column_of[side] - first, width)
             for sets, side in zip((one, other), sides)

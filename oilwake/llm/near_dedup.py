@@ -103,7 +103,8 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """Pairs of ids that connect exactly what the confirmed candidates of all members connect."""
-    blocks = F.ceil(F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT)) / block_size)
+    seats = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT))
+    blocks = F.least(F.ceil(seats / block_size), F.count("*"))
     pivot = F.max(F.struct("centrality", "doc_id"))["doc_id"]
     layout = staged(
         members.groupBy("neighbourhood").agg(blocks.alias("blocks"), pivot.alias("pivot")), "layout"

@@ -17,13 +17,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oilwake.llm.arrays import odd_multipliers, text_batches
+from oilwake.llm.arrays import (
+    BATCH_BYTES,
+    bounds_of,
+    odd_multipliers,
+    owners,
+    slices_of_about,
+    text_batches,
+)
 from oilwake.llm.compact_windows import PassageRule, compact_windows, similar_spans
 from oilwake.llm.corpus import covered, identified, merge_spans, release_shuffles, staged, texts_of, tidy
 from oilwake.llm.words import hash_runs, hash_shingles, word_spans
 
 Batches = Iterator[pa.RecordBatch]
 
+_CLAIMS_PER_BUNDLE = 256
+
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Per document: ``doc_id``, its ``text`` without repeats, ``n_removed_words`` and ``spans``.
@@ -84,7 +93,7 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     pairs, alignment = _pair_with_earliest(shared), ["doc_id", "source_id", "shift"]
     candidates = stage(_overlaps(pairs, alignment, rule.min_agreeing), "candidates")
-    with_sources = candidates.join(texts.withColumnRenamed("doc_id", "source_id"), "source_id")
+    with_sources = _by_source(candidates).join(texts.toDF("source_id", "text"), "source_id")
     claims = with_sources.mapInArrow(
         functools.partial(_excerpts, rule),
         "doc_id long, source_id long, start int, end int, excerpt binary",
@@ -153,23 +162,32 @@ def _overlaps(intervals: DataFrame, key: list[str], needed: int) -> DataFrame:
     )
 
 
-def _tokens_by_row(batch: pa.RecordBatch, key: str, rule: PassageRule) -> Iterator[np.ndarray]:
-    """The tokens of each row's text. Rows with the same ``key`` are tokenised once."""
-    _, firsts, text_of_row = np.unique(batch[key], return_index=True, return_inverse=True)
-    tokens = hash_shingles(batch["text"].take(firsts), rule.shingle_words)
-    return map(tokens.of, text_of_row)
+def _by_source(candidates: DataFrame) -> DataFrame:
+    """Each source's ``claims`` in bundles, so that its text is read once for many of them."""
+    bundles = F.ceil(F.count("*") / _CLAIMS_PER_BUNDLE).alias("bundles")
+    return (
+        candidates.join(staged(candidates.groupBy("source_id").agg(bundles), "loads"), "source_id")
+        .withColumn("bundle", F.pmod(F.xxhash64("doc_id", "start"), "bundles"))
+        .repartition("source_id", "bundle")
+        .groupBy("source_id", "bundle")
+        .agg(F.collect_list(F.struct("doc_id", "start", "end", "shift")).alias("claims"))
+    )
 
 
 def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
-    """Swap the source's whole text for 32-bit hashes of just the tokens that are claimed."""
+    """One row per claim, with 32-bit hashes of just the source's tokens that it is about."""
     for batch in text_batches(batches):
-        starts, ends = (batch[n].to_numpy() + batch["shift"].to_numpy() for n in ("start", "end"))
-        excerpts = [
-            tokens[start : end + rule.tokens - 1].astype(np.uint32).tobytes()
-            for tokens, start, end in zip(_tokens_by_row(batch, "source_id", rule), starts, ends)
-        ]
-        claims = batch.select(["doc_id", "source_id", "start", "end"])
-        yield claims.append_column("excerpt", pa.array(excerpts, pa.binary()))
+        tokens = hash_shingles(batch["text"], rule.shingle_words)
+        hashes = tokens.hashes.astype(np.uint32)
+        source = owners(bounds_of(batch["claims"].value_lengths()))
+        claims = pa.RecordBatch.from_struct_array(batch["claims"].flatten())
+        starts, ends, shifts = (claims[name].to_numpy() for name in ("start", "end", "shift"))
+        firsts, sizes = tokens.bounds[source] + starts + shifts, ends - starts + rule.tokens - 1
+        source_ids = batch["source_id"].take(source)
+        claims = claims.drop_columns("shift").add_column(1, "source_id", source_ids)
+        for rows in slices_of_about(sizes * hashes.itemsize, BATCH_BYTES):
+            excerpts = [hashes[at : at + n].tobytes() for at, n in zip(firsts[rows], sizes[rows])]
+            yield claims[rows].append_column("excerpt", pa.array(excerpts, pa.binary()))
 
 
 def _verify(rule: PassageRule, batches: Batches) -> Batches:
@@ -177,11 +195,11 @@ def _verify(rule: PassageRule, batches: Batches) -> Batches:
     fields = dict.fromkeys(["doc_id", "start", "end", "source_id"], pa.int64())
     schema = pa.schema(fields | {"uncut": pa.list_(pa.int64())})
     for batch in text_batches(batches):
-        rows = zip(batch["doc_id"], batch["claims"], _tokens_by_row(batch, "doc_id", rule))
+        tokens = hash_shingles(batch["text"], rule.shingle_words)
         findings = [
             finding | {"doc_id": doc_id.as_py()}
-            for doc_id, claims, tokens in rows
-            for finding in _verify_document(tokens, claims.as_py(), rule)
+            for row, (doc_id, claims) in enumerate(zip(batch["doc_id"], batch["claims"]))
+            for finding in _verify_document(tokens.of(row), claims.as_py(), rule)
         ]
         yield pa.RecordBatch.from_pylist(findings, schema)
 

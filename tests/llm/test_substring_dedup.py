@@ -67,6 +67,14 @@ def test_a_repeat_is_found_although_earlier_texts_hold_all_its_shingles(spark):
     assert {n for row in found for n in range(row.start, row.end)} == set(range(55))
 
 
+def test_a_long_copy_with_thousands_of_deletions_goes_nearly_whole(spark):
+    original = words(200_000, 4)
+    copy = [word for n, word in enumerate(original) if n % 70]
+    cleaned = remove_repeated_passages(documents(spark, [" ".join(original), " ".join(copy)]))
+    removed = column(cleaned, "n_removed_words")
+    assert removed[0] == 0 and removed[1] > len(copy) - 50
+
+
 def test_odd_repetitive_and_very_long_texts(spark):
     long = prose(100_000, 3)
     texts = [*ODD_TEXTS, long, "la " * 20_000, f"é {long}", "la " * 60]
