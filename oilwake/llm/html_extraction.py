@@ -26,7 +26,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
         texts = [text for some in as_strings(htmls) for text in main_texts(some, labeller)]
         return pa.array(texts, pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(extract, "string")("html"))
+    return pages.withColumn("text", F.arrow_udf(extract, "string")(F.make_valid_utf8("html")))
 
 
 def main_texts(htmls: list[str], labeller: BlockLabeller) -> list[str]:

@@ -97,7 +97,8 @@ def fit_language_model(
     The sample is drawn by a hash of the text, and every text weighs the same whatever its length.
     Rows without a language or a letter teach nothing. Without any, the model knows no language.
     """
-    labelled, draw = examples.select("lang", "text").dropna(), F.xxhash64("text")
+    labelled = examples.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
+    draw = F.xxhash64("text")
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
@@ -156,7 +157,7 @@ def _guess(model: LanguageModel) -> Column:
         columns = model.predict(texts.fill_null("").to_pylist())
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    return F.arrow_udf(guess, "lang_pred string, score double")("text")
+    return F.arrow_udf(guess, "lang_pred string, score double")(F.make_valid_utf8("text"))
 
 
 def _trigrams(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:

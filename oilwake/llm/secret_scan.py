@@ -41,7 +41,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
             pa.list_(pa.struct(fields | {"probability": pa.float64()})),
         )
 
-    return documents.withColumn("secrets", F.arrow_udf(scan, _SECRETS)("text"))
+    return documents.withColumn("secrets", F.arrow_udf(scan, _SECRETS)(F.make_valid_utf8("text")))
 
 
 def secrets_in(texts: list[str], model: SecretModel) -> list[list[tuple]]:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from oilwake.llm.arrays import bounds_of, owners, places, slices_of_about, text_batches
@@ -41,7 +42,8 @@ def tokenize_pieces(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
-    return texts_of(identified(documents)).mapInArrow(
+    texts = texts_of(identified(documents)).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(
         functools.partial(_pieces, shared, capacity, end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
