@@ -55,6 +55,8 @@ def text_batches(
     for batch in batches:
         for rows in slices_of_about(pc.binary_length(batch["text"]).fill_null(0), limit):
             yield batch[rows]
+            # Arrow's allocator would otherwise keep a reused worker at its peak size for good.
+            pa.default_memory_pool().release_unused()
 
 
 def as_strings(texts: pa.Array) -> Iterator[list[str]]:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.arrays import bounds_of, owners, slices_of_about
+from oilwake.llm.arrays import as_strings, bounds_of, owners, slices_of_about
 from oilwake.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -154,8 +154,8 @@ def keep_known_languages(
 
 def _guess(model: LanguageModel) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
-        columns = model.predict(texts.fill_null("").to_pylist())
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+        guesses = [pair for some in as_strings(texts) for pair in zip(*model.predict(some))]
+        return pa.array(guesses, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     return F.arrow_udf(guess, "lang_pred string, score double")(F.make_valid_utf8("text"))
 

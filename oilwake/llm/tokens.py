@@ -16,9 +16,10 @@ from tokenizers import Tokenizer
 from oilwake.llm.arrays import bounds_of, owners, places, slices_of_about, text_batches
 from oilwake.llm.corpus import identified, texts_of
 
-_IDS = pa.large_list(pa.uint32())
-_BATCH_BYTES = 8 << 20
-_CACHE_BYTES = 64 << 20
+_IDS = pa.list_(pa.uint32())
+_BATCH_BYTES = 3 << 20
+_CACHE_BYTES = 48 << 20
+_CACHE_CHUNKS = 256
 _CALL_CHARACTERS = 4096
 # A tokenizer for which white space matters encodes this differently word by word.
 _PROBE = " It's  a\ttest,\r\nof 12 words\x0b\x0c- été !\n"
@@ -60,8 +61,7 @@ class CachingEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], _IDS)
+        self._cache = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
         apart, together = self._encode_texts(_PROBE.split()), self._encode_texts([_PROBE])
         self._drops_white_space = apart.flatten().equals(together.flatten())
 
@@ -70,20 +70,29 @@ class CachingEncoder:
         if not self._drops_white_space:
             ids = self._encode_texts(texts.to_pylist())
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         ids = self._look_up(words.flatten())
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        # The batch's words are hashed and the cache streams past them, which takes little memory.
+        found = pc.index_in(self._cache["word"], coded.dictionary)
+        known = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        new_words = coded.dictionary.take(new)
+        new_ids = pa.concat_arrays([pa.array([], _IDS), *self._encode_words(new_words)])
+        ids = pa.concat_arrays([*self._cache["ids"].filter(found.is_valid()).chunks, new_ids])
+        self._remember(pa.table({"word": new_words, "ids": new_ids}))
+        return ids.take(np.argsort(np.concatenate([known, new]))[coded.indices])
+
+    def _remember(self, entries: pa.Table) -> None:
+        self._cache = pa.concat_tables([self._cache, entries])
         # Frequent words tend to be met first, so a full cache forgets its newer half.
-        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, *self._encode_words(coded.dictionary[known:])])
-        self._words = coded.dictionary
-        return self._ids.take(coded.indices[known:])
+        if self._cache.nbytes > _CACHE_BYTES:
+            self._cache = self._cache[: len(self._cache) // 2]
+        if self._cache["word"].num_chunks > _CACHE_CHUNKS:
+            self._cache = self._cache.combine_chunks()
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
         """Encode many words per call, and tell their ids apart by the tokens' offsets."""
@@ -93,7 +102,7 @@ class CachingEncoder:
             encoding = self._tokenizer.encode(line, add_special_tokens=False)
             starts = [start for start, _ in encoding.offsets]
             bounds = np.searchsorted(starts, bounds_of(widths[some]))
-            yield pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+            yield pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
 
     def _encode_texts(self, texts: list[str]) -> pa.Array:
         encode = functools.partial(self._tokenizer.encode, add_special_tokens=False)
