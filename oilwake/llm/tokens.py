@@ -2,6 +2,7 @@
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from oilwake.llm.arrays import bounds_of, owners, places, slices_of_about, text_batches
+from oilwake.llm.arrays import bounds_of, owners, places, text_batches
 from oilwake.llm.corpus import identified, texts_of
 
 _IDS = pa.list_(pa.uint32())
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 4 << 20
 _CACHE_BYTES = 48 << 20
 _CACHE_CHUNKS = 256
-_CALL_CHARACTERS = 4096
+# Latin, Greek and Cyrillic, without the combining marks, whose effect depends on their neighbours.
+_ALPHABET = "".join(map(chr, [*range(0x21, 0x300), *range(0x370, 0x483)]))
 # A tokenizer for which white space matters encodes this differently word by word.
 _PROBE = " It's  a\ttest,\r\nof 12 words\x0b\x0c- été !\n"
 
@@ -59,16 +61,24 @@ class CachingEncoder:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
-        apart, together = self._encode_texts(_PROBE.split()), self._encode_texts([_PROBE])
-        self._drops_white_space = apart.flatten().equals(together.flatten())
+        letters, marks = self._joining("a"), self._joining(".")
+        self._spelling = str.maketrans(letters | marks)
+        # The space, which no word holds, keeps a class from being empty.
+        runs = (f"([ {re.escape(''.join(kind))}]*+)" for kind in (letters, marks))
+        self._plain_word = re.compile("".join(runs))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        by_word = [number for word in probe.split() for number in self._encode_word(word)]
+        self._works_by_word = by_word == self._encode_text(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one after another, and the bounds between the texts."""
-        if not self._drops_white_space:
-            ids = self._encode_texts(texts.to_pylist())
+        if not self._works_by_word:
+            ids = pa.array(map(self._encode_text, texts.to_pylist()), _IDS)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         ids = self._look_up(words.flatten())
@@ -81,7 +91,7 @@ class CachingEncoder:
         known = found.drop_null().to_numpy()
         new = np.delete(np.arange(len(coded.dictionary)), known)
         new_words = coded.dictionary.take(new)
-        new_ids = pa.concat_arrays([pa.array([], _IDS), *self._encode_words(new_words)])
+        new_ids = pa.array(map(self._encode_word, new_words.to_pylist()), _IDS)
         ids = pa.concat_arrays([*self._cache["ids"].filter(found.is_valid()).chunks, new_ids])
         self._remember(pa.table({"word": new_words, "ids": new_ids}))
         return ids.take(np.argsort(np.concatenate([known, new]))[coded.indices])
@@ -94,19 +104,27 @@ class CachingEncoder:
         if self._cache["word"].num_chunks > _CACHE_CHUNKS:
             self._cache = self._cache.combine_chunks()
 
-    def _encode_words(self, words: pa.Array) -> Iterator[pa.Array]:
-        """Encode many words per call, and tell their ids apart by the tokens' offsets."""
-        widths = pc.utf8_length(words).to_numpy() + 1
-        for some in slices_of_about(widths, _CALL_CHARACTERS):
-            line = " ".join(words[some].to_pylist())
-            encoding = self._tokenizer.encode(line, add_special_tokens=False)
-            starts = [start for start, _ in encoding.offsets]
-            bounds = np.searchsorted(starts, bounds_of(widths[some]))
-            yield pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
-
-    def _encode_texts(self, texts: list[str]) -> pa.Array:
-        encode = functools.partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array([encode(text).ids for text in texts], _IDS)
+    def _encode_word(self, word: str) -> list[int]:
+        """Plain letters and the punctuation after them go straight to the tokenizer's model."""
+        if not (plain := self._plain_word.fullmatch(word)):
+            return self._encode_text(word)
+        parts = (part.translate(self._spelling) for part in plain.groups() if part)
+        return [token.id for part in parts for token in self._model.tokenize(part)]
+
+    def _encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _joining(self, neighbour: str) -> dict[str, str]:
+        """The characters that stay in one part with ``neighbour``, and how the model gets them."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for character in _ALPHABET if splitter else ():
+            text = neighbour + character + neighbour
+            text = normalizer.normalize_str(text) if normalizer else text
+            match splitter.pre_tokenize_str(text):
+                case [(part, _)] if part[0] == part[-1] == neighbour:
+                    spelling[character] = part[1:-1]
+        return spelling
 
 
 def _pieces(
