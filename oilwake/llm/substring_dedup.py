@@ -26,7 +26,16 @@ from oilwake.llm.arrays import (
     text_batches,
 )
 from oilwake.llm.compact_windows import PassageRule, compact_windows, similar_spans
-from oilwake.llm.corpus import covered, identified, merge_spans, release_shuffles, staged, texts_of, tidy
+from oilwake.llm.corpus import (
+    covered,
+    identified,
+    join_by_id,
+    merge_spans,
+    release_shuffles,
+    staged,
+    texts_of,
+    tidy,
+)
 from oilwake.llm.words import hash_runs, hash_shingles, word_spans
 
 Batches = Iterator[pa.RecordBatch]
@@ -49,16 +58,10 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     repeats = staged(merge_spans(passages), "repeated-passages")
     release_shuffles(documents.sparkSession)
     spans = F.coalesce("spans", F.array())
-    return (
-        documents.select("doc_id", "text")
-        .join(repeats, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.arrow_udf(_cut, "string")("text", spans).alias("text"),
-            covered(spans).alias("n_removed_words"),
-            spans.alias("spans"),
-        )
+    marked = join_by_id(documents.select("doc_id", "text"), repeats, "left").select(
+        "doc_id", "text", covered(spans).alias("n_removed_words"), spans.alias("spans")
     )
+    return marked.mapInArrow(_cut, marked.schema)
 
 
 def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -94,12 +97,14 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     pairs, alignment = _pair_with_earliest(shared), ["doc_id", "source_id", "shift"]
     candidates = stage(_overlaps(pairs, alignment, rule.min_agreeing), "candidates")
     with_sources = _by_source(candidates).join(texts.toDF("source_id", "text"), "source_id")
-    claims = with_sources.mapInArrow(
+    excerpts = with_sources.mapInArrow(
         functools.partial(_excerpts, rule),
         "doc_id long, source_id long, start int, end int, excerpt binary",
-    ).unionByName(_overlaps(shared, ["doc_id"], rule.hashes), allowMissingColumns=True)
+    )
+    wholly_shared = _overlaps(shared, ["doc_id"], rule.hashes)
     by_document = (
-        stage(claims, "claims")
+        stage(excerpts, "excerpts")
+        .unionByName(stage(wholly_shared, "suspects"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "start", "end", "excerpt")).alias("claims"))
     )
@@ -235,13 +240,15 @@ def _exact_repeats(findings: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(batches: Batches) -> Batches:
     """The texts without the words in their spans, and without the white space after those."""
-    bodies = texts.cast(pa.large_binary()).to_pylist()
-    for row in np.flatnonzero(spans.value_lengths()):
-        body = bodies[row]
-        starts = np.append(word_spans(body)[0], len(body))
-        cuts = [starts[span[edge]] for span in spans[row].as_py() for edge in ("start", "end")]
-        edges = [0, *cuts, len(body)]
-        bodies[row] = b"".join(body[first:stop] for first, stop in zip(edges[::2], edges[1::2]))
-    return pa.array(bodies, pa.string())
+    for batch in text_batches(batches):
+        bodies, spans = batch["text"].cast(pa.large_binary()).to_pylist(), batch["spans"]
+        for row in np.flatnonzero(spans.value_lengths()):
+            body = bodies[row]
+            starts = np.append(word_spans(body)[0], len(body))
+            cuts = [starts[span[edge]] for span in spans[row].as_py() for edge in ("start", "end")]
+            edges = [0, *cuts, len(body)]
+            bodies[row] = b"".join(body[first:stop] for first, stop in zip(edges[::2], edges[1::2]))
+        texts = pa.array(bodies, pa.large_binary()).cast(batch["text"].type, safe=False)
+        yield batch.set_column(1, "text", texts)

@@ -30,6 +30,8 @@ def tables(request, spark, tmp_path_factory) -> tuple[str, bool]:
     folder, is_empty = tmp_path_factory.mktemp(request.param), request.param == "empty"
     rows = documents(spark, TEXTS, IDS).withColumns(
         {
+            # Deliberately corrupted: one text becomes bytes that are not UTF-8.
+            "text": F.expr("if(doc_id = 4, string(X'6F6BFF'), text)"),
             "lang": F.when(F.col("doc_id") > 2, "en"),
             "source": F.lit(None).cast("string"),
             "n_chars": F.lit(None).cast("long"),
@@ -49,7 +51,7 @@ def results(spark, tables):
     """All queries, started ahead, since each alone leaves most cores idle."""
 
     def run(query):
-        return query(spark, tables[0]).toArrow()
+        return query(spark, tables[0]).collect()
 
     with ThreadPoolExecutor(5) as pool:
         yield {query: pool.submit(run, query) for query in PER_ID + PER_ROW}
@@ -60,8 +62,8 @@ def test_a_query_answers_for_every_row_or_id(tables, results, query):
     _, is_empty = tables
     expected = [] if is_empty else IDS if query in PER_ROW else set(IDS) - {None}
     result = results[query].result()
-    assert sorted(result[0].to_pylist(), key=str) == sorted(expected, key=str)
-    assert "clash" not in str(result.to_pylist())
+    assert sorted((row[0] for row in result), key=str) == sorted(expected, key=str)
+    assert "clash" not in str(result)
 
 
 def test_each_stage_passes_other_columns_through(spark, tables):
