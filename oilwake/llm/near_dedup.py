@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from oilwake.llm.arrays import text_batches
 from oilwake.llm.components import connected_components, local_components
-from oilwake.llm.corpus import identified, staged, texts_of, tidy
+from oilwake.llm.corpus import identified, join_by_id, release_shuffles, staged, texts_of, tidy
 from oilwake.llm.minhash import MinHash
 
 # A document takes one more seat in its block for every so many shingles.
@@ -54,12 +54,13 @@ def find_near_duplicates(
         sketches.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("first_id")),
         "shingle-sets",
     )
-    distinct = sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
-    members = staged(
-        _neighbourhoods(distinct).join(sketches.drop("digest"), "doc_id").join(texts, "doc_id"),
-        "neighbours",
-    )
+    firsts = classes.select(F.col("first_id").alias("doc_id"))
+    neighbourhoods = _neighbourhoods(join_by_id(sketches, firsts, "left_semi"))
+    release_shuffles(documents.sparkSession)
+    sketched = join_by_id(sketches.drop("digest"), neighbourhoods, "inner")
+    members = staged(join_by_id(texts, sketched, "inner"), "neighbours")
     components = connected_components(_links(members, minhash, block_size))
+    release_shuffles(documents.sparkSession)
 
     component_id = F.coalesce("root", "first_id", "doc_id")
     return (
@@ -77,7 +78,7 @@ def find_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The documents, with all columns, that ``find_near_duplicates`` keeps."""
     copies = find_near_duplicates(documents, **options).where(~F.col("kept")).select("doc_id")
-    return identified(documents).join(staged(copies, "near-copies"), "doc_id", "left_anti")
+    return join_by_id(identified(documents), staged(copies, "near-copies"), "left_anti")
 
 
 def _sketch(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
