@@ -229,6 +229,15 @@ def test_the_command_line_prints_pages_and_queries(landed, finished, capsys):
     assert "surges or slumps by 3%," in capsys.readouterr().out
 
 
+def test_the_command_line_publishes_pages_and_validates(spark, tmp_path, landed, finished):
+    store, failures = f"--store={finished / 'store'}", tmp_path / "failures"
+    cli.main(["pages", store, f"--report={tmp_path / 'site'}"])
+    cli.main(["validate", store, f"--landing={landed}", f"--failures={failures}"])
+    assert len(list((tmp_path / "site").glob("*.html"))) == len(DAYS) + 1
+    found = values(spark.read.parquet(str(failures)), "rule", "ticker", "sector", "date")
+    assert found == [("has_history", "BNK", None, None), ("has_oil", None, "Foods", day(900))]
+
+
 def test_streams_and_a_refresh_arrive_at_the_tables_of_a_daily_run(spark, store, landed, finished):
     places = [f"--store={store.root}", f"--landing={landed}"]
     cli.main(["stream", "prices", *places])
