@@ -10,10 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 
 from oilwake.llm.arrays import places
+from oilwake.llm.words import Sequences
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
+# The bits of a value of ``flanks`` that stand for the left side, and those for the right.
+FLANK_MASKS = (~0xFFFF, 0xFFFF)
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,17 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, min_tokens: int) ->
     return np.hstack(levels)
 
 
+def flanks(tokens: Sequences, text: np.ndarray, center: np.ndarray, reach: int) -> np.ndarray:
+    """16 bits each of the tokens ``reach`` before and after every center; 0 outside its text."""
+
+    def bits(place: np.ndarray) -> np.ndarray:
+        inside = (place >= 0) & (place < np.diff(tokens.bounds)[text])
+        hashes = tokens.hashes.take(tokens.bounds[text] + place, mode="clip")
+        return np.where(inside, hashes & 0xFFFF, 0).astype(np.uint32)
+
+    return (bits(center - reach) << 16 | bits(center + reach)).view(np.int32)
+
+
 def similar_spans(mine: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
     """The half-open ranges of words in ``mine`` that repeat the aligned tokens ``theirs``.
 

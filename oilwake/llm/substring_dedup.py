@@ -2,11 +2,13 @@
 
 1. Each document yields its compact windows under several hash functions.
 2. A window is paired with the earliest one in the corpus that has its min-hash, so a passage that
-   a million documents share makes a million pairs and not their square.
+   a million documents share makes a million pairs and not their square. In a large corpus that
+   one often holds the shingle by chance, so a window is also paired with the earliest ones that
+   share a flank too: the shingle just before its minimum, or just after.
 3. An interval join finds the stretches in which enough of these pairs overlap, and their tokens are
    verified against those of the earlier document.
-4. The earliest holder of a min-hash may be a chance match that hides the true source. So whatever
-   is still uncut, though all its min-hashes occur elsewhere, is matched by its exact words.
+4. Earlier quotations of its parts may still hide the true source of a passage. So whatever is
+   uncut, though all its min-hashes occur elsewhere, is matched by its exact words.
 """
 
 import functools
@@ -25,7 +27,13 @@ from oilwake.llm.arrays import (
     slices_of_about,
     text_batches,
 )
-from oilwake.llm.compact_windows import PassageRule, compact_windows, similar_spans
+from oilwake.llm.compact_windows import (
+    FLANK_MASKS,
+    PassageRule,
+    compact_windows,
+    flanks,
+    similar_spans,
+)
 from oilwake.llm.corpus import (
     covered,
     identified,
@@ -81,12 +89,13 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     # Computing the windows twice is cheaper than storing them; few have a shared min-hash.
     windows = texts.mapInArrow(
         functools.partial(_windows, rule),
-        "minhash long, doc_id long, left int, center int, right int",
+        "minhash long, flanks int, doc_id long, left int, center int, right int",
     )
     repeated = stage(windows.groupBy("minhash").count().where(F.col("count") > 1), "minhashes")
     # A window's shortest passages start from ``start`` up to before ``end``.
     intervals = windows.select(
         "minhash",
+        "flanks",
         "doc_id",
         "center",
         F.greatest("left", F.col("center") - rule.tokens + 1).alias("start"),
@@ -94,7 +103,9 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
     shared = stage(intervals.join(repeated, "minhash", "left_semi"), "shared-windows")
 
-    pairs, alignment = _pair_with_earliest(shared), ["doc_id", "source_id", "shift"]
+    matches = stage(_with_earliest(shared, ["minhash"]), "matches")
+    pairs = _common_starts(matches.unionByName(_matches_by_flank(matches)))
+    alignment = ["doc_id", "source_id", "shift"]
     candidates = stage(_overlaps(pairs, alignment, rule.min_agreeing), "candidates")
     with_sources = _by_source(candidates).join(texts.toDF("source_id", "text"), "source_id")
     excerpts = with_sources.mapInArrow(
@@ -125,18 +136,40 @@ def _windows(rule: PassageRule, batches: Batches) -> Batches:
             hashes = tokens.hashes * multiplier
             text, *window = compact_windows(hashes, tokens.bounds, rule.tokens).astype(np.int32)
             minhash = hashes[tokens.bounds[text] + window[1]].view(np.int64)
-            columns = [minhash, batch["doc_id"].take(text), *window]
-            yield pa.record_batch(columns, ["minhash", "doc_id", "left", "center", "right"])
+            around = flanks(tokens, text, window[1], rule.shingle_words)
+            yield pa.record_batch(
+                [minhash, around, batch["doc_id"].take(text), *window],
+                ["minhash", "flanks", "doc_id", "left", "center", "right"],
+            )
+
+
+def _with_earliest(windows: DataFrame, key: list[str]) -> DataFrame:
+    """The windows that share their ``key``, each beside the earliest of them, its ``source``."""
+    earliest = F.min(F.struct("doc_id", "center", "start", "end", "flanks")).alias("source")
+    sources = windows.groupBy(key).agg(earliest, F.count("*").alias("holders"))
+    return windows.join(staged(sources.where("holders > 1").drop("holders"), "sources"), key)
+
+
+def _matches_by_flank(matches: DataFrame) -> DataFrame:
+    """Further sources for the windows whose flank differs from that of their min-hash's source.
+
+    All other holders of such a flank differ from that source too, so no more windows are searched.
+    """
+    own, theirs = (F.col(name).bitwiseAND(F.col("side")) for name in ("flanks", "source.flanks"))
+    strays = (
+        matches.withColumn("side", F.explode(F.lit(list(FLANK_MASKS))))
+        .where(own != theirs)
+        .withColumn("flank", own)
+        .drop("source")
+    )
+    return _with_earliest(strays, ["minhash", "side", "flank"]).drop("side", "flank").distinct()
 
 
-def _pair_with_earliest(shared: DataFrame) -> DataFrame:
+def _common_starts(matches: DataFrame) -> DataFrame:
     """The starts that a window has in common with its source's, which lie ``shift`` further on."""
-    earliest = F.min(F.struct("doc_id", "center", "start", "end")).alias("source")
-    sources = staged(shared.groupBy("minhash").agg(earliest), "sources")
     shift = F.col("source.center") - F.col("center")
     return (
-        shared.join(sources, "minhash")
-        .where(F.col("source.doc_id") < F.col("doc_id"))
+        matches.where(F.col("source.doc_id") < F.col("doc_id"))
         .select(
             "doc_id",
             F.col("source.doc_id").alias("source_id"),

@@ -3,8 +3,9 @@ from collections import Counter
 import numpy as np
 
 from oilwake.llm import queries
-from oilwake.llm.compact_windows import compact_windows
+from oilwake.llm.compact_windows import compact_windows, flanks
 from oilwake.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
+from oilwake.llm.words import Sequences
 from tests.llm.brute_force import runs, split, words_in_earlier_runs
 from tests.llm.builders import ODD_TEXTS, by_id, column, documents, prose, sample, words
 
@@ -21,6 +22,12 @@ def test_every_long_subsequence_lies_in_one_window_whose_center_is_its_minimum()
     assert covering == {(t, i, j): 1 for t, n in sizes for i in range(n) for j in range(i + 5, n)}
 
 
+def test_a_flank_never_reaches_into_a_neighbouring_text():
+    tokens = Sequences(np.arange(1, 8, dtype=np.uint64), np.array([0, 2, 7]))
+    found = flanks(tokens, text=np.array([0, 1, 1, 1]), center=np.array([1, 0, 2, 4]), reach=2)
+    assert [divmod(both, 1 << 16) for both in found.tolist()] == [(0, 0), (0, 5), (3, 7), (5, 0)]
+
+
 def test_the_query_removes_repeats_and_only_repeats(spark, data_dir):
     texts, cleaned = sample(data_dir), by_id(queries.substring_dedup(spark, data_dir))
     certain, possible = words_in_earlier_runs(texts, 50), words_in_earlier_runs(texts, 5)
@@ -67,6 +74,16 @@ def test_a_repeat_is_found_although_earlier_texts_hold_all_its_shingles(spark):
     assert {n for row in found for n in range(row.start, row.end)} == set(range(55))
 
 
+def test_near_repeats_are_found_although_earlier_texts_hold_all_their_shingles(spark):
+    passages = [words(60, 2000 + n) for n in range(90)]
+    edits = [(["changed"], 31), (["inserted"], 30), ([], 31)] * 30
+    copies = [[*run[:30], *new, *run[resume:]] for run, (new, resume) in zip(passages, edits)]
+    scattered = [" | ".join(map(" ".join, runs(passage, 8))) for passage in passages]
+    texts = [f"{prose(40, n)} {' '.join(run)}" for n, run in enumerate([*passages, *copies])]
+    found = find_repeated_passages(documents(spark, [*scattered, *texts])).collect()
+    assert {(row.doc_id, row.source_id) for row in found} == {(n + 90, n) for n in range(90, 180)}
+
+
 def test_a_long_copy_with_thousands_of_deletions_goes_nearly_whole(spark):
     original = words(200_000, 4)
     copy = [word for n, word in enumerate(original) if n % 70]
