@@ -11,7 +11,12 @@ _INLINE = frozenset(
     samp small span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset("iframe noscript script select style svg template textarea title".split())
+_UNSHOWN = frozenset(
+    """audio canvas datalist iframe noembed noframes noscript object script select style svg
+    template textarea title video""".split()
+)
+# An inline element with one of these names is no part of its sentence, and is labelled on its own.
+SET_APART = frozenset(".ad .ads .advert .advertisement .sponsor .sponsored .promo .hidden".split())
 # The open elements that a start tag ends although their end tag is missing, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -23,12 +28,15 @@ _ENDS = {
 }
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" say what an element holds, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_](?!list|cloud)\S+")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
     """``path`` holds the tags around the whole block and, after a dot, the words of their classes,
-    ids and roles. ``parent`` numbers the element that holds the block's own element."""
+    ids, roles and labels. ``parent`` numbers the element that holds the block's own element."""
 
     text: str
     path: frozenset[str]
@@ -41,12 +49,13 @@ class _Element(NamedTuple):
     path: frozenset[str]
     block: int
     parent: int
+    apart: bool = False
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The page's non-blank blocks in order, with references decoded and white space collapsed."""
     parser = _Flattener()
-    parser.feed(html.removeprefix("\ufeff"))
+    parser.feed(_LONG_REFERENCE.sub(_shortened, html.removeprefix("\ufeff")))
     parser.close()
     return parser.blocks
 
@@ -63,8 +72,10 @@ class _Flattener(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "head", "body"):
             return
-        breaks = tag not in _INLINE and tag not in _UNSHOWN and self._shown()
-        if breaks:
+        names, shown = _names(attrs), tag not in _UNSHOWN and self._shown()
+        breaks = shown and tag not in _INLINE
+        apart = shown and tag not in _VOID and not SET_APART.isdisjoint(names)
+        if breaks or apart:
             self._end_block()
         if tag in _VOID:
             return
@@ -77,23 +88,32 @@ class _Flattener(HTMLParser):
         self._elements += 1
         outer = self._open[-1]
         place = (self._elements, outer.block) if breaks else (outer.block, outer.parent)
-        self._open.append(_Element(tag, outer.path | {tag, *_names(attrs)}, *place))
+        # Whatever surrounds the main element is layout, however it is named.
+        above = frozenset() if breaks and tag == "main" else outer.path
+        self._open.append(_Element(tag, above | {tag, *names}, *place, apart))
         self._depths[tag] += 1
 
     def handle_endtag(self, tag):
-        if not self._depths[tag]:
-            return
-        if tag not in _INLINE and self._shown():
-            self._end_block()
         depth = self._depths[tag]
+        # Two end tags break the line even without a start tag.
+        if (tag in ("p", "br") or depth and tag not in _INLINE) and self._shown():
+            self._end_block()
+        if not depth:
+            return
         # A misnested inline end tag does not end the block element that it stands in.
         while self._depths[tag] == depth and (tag not in _INLINE or self._open[-1].tag in _INLINE):
+            if self._open[-1].apart:
+                self._end_block()
             self._depths[self._open.pop().tag] -= 1
 
     def handle_data(self, data):
         if self._shown():
             self._pieces.append((data, self._open[-1].path))
 
+    def parse_marked_section(self, start, report=True):
+        # Browsers skip any "<![...>" like a comment; the parser would fail on an unknown keyword.
+        return self.parse_bogus_comment(start, report)
+
     def close(self):
         # The parser would hand over a tag or comment that was cut off as if it were text.
         if _MARKUP_START.match(self.rawdata):
@@ -115,11 +135,19 @@ class _Flattener(HTMLParser):
             self.blocks.append(Block(text, path, linked / len(raw), self._open[-1].parent))
 
 
+def _shortened(reference: re.Match) -> str:
+    """The same character in digits that ``int`` accepts; eight already lie beyond Unicode."""
+    return f"&#0{reference[1].lstrip('0')[:8]}"
+
+
 def _names(attrs: list[tuple[str, str | None]]) -> list[str]:
     names = []
     for name, value in attrs:
-        if name in ("class", "id", "role") and value:
-            names += (f".{part.lower()}" for part in _NAME_PART.findall(value))
+        # A longer label is a title or a sentence rather than a name.
+        is_label = name == "aria-label" and len((value or "").split()) == 1
+        if value and (is_label or name in ("class", "id", "role", "itemprop")):
+            parts = _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", value))
+            names += (f".{part.lower()}" for part in parts)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
             names.append(".hidden")
     return names

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from html import escape
 from random import Random
 
-from oilwake.llm.html_blocks import Block, leaf_blocks
+from oilwake.llm.html_blocks import SET_APART, Block, leaf_blocks
 
 LabelledPage = tuple[list[Block], list[bool]]
 
@@ -18,7 +18,7 @@ _PARTS = {
     "notice": ("dialog", "cookie cookies consent notice alert modal popup gdpr hidden"),
     "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo"),
     "form": ("form", "form search login newsletter subscribe signup"),
-    "comments": ("section", "comments comment replies reply discussion responses"),
+    "comments": ("section", "comments comment commentlist replies reply discussion responses"),
 }
 # Words that name layout rather than content.
 _NEUTRAL = "container wrapper wrap page row col inner box block grid layout site section".split()
@@ -93,7 +93,8 @@ class _Page:
         paragraph = random.choice(["<p>{}</p>"] * 7 + ["<p>{}", "<div>{}</div>", "{}<br>"])
         parts = []
         for _ in range(random.choice([1, 2, 3, 5, 8, 12])):
-            parts.append(paragraph.format(self._prose(random.choice([4, 30, 60, 60, 120]))))
+            prose = self._prose(random.choice([4, 30, 60, 60, 120]))
+            parts.append(paragraph.format(prose + self._interruption()))
             if self._chance(0.25):
                 outer, inner = random.choice(
                     [("div", "h2"), ("div", "h3"), ("ul", "li"), ("ol", "li"), ("table", "td")]
@@ -110,6 +111,13 @@ class _Page:
         tail = self._some(footer=0.1, comments=0.15) if self._marked else ""
         return self._part("article", title + self._boxed("".join(parts)) + tail)
 
+    def _interruption(self) -> str:
+        """Now and then, an advert or a hidden note within a paragraph, which may go on after it."""
+        if not (self._marked and self._chance(0.08)):
+            return ""
+        name = self._random.choice(sorted(SET_APART)).lstrip(".")
+        return f'<span class="{name}">{self._text(8)}</span>' + self._prose(30) * self._chance(0.5)
+
     def _some(self, **chances: float) -> str:
         return "".join(self._boilerplate(part) for part, p in chances.items() if self._chance(p))
 

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from oilwake.llm import queries
 from oilwake.llm.block_labeller import (
@@ -39,6 +41,14 @@ LAYOUTS = {
     "nested": f"""<article>{STORY}<form><p>Get our letter</p><button>Go</button></form>
         <div class="comments"><h2>Readers</h2><p>{REMARK}</p></div></article>""",
     "alone": STORY,
+    "descriptive classes": f"""<nav>{LINKS}</nav><div class="layout has-sidebar no-ads"><article
+        class="post has-comments tag-social category-legal">{STORY}</article><aside>{REMARK}""",
+    "wrapper named for both columns": f"""<nav>{LINKS}</nav><div class="content-sidebar-wrap">
+        <main><article>{STORY}</article></main><div class="sidebar"><p>{REMARK}</div></div>""",
+    "labelled": f"""<article><h1>{TITLE}</h1><p>{FIRST}<div aria-label="Advertisement"><p>{REMARK}
+        </div><p>{SECOND}<section itemprop="comment"><p>{REMARK}</section></article>""",
+    "within a paragraph": f"""<article><h1>{TITLE}</h1><p>{FIRST}<span class="ad"><b>Buy now</span>
+        {SECOND}<span style="display: none">cheap flights</span></p></article>""",
 }
 
 
@@ -55,6 +65,9 @@ def labeller(spark, data_dir):
         ('<title>t</title><p>a<script>"</p>"</script><!-- <p>c -->b<style>p{}</style>', ["ab"]),
         ('<p title="a > b">c<svg><title>d</title><path/></svg>e<noscript><p>f</noscript>', ["ce"]),
         ("<b><p>a</b>b</p><p>cut off <a href=", ["ab", "cut off"]),
+        ("one</p>two</br>three<video>No player</video>", ["one", "two", "three"]),
+        ("a<![if !IE]>b<![unknown[c]]>d<![ ]>e", ["abde"]),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="long references"),
         ("﻿1 < 2 & plain", ["1 < 2 & plain"]),
     ],
 )
@@ -62,6 +75,12 @@ def test_markup_is_flattened_into_blocks(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
 
 
+@given(st.lists(st.sampled_from([*"<>![]&#;/?-=\"' 9x\0", "<![", "<p", "</", "<a hidden", "<svg>"])))
+def test_any_tag_soup_gives_trimmed_blocks(pieces):
+    for block in leaf_blocks("".join(pieces)):
+        assert block.text == " ".join(block.text.split()) != ""
+
+
 def test_the_query_returns_exactly_the_articles(spark, data_dir):
     found = by_id(queries.html_extraction(spark, data_dir), "page_id")
     for page_id, page in sample(data_dir, "pages", "html").items():
