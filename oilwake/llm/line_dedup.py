@@ -2,9 +2,12 @@
 
 Of the hashes of every ``gram_lines`` consecutive lines, winnowing keeps the minimum of each window.
 Equal runs of ``min_lines`` lines select the same fingerprint, so only the surroundings of repeated
-fingerprints have to be compared, and none of those runs is missed.
+fingerprints have to be compared, and none of those runs is missed. Lines that repeat on their own
+are found by counting their hashes.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +17,31 @@ from oilwake.llm.corpus import covered, identified, join_by_id, merge_spans, sta
 _PADDING = " \t\r"
 
 
+@dataclass(frozen=True)
+class SingleLineRule:
+    """A line repeats by more than chance if it is so long, or if so many documents hold it."""
+
+    min_characters: int = 20
+    min_documents: int = 5
+
+
+def deduplicate_lines(documents: DataFrame, rule: SingleLineRule = SingleLineRule()) -> DataFrame:
+    """``remove_repeated_lines`` for every repeat but a short, rare line that repeats on its own."""
+    return remove_repeated_lines(documents, min_lines=2, gram_lines=1, single_lines=rule)
+
+
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, gram_lines: int = 2
+    documents: DataFrame,
+    min_lines: int = 3,
+    gram_lines: int = 2,
+    single_lines: SingleLineRule | None = None,
 ) -> DataFrame:
     """The documents without later repeated runs in ``text``, and with ``n_removed_lines``.
 
     A line goes if it lies in a run of at least ``min_lines`` lines that also starts earlier: in a
     document with a smaller id, or further up in its own. Lines are compared without their padding.
-    Blank lines neither count nor interrupt a run, and go only if they lie inside one.
+    Blank lines neither count nor interrupt a run, and go only if they lie inside one. The later
+    copies of a line that meets ``single_lines`` go whatever stands around them.
 
     A null or empty text is unchanged, and a wholly repeated one becomes empty. Null and repeated
     ids are resolved by ``identified``. Other columns pass through, except that ``n_removed_lines``
@@ -30,7 +50,7 @@ def remove_repeated_lines(
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
     documents = identified(documents)
-    repeats = _repeated_runs(texts_of(documents), min_lines, gram_lines)
+    repeats = _repeated_runs(texts_of(documents), min_lines, gram_lines, single_lines)
     spans = F.col("spans")
     remaining = F.when(spans.isNull(), F.col("row.text")).otherwise(_without("row.text", spans))
     edited = F.col("row").withField("text", remaining).withField("n_removed_lines", covered(spans))
@@ -39,25 +59,35 @@ def remove_repeated_lines(
 
 
 @tidy
-def _repeated_runs(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _repeated_runs(
+    texts: DataFrame, min_lines: int, gram_lines: int, single_lines: SingleLineRule | None
+) -> DataFrame:
     """The ``spans`` of line numbers to delete, for the documents that have any."""
-    fingerprints = _winnow(staged(_line_hashes(texts), "line-hashes"), min_lines, gram_lines)
+    lines = staged(_line_hashes(texts), "line-hashes")
+    fingerprints = _winnow(lines, min_lines, gram_lines)
     repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
     matches = fingerprints.join(staged(repeated, "fingerprints"), "fingerprint", "left_semi")
-    return merge_spans(_later(staged(_extend(matches, min_lines), "runs")))
+    repeats = _later(staged(_extend(matches, min_lines), "runs"))
+    if single_lines:
+        repeats = repeats.unionByName(_later_single_lines(lines, single_lines))
+    return merge_spans(repeats)
 
 
 def _line_hashes(texts: DataFrame) -> DataFrame:
-    """The ``hashes`` of each document's non-blank lines, and their line ``numbers``."""
+    """The ``hashes`` of each document's non-blank lines, their line ``numbers`` and ``sizes``."""
 
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_PADDING))
-        return F.struct(number.alias("number"), F.xxhash64(content).alias("hash"))
+        size = F.length(content).alias("size")
+        return F.struct(number.alias("number"), F.xxhash64(content).alias("hash"), size)
 
     blank = F.xxhash64(F.lit(""))
     lines = F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line.hash != blank)
     return texts.select("doc_id", lines.alias("lines")).select(
-        "doc_id", F.col("lines.hash").alias("hashes"), F.col("lines.number").alias("numbers")
+        "doc_id",
+        F.col("lines.hash").alias("hashes"),
+        F.col("lines.number").alias("numbers"),
+        F.col("lines.size").alias("sizes"),
     )
 
 
@@ -114,6 +144,24 @@ def _later(runs: DataFrame) -> DataFrame:
     return runs.join(firsts, "run").where(place > F.col("first")).select("doc_id", "start", "end")
 
 
+def _later_single_lines(lines: DataFrame, rule: SingleLineRule) -> DataFrame:
+    """Every occurrence but the first of the lines that meet ``rule``."""
+    each = F.inline(F.arrays_zip("hashes", "numbers", "sizes")).alias("hash", "start", "size")
+    copies, place = lines.select("doc_id", each), F.struct("doc_id", "start")
+    long = F.max("size") >= rule.min_characters
+    common = F.count_distinct("doc_id") >= rule.min_documents
+    firsts = (
+        copies.groupBy("hash")
+        .agg(F.min(place).alias("first"), ((F.count("*") > 1) & (long | common)).alias("goes"))
+        .where("goes")
+    )
+    return (
+        copies.join(staged(firsts, "first-lines"), "hash")
+        .where(place > F.col("first"))
+        .select("doc_id", "start", (F.col("start") + 1).alias("end"))
+    )
+
+
 def _without(text: str, spans: Column) -> Column:
     """The text without the lines in the sorted, disjoint ``spans``."""
 

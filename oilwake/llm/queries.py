@@ -9,7 +9,7 @@ from oilwake.llm.decontamination import find_contamination
 from oilwake.llm.exact_dedup import find_exact_duplicates
 from oilwake.llm.html_extraction import bootstrap_pages, extract_main_text
 from oilwake.llm.language_id import fit_language_model, identify_languages
-from oilwake.llm.line_dedup import remove_repeated_lines
+from oilwake.llm.line_dedup import deduplicate_lines
 from oilwake.llm.minhash import MinHash
 from oilwake.llm.near_dedup import find_near_duplicates
 from oilwake.llm.packing import pack_pieces
@@ -103,8 +103,8 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the runs of three or more lines that occurred before."""
-    cleaned = remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Every document without the lines that occurred before, short chance repeats aside."""
+    cleaned = deduplicate_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cleaned.select("*", _n_chars())
 
 

@@ -1,7 +1,7 @@
 """The operators' results, computed the slow and obvious way."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 
@@ -38,7 +38,13 @@ def near_duplicate_groups(texts: dict, percent: int) -> dict:
     return components(sets, (ids for ids in combinations(sets, 2) if similar(*map(sets.get, ids))))
 
 
-def without_repeated_lines(texts: dict, min_lines: int) -> dict:
+def long_or_common_lines(texts: dict, characters: int, documents: int) -> set:
+    own = ({line.strip(" \t\r") for line in (text or "").split("\n")} for text in texts.values())
+    holders = Counter(line for lines in own for line in lines)
+    return {line for line in holders if len(line) >= characters or holders[line] >= documents}
+
+
+def without_repeated_lines(texts: dict, min_lines: int, single_lines=()) -> dict:
     seen, cleaned = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, gone = (text or "").split("\n"), set()
@@ -48,6 +54,10 @@ def without_repeated_lines(texts: dict, min_lines: int) -> dict:
             if content in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(content)
+        for number, line in filled:
+            if line in seen and line in single_lines:
+                gone.add(number)
+            seen.add(line)
         cleaned[doc_id] = text and "\n".join(line for n, line in enumerate(lines) if n not in gone)
     return cleaned
 

@@ -2,16 +2,27 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from oilwake.llm import queries
 from oilwake.llm.line_dedup import remove_repeated_lines
-from tests.llm.brute_force import without_repeated_lines
+from tests.llm.brute_force import long_or_common_lines, without_repeated_lines
 from tests.llm.builders import ODD_TEXTS, by_id, column, documents, sample
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
     texts = sample(data_dir)
     cleaned = column(queries.line_dedup(spark, data_dir), "text")
-    assert cleaned == without_repeated_lines(texts, 3) != texts
+    assert cleaned == without_repeated_lines(texts, 2, long_or_common_lines(texts, 20, 5)) != texts
+
+
+def test_pairs_and_long_or_common_lines_go_but_chance_repeats_stay(spark, tmp_path):
+    long = "a line too long to repeat by chance"
+    texts = [f"a\nb\n{long}\nYes.", "a\nb", long, f"Yes.\nown\n {long}\r"]
+    texts += [f"Menu\npage {n}" for n in range(5)]
+    texts.append("\nNo.\n".join("1234567"))
+    cleaned = corpus_pipeline.delete_repeated_lines(spark, documents(spark, texts), str(tmp_path))
+    expected = {0: texts[0], 3: "Yes.\nown", 4: texts[4], 9: texts[9]}
+    assert column(cleaned, "text") == expected | {4 + n: f"page {n}" for n in range(1, 5)}
 
 
 def test_a_run_goes_whole_and_a_shorter_one_stays(spark):
