@@ -5,6 +5,7 @@ range ``left`` to ``right`` below it. All subsequences of that range that includ
 ``center``, share their min-hash, so one row stands for quadratically many of them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,11 @@ class PassageRule:
         """How many tokens the shortest passage has."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """How many tokens two shortest passages must share to be near duplicates."""
+        return -(-2 * self.tokens * self.percent // (100 + self.percent))
+
 
 def compact_windows(hashes: np.ndarray, bounds: np.ndarray, min_tokens: int) -> np.ndarray:
     """Rows of text number, left, center and right: a column per node over ``min_tokens`` or more.
@@ -107,6 +113,51 @@ def similar_spans(mine: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> li
     return [(start, end) for start, end in spans if end - start >= rule.min_words]
 
 
+def true_ranges(mask: np.ndarray) -> np.ndarray:
+    """Rows of start and end: the maximal half-open ranges in which ``mask`` holds."""
+    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+
+
+def open_gaps(
+    holders: np.ndarray, removed: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The ranges of words that some source might yet remove, each with the tokens to look up.
+
+    ``holders`` counts the occurrences of every token, but is 0 if no earlier text has it. A source
+    that removes any word of a range holds one of the tokens at the places given with it.
+    """
+    extra_words, slack = rule.shingle_words - 1, rule.tokens - rule.min_shared
+    known, every = holders > 0, np.arange(len(holders))
+    # No source removes more than one that held all known tokens would.
+    for start, end in similar_spans(every, np.where(known, every, -1), rule):
+        for first, stop in true_ranges(~removed[start:end]) + start:
+            # A source misses at most ``slack`` tokens of a passage, so it has one of any more.
+            lowest = max(first - rule.min_words + 1, 0)
+            around = holders[lowest : stop + rule.tokens - 1]
+            passages = np.lib.stride_tricks.sliding_window_view(around, rule.tokens)
+            viable = np.flatnonzero(np.count_nonzero(passages, axis=1) >= rule.min_shared)
+            rarest = np.argsort(passages[viable], kind="stable")[:, : slack + 1]
+            # It also has a token close by on either side of each word that it removes.
+            choices = (
+                np.unique(rarest + viable[:, None] + lowest),
+                every[max(first - extra_words, 0) : stop + 2 * slack],
+                every[max(first - extra_words - 2 * slack, 0) : stop],
+            )
+            cheapest = min(choices, key=lambda choice: holders[choice].sum())
+            yield int(first), int(stop), cheapest[known[cheapest]]
+
+
+def copies_needed(tokens: np.ndarray, holders: np.ndarray, place: int, rule: PassageRule) -> int:
+    """How often a source must hold the token at ``place`` to match any passage through it."""
+    around = slice(max(place - rule.tokens + 1, 0), place + rule.tokens)
+    same, slack = tokens[around] == tokens[place], rule.tokens - rule.min_shared
+    if np.count_nonzero(same) <= slack:
+        return 1
+    passage = np.ones(rule.tokens, int)
+    viable = np.convolve(holders[around] > 0, passage, "valid") >= rule.min_shared
+    return int(np.convolve(same, passage, "valid")[viable].min(initial=rule.tokens)) - slack
+
+
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.stack([even, odd], axis=1).ravel()
 

@@ -9,6 +9,9 @@
    verified against those of the earlier document.
 4. Earlier quotations of its parts may still hide the true source of a passage. So whatever is
    uncut, though all its min-hashes occur elsewhere, is matched by its exact words.
+5. What is still uncut can be a near repeat only if earlier documents hold nearly all its tokens.
+   It is then verified against the earlier holders of its rarest tokens until it is cut or none is
+   left. So no source with enough agreeing min-hashes is hidden by other documents.
 """
 
 import functools
@@ -31,8 +34,11 @@ from oilwake.llm.compact_windows import (
     FLANK_MASKS,
     PassageRule,
     compact_windows,
+    copies_needed,
     flanks,
+    open_gaps,
     similar_spans,
+    true_ranges,
 )
 from oilwake.llm.corpus import (
     covered,
@@ -49,6 +55,9 @@ from oilwake.llm.words import hash_runs, hash_shingles, word_spans
 Batches = Iterator[pa.RecordBatch]
 
 _CLAIMS_PER_BUNDLE = 256
+# Each pass over a token's holders takes so many times as many as the one before.
+_HOLDER_GROWTH = 64
+_ALIGNMENT = ["doc_id", "source_id", "shift"]
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -105,28 +114,41 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     matches = stage(_with_earliest(shared, ["minhash"]), "matches")
     pairs = _common_starts(matches.unionByName(_matches_by_flank(matches)))
-    alignment = ["doc_id", "source_id", "shift"]
-    candidates = stage(_overlaps(pairs, alignment, rule.min_agreeing), "candidates")
-    with_sources = _by_source(candidates).join(texts.toDF("source_id", "text"), "source_id")
-    excerpts = with_sources.mapInArrow(
+    candidates = stage(_overlaps(pairs, _ALIGNMENT, rule.min_agreeing), "candidates")
+    wholly, partly = (
+        stage(_overlaps(shared, ["doc_id"], needed), "suspects").withColumn("whole", F.lit(whole))
+        for needed, whole in ((rule.hashes, True), (rule.min_agreeing, False))
+    )
+    claims = stage(_claims(texts, candidates, rule), "excerpts").unionByName(
+        wholly.unionByName(partly), allowMissingColumns=True
+    )
+    findings = stage(_findings(texts, claims, rule), "findings")
+    release_shuffles(texts.sparkSession)
+    found = stage(_verified(findings).unionByName(_exact_repeats(findings, rule)), "found")
+    hidden = _hidden_repeats(texts, findings, found, rule)
+    return functools.reduce(DataFrame.unionByName, hidden, found)
+
+
+def _claims(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    bundles = staged(_by_source(candidates), "bundles")
+    return bundles.join(texts.toDF("source_id", "text"), "source_id").mapInArrow(
         functools.partial(_excerpts, rule),
         "doc_id long, source_id long, start int, end int, excerpt binary",
     )
-    wholly_shared = _overlaps(shared, ["doc_id"], rule.hashes)
-    by_document = (
-        stage(excerpts, "excerpts")
-        .unionByName(stage(wholly_shared, "suspects"), allowMissingColumns=True)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_id", "start", "end", "excerpt")).alias("claims"))
-    )
-    findings = texts.join(by_document, "doc_id").mapInArrow(
+
+
+def _findings(texts: DataFrame, claims: DataFrame, rule: PassageRule) -> DataFrame:
+    claim = F.struct(*claims.drop("doc_id").columns)
+    by_document = claims.groupBy("doc_id").agg(F.collect_list(claim).alias("claims"))
+    return texts.join(by_document, "doc_id").mapInArrow(
         functools.partial(_verify, rule),
-        "doc_id long, start long, end long, source_id long, uncut array<long>",
+        "doc_id long, start long, end long, source_id long, uncut array<long>, "
+        "tokens array<long>, copies array<long>",
     )
-    findings = stage(findings, "findings")
-    release_shuffles(texts.sparkSession)
-    verified = findings.where(F.col("source_id").isNotNull()).drop("uncut")
-    return verified.unionByName(_exact_repeats(findings, rule))
+
+
+def _verified(findings: DataFrame) -> DataFrame:
+    return findings.where(F.col("source_id").isNotNull()).drop("uncut", "tokens", "copies")
 
 
 def _windows(rule: PassageRule, batches: Batches) -> Batches:
@@ -220,18 +242,24 @@ def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
         source = owners(bounds_of(batch["claims"].value_lengths()))
         claims = pa.RecordBatch.from_struct_array(batch["claims"].flatten())
         starts, ends, shifts = (claims[name].to_numpy() for name in ("start", "end", "shift"))
-        firsts, sizes = tokens.bounds[source] + starts + shifts, ends - starts + rule.tokens - 1
-        source_ids = batch["source_id"].take(source)
-        claims = claims.drop_columns("shift").add_column(1, "source_id", source_ids)
+        room = np.diff(tokens.bounds)[source].astype(np.int32) - rule.tokens + 1
+        starts, ends = np.maximum(starts, -shifts), np.minimum(ends, room - shifts)
+        inside = starts < ends
+        firsts = (tokens.bounds[source] + starts + shifts)[inside]
+        sizes = (ends - starts + rule.tokens - 1)[inside]
+        claims = pa.record_batch(
+            [claims["doc_id"], batch["source_id"].take(source), starts, ends],
+            ["doc_id", "source_id", "start", "end"],
+        ).filter(inside)
         for rows in slices_of_about(sizes * hashes.itemsize, BATCH_BYTES):
             excerpts = [hashes[at : at + n].tobytes() for at, n in zip(firsts[rows], sizes[rows])]
             yield claims[rows].append_column("excerpt", pa.array(excerpts, pa.binary()))
 
 
 def _verify(rule: PassageRule, batches: Batches) -> Batches:
-    """Verified passages with their ``source_id``, and the hashes of runs that remain ``uncut``."""
+    """Verified passages with their ``source_id``, and suspects' ``uncut`` runs and ``tokens``."""
     fields = dict.fromkeys(["doc_id", "start", "end", "source_id"], pa.int64())
-    schema = pa.schema(fields | {"uncut": pa.list_(pa.int64())})
+    schema = pa.schema(fields | dict.fromkeys(["uncut", "tokens", "copies"], pa.list_(pa.int64())))
     for batch in text_batches(batches):
         tokens = hash_shingles(batch["text"], rule.shingle_words)
         findings = [
@@ -247,15 +275,21 @@ def _verify_document(tokens: np.ndarray, claims: list[dict], rule: PassageRule)
     for claim in claims:
         first = claim["start"]
         if claim["excerpt"] is None:
-            suspect[first : claim["end"]] = True
+            if claim["whole"]:
+                suspect[first : claim["end"]] = True
+            else:
+                stretch = tokens[first : claim["end"] + rule.tokens - 1]
+                _, kind, copies = np.unique(stretch, return_inverse=True, return_counts=True)
+                yield {"start": first, "tokens": stretch.view(np.int64), "copies": copies[kind]}
             continue
-        theirs = np.frombuffer(claim["excerpt"], np.uint32)
+        if first + rule.tokens > len(tokens):
+            continue
+        theirs = np.frombuffer(claim["excerpt"], np.uint32)[: len(tokens) - first]
         mine = tokens[first : first + len(theirs)].astype(np.uint32)
         for start, end in similar_spans(mine, theirs, rule):
             cut[first + start : first + end - rule.min_words + 1] = True
             yield {"start": first + start, "end": first + end, "source_id": claim["source_id"]}
-    edges = np.flatnonzero(np.diff(suspect & ~cut, prepend=False, append=False))
-    for start, end in edges.reshape(-1, 2):
+    for start, end in true_ranges(suspect & ~cut):
         runs = hash_runs(tokens[start : end + rule.tokens - 1], rule.tokens)
         yield {"start": start, "uncut": runs.view(np.int64)}
 
@@ -273,6 +307,100 @@ def _exact_repeats(findings: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _hidden_repeats(
+    texts: DataFrame, findings: DataFrame, found: DataFrame, rule: PassageRule
+) -> Iterator[DataFrame]:
+    """The repeats beyond those ``found``, from ever larger shares of their tokens' holders.
+
+    A gap leaves the search once it is cut, so the copies of a common passage do not all meet.
+    """
+    each = F.posexplode(F.arrays_zip("tokens", "copies")).alias("step", "each")
+    held = findings.select("doc_id", "start", each).select(
+        F.col("each.tokens").alias("token"),
+        "doc_id",
+        (F.col("start") + F.col("step")).cast("int").alias("at"),
+        "each.copies",
+    )
+    probes = staged(_probes(held, found, rule), "probes")
+    draw = F.pmod(F.xxhash64("source_id"), "holders")
+    tried, reach = 0, _HOLDER_GROWTH
+    while not probes.isEmpty():
+        release_shuffles(texts.sparkSession)
+        sources = (
+            held.toDF("token", "source_id", "source_at", "copies")
+            .join(probes.select("token", "holders").distinct(), "token")
+            .where((draw >= tried) & (draw < reach))
+            .drop("holders")
+        )
+        pairs = (
+            probes.join(staged(sources, "holders"), "token")
+            .where("source_id < doc_id AND copies >= needed")
+            .select(
+                "doc_id",
+                "source_id",
+                (F.col("source_at") - F.col("at")).alias("shift"),
+                F.greatest(F.col("at") - 2 * rule.tokens, F.lit(0)).alias("start"),
+                (F.col("at") + rule.tokens + 1).alias("end"),
+            )
+        )
+        candidates = staged(_overlaps(pairs, _ALIGNMENT, 1), "candidates")
+        claims = staged(_claims(texts, candidates, rule), "excerpts")
+        repeats = staged(_verified(_findings(texts, claims, rule)), "hidden")
+        yield repeats
+        closed = F.exists("spans", lambda s: (s.start <= F.col("start")) & (s.end >= F.col("end")))
+        waiting = (
+            probes.where(F.col("holders") > reach)
+            .join(merge_spans(repeats), "doc_id", "left")
+            .where(F.col("spans").isNull() | ~closed)
+        )
+        probes = staged(waiting.drop("spans"), "probes")
+        tried, reach = reach, reach * _HOLDER_GROWTH
+
+
+def _probes(held: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``token`` to look up, its place and ``holders``, and the gap that it may close."""
+    first, last = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    counts = held.groupBy("token").agg(first, last, F.count("*").alias("holders"))
+    repeated = staged(counts.where("first < last").drop("last"), "tokens")
+    release_shuffles(held.sparkSession)
+    known = (
+        held.join(repeated.hint("shuffle_hash"), "token")
+        .where("first < doc_id")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("at", "token", "holders")).alias("known"))
+        .where(F.size("known") >= rule.min_shared)
+    )
+    return join_by_id(known, merge_spans(found), "left").mapInArrow(
+        functools.partial(_choose_probes, rule),
+        "at int, token long, holders long, doc_id long, start long, end long, needed long",
+    )
+
+
+def _choose_probes(rule: PassageRule, batches: Batches) -> Batches:
+    for batch in batches:
+        bounds = bounds_of(batch["known"].value_lengths())
+        known = pa.RecordBatch.from_struct_array(batch["known"].flatten())
+        at, hashes, counts = (values.to_numpy() for values in known.columns)
+        chosen = []
+        for row, document in enumerate(batch.select(["doc_id", "spans"]).to_pylist()):
+            own = np.arange(bounds[row], bounds[row + 1])
+            by_place = np.zeros((3, at[own].max() + rule.tokens), np.int64)
+            by_place[:, at[own]] = hashes[own], counts[own], own
+            tokens, holders, entry = by_place
+            removed = np.zeros(len(holders) + rule.shingle_words, bool)
+            for span in document["spans"] or ():
+                removed[span["start"] : span["end"]] = True
+            for start, end, places in open_gaps(holders, removed, rule):
+                for place in places.tolist():
+                    needed = copies_needed(tokens, holders, place, rule)
+                    chosen.append((entry[place], document["doc_id"], start, end, needed))
+        if chosen:
+            entries, *gaps = np.array(chosen, np.int64).T
+            names = [*known.schema.names, "doc_id", "start", "end", "needed"]
+            yield pa.record_batch([*known.take(entries).columns, *gaps], names)
+
+
 def _cut(batches: Batches) -> Batches:
     """The texts without the words in their spans, and without the white space after those."""
     for batch in text_batches(batches):

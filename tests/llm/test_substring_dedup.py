@@ -84,6 +84,23 @@ def test_near_repeats_are_found_although_earlier_texts_hold_all_their_shingles(s
     assert {(row.doc_id, row.source_id) for row in found} == {(n + 90, n) for n in range(90, 180)}
 
 
+def test_near_repeats_are_found_behind_earlier_quotations_of_forty_words(spark):
+    passages = [words(60, 3000 + n) for n in range(60)]
+    edits = [(["changed"], 31), (["inserted"], 30), ([], 31)] * 20
+    copies = [[*run[:30], *new, *run[resume:]] for run, (new, resume) in zip(passages, edits)]
+    quotations = [run[at : at + 40] for run in passages for at in (0, 10, 20)]
+    quotations += quotations[:18] * 100
+    texts = [
+        f"{prose(40, 10_000 + n)} {' '.join(run)} {prose(40, 20_000 + n)}"
+        for n, run in enumerate([*quotations, *passages, *copies])
+    ]
+    spans = column(remove_repeated_passages(documents(spark, texts)), "spans")
+    expected = enumerate(copies, len(texts) - len(copies))
+    assert {n: cut for n, cut in spans.items() if cut} == {
+        n: [{"start": 40, "end": 40 + len(copy)}] for n, copy in expected
+    }
+
+
 def test_a_long_copy_with_thousands_of_deletions_goes_nearly_whole(spark):
     original = words(200_000, 4)
     copy = [word for n, word in enumerate(original) if n % 70]
