@@ -8,6 +8,7 @@ prototype bundles the profiles of its examples, and a text gets the language of
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from oilwake.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
+MIN_SCORE = 0.05
 
 # Texts are encoded in blocks of about this many characters, and longer ones in several.
 _BLOCK_CHARACTERS = 1 << 19
@@ -27,6 +29,11 @@ _BLOCK_CHARACTERS = 1 << 19
 _ROW_CHARACTERS = 1024
 _TRIGRAMS_PER_PRODUCT = 1024
 _TASKS_PER_LANGUAGE = 16
+# Scores grow with a text's length, so floors are learned at these numbers of letters.
+_FLOOR_LETTERS = (1, 4, 16, 32, 64, 128, 256, 1024)
+# A floor is this share of a low percentile of the examples' scores, which stray labels hardly move.
+_FLOOR_PERCENTILE = 5
+_FLOOR_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -97,18 +104,9 @@ def fit_language_model(
     The sample is drawn by a hash of the text, and every text weighs the same whatever its length.
     Rows without a language or a letter teach nothing. Without any, the model knows no language.
     """
-    labelled = examples.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
-    draw = F.xxhash64("text")
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    if not sizes:
+    sample = _sample(examples, per_language)
+    if sample is None:
         return LanguageModel(space, (), np.empty((0, space.dimensions)))
-    size = F.create_map(*(F.lit(part) for entry in sizes for part in entry))[F.col("lang")]
-    thinned = labelled.where(F.pmod(draw, size) < 2 * per_language).distinct()
-    tasks = min(_TASKS_PER_LANGUAGE, per_language)
-    salted = thinned.withColumn("salt", F.pmod(F.hash("text"), F.lit(tasks)))
-    sample = top_per_group(salted, ["lang", "salt"], [draw], per_language // tasks)
 
     def bundle(rows: pa.Table) -> pa.Table:
         blocks = space.profiles(sorted(rows["text"].to_pylist()))
@@ -137,19 +135,95 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
 
+def fit_score_floors(
+    examples: DataFrame, model: LanguageModel, per_language: int = 800
+) -> np.ndarray:
+    """The least score to accept: a row per language of ``model``, a column per length of text.
+
+    Floors follow the scores of equally long openings of the labelled texts. One that is lost in the
+    noise of the vectors is 0, since a word or two give no grounds for rejection. A length that too
+    few examples reach takes the floor before it, and a language with too few keeps ``MIN_SCORE``.
+    """
+    floors = np.full((len(model.languages), len(_FLOOR_LETTERS)), MIN_SCORE)
+    sample = _sample(examples, per_language)
+    if sample is None:
+        return floors
+
+    def score(rows: pa.Table) -> pa.Table:
+        openings = [pair for text in rows["text"] for pair in enumerate(_openings(text.as_py()))]
+        return pa.table(
+            {
+                "lang": pa.repeat(rows["lang"][0], len(openings)),
+                "step": pa.array([step for step, _ in openings], pa.int32()),
+                "score": model.predict([opening for _, opening in openings])[1],
+            }
+        )
+
+    lows = (
+        sample.groupBy("lang", "salt")
+        .applyInArrow(score, "lang string, step int, score double")
+        .groupBy("lang", "step")
+        .agg(F.percentile("score", _FLOOR_PERCENTILE / 100), F.count("*").alias("examples"))
+        .where(F.col("examples") * _FLOOR_PERCENTILE >= 100)
+    )
+    noise = 2 / np.sqrt(model.space.dimensions)
+    for lang, step, low, _ in sorted(lows.collect()):
+        if lang in model.languages:
+            floor = _FLOOR_SHARE * low
+            floors[model.languages.index(lang), step:] = floor if floor > noise else 0
+    return floors
+
+
 def keep_known_languages(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.05
+    documents: DataFrame, model: LanguageModel, min_score: float | np.ndarray = MIN_SCORE
 ) -> DataFrame:
     """The rows, unchanged, that are not ``und`` and score at least ``min_score``.
 
-    Unrelated vectors have a cosine of about ``1 / sqrt(dimensions)``, so the default rejects what
-    resembles no learned language and still keeps a text of a word or two. A model without
-    languages has no grounds to reject a text, unless it has no letters.
+    Unrelated vectors have a cosine of about ``1 / sqrt(dimensions)``, so the default rejects only
+    other scripts. The result of ``fit_score_floors`` also rejects other languages and random
+    letters in a learned script. A model without languages has no grounds to reject a text, unless
+    it has no letters.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    guess = _guess(model)
-    return documents.where((guess["lang_pred"] != UNDETERMINED) & (guess["score"] >= min_score))
+    shape = len(model.languages), len(_FLOOR_LETTERS)
+    floors = dict(zip(model.languages, np.broadcast_to(min_score, shape)))
+
+    def floor(text: str, language: str) -> float:
+        letters = list(islice(filter(str.isalpha, text), _FLOOR_LETTERS[-1]))
+        return np.interp(len(letters), _FLOOR_LETTERS, floors[language])
+
+    def known(texts: pa.Array) -> pa.Array:
+        verdicts = [
+            bool(language != UNDETERMINED and score >= floor(text, language))
+            for some in as_strings(texts)
+            for text, language, score in zip(some, *model.predict(some))
+        ]
+        return pa.array(verdicts, pa.bool_())
+
+    return documents.where(F.arrow_udf(known, "boolean")(F.make_valid_utf8("text")))
+
+
+def _sample(examples: DataFrame, per_language: int) -> DataFrame | None:
+    """Distinct texts with their ``lang`` and a ``salt`` to spread them by; None without labels."""
+    labelled = examples.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
+    draw = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if not sizes:
+        return None
+    size = F.create_map(*(F.lit(part) for entry in sizes for part in entry))[F.col("lang")]
+    thinned = labelled.where(F.pmod(draw, size) < 2 * per_language).distinct()
+    tasks = min(_TASKS_PER_LANGUAGE, per_language)
+    salted = thinned.withColumn("salt", F.pmod(F.hash("text"), F.lit(tasks)))
+    return top_per_group(salted, ["lang", "salt"], [draw], per_language // tasks)
+
+
+def _openings(text: str) -> list[str]:
+    """The text up to each of the ``_FLOOR_LETTERS`` that it reaches."""
+    ends = list(islice((n + 1 for n, c in enumerate(text) if c.isalpha()), _FLOOR_LETTERS[-1]))
+    return [text[: ends[letters - 1]] for letters in _FLOOR_LETTERS if letters <= len(ends)]
 
 
 def _guess(model: LanguageModel) -> Column:

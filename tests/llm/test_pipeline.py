@@ -1,9 +1,12 @@
+from random import Random
+from string import ascii_lowercase
+
 import pytest
 
 import corpus_pipeline
 from oilwake.llm.corpus import staged
 from oilwake.llm.queries import read_table
-from tests.llm.builders import by_id, documents, edited, prose
+from tests.llm.builders import by_id, documents, edited, prose, sample
 
 BANNER = "first line of a banner\nsecond line\nthird line"
 TEXTS = [
@@ -39,6 +42,26 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     assert all(row["n_chars"] == len(row["text"]) for row in kept.values())
 
 
+def test_foreign_and_random_texts_go_and_very_short_clean_ones_stay(spark, data_dir):
+    # The random words and the sentences are made up for the test.
+    random = Random(0)
+    noise = ["".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(1000)]
+    unlabelled = [
+        "Avec.",
+        "A.",
+        "Il tempo nel nord era più freddo di quanto pensassero, e le strade erano chiuse.",
+        "Cuaca di utara lebih dingin daripada yang mereka kira, dan semua jalan ditutup.",
+        " ".join(noise[:200]),
+        " ".join(noise),
+    ]
+    texts = [*unlabelled, *sample(data_dir).values()]
+    languages = [None] * len(unlabelled) + list(sample(data_dir, name="lang").values())
+    rows = documents(spark, texts, lang=languages)
+    kept = by_id(corpus_pipeline.keep_identified_languages(spark, rows, data_dir))
+    assert kept.keys() & range(len(unlabelled)) == {0, 1}
+    assert len(kept) >= 0.95 * len(texts)
+
+
 def test_a_run_packs_what_the_stages_keep(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert {piece.doc_id for piece in pieces} == {0, 1, 4, 7}
