@@ -25,11 +25,21 @@ _PLAIN_NAMES = """
     request_id commit checksum sha256 integrity etag
 """.split()
 _SEPARATORS = ("=", " = ", ": ", ' = "', '="', "='", '": "', ": '")
+_DISGUISE = str.maketrans("aoe", "@03")
 _FILLER = "the service reads its settings when it starts and writes a report on each order".split()
 
 
 def made_up_findings(words: Sequence[str], count: int, seed: int = 0) -> Iterator[Finding]:
-    """The candidates in ``count`` snippets, half of them secrets, set among ``words``."""
+    """The labelled candidates in ``made_up_snippets``."""
+    for text, start, end, is_secret in made_up_snippets(words, count, seed):
+        for span in candidate_spans(text, []):
+            yield Candidate.at(text, span), is_secret and span.start < end and span.end > start
+
+
+def made_up_snippets(
+    words: Sequence[str], count: int, seed: int = 0
+) -> Iterator[tuple[str, int, int, bool]]:
+    """Texts of ``words``, each with a value's start and end, and whether it is secret; half are."""
     random = Random(seed)
     words = [*words, *_FILLER]
     stems = [word.lower() for word in words if word.isascii() and word.isalpha()]
@@ -39,15 +49,18 @@ def made_up_findings(words: Sequence[str], count: int, seed: int = 0) -> Iterato
         before, after = (random.choices(words, k=random.choice([0, 8, 8, 8])) for _ in range(2))
         head = " ".join(before) + random.choice("  \n") * bool(before) + lead
         text = head + value + tail + random.choice([" ", " ", "\n", ". "]) + " ".join(after)
-        for span in candidate_spans(text, []):
-            inside = span.start < len(head) + len(value) and span.end > len(head)
-            yield Candidate.at(text, span), is_secret and inside
+        yield text, len(head), len(head) + len(value), is_secret
 
 
 def _drawn(random: Random, alphabet: str, shortest: int, longest: int) -> str:
     return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
 
 
+def _phrase(random: Random, stems: Sequence[str]) -> str:
+    parts = random.choices(stems, k=random.randint(2, 4))
+    return random.choice(["", "", "-", "-", "."]).join(parts)
+
+
 def _assigned(random: Random, names: Sequence[str], value: str) -> tuple[str, str, str]:
     spell = random.choice([str.lower, str.lower, str.upper, str.title])
     separator = random.choice(_SEPARATORS)
@@ -67,7 +80,9 @@ def _secret(random: Random, stems: Sequence[str]) -> tuple[str, str, str]:
     )
     password = random.choice(
         [
-            _drawn(random, _ALPHANUMERIC + "!#$%&*", 8, 20),
+            _drawn(random, _ALPHANUMERIC + "!#$%&*@", 8, 20),
+            _phrase(random, stems),
+            _phrase(random, stems).title().translate(_DISGUISE) + str(random.randrange(1000)),
             _drawn(random, random.choice([_HEX, string.ascii_lowercase + string.digits]), 12, 40),
             "".join(random.choices(stems, k=2)).title() + _drawn(random, string.digits + "!", 2, 4),
         ]
@@ -106,6 +121,7 @@ def _look_alike(random: Random, stems: Sequence[str]) -> tuple[str, str, str]:
     )
     shouted = value.upper() if random.random() < 0.1 else value
     placeholder = random.choice(["*" * 8, f"${{{parts[0].upper()}_KEY}}", "YOUR_KEY_HERE"])
+    phrase = random.choice([str.lower, str.lower, str.capitalize])(_phrase(random, stems))
     return random.choices(
         [
             ("", shouted, ""),
@@ -113,6 +129,10 @@ def _look_alike(random: Random, stems: Sequence[str]) -> tuple[str, str, str]:
             _assigned(random, stems, value),
             _assigned(random, _PLAIN_NAMES, _drawn(random, _HEX, 7, 20)),
             _assigned(random, _SECRET_NAMES, placeholder),
+            _assigned(random, _PLAIN_NAMES, phrase),
+            _assigned(random, stems, phrase),
+            (f"{parts[0]}: ", phrase, ""),
+            (f'{parts[0]}: "', " ".join(parts[1:]).capitalize(), '"'),
         ],
-        weights=[10, 5, 2, 2, 1],
+        weights=[10, 5, 2, 2, 1, 3, 2, 2, 1],
     )[0]

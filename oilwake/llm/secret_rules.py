@@ -20,6 +20,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # Any long token but a number, and any value assigned to a name or given as the password of a URL.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{16,}=*")
 _VALUE = re.compile(r"""[:=] *["']?(?!//)([^\x00-\x20"',;:<>@=\x7f-\U0010ffff]{6,}=*)""")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"]*:([^\s/"]+)@""")
+# A whole value runs to its closing quote or to white space, so it may hold further assignments.
+_WHOLE_VALUE = re.compile(r"""://[^\s/"]*|[:=] *(?:"([^"\n]+)"|'([^'\n]+)'|["']?(\S+))""")
 _WORDS = re.compile(r"(?:(?=[A-Za-z])[A-Z]*+[a-z]*+(?:\W++|$))++")
 _NUMBER = re.compile(r"[0-9+/.-]+")
 
@@ -56,19 +59,34 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
-def candidate_spans(text: str, known: list[Span]) -> Iterator[Span]:
-    """Tokens and values that are not plain words and reach beyond the ``known`` spans."""
-    places = [match.span() for match in _TOKEN.finditer(text) if not _NUMBER.fullmatch(match[0])]
+def candidate_spans(text: str, known: list[Span]) -> list[Span]:
+    """Values, URL passwords and tokens that reach beyond the ``known`` spans; they may nest.
+
+    Plain words are left out only as bare tokens, since a password can be made of them.
+    """
+    tokens = (match for match in _TOKEN.finditer(text) if not _NUMBER.fullmatch(match[0]))
+    parts = [span for span in _trimmed(tokens, ".") if not _WORDS.fullmatch(text, *span[1:])]
+    groups = [parts]
     if ":" in text or "=" in text:
-        places += (match.span(1) for match in _VALUE.finditer(text))
-    trimmed = ((start, start + len(text[start:end].rstrip("."))) for start, end in places)
-    found = (
-        Span(LEARNED_KIND, start, end)
-        for start, end in trimmed
-        if end - start >= _MIN_ASSIGNED and not _WORDS.fullmatch(text, start, end)
-    )
+        parts += _trimmed(_VALUE.finditer(text), ".")
+        parts += (Span(LEARNED_KIND, *match.span(1)) for match in _URL_PASSWORD.finditer(text))
+        wholes = (match for match in _WHOLE_VALUE.finditer(text) if match.lastindex)
+        groups.append(list(_trimmed(wholes, ".,;\"'")))
+    return sorted({span for group in groups for span in outermost([*known, *group])})
+
+
+def outermost(spans: list[Span]) -> Iterator[Span]:
+    """The learned spans that lie within no other."""
     reached = 0
-    for span in sorted([*known, *found], key=lambda span: (span.start, -span.end)):
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.kind == LEARNED_KIND and span.end > reached:
             yield span
         reached = max(reached, span.end)
+
+
+def _trimmed(matches: Iterator[re.Match], punctuation: str) -> Iterator[Span]:
+    """What each match captures, without closing ``punctuation``, if that is long enough."""
+    for match in matches:
+        group = match.lastindex or 0
+        if (size := len(match[group].rstrip(punctuation))) >= _MIN_ASSIGNED:
+            yield Span(LEARNED_KIND, match.start(group), match.start(group) + size)

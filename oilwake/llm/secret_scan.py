@@ -15,6 +15,7 @@ from oilwake.llm.secret_rules import (
     RULE_KINDS,
     Candidate,
     candidate_spans,
+    outermost,
     rule_spans,
 )
 
@@ -52,10 +53,14 @@ def secrets_in(texts: list[str], model: SecretModel) -> list[list[tuple]]:
         spans += ((row, span) for span in (*known, *candidate_spans(text, known)))
     spans.sort(key=lambda found: (found[0], found[1].start, _KINDS.index(found[1].kind)))
     probabilities = model.probabilities([Candidate.at(texts[row], span) for row, span in spans])
-    secrets = [[] for _ in texts]
+    flagged = [{} for _ in texts]
     for (row, span), probability in zip(spans, probabilities.tolist()):
         if span.kind != LEARNED_KIND or probability >= model.threshold:
-            secrets[row].append((*span, round(probability, 4)))
+            flagged[row][span] = (*span, round(probability, 4))
+    secrets = []
+    for found in flagged:
+        outer = set(outermost(list(found)))
+        secrets.append([found[span] for span in found if span.kind in RULE_KINDS or span in outer])
     return secrets
 
 

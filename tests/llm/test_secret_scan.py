@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from oilwake.llm import queries, secret_network
-from oilwake.llm.secret_examples import made_up_findings
+from oilwake.llm.secret_examples import made_up_findings, made_up_snippets
 from oilwake.llm.secret_network import fit_secret_model, gradients, initial_weights, logits
 from oilwake.llm.secret_rules import rule_spans
 from oilwake.llm.secret_scan import bootstrap_findings, labelled_findings, scan_secrets, secrets_in
@@ -78,6 +78,17 @@ def test_recall_and_calibration_hold_on_new_findings(model):
     assert probabilities.mean() == pytest.approx(labels.mean(), abs=0.02)
 
 
+def test_planted_secrets_are_found_whole(model):
+    snippets = made_up_snippets("quite other words than before".split(), 3000, 9)
+    planted = [(text, start, end) for text, start, end, is_secret in snippets if is_secret]
+    found = secrets_in([text for text, *_ in planted], model)
+    whole = [
+        any(first <= start and end <= stop for _, first, stop, _ in secrets)
+        for (_, start, end), secrets in zip(planted, found)
+    ]
+    assert np.mean(whole) >= 0.97
+
+
 def test_a_stricter_recall_lowers_the_threshold(spark):
     rows = [(*candidate, label) for candidate, label in made_up_findings([], 1500)]
     rows += [(None, "abc", None, True), ("a", None, "b", True), ("a", "b", "c", None)]
@@ -95,6 +106,11 @@ def test_a_stricter_recall_lowers_the_threshold(spark):
         ("Authorization: Bearer ", "r8Kd02LxQmZ7vTn4WbYs91HcEuJ5", "\n", True),
         ("DB_PASS=", "q7!Rm2#xLp9z", "\n", True),
         ("postgres://admin:", "Xr4mQ9zLw2Kt", "@db.example.com", True),
+        ("pwd=", "correct-horse-battery-staple", "", True),
+        ("postgres://admin:", "sunshine", "@db", True),
+        ("postgres://admin:", "P@ss:w0rd123", "@db.example.com", True),
+        ("password=", "P@ssw0rd123", "", True),
+        ("color: ", "yellow", " and more", False),
         ("order ", "3f2a9c1e-7b4d-4e8a-9c3b-5d6e7f8a9b0c", " was sent", False),
         ("paid with ", "4000123456789010", " today", False),
         ("see ", "docs/getting-started/part2.html", " for more", False),
