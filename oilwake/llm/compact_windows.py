@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from oilwake.llm.arrays import places
+from oilwake.llm.arrays import bounds_of, mix, places
 from oilwake.llm.words import Sequences
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -18,6 +18,8 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 # The bits of a value of ``flanks`` that stand for the left side, and those for the right.
 FLANK_MASKS = (~0xFFFF, 0xFFFF)
+# A sketch of some tokens is this many 64-bit numbers.
+SKETCH_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,11 @@ class PassageRule:
         """How many tokens two shortest passages must share to be near duplicates."""
         return -(-2 * self.tokens * self.percent // (100 + self.percent))
 
+    @property
+    def slack(self) -> int:
+        """How many tokens of a shortest passage its near duplicate may lack."""
+        return self.tokens - self.min_shared
+
 
 def compact_windows(hashes: np.ndarray, bounds: np.ndarray, min_tokens: int) -> np.ndarray:
     """Rows of text number, left, center and right: a column per node over ``min_tokens`` or more.
@@ -102,15 +109,7 @@ def similar_spans(mine: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> li
     # A pair of equal tokens counts for the passages that hold both.
     starts = len(mine) - rule.tokens + 1
     shared = _depth(np.maximum(here, there) - rule.tokens + 1, np.minimum(here, there) + 1, starts)
-    similar = np.flatnonzero(100 * shared >= rule.percent * (2 * rule.tokens - shared))
-    inside = _depth(similar, similar + rule.tokens, len(mine)) > 0
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    here.sort()
-    spans = (
-        (int(here[first]), int(here[stop - 1]) + 1 + extra_words)
-        for first, stop in np.searchsorted(here, edges).reshape(-1, 2)
-    )
-    return [(start, end) for start, end in spans if end - start >= rule.min_words]
+    return _merged_passages(shared, np.sort(here), rule)
 
 
 def true_ranges(mask: np.ndarray) -> np.ndarray:
@@ -126,10 +125,9 @@ def open_gaps(
     ``holders`` counts the occurrences of every token, but is 0 if no earlier text has it. A source
     that removes any word of a range holds one of the tokens at the places given with it.
     """
-    extra_words, slack = rule.shingle_words - 1, rule.tokens - rule.min_shared
+    extra_words, slack = rule.shingle_words - 1, rule.slack
     known, every = holders > 0, np.arange(len(holders))
-    # No source removes more than one that held all known tokens would.
-    for start, end in similar_spans(every, np.where(known, every, -1), rule):
+    for start, end in _utmost_spans(known, rule):
         for first, stop in true_ranges(~removed[start:end]) + start:
             # A source misses at most ``slack`` tokens of a passage, so it has one of any more.
             lowest = max(first - rule.min_words + 1, 0)
@@ -138,24 +136,81 @@ def open_gaps(
             viable = np.flatnonzero(np.count_nonzero(passages, axis=1) >= rule.min_shared)
             rarest = np.argsort(passages[viable], kind="stable")[:, : slack + 1]
             # It also has a token close by on either side of each word that it removes.
+            # Unless it can bridge the whole gap, one of those overlaps the gap.
+            beyond = 2 * slack if stop - first + extra_words <= 2 * slack else 0
             choices = (
                 np.unique(rarest + viable[:, None] + lowest),
-                every[max(first - extra_words, 0) : stop + 2 * slack],
-                every[max(first - extra_words - 2 * slack, 0) : stop],
+                every[max(first - extra_words, 0) : stop + beyond],
+                every[max(first - extra_words - beyond, 0) : stop],
             )
             cheapest = min(choices, key=lambda choice: holders[choice].sum())
             yield int(first), int(stop), cheapest[known[cheapest]]
 
 
-def copies_needed(tokens: np.ndarray, holders: np.ndarray, place: int, rule: PassageRule) -> int:
-    """How often a source must hold the token at ``place`` to match any passage through it."""
-    around = slice(max(place - rule.tokens + 1, 0), place + rule.tokens)
-    same, slack = tokens[around] == tokens[place], rule.tokens - rule.min_shared
-    if np.count_nonzero(same) <= slack:
-        return 1
-    passage = np.ones(rule.tokens, int)
-    viable = np.convolve(holders[around] > 0, passage, "valid") >= rule.min_shared
-    return int(np.convolve(same, passage, "valid")[viable].min(initial=rule.tokens)) - slack
+def closing_spans(
+    mine: np.ndarray, theirs: np.ndarray, anchors: np.ndarray, gap: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[int, int]]:
+    """The ``similar_spans`` that remove words marked in ``gap``, however ``theirs`` is aligned.
+
+    Every alignment in which one of the tokens at ``anchors`` meets its equal is tried, the most
+    frequent first, for as long as a word is left that these tokens could remove.
+    """
+    left, ordered = np.zeros_like(gap), np.sort(theirs)
+    held = ordered.take(ordered.searchsorted(mine), mode="clip") == mine
+    for start, end in _utmost_spans(held, rule):
+        left[start:end] = gap[start:end]
+    if not left.any():
+        return
+    anchor, there = np.nonzero(mine[anchors, None] == theirs)
+    shifts, votes = np.unique(there - anchors[anchor], return_counts=True)
+    # Out of line, a token counts only once.
+    fewest_aligned = rule.min_shared - len(np.unique(mine[held]))
+    for shift in shifts[np.argsort(-votes, kind="stable")].tolist():
+        first, stop = max(-shift, 0), min(len(mine), len(theirs) - shift)
+        if stop - first < rule.tokens:
+            continue
+        aligned = theirs[first + shift : stop + shift]
+        if np.count_nonzero(mine[first:stop] == aligned) < fewest_aligned:
+            continue
+        for start, end in similar_spans(mine[first:stop], aligned, rule):
+            if left[first + start : first + end].any():
+                left[first + start : first + end] = False
+                yield first + start, first + end
+        if not left.any():
+            return
+
+
+def sketch(tokens: np.ndarray) -> list[int]:
+    """A Bloom filter of 64-bit tokens, in which every further copy of one sets another bit.
+
+    A text lacks at least as many of the tokens as its own sketch lacks of these bits.
+    """
+    ordered = np.sort(tokens.view(np.uint64))
+    copy = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+    bits = np.zeros(64 * SKETCH_PARTS, bool)
+    bits[mix(ordered + copy.astype(np.uint64)) % len(bits)] = True
+    return np.packbits(bits).view(np.int64).tolist()
+
+
+def _utmost_spans(held: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
+    """All that a source could remove if it has only the tokens marked in ``held``."""
+    so_far = bounds_of(held)
+    shared = so_far[rule.tokens :] - so_far[: -rule.tokens]
+    return _merged_passages(shared, np.flatnonzero(held), rule)
+
+
+def _merged_passages(
+    shared: np.ndarray, matched: np.ndarray, rule: PassageRule
+) -> list[tuple[int, int]]:
+    """The words of the passages with enough ``shared`` tokens, trimmed to ``matched`` places."""
+    similar = np.flatnonzero(shared >= rule.min_shared)
+    if not len(similar):
+        return []
+    breaks = np.flatnonzero(similar[1:] - similar[:-1] > rule.tokens)
+    firsts = matched.searchsorted([similar[0], *similar[breaks + 1]])
+    stops = matched.searchsorted(similar[[*breaks, -1]] + rule.tokens)
+    spans = zip(matched[firsts].tolist(), (matched[stops - 1] + rule.shingle_words).tolist())
+    return [(start, end) for start, end in spans if end - start >= rule.min_words]
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
@@ -164,7 +219,7 @@ def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
 
 def _depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """How many of the half-open ranges cover each of the places from 0 to ``size - 1``."""
-    starts = starts.clip(0, size)
-    ends = ends.clip(starts, size)
+    starts = np.minimum(np.maximum(starts, 0), size)
+    ends = np.minimum(np.maximum(ends, starts), size)
     steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
     return np.cumsum(steps[:size])

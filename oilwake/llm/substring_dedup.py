@@ -11,15 +11,19 @@
    uncut, though all its min-hashes occur elsewhere, is matched by its exact words.
 5. What is still uncut can be a near repeat only if earlier documents hold nearly all its tokens.
    It is then verified against the earlier holders of its rarest tokens until it is cut or none is
-   left. So no source with enough agreeing min-hashes is hidden by other documents.
+   left. So no source with enough agreeing min-hashes is hidden by other documents. A holder is
+   passed over if a sketch of its surroundings proves that it lacks too many of the tokens.
 """
 
 import functools
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oilwake.llm.arrays import (
@@ -32,12 +36,14 @@ from oilwake.llm.arrays import (
 )
 from oilwake.llm.compact_windows import (
     FLANK_MASKS,
+    SKETCH_PARTS,
     PassageRule,
+    closing_spans,
     compact_windows,
-    copies_needed,
     flanks,
     open_gaps,
     similar_spans,
+    sketch,
     true_ranges,
 )
 from oilwake.llm.corpus import (
@@ -50,14 +56,20 @@ from oilwake.llm.corpus import (
     texts_of,
     tidy,
 )
-from oilwake.llm.words import hash_runs, hash_shingles, word_spans
+from oilwake.llm.words import hash_shingles, word_spans
 
 Batches = Iterator[pa.RecordBatch]
 
 _CLAIMS_PER_BUNDLE = 256
+_LOOKUPS_PER_BATCH = 10_000
+_PLACES_PER_CLAIM = 512
 # Each pass over a token's holders takes so many times as many as the one before.
 _HOLDER_GROWTH = 64
 _ALIGNMENT = ["doc_id", "source_id", "shift"]
+_SKETCH = [f"sketch{part}" for part in range(SKETCH_PARTS)]
+# So many neighbouring passages share a sketch, and so many neighbouring places of a source.
+_SKETCH_STEP = 16
+_LOOKUP = "token long, holders long, places array<int>, " + ", ".join(f"{n} long" for n in _SKETCH)
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -91,8 +103,19 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRule
 
 @tidy
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    findings = _first_findings(texts, rule)
+    _free_disk(texts.sparkSession)
+    found = staged(_verified(findings).unionByName(_exact_repeats(findings, rule)), "found")
+    hidden = _hidden_repeats(texts, findings, found, rule)
+    return functools.reduce(DataFrame.unionByName, hidden, found)
+
+
+@tidy
+def _first_findings(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """What ``_verify`` finds when each window is held against its earliest holders."""
+
     def stage(rows: DataFrame, purpose: str) -> DataFrame:
-        release_shuffles(texts.sparkSession)
+        _free_disk(texts.sparkSession)
         return staged(rows, purpose)
 
     # Computing the windows twice is cheaper than storing them; few have a shared min-hash.
@@ -110,30 +133,31 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
         F.greatest("left", F.col("center") - rule.tokens + 1).alias("start"),
         (F.least("center", F.col("right") - rule.tokens + 1) + 1).alias("end"),
     )
-    shared = stage(intervals.join(repeated, "minhash", "left_semi"), "shared-windows")
+    shared = stage(intervals.join(repeated.hint("shuffle_hash"), "minhash", "semi"), "shared")
 
     matches = stage(_with_earliest(shared, ["minhash"]), "matches")
     pairs = _common_starts(matches.unionByName(_matches_by_flank(matches)))
-    candidates = stage(_overlaps(pairs, _ALIGNMENT, rule.min_agreeing), "candidates")
-    wholly, partly = (
-        stage(_overlaps(shared, ["doc_id"], needed), "suspects").withColumn("whole", F.lit(whole))
-        for needed, whole in ((rule.hashes, True), (rule.min_agreeing, False))
-    )
+    candidates = stage(_overlaps(pairs, _ALIGNMENT, rule.min_agreeing).drop("depth"), "candidates")
+    suspects = stage(_overlaps(shared, ["doc_id"], rule.min_agreeing, rule.hashes), "suspects")
     claims = stage(_claims(texts, candidates, rule), "excerpts").unionByName(
-        wholly.unionByName(partly), allowMissingColumns=True
+        suspects, allowMissingColumns=True
     )
-    findings = stage(_findings(texts, claims, rule), "findings")
-    release_shuffles(texts.sparkSession)
-    found = stage(_verified(findings).unionByName(_exact_repeats(findings, rule)), "found")
-    hidden = _hidden_repeats(texts, findings, found, rule)
-    return functools.reduce(DataFrame.unionByName, hidden, found)
+    _free_disk(texts.sparkSession)
+    return _findings(texts, claims, rule)
+
+
+def _free_disk(spark: SparkSession) -> None:
+    """Release the shuffles of the latest step too, whose plan Spark holds until another runs."""
+    spark.range(1, numPartitions=1).collect()
+    release_shuffles(spark)
 
 
 def _claims(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    bundles = staged(_by_source(candidates), "bundles")
+    bundles = staged(_bundled(candidates, "source_id"), "bundles")
+    carried = candidates.drop("source_id", "start", "end", "shift").schema.toNullable().toDDL()
     return bundles.join(texts.toDF("source_id", "text"), "source_id").mapInArrow(
         functools.partial(_excerpts, rule),
-        "doc_id long, source_id long, start int, end int, excerpt binary",
+        f"{carried}, source_id long, start int, end int, excerpt binary",
     )
 
 
@@ -142,13 +166,12 @@ def _findings(texts: DataFrame, claims: DataFrame, rule: PassageRule) -> DataFra
     by_document = claims.groupBy("doc_id").agg(F.collect_list(claim).alias("claims"))
     return texts.join(by_document, "doc_id").mapInArrow(
         functools.partial(_verify, rule),
-        "doc_id long, start long, end long, source_id long, uncut array<long>, "
-        "tokens array<long>, copies array<long>",
+        "doc_id long, start long, end long, source_id long, uncut array<long>, tokens array<long>",
     )
 
 
 def _verified(findings: DataFrame) -> DataFrame:
-    return findings.where(F.col("source_id").isNotNull()).drop("uncut", "tokens", "copies")
+    return findings.where(F.col("source_id").isNotNull()).drop("uncut", "tokens")
 
 
 def _windows(rule: PassageRule, batches: Batches) -> Batches:
@@ -203,34 +226,36 @@ def _common_starts(matches: DataFrame) -> DataFrame:
     )
 
 
-def _overlaps(intervals: DataFrame, key: list[str], needed: int) -> DataFrame:
-    """Per key, the maximal ranges that at least ``needed`` intervals cover, by a sweep."""
+def _overlaps(intervals: DataFrame, key: list[str], *depths: int) -> DataFrame:
+    """Per key and ``depth``, the maximal ranges that so many intervals or more cover."""
 
     def event(at: str, step: int):
         return F.struct(F.col(at).alias("at"), F.lit(step).alias("step"))
 
     sweep = Window.partitionBy(*key).orderBy("at", F.desc("step"))
     depth = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    closing = F.lead("at").over(Window.partitionBy(*key, "depth").orderBy("at", F.desc("step")))
     return (
         intervals.repartition("doc_id")
         .select(*key, F.inline(F.array(event("start", 1), event("end", -1))))
-        .withColumn("depth", depth)
-        .where((F.col("depth") >= needed) != (F.col("depth") - F.col("step") >= needed))
-        .select(*key, "step", F.col("at").alias("start"), F.lead("at").over(sweep).alias("end"))
+        .withColumn("depth", depth + (F.col("step") < 0).cast("int"))
+        .where(F.col("depth").isin(*depths))
+        .select(*key, "depth", "step", F.col("at").alias("start"), closing.alias("end"))
         .where("step = 1 AND start < end")
         .drop("step")
     )
 
 
-def _by_source(candidates: DataFrame) -> DataFrame:
-    """Each source's ``claims`` in bundles, so that its text is read once for many of them."""
+def _bundled(claims: DataFrame, owner: str) -> DataFrame:
+    """Each ``owner``'s ``claims`` in small bundles, so that its text is read once for many."""
     bundles = F.ceil(F.count("*") / _CLAIMS_PER_BUNDLE).alias("bundles")
+    claim = F.struct(*claims.drop(owner).columns)
     return (
-        candidates.join(staged(candidates.groupBy("source_id").agg(bundles), "loads"), "source_id")
-        .withColumn("bundle", F.pmod(F.xxhash64("doc_id", "start"), "bundles"))
-        .repartition("source_id", "bundle")
-        .groupBy("source_id", "bundle")
-        .agg(F.collect_list(F.struct("doc_id", "start", "end", "shift")).alias("claims"))
+        claims.join(staged(claims.groupBy(owner).agg(bundles), "loads"), owner)
+        .withColumn("bundle", F.pmod(F.xxhash64(claim), "bundles"))
+        .repartition(owner, "bundle")
+        .groupBy(owner, "bundle")
+        .agg(F.collect_list(claim).alias("claims"))
     )
 
 
@@ -247,9 +272,10 @@ def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
         inside = starts < ends
         firsts = (tokens.bounds[source] + starts + shifts)[inside]
         sizes = (ends - starts + rule.tokens - 1)[inside]
+        carried = claims.drop_columns(["start", "end", "shift"])
         claims = pa.record_batch(
-            [claims["doc_id"], batch["source_id"].take(source), starts, ends],
-            ["doc_id", "source_id", "start", "end"],
+            [*carried.columns, batch["source_id"].take(source), starts, ends],
+            [*carried.schema.names, "source_id", "start", "end"],
         ).filter(inside)
         for rows in slices_of_about(sizes * hashes.itemsize, BATCH_BYTES):
             excerpts = [hashes[at : at + n].tobytes() for at, n in zip(firsts[rows], sizes[rows])]
@@ -259,7 +285,7 @@ def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
 def _verify(rule: PassageRule, batches: Batches) -> Batches:
     """Verified passages with their ``source_id``, and suspects' ``uncut`` runs and ``tokens``."""
     fields = dict.fromkeys(["doc_id", "start", "end", "source_id"], pa.int64())
-    schema = pa.schema(fields | dict.fromkeys(["uncut", "tokens", "copies"], pa.list_(pa.int64())))
+    schema = pa.schema(fields | dict.fromkeys(["uncut", "tokens"], pa.list_(pa.int64())))
     for batch in text_batches(batches):
         tokens = hash_shingles(batch["text"], rule.shingle_words)
         findings = [
@@ -271,16 +297,13 @@ def _verify(rule: PassageRule, batches: Batches) -> Batches:
 
 
 def _verify_document(tokens: np.ndarray, claims: list[dict], rule: PassageRule) -> Iterator[dict]:
-    suspect, cut = np.zeros((2, len(tokens)), bool)
+    suspect, partly, cut, copied = np.zeros((4, len(tokens)), bool)
+    margin = rule.tokens + 2 * rule.slack
     for claim in claims:
         first = claim["start"]
         if claim["excerpt"] is None:
-            if claim["whole"]:
-                suspect[first : claim["end"]] = True
-            else:
-                stretch = tokens[first : claim["end"] + rule.tokens - 1]
-                _, kind, copies = np.unique(stretch, return_inverse=True, return_counts=True)
-                yield {"start": first, "tokens": stretch.view(np.int64), "copies": copies[kind]}
+            partly[first : claim["end"]] = True
+            suspect[first : claim["end"]] |= claim["depth"] == rule.hashes
             continue
         if first + rule.tokens > len(tokens):
             continue
@@ -289,11 +312,22 @@ def _verify_document(tokens: np.ndarray, claims: list[dict], rule: PassageRule)
         for start, end in similar_spans(mine, theirs, rule):
             cut[first + start : first + end - rule.min_words + 1] = True
             yield {"start": first + start, "end": first + end, "source_id": claim["source_id"]}
+        # Well inside a verbatim copy nothing is left to cut, and its source stands in for it.
+        for start, end in (true_ranges(mine == theirs) + first).tolist():
+            start, end = start + margin * (start > 0), end - margin * (end < len(tokens))
+            copied[start : max(end - rule.tokens + 1, 0)] = True
+    for start, end in true_ranges(partly & ~copied):
+        yield {"start": start, "tokens": tokens[start : end + rule.tokens - 1].view(np.int64)}
     for start, end in true_ranges(suspect & ~cut):
-        runs = hash_runs(tokens[start : end + rule.tokens - 1], rule.tokens)
+        runs = np.convolve(tokens[start : end + rule.tokens - 1], _run_weights(rule), "valid")
         yield {"start": start, "uncut": runs.view(np.int64)}
 
 
+@functools.cache
+def _run_weights(rule: PassageRule) -> np.ndarray:
+    return odd_multipliers(rule.tokens, rule.seed)
+
+
 def _exact_repeats(findings: DataFrame, rule: PassageRule) -> DataFrame:
     runs = findings.select("doc_id", "start", F.posexplode("uncut").alias("step", "run")).select(
         "doc_id", "run", (F.col("start") + F.col("step")).alias("start")
@@ -314,38 +348,23 @@ def _hidden_repeats(
 
     A gap leaves the search once it is cut, so the copies of a common passage do not all meet.
     """
-    each = F.posexplode(F.arrays_zip("tokens", "copies")).alias("step", "each")
-    held = findings.select("doc_id", "start", each).select(
-        F.col("each.tokens").alias("token"),
-        "doc_id",
-        (F.col("start") + F.col("step")).cast("int").alias("at"),
-        "each.copies",
+    common = _common_tokens(findings, rule)
+    _free_disk(texts.sparkSession)
+    probes = join_by_id(common, merge_spans(found), "left").mapInArrow(
+        functools.partial(_probes, rule),
+        f"{_LOOKUP}, doc_id long, start long, end long, slack long",
     )
-    probes = staged(_probes(held, found, rule), "probes")
+    probes = staged(probes, "probes")
+    if probes.isEmpty():
+        return
+    sources = _sources(common, probes, rule)
+    ids = sources.select("source_id").union(probes.select("doc_id")).toDF("doc_id").distinct()
+    texts = staged(join_by_id(texts, ids, "left_semi"), "texts")
     draw = F.pmod(F.xxhash64("source_id"), "holders")
     tried, reach = 0, _HOLDER_GROWTH
     while not probes.isEmpty():
         release_shuffles(texts.sparkSession)
-        sources = (
-            held.toDF("token", "source_id", "source_at", "copies")
-            .join(probes.select("token", "holders").distinct(), "token")
-            .where((draw >= tried) & (draw < reach))
-            .drop("holders")
-        )
-        pairs = (
-            probes.join(staged(sources, "holders"), "token")
-            .where("source_id < doc_id AND copies >= needed")
-            .select(
-                "doc_id",
-                "source_id",
-                (F.col("source_at") - F.col("at")).alias("shift"),
-                F.greatest(F.col("at") - 2 * rule.tokens, F.lit(0)).alias("start"),
-                (F.col("at") + rule.tokens + 1).alias("end"),
-            )
-        )
-        candidates = staged(_overlaps(pairs, _ALIGNMENT, 1), "candidates")
-        claims = staged(_claims(texts, candidates, rule), "excerpts")
-        repeats = staged(_verified(_findings(texts, claims, rule)), "hidden")
+        repeats = _repeats_of(texts, probes, sources.where((draw >= tried) & (draw < reach)), rule)
         yield repeats
         closed = F.exists("spans", lambda s: (s.start <= F.col("start")) & (s.end >= F.col("end")))
         waiting = (
@@ -357,48 +376,188 @@ def _hidden_repeats(
         tried, reach = reach, reach * _HOLDER_GROWTH
 
 
-def _probes(held: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each ``token`` to look up, its place and ``holders``, and the gap that it may close."""
+@tidy
+def _common_tokens(findings: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the suspects' tokens that it has in ``common`` with others, if it has enough.
+
+    Each comes with its place, its number of ``holders`` and whether one of them is ``earlier``.
+    """
     first, last = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    counts = held.groupBy("token").agg(first, last, F.count("*").alias("holders"))
+    counts = (
+        findings.select("doc_id", F.explode(F.array_distinct("tokens")).alias("token"))
+        .groupBy("token")
+        .agg(first, last, F.count("*").alias("holders"))
+    )
+    _free_disk(findings.sparkSession)
     repeated = staged(counts.where("first < last").drop("last"), "tokens")
-    release_shuffles(held.sparkSession)
-    known = (
-        held.join(repeated.hint("shuffle_hash"), "token")
-        .where("first < doc_id")
-        .repartition("doc_id")
+    _free_disk(findings.sparkSession)
+    held = findings.select("doc_id", "start", F.posexplode("tokens").alias("step", "token")).select(
+        "token", "doc_id", (F.col("start") + F.col("step")).cast("int").alias("at")
+    )
+    earlier = (F.col("first") < F.col("doc_id")).alias("earlier")
+    common = held.join(repeated.hint("merge"), "token").select(*held.columns, "holders", earlier)
+    common = staged(common, "common")
+    _free_disk(findings.sparkSession)
+    return (
+        common.repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("at", "token", "holders")).alias("known"))
-        .where(F.size("known") >= rule.min_shared)
+        .agg(F.collect_list(F.struct("at", "token", "holders", "earlier")).alias("common"))
+        .where(F.size("common") >= rule.min_shared)
     )
-    return join_by_id(known, merge_spans(found), "left").mapInArrow(
-        functools.partial(_choose_probes, rule),
-        "at int, token long, holders long, doc_id long, start long, end long, needed long",
+
+
+@tidy
+def _sources(common: DataFrame, probes: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``places`` of the probed tokens in every holder, with a sketch of their surroundings."""
+    probed = (
+        common.select("doc_id", F.explode(F.array_distinct("common.token")).alias("token"))
+        .join(staged(probes.select("token").distinct(), "probed").hint("merge"), "token")
+        .groupBy("doc_id")
+        .agg(F.collect_list("token").alias("probed"))
     )
+    probed = staged(probed, "probed")
+    release_shuffles(common.sparkSession)
+    return common.join(probed.hint("merge"), "doc_id").mapInArrow(
+        functools.partial(_surroundings, rule), f"{_LOOKUP}, source_id long"
+    )
+
 
+@tidy
+def _repeats_of(
+    texts: DataFrame, probes: DataFrame, sources: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """What is verified around the ``probes`` against those ``sources`` whose sketch allows it.
+
+    A gap and a stretch of a source make one claim, in however many ways they can be aligned.
+    """
+    lacking = sum(F.expr(f"bit_count(probe.{part} & ~source.{part})") for part in _SKETCH)
+    sections = (F.expr(f"{side}.places[0] div {_PLACES_PER_CLAIM}") for side in ("probe", "source"))
+    first, last = F.min(F.array_min("source.places")), F.max(F.array_max("source.places"))
+    candidates = (
+        probes.alias("probe")
+        .join(sources.alias("source").hint("merge"), "token")
+        .where((F.col("source_id") < F.col("doc_id")) & (lacking <= F.col("slack")))
+        .groupBy("doc_id", "source_id", F.array("start", "end").alias("gap"), *sections)
+        .agg(
+            F.array_distinct(F.flatten(F.collect_set("probe.places"))).alias("anchors"),
+            F.greatest(first - 2 * rule.tokens, F.lit(0)).alias("start"),
+            (last + rule.tokens + 1).alias("end"),
+        )
+        .select("doc_id", "source_id", "gap", "anchors", "start", "end", F.lit(0).alias("shift"))
+    )
+    claims = staged(_claims(texts, staged(candidates, "candidates"), rule), "excerpts")
+    release_shuffles(texts.sparkSession)
+    return texts.join(_bundled(claims, "doc_id"), "doc_id").mapInArrow(
+        functools.partial(_close_gaps, rule), "doc_id long, start long, end long, source_id long"
+    )
 
-def _choose_probes(rule: PassageRule, batches: Batches) -> Batches:
+
+def _close_gaps(rule: PassageRule, batches: Batches) -> Batches:
+    """The verified passages that remove some word of a claim's ``gap``, with their sources."""
+    for batch in text_batches(batches):
+        tokens = hash_shingles(batch["text"], rule.shingle_words)
+        repeats = [
+            (doc_id.as_py(), *repeat)
+            for row, (doc_id, claims) in enumerate(zip(batch["doc_id"], batch["claims"]))
+            for repeat in _close_document_gaps(tokens.of(row), claims.as_py(), rule)
+        ]
+        columns = np.array(repeats, np.int64).reshape(-1, 4).T
+        yield pa.record_batch(list(columns), ["doc_id", "start", "end", "source_id"])
+
+
+def _close_document_gaps(
+    tokens: np.ndarray, claims: list[dict], rule: PassageRule
+) -> Iterator[tuple[int, int, int]]:
+    uncut = np.ones(len(tokens) + rule.shingle_words, bool)
+    for claim in sorted(claims, key=itemgetter("source_id", "start", "gap")):
+        anchors, (opening, closing) = np.array(claim["anchors"]), claim["gap"]
+        first = max(anchors.min() - 2 * rule.tokens, 0)
+        mine = tokens[first : anchors.max() + 2 * rule.tokens].astype(np.uint32)
+        words = np.arange(first, first + len(mine) + rule.shingle_words)
+        gap = uncut[words] & (words >= opening) & (words < closing)
+        if not gap.any():
+            continue
+        theirs = np.frombuffer(claim["excerpt"], np.uint32)
+        for start, end in closing_spans(mine, theirs, anchors - first, gap, rule):
+            uncut[first + start : first + end] = False
+            yield first + start, first + end, claim["source_id"]
+
+
+def _by_place(batches: Batches, rule: PassageRule) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each document's other columns, and its ``common`` tokens' fields by place; 0 elsewhere."""
     for batch in batches:
-        bounds = bounds_of(batch["known"].value_lengths())
-        known = pa.RecordBatch.from_struct_array(batch["known"].flatten())
-        at, hashes, counts = (values.to_numpy() for values in known.columns)
-        chosen = []
-        for row, document in enumerate(batch.select(["doc_id", "spans"]).to_pylist()):
-            own = np.arange(bounds[row], bounds[row + 1])
-            by_place = np.zeros((3, at[own].max() + rule.tokens), np.int64)
-            by_place[:, at[own]] = hashes[own], counts[own], own
-            tokens, holders, entry = by_place
-            removed = np.zeros(len(holders) + rule.shingle_words, bool)
-            for span in document["spans"] or ():
-                removed[span["start"] : span["end"]] = True
-            for start, end, places in open_gaps(holders, removed, rule):
-                for place in places.tolist():
-                    needed = copies_needed(tokens, holders, place, rule)
-                    chosen.append((entry[place], document["doc_id"], start, end, needed))
-        if chosen:
-            entries, *gaps = np.array(chosen, np.int64).T
-            names = [*known.schema.names, "doc_id", "start", "end", "needed"]
-            yield pa.record_batch([*known.take(entries).columns, *gaps], names)
+        bounds = bounds_of(batch["common"].value_lengths())
+        common = pa.RecordBatch.from_struct_array(batch["common"].flatten())
+        at, *fields = (values.to_numpy(zero_copy_only=False) for values in common.columns)
+        for row, document in enumerate(batch.drop_columns("common").to_struct_array()):
+            own = slice(bounds[row], bounds[row + 1])
+            by_place = np.zeros((len(fields), at[own].max() + rule.tokens), np.int64)
+            by_place[:, at[own]] = [field[own] for field in fields]
+            yield document.as_py(), by_place
+
+
+def _probes(rule: PassageRule, batches: Batches) -> Batches:
+    """Each ``token`` to look up with its ``places``, and the gap that it may close.
+
+    A source may lack only ``slack`` bits of the sketch, if it is to match a passage through these.
+    """
+    rows = (row for each in _by_place(batches, rule) for row in _document_probes(*each, rule))
+    return _lookups(rows, "doc_id", "start", "end", "slack")
+
+
+def _document_probes(document: dict, by_place: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
+    tokens, holders, known = by_place[0], by_place[1] * by_place[2], by_place[2] > 0
+    removed = np.zeros(len(holders) + rule.shingle_words, bool)
+    for span in document["spans"] or ():
+        removed[span["start"] : span["end"]] = True
+    so_far = bounds_of(known)
+    viable = so_far[rule.tokens :] - so_far[: -rule.tokens] >= rule.min_shared
+
+    @functools.cache
+    def demand(step: int) -> tuple[range, tuple]:
+        """The places in this step's viable passages, and the slack and sketch of their core."""
+        lowest = step * _SKETCH_STEP
+        starts = np.flatnonzero(viable[lowest : lowest + _SKETCH_STEP]) + lowest
+        if not len(starts):
+            return range(0), ()
+        core = slice(starts[-1], starts[0] + rule.tokens)
+        slack = rule.slack - np.count_nonzero(~known[core])
+        bits = sketch(tokens[core][known[core]])
+        return range(starts[0], starts[-1] + rule.tokens), (slack, *bits)
+
+    for start, end, chosen in open_gaps(holders, removed, rule):
+        alike = defaultdict(list)
+        for at in chosen.tolist():
+            for step in range(max(at - rule.tokens + 1, 0) // _SKETCH_STEP, at // _SKETCH_STEP + 1):
+                reached, needed = demand(step)
+                if at in reached:
+                    alike[at // _PLACES_PER_CLAIM, tokens[at], holders[at], *needed].append(at)
+        for (_, token, count, slack, *bits), places in alike.items():
+            yield token, count, places, *bits, document["doc_id"], start, end, slack
+
+
+def _surroundings(rule: PassageRule, batches: Batches) -> Batches:
+    def rows() -> Iterator[tuple]:
+        for document, (tokens, holders, _) in _by_place(batches, rule):
+            probed = np.flatnonzero(np.isin(tokens, document["probed"])).tolist()
+            for _, step in groupby(probed, lambda at: at // _SKETCH_STEP):
+                step, alike = list(step), defaultdict(list)
+                around = slice(max(step[0] - rule.tokens + 1, 0), step[-1] + rule.tokens)
+                bits = sketch(tokens[around][holders[around] > 0])
+                for at in step:
+                    alike[tokens[at]].append(at)
+                for token, places in alike.items():
+                    yield token, holders[places[0]], places, *bits, document["doc_id"]
+
+    return _lookups(rows(), "source_id")
+
+
+def _lookups(rows: Iterator[tuple], *others: str) -> Batches:
+    """Rows of the ``_LOOKUP`` columns and some ``others``, in batches."""
+    fields = dict.fromkeys(["token", "holders", "places", *_SKETCH, *others], pa.int64())
+    kind = pa.struct(fields | {"places": pa.list_(pa.int32())})
+    for some in batched(rows, _LOOKUPS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, kind))
 
 
 def _cut(batches: Batches) -> Batches:

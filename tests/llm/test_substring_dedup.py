@@ -1,8 +1,9 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from oilwake.llm import queries
+from oilwake.llm import queries, substring_dedup
 from oilwake.llm.compact_windows import compact_windows, flanks
 from oilwake.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from oilwake.llm.words import Sequences
@@ -109,6 +110,28 @@ def test_a_long_copy_with_thousands_of_deletions_goes_nearly_whole(spark):
     assert removed[0] == 0 and removed[1] > len(copy) - 50
 
 
+@pytest.fixture
+def staged_rows(monkeypatch) -> Counter:
+    """How many rows the search stages for each purpose."""
+    counts, staged = Counter(), substring_dedup.staged
+
+    def counting(rows, purpose):
+        rows = staged(rows, purpose)
+        counts[purpose] += rows.count()
+        return rows
+
+    monkeypatch.setattr(substring_dedup, "staged", counting)
+    return counts
+
+
+def test_runs_of_one_word_are_not_shipped_once_per_alignment(spark, staged_rows):
+    texts = [f"{prose(20, n)} {f'{word} ' * 47}" for n, word in enumerate(["la", "di"] * 3)]
+    texts += ["la " * 47 + "di " * 47, "la " * 47 + "oh " + "di " * 47]
+    spans = column(remove_repeated_passages(documents(spark, texts)), "spans")
+    assert {n: cut for n, cut in spans.items() if cut} == {7: [{"start": 0, "end": 95}]}
+    assert staged_rows["excerpts"] <= len(texts) ** 2
+
+
 def test_odd_repetitive_and_very_long_texts(spark):
     long = prose(100_000, 3)
     texts = [*ODD_TEXTS, long, "la " * 20_000, f"é {long}", "la " * 60]
