@@ -14,7 +14,7 @@ from oilwake.llm.minhash import MinHash
 from oilwake.llm.near_dedup import find_near_duplicates
 from oilwake.llm.packing import pack_pieces
 from oilwake.llm.secret_network import fit_secret_model
-from oilwake.llm.secret_rules import RULE_KINDS
+from oilwake.llm.secret_rules import LEARNED_KIND, RULE_KINDS
 from oilwake.llm.secret_scan import bootstrap_findings, scan_secrets
 from oilwake.llm.sharding import assign_shards
 from oilwake.llm.substring_dedup import remove_repeated_passages
@@ -71,8 +71,14 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        order = F.array_position(F.lit([*RULE_KINDS, LEARNED_KIND]), secret["kind"]).alias("order")
+        rest = (secret[name].alias(name) for name in ("kind", "end"))
+        return F.struct(secret["match_start"].alias("start"), order, *rest)
+
     def written(secrets: Column) -> Column:
-        return F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        return F.transform(matches, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"]))
 
     return scanned.select(
         "doc_id",

@@ -59,6 +59,11 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
+def assignment_starts(text: str) -> dict[Span, int]:
+    """For the span of every assigned value, where its match starts: at the credential's name."""
+    return {Span("assign", *match.span(1)): match.start() for match in _ASSIGN.finditer(text)}
+
+
 def candidate_spans(text: str, known: list[Span]) -> list[Span]:
     """Values, URL passwords and tokens that reach beyond the ``known`` spans; they may nest.
 

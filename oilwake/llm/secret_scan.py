@@ -14,13 +14,14 @@ from oilwake.llm.secret_rules import (
     LEARNED_KIND,
     RULE_KINDS,
     Candidate,
+    assignment_starts,
     candidate_spans,
     outermost,
     rule_spans,
 )
 
 _KINDS = (*RULE_KINDS, LEARNED_KIND)
-_SECRETS = "array<struct<kind: string, start: long, end: long, probability: double>>"
+_SECRETS = "array<struct<kind string, start long, end long, probability double, match_start long>>"
 _HOST_NAME = re.compile(r"[\w.-]+\.(?:com|net|org)", re.IGNORECASE)
 
 
@@ -31,6 +32,9 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     every rule match and every other candidate. Rule matches stay whatever it says; the others are
     kept, as ``learned``, from the model's threshold up. Nothing is shuffled.
 
+    ``match_start`` is where the whole match begins. For an assignment that is the credential's
+    name, while ``start`` is that of its value; for the other kinds the two are equal.
+
     A null or empty text has no secrets. Every row is scanned on its own, repeated or not. Other
     columns pass through, except that ``secrets`` is replaced, and an empty table stays empty.
     """
@@ -39,14 +43,14 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
         return pa.array(
             [secrets for some in as_strings(texts) for secrets in secrets_in(some, model)],
-            pa.list_(pa.struct(fields | {"probability": pa.float64()})),
+            pa.list_(pa.struct(fields | {"probability": pa.float64(), "match_start": pa.int64()})),
         )
 
     return documents.withColumn("secrets", F.arrow_udf(scan, _SECRETS)(F.make_valid_utf8("text")))
 
 
 def secrets_in(texts: list[str], model: SecretModel) -> list[list[tuple]]:
-    """Per text, its secrets as (kind, start, end, probability)."""
+    """Per text, its secrets as (kind, start, end, probability, match_start)."""
     spans = []
     for row, text in enumerate(texts):
         known = rule_spans(text)
@@ -58,9 +62,11 @@ def secrets_in(texts: list[str], model: SecretModel) -> list[list[tuple]]:
         if span.kind != LEARNED_KIND or probability >= model.threshold:
             flagged[row][span] = (*span, round(probability, 4))
     secrets = []
-    for found in flagged:
+    for text, found in zip(texts, flagged):
         outer = set(outermost(list(found)))
-        secrets.append([found[span] for span in found if span.kind in RULE_KINDS or span in outer])
+        names = assignment_starts(text) if any(span.kind == "assign" for span in found) else {}
+        kept = (span for span in found if span.kind in RULE_KINDS or span in outer)
+        secrets.append([(*found[span], names.get(span, span.start)) for span in kept])
     return secrets
 
 

@@ -25,9 +25,9 @@ RULES = [
 PARTS = ["Token", "api_key", "ſecret", "=", " : ", '"', "AKIA", "ABCD1234", "abcdef012345", "é😀"]
 
 
-def base_spans(text: str) -> list[tuple]:
+def base_spans(text: str, whole: bool = False) -> list[tuple]:
     spans = (
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in RULES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -50,7 +50,8 @@ def test_the_query_reports_the_rule_matches_and_leaves_prose_alone(spark, data_d
     found = by_id(queries.secret_scan(spark, data_dir))
     assert any(row["n_assign"] for row in found.values())
     for doc_id, text in sample(data_dir).items():
-        written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(text))
+        matches = base_spans(text, whole=True)
+        written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in matches)
         assert found[doc_id] == {
             "doc_id": doc_id,
             **{f"n_{kind}": written.count(kind) for kind, *_ in RULES},
@@ -59,6 +60,15 @@ def test_the_query_reports_the_rule_matches_and_leaves_prose_alone(spark, data_d
         }
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ['é Token = "' + "ab12" * 6, "AKIA" + "A" * 16 + "TOKEN=abcdef", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    written = ["assign:2:35,hex:11:35", "access:0:25,assign:20:32", ""]
+    assert column(queries.secret_scan(spark, str(tmp_path)), "base_sha256") == {
+        n: hashlib.sha256(spans.encode()).hexdigest() for n, spans in enumerate(written)
+    }
+
+
 def test_the_gradients_are_those_of_the_loss():
     findings = list(made_up_findings([], 12))
     candidates, labels = zip(*findings)
