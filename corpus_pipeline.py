@@ -19,7 +19,7 @@ from oilwake.llm.queries import packing_manifest, read_table
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts, texts without letters, and those like no language that ``lang`` names."""
-    model = fit_language_model(docs)
+    model = fit_language_model(docs, per_language=None)
     return keep_known_languages(docs, model, fit_score_floors(docs, model))
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oilwake.llm.arrays import as_strings, bounds_of, owners, slices_of_about
+from oilwake.llm.arrays import as_strings, bounds_of, owners, slices_of_about, text_batches
 from oilwake.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -29,6 +29,8 @@ _BLOCK_CHARACTERS = 1 << 19
 _ROW_CHARACTERS = 1024
 _TRIGRAMS_PER_PRODUCT = 1024
 _TASKS_PER_LANGUAGE = 16
+# Profiles are added as whole multiples of this, so that their order cannot change a prototype.
+_PROFILE_UNIT = 2.0**-40
 # Scores grow with a text's length, so floors are learned at these numbers of letters.
 _FLOOR_LETTERS = (1, 4, 16, 32, 64, 128, 256, 1024)
 # A floor is this share of a low percentile of the examples' scores, which stray labels hardly move.
@@ -97,31 +99,38 @@ class LanguageModel:
 
 
 def fit_language_model(
-    examples: DataFrame, per_language: int = 2000, space: LetterSpace = LetterSpace()
+    examples: DataFrame, per_language: int | None = 2000, space: LetterSpace = LetterSpace()
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, of at most ``per_language`` distinct texts per language.
 
-    The sample is drawn by a hash of the text, and every text weighs the same whatever its length.
-    Rows without a language or a letter teach nothing. Without any, the model knows no language.
+    With None it learns from all of them; otherwise the sample is drawn by a hash of the text. Every
+    text weighs the same whatever its length. Rows without a language or a letter teach nothing.
+    Without any, the model knows no language.
     """
-    sample = _sample(examples, per_language)
-    if sample is None:
+    labelled = _labelled(examples)
+    if not (sizes := _language_sizes(labelled)):
         return LanguageModel(space, (), np.empty((0, space.dimensions)))
-
-    def bundle(rows: pa.Table) -> pa.Table:
-        blocks = space.profiles(sorted(rows["text"].to_pylist()))
-        total = sum(block.sum(axis=0) for block in blocks)
-        return rows.select(["lang", "salt"]).slice(0, 1).append_column("total", [[total]])
-
-    totals: dict[str, np.ndarray] = {}
-    parts = sample.groupBy("lang", "salt").applyInArrow(
-        bundle, "lang string, salt int, total array<double>"
+    texts = labelled.distinct() if per_language is None else _sample(labelled, sizes, per_language)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique():
+                own = as_strings(batch["text"].filter(pc.equal(batch["lang"], lang)))
+                blocks = (block for some in own for block in space.profiles(some))
+                total = sum(np.rint(b / _PROFILE_UNIT).astype(np.int64).sum(axis=0) for b in blocks)
+                yield pa.record_batch({"lang": [lang.as_py()], "total": [total]})
+
+    totals = (
+        texts.mapInArrow(bundle, "lang string, total array<long>")
+        .select("lang", F.posexplode("total").alias("axis", "part"))
+        .groupBy("lang", "axis")
+        .agg(F.sum(F.col("part").cast("decimal(38, 0)")).cast("double").alias("total"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "total")))["total"])
     )
-    for lang, _, total in sorted(parts.collect()):
-        if any(total):
-            totals[lang] = totals.get(lang, 0) + np.array(total)
-    prototypes = np.reshape(list(totals.values()), (-1, space.dimensions))
-    return LanguageModel(space, tuple(totals), _unit(prototypes))
+    learned = {lang: total for lang, total in sorted(totals.collect()) if any(total)}
+    prototypes = np.reshape(list(learned.values()), (-1, space.dimensions))
+    return LanguageModel(space, tuple(learned), _unit(prototypes))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -135,35 +144,42 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
 
 
-def fit_score_floors(
-    examples: DataFrame, model: LanguageModel, per_language: int = 800
-) -> np.ndarray:
+def fit_score_floors(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     """The least score to accept: a row per language of ``model``, a column per length of text.
 
-    Floors follow the scores of equally long openings of the labelled texts. One that is lost in the
-    noise of the vectors is 0, since a word or two give no grounds for rejection. A length that too
-    few examples reach takes the floor before it, and a language with too few keeps ``MIN_SCORE``.
+    Floors follow the scores of equally long openings of all distinct labelled texts. One that is
+    lost in the noise of the vectors is 0, since a word or two give no grounds for rejection. A
+    length that too few examples reach takes the floor before it, and a language with too few keeps
+    ``MIN_SCORE``.
     """
     floors = np.full((len(model.languages), len(_FLOOR_LETTERS)), MIN_SCORE)
-    sample = _sample(examples, per_language)
-    if sample is None:
-        return floors
-
-    def score(rows: pa.Table) -> pa.Table:
-        openings = [pair for text in rows["text"] for pair in enumerate(_openings(text.as_py()))]
-        return pa.table(
-            {
-                "lang": pa.repeat(rows["lang"][0], len(openings)),
-                "step": pa.array([step for step, _ in openings], pa.int32()),
-                "score": model.predict([opening for _, opening in openings])[1],
-            }
-        )
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            openings = [_openings(text) for text in batch["text"].to_pylist()]
+            # Short openings repeat, and among themselves they have few different trigrams.
+            distinct = sorted({opening for own in openings for opening in own}, key=len)
+            score_of = dict(zip(distinct, model.predict(distinct)[1].tolist()))
+            scores = [[score_of[opening] for opening in own] for own in openings]
+            yield batch.drop_columns("text").append_column(
+                "scores", pa.array(scores, pa.list_(pa.float64()))
+            )
+
+    # Scores have six decimals, which bounds what the exact percentile holds for any corpus.
     lows = (
-        sample.groupBy("lang", "salt")
-        .applyInArrow(score, "lang string, step int, score double")
+        _labelled(examples)
+        .withColumn("digest", F.xxhash64("text"))
+        .mapInArrow(score, "lang string, digest long, scores array<double>")
+        .select("lang", "digest", F.posexplode("scores").alias("step", "score"))
+        .groupBy("lang", "step", "digest")
+        .agg(F.min("score").alias("score"))
+        .groupBy("lang", "step", "score")
+        .count()
         .groupBy("lang", "step")
-        .agg(F.percentile("score", _FLOOR_PERCENTILE / 100), F.count("*").alias("examples"))
+        .agg(
+            F.percentile("score", _FLOOR_PERCENTILE / 100, F.col("count")),
+            F.sum("count").alias("examples"),
+        )
         .where(F.col("examples") * _FLOOR_PERCENTILE >= 100)
     )
     noise = 2 / np.sqrt(model.space.dimensions)
@@ -204,15 +220,22 @@ def keep_known_languages(
     return documents.where(F.arrow_udf(known, "boolean")(F.make_valid_utf8("text")))
 
 
-def _sample(examples: DataFrame, per_language: int) -> DataFrame | None:
-    """Distinct texts with their ``lang`` and a ``salt`` to spread them by; None without labels."""
-    labelled = examples.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
-    draw = F.xxhash64("text")
-    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
+def _labelled(examples: DataFrame) -> DataFrame:
+    return examples.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
+
+
+def _language_sizes(labelled: DataFrame) -> list[tuple[str, int]]:
+    """Every language with about how many distinct texts it has."""
+    distinct = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = labelled.groupBy("lang").agg(distinct).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    if not sizes:
-        return None
+    return sizes
+
+
+def _sample(labelled: DataFrame, sizes: list[tuple[str, int]], per_language: int) -> DataFrame:
+    """At most ``per_language`` distinct texts of each ``lang``."""
+    draw = F.xxhash64("text")
     size = F.create_map(*(F.lit(part) for entry in sizes for part in entry))[F.col("lang")]
     thinned = labelled.where(F.pmod(draw, size) < 2 * per_language).distinct()
     tasks = min(_TASKS_PER_LANGUAGE, per_language)

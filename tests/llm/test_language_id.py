@@ -8,10 +8,11 @@ from oilwake.llm import queries
 from oilwake.llm.language_id import (
     LetterSpace,
     fit_language_model,
+    fit_score_floors,
     identify_languages,
     keep_known_languages,
 )
-from tests.llm.builders import by_id, column, documents, sample
+from tests.llm.builders import by_id, column, documents, prose, sample
 
 ENGLISH = "The weather in the north was colder than they had thought, and the roads were closed. "
 GERMAN = "Das Wetter im Norden war kälter, als sie dachten, und die Straßen waren nicht frei. "
@@ -56,6 +57,24 @@ def test_held_out_labels_are_never_learnt(spark, data_dir, tmp_path):
     assert found == expected
 
 
+def test_floors_come_from_every_distinct_labelled_text(spark):
+    texts = [f"{prose(3, n)} {ENGLISH}" for n in range(2500)]
+    rows = documents(spark, texts + texts[:1] * 500, lang=["en"] * 3000)
+    model = fit_language_model(rows)
+    ends = ([n + 1 for n, letter in enumerate(text) if letter.isalpha()] for text in texts)
+    scores = model.predict([text[: own[63]] for text, own in zip(texts, ends)])[1]
+    at_64_letters = fit_score_floors(rows, model)[0, 4]
+    assert at_64_letters == pytest.approx(0.75 * np.percentile(scores, 5), abs=1e-6)
+
+
+def test_a_prototype_can_bundle_every_distinct_labelled_text(spark):
+    texts = [prose(5, n) for n in range(2500)]
+    rows = documents(spark, texts + texts[:1] * 500, lang=["en"] * 3000)
+    total = np.vstack(list(LetterSpace().profiles(texts))).sum(axis=0)
+    (prototype,) = fit_language_model(rows, per_language=None).prototypes
+    assert prototype == pytest.approx(total / np.linalg.norm(total), abs=1e-9)
+
+
 def test_the_whole_of_a_very_long_text_decides(spark, model):
     texts = [GERMAN * 8000 + ENGLISH * 20_000, "дороги на севере", None, "", "12 :-)"]
     found = identify_languages(documents(spark, texts), model)
