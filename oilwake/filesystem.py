@@ -3,6 +3,14 @@
 from pyspark.sql import SparkSession
 
 
+def file_bytes(spark: SparkSession, uris: list[str]) -> int:
+    """The total size of the files that ``DataFrame.inputFiles`` names."""
+    hadoop_path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    paths = (hadoop_path(uri(name)) for name in uris)
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+
+
 class Folder:
     """A folder reached through the session's Hadoop file system; names are relative to it."""
 

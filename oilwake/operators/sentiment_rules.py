@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from oilwake.functions.numeric import is_finite
 from oilwake.functions.text import or_blank
 from oilwake.operators.columns import empty_table
+from oilwake.operators.partitions import partition_by_size
 from oilwake.operators.sentiment import NEGATION_FACTOR, Scorer, squash
 from oilwake.schemas import SENTIMENT_MODIFIERS
 
@@ -41,6 +42,9 @@ NEGATORS = """
     cannot despite neither never no none nor not nothing nowhere rarely seldom without
 """.split()
 
+# Every token is sorted twice with its context, which takes hundreds of times its size on disk.
+STORY_BYTES_PER_TASK = 1 << 20
+
 # An emoticon, a pictograph, one Japanese character (the script has no spaces), or a word.
 _JAPANESE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
 _TOKEN = (
@@ -72,7 +76,8 @@ def score_with_rules(
     if modifiers is None:
         modifiers = empty_table(stories.sparkSession, SENTIMENT_MODIFIERS)
     entries = _entries(lexicon)
-    tokens = _with_tokens_ahead(_tokens_in_context(stories), entries)
+    titles = partition_by_size(stories.select("id", "title"), "id", STORY_BYTES_PER_TASK)
+    tokens = _with_tokens_ahead(_tokens_in_context(titles), entries)
     worth = F.col("worth")
     emphasis, total = F.col("emphasis"), F.col("total")
     weights = {
