@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from oilwake.filesystem import file_bytes
 
+# Compressed bars take some ten bytes each, but up to a kilobyte across the sorts of their windows.
+BAR_BYTES_PER_TASK = 4 << 20
+
 
 def partition_by_size(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
     """Partition by ``key`` into a task per ``bytes_per_task`` of the files that ``rows`` reads.
@@ -16,3 +19,8 @@ def partition_by_size(rows: DataFrame, key: str, bytes_per_task: int) -> DataFra
     if tasks <= 1:
         return rows
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+
+
+def partition_bars(bars: DataFrame) -> DataFrame:
+    """Whole histories in tasks of bounded size, which all later windows by ticker share."""
+    return partition_by_size(bars, "ticker", BAR_BYTES_PER_TASK)

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oilwake.operators.partitions import partition_bars
 from oilwake.operators.series import bar_number, earlier
 
 
@@ -43,7 +44,8 @@ def with_smoothed_indicators(
     }
     rsi = F.when(step >= rsi_period, 100 * _share_of_gains(wilder))
     return (
-        bars.withColumns({"_step": bar_number() - 1, "_change": F.col("close") - earlier("close")})
+        partition_bars(bars)
+        .withColumns({"_step": bar_number() - 1, "_change": F.col("close") - earlier("close")})
         .withColumns({f"_block{n}": F.expr(f"_step div {n}") for n in lengths} | inflows)
         .transform(_accumulate, decays)
         .withColumns({f"rsi{rsi_period}": rsi, "macd": F.col("_slow_gap") - F.col("_fast_gap")})
