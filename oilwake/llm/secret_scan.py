@@ -1,6 +1,7 @@
 """Scanning a corpus for credentials: fixed rules, and a network for what they miss."""
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
         return pa.array(
-            [secrets for some in as_strings(texts) for secrets in secrets_in(some, model)],
+            [secrets for some in as_strings(texts) for secrets in _matches_in(some, model)],
             pa.list_(pa.struct(fields | {"probability": pa.float64(), "match_start": pa.int64()})),
         )
 
@@ -50,7 +51,7 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def secrets_in(texts: list[str], model: SecretModel) -> list[list[tuple]]:
-    """Per text, its secrets as (kind, start, end, probability, match_start)."""
+    """Per text, its secrets as (kind, start, end, probability)."""
     spans = []
     for row, text in enumerate(texts):
         known = rule_spans(text)
@@ -62,14 +63,19 @@ def secrets_in(texts: list[str], model: SecretModel) -> list[list[tuple]]:
         if span.kind != LEARNED_KIND or probability >= model.threshold:
             flagged[row][span] = (*span, round(probability, 4))
     secrets = []
-    for text, found in zip(texts, flagged):
+    for found in flagged:
         outer = set(outermost(list(found)))
-        names = assignment_starts(text) if any(span.kind == "assign" for span in found) else {}
-        kept = (span for span in found if span.kind in RULE_KINDS or span in outer)
-        secrets.append([(*found[span], names.get(span, span.start)) for span in kept])
+        secrets.append([found[span] for span in found if span.kind in RULE_KINDS or span in outer])
     return secrets
 
 
+def _matches_in(texts: list[str], model: SecretModel) -> Iterator[list[tuple]]:
+    """What ``secrets_in`` gives, with each secret's ``match_start`` appended."""
+    for text, secrets in zip(texts, secrets_in(texts, model)):
+        names = assignment_starts(text) if secrets else {}
+        yield [(*secret, names.get(secret[:3], secret[1])) for secret in secrets]
+
+
 def labelled_findings(findings: DataFrame, limit: int = 20_000) -> list[Finding]:
     """A sample of at most ``limit`` rows of ``before``, ``value``, ``after`` and ``is_secret``.
 
