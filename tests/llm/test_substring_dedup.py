@@ -127,8 +127,9 @@ def staged_rows(monkeypatch) -> Counter:
 def test_runs_of_one_word_are_not_shipped_once_per_alignment(spark, staged_rows):
     texts = [f"{prose(20, n)} {f'{word} ' * 47}" for n, word in enumerate(["la", "di"] * 3)]
     texts += ["la " * 47 + "di " * 47, "la " * 47 + "oh " + "di " * 47]
-    spans = column(remove_repeated_passages(documents(spark, texts)), "spans")
-    assert {n: cut for n, cut in spans.items() if cut} == {7: [{"start": 0, "end": 95}]}
+    # With a later copy of every text, all min-hashes are shared and every passage is searched.
+    removed = column(remove_repeated_passages(documents(spark, texts * 2)), "n_removed_words")
+    assert removed == dict(enumerate([0] * 7 + [95] + [len(text.split()) for text in texts]))
     assert staged_rows["excerpts"] <= len(texts) ** 2
 
 
