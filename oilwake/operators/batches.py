@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oilwake.markets import OIL_SERIES, SERIES_HISTORY_START
-from oilwake.operators.ranking import descending, first_per_key, with_version
+from oilwake.operators.ranking import descending, first_per_key, winning_versions, with_version
 from oilwake.schemas import BAR_FIELDS, RAW_PRICES, SECTOR_INDICES
 from oilwake.sources.price_bars import conform_ohlcv, date_range
 
@@ -68,7 +68,7 @@ def price_batch(long_versions: DataFrame, frame_records: DataFrame) -> DataFrame
     within one download the latest bar time or the first record.
     """
     versions = _in_one_layout(long_versions, frame_records)
-    return conform_ohlcv(first_per_key(versions, RAW_PRICES.key, descending(*_PRICE_ORDER)))
+    return conform_ohlcv(winning_versions(versions, RAW_PRICES.key, _PRICE_ORDER))
 
 
 def price_versions(long_versions: DataFrame, frame_records: DataFrame) -> DataFrame:

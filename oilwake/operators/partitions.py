@@ -6,6 +6,27 @@ from oilwake.filesystem import file_bytes
 
 # Compressed bars take some ten bytes each, but up to a kilobyte across the sorts of their windows.
 BAR_BYTES_PER_TASK = 4 << 20
+# For steps that sort or hash narrow rows once, at one or two hundred bytes for each.
+SORTED_BYTES_PER_TASK = 8 << 20
+SORTED_ROWS_PER_TASK = 750_000
+
+
+def tasks_for_files(rows: DataFrame, bytes_per_task: int = SORTED_BYTES_PER_TASK) -> int:
+    """A task per ``bytes_per_task`` of the files that ``rows`` reads."""
+    return -(-file_bytes(rows.sparkSession, rows.inputFiles()) // bytes_per_task)
+
+
+def tasks_for_rows(count: int) -> int:
+    return -(-count // SORTED_ROWS_PER_TASK)
+
+
+def for_all_cores(rows: DataFrame, tasks: int) -> int:
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def partition_into(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """Partition by ``key`` into at least so many tasks. What one task can hold is left to Spark."""
+    return rows if tasks <= 1 else rows.repartition(for_all_cores(rows, tasks), *key)
 
 
 def partition_by_size(rows: DataFrame, key: str, bytes_per_task: int) -> DataFrame:
@@ -14,11 +35,7 @@ def partition_by_size(rows: DataFrame, key: str, bytes_per_task: int) -> DataFra
     Spark never uses more than the session's shuffle partitions and merges those by their compressed
     size, so its tasks would grow with the input. Rows from small files or none are left to Spark.
     """
-    spark = rows.sparkSession
-    tasks = -(-file_bytes(spark, rows.inputFiles()) // bytes_per_task)
-    if tasks <= 1:
-        return rows
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+    return partition_into(rows, tasks_for_files(rows, bytes_per_task), key)
 
 
 def partition_bars(bars: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.functions import ColumnOrName, as_column
+from oilwake.operators.partitions import partition_into, tasks_for_files
 from oilwake.workspace import materialise
 
 Order = Sequence[ColumnOrName]
@@ -26,6 +27,22 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFram
     return top_per_group(rows, key, order, 1).drop("rank")
 
 
+def winning_versions(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str], newest: bool = True
+) -> DataFrame:
+    """Each key's row with the greatest ``version`` columns, or the least, in tasks of bounded size.
+
+    Rows from large files are first dealt into heats by their version. Only the winner of each heat
+    goes on, so a key with very many versions is still resolved by all tasks.
+    """
+    order, tasks = descending(*version) if newest else version, tasks_for_files(rows)
+    if tasks > 1:
+        heat = [*key, "_heat"]
+        dealt = rows.withColumn("_heat", F.pmod(F.xxhash64(*version), F.lit(tasks)))
+        rows = first_per_key(partition_into(dealt, tasks, *heat), heat, order).drop("_heat")
+    return first_per_key(partition_into(rows, tasks, *key), key, order)
+
+
 def descending(*names: str) -> list[ColumnOrName]:
     return [F.desc(name) for name in names]
 

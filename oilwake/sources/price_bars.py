@@ -9,7 +9,7 @@ from oilwake.functions.dates import utc_day
 from oilwake.functions.numeric import finite, is_finite, whole_number
 from oilwake.functions.tickers import market_from_ticker
 from oilwake.markets import STOCK_HISTORY_START
-from oilwake.operators.ranking import descending, first_per_key
+from oilwake.operators.ranking import winning_versions
 from oilwake.schemas import PRICE_FIELDS, RAW_PRICES
 
 # Of several versions of a bar, the greatest in these columns is the newest.
@@ -69,4 +69,4 @@ def ingest_prices(
     and again is spread over the cluster and has shrunk to its history before any window sees it.
     """
     versions = bar_versions(downloads, start, end)
-    return conform_ohlcv(first_per_key(versions, RAW_PRICES.key, descending(*VERSION)))
+    return conform_ohlcv(winning_versions(versions, RAW_PRICES.key, VERSION))

@@ -40,6 +40,14 @@ def table(spark: SparkSession, schema: TableSpec | str, rows: list[dict | tuple]
     return spark.createDataFrame(arrow_table(schema, rows), fields)
 
 
+def from_large_files(spark: SparkSession, folder: Path, count: int, *columns: str) -> DataFrame:
+    """SQL ``columns`` of a running ``id``, from files that a filler pads to a kilobyte a row."""
+    path = str(folder / "padded")
+    filler = "transform(sequence(1, 128), n -> xxhash64(id, n)) AS filler"
+    spark.range(count).selectExpr(filler, *columns).write.parquet(path)
+    return spark.read.parquet(path).drop("filler")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows, sorted, as tuples; as bare values if there is one column. Nulls sort first."""
     found = (rows.select(*columns) if columns else rows).toArrow().to_pylist()
