@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.functions import ColumnOrName, as_column
-from oilwake.operators.partitions import partition_into, tasks_for_files
+from oilwake.operators.partitions import for_all_cores, partition_into, tasks_for_files
 from oilwake.workspace import materialise
 
 Order = Sequence[ColumnOrName]
@@ -54,20 +54,21 @@ def with_version(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
 
 
 def rank_spans(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: str | None = None
+    rows: DataFrame, group: Sequence[str], order: Order, weight: str | None = None, tasks: int = 1
 ) -> DataFrame:
     """Add ``first_rank`` and ``last_rank``, the places a row and its ties take, and ``group_size``.
 
     A window over the group would sort all of it in one task. Here the rows are range-partitioned
     into ordered slices, each slice is ranked on its own, and the sizes of the slices before it are
     added. A row stands for ``weight`` rows, so callers can fold heavy ties beforehand. The group
-    columns must not be null.
+    columns must not be null. Callers with many rows say how many ``tasks`` those need at least.
     """
     rows_in = F.sum(F.col(weight) if weight else F.lit(1))
     part = [*group, "_slice"]
+    count = [for_all_cores(rows, tasks)] if tasks > 1 else []
     # Slice bounds are sampled, so they are fixed before two branches rely on them.
     sliced = materialise(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(*count, *group, *order).withColumn("_slice", F.spark_partition_id())
     )
     slices = Window.partitionBy(*group).orderBy("_slice")
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -84,7 +85,8 @@ def rank_spans(
     last_rank = F.col("_offset") + rows_in.over(in_slice)
     ties = rows_in.over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
     return (
-        sliced.join(offsets, part)
+        partition_into(sliced, tasks, *part)
+        .join(partition_into(offsets, tasks, *part), part)
         .withColumns({"first_rank": last_rank - ties + 1, "last_rank": last_rank})
         .drop("_slice", "_offset")
     )

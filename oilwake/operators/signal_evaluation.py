@@ -10,6 +10,7 @@ from oilwake.functions.numeric import rounded
 from oilwake.functions.statistics import MIN_PAIRS, share
 from oilwake.operators.date_joins import join_daily
 from oilwake.operators.indicators import AVERAGE_PERIODS, with_moving_averages
+from oilwake.operators.partitions import partition_into, tasks_for_files
 from oilwake.operators.price_audit import with_print_defects
 from oilwake.operators.ranking import rank_spans
 from oilwake.operators.screening import rank_stocks
@@ -78,11 +79,13 @@ def score_rank_correlation(scored: DataFrame, horizon: int = 5) -> DataFrame:
     Returns are ranked across the cluster, ties taking their mean rank. Scores take few values, so
     theirs follow from counts per score. Null if either side is constant.
     """
-    day = ["date", "market"]
+    day, tasks = ["date", "market"], tasks_for_files(scored)
+    cell = [*day, "change", "technical_score"]
     cells = (
         scored.withColumn("change", rounded(forward_return(horizon), 12))
         .where(F.col("change").isNotNull())
-        .groupBy(*day, "change", "technical_score")
+        .transform(partition_into, tasks, *cell)
+        .groupBy(*cell)
         .agg(F.count("*").alias("stocks"))
     )
     # Both ranks are centred on their mean, so plain sums of products give the correlation.
@@ -92,7 +95,7 @@ def score_rank_correlation(scored: DataFrame, horizon: int = 5) -> DataFrame:
     score_rank = F.col("score_rank")
     spread = F.sqrt(F.sum(stocks * score_rank * score_rank) * F.sum("squared_ranks"))
     return (
-        rank_spans(cells, day, ["change"], weight="stocks")
+        rank_spans(cells, day, ["change"], weight="stocks", tasks=tasks)
         .where(F.col("group_size") >= MIN_PAIRS)
         .groupBy(*day, "group_size", "technical_score")
         .agg(
