@@ -5,7 +5,7 @@ range ``left`` to ``right`` below it. All subsequences of that range that includ
 ``center``, share their min-hash, so one row stands for quadratically many of them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,8 +65,8 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, min_tokens: int) ->
     scrambled position, which keeps the tree of a repetitive text shallow and also tells where a
     minimum lies.
     """
-    scrambled = places(bounds).astype(np.uint64) * np.uint64(_SCRAMBLE) & _LOW_HALF
-    priorities = np.append(hashes & ~_LOW_HALF | scrambled, np.uint64(0))
+    priorities = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
+    priorities.view("<u4")[:-2:2] = places(bounds).astype(np.uint32) * np.uint32(_SCRAMBLE)
     text = np.arange(len(bounds) - 1)
     left, right = np.zeros_like(text), np.diff(bounds) - 1
     levels = [np.empty((4, 0), np.int64)]
@@ -92,6 +92,26 @@ def flanks(tokens: Sequences, text: np.ndarray, center: np.ndarray, reach: int)
     return (bits(center - reach) << 16 | bits(center + reach)).view(np.int32)
 
 
+def covered_ranges(
+    group: np.ndarray, starts: np.ndarray, ends: np.ndarray, depths: Sequence[int]
+) -> np.ndarray:
+    """Rows of group, depth, start and end: the maximal ranges under so many of a group's intervals.
+
+    Places are 32-bit and not negative. Starts sort before ends, so ranges that touch become one.
+    """
+    edges = np.concatenate([starts, ends]) + (np.tile(group, 2) << 31)
+    events = np.sort(edges << 1 | np.repeat([0, 1], len(group)))
+    closes = events & 1
+    level = np.cumsum(1 - 2 * closes) + closes
+    found = []
+    for depth in set(depths):
+        first, last = (events[level == depth] >> 1).reshape(-1, 2).T
+        owner, start = np.divmod(first, 1 << 31)
+        ranges = np.stack([owner, np.full_like(owner, depth), start, start + last - first])
+        found.append(ranges[:, first < last])
+    return np.hstack(found)
+
+
 def similar_spans(mine: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
     """The half-open ranges of words in ``mine`` that repeat the aligned tokens ``theirs``.
 
@@ -114,7 +134,9 @@ def similar_spans(mine: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> li
 
 def true_ranges(mask: np.ndarray) -> np.ndarray:
     """Rows of start and end: the maximal half-open ranges in which ``mask`` holds."""
-    return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.zeros(len(mask) + 2, bool)
+    padded[1:-1] = mask
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)
 
 
 def open_gaps(
@@ -214,7 +236,9 @@ def _merged_passages(
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
-    return np.stack([even, odd], axis=1).ravel()
+    both = np.empty(2 * len(even), even.dtype)
+    both[::2], both[1::2] = even, odd
+    return both
 
 
 def _depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from oilwake.llm import queries, substring_dedup
-from oilwake.llm.compact_windows import compact_windows, flanks
+from oilwake.llm.compact_windows import compact_windows, covered_ranges, flanks, true_ranges
 from oilwake.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from oilwake.llm.words import Sequences
 from tests.llm.brute_force import runs, split, words_in_earlier_runs
@@ -29,6 +29,19 @@ def test_a_flank_never_reaches_into_a_neighbouring_text():
     assert [divmod(both, 1 << 16) for both in found.tolist()] == [(0, 0), (0, 5), (3, 7), (5, 0)]
 
 
+def test_covered_ranges_are_those_of_a_count_at_every_place():
+    group, starts, lengths = np.random.default_rng(2).integers([0, 0, 1], [9, 60, 12], (200, 3)).T
+    counts = np.zeros((9, 72), int)
+    for owner, start, length in zip(group, starts, lengths):
+        counts[owner, start : start + length] += 1
+    assert sorted(covered_ranges(group, starts, starts + lengths, [2, 4]).T.tolist()) == [
+        [owner, depth, *span]
+        for owner in range(9)
+        for depth in (2, 4)
+        for span in true_ranges(counts[owner] >= depth).tolist()
+    ]
+
+
 def test_the_query_removes_repeats_and_only_repeats(spark, data_dir):
     texts, cleaned = sample(data_dir), by_id(queries.substring_dedup(spark, data_dir))
     certain, possible = words_in_earlier_runs(texts, 50), words_in_earlier_runs(texts, 5)
@@ -133,6 +146,15 @@ def test_runs_of_one_word_are_not_shipped_once_per_alignment(spark, staged_rows)
     assert staged_rows["excerpts"] <= len(texts) ** 2
 
 
+def test_tokens_travel_in_packs_and_not_a_row_each(spark, staged_rows):
+    original = words(20_000, 5)
+    edited = [word if n % 60 else "changed" for n, word in enumerate(original)]
+    cleaned = remove_repeated_passages(documents(spark, [" ".join(original), " ".join(edited)]))
+    removed = column(cleaned, "n_removed_words")
+    assert removed[0] == 0 and removed[1] > 19_900
+    assert 0 < staged_rows["tokens"] + staged_rows["common"] < len(original)
+
+
 def test_odd_repetitive_and_very_long_texts(spark):
     long = prose(100_000, 3)
     texts = [*ODD_TEXTS, long, "la " * 20_000, f"é {long}", "la " * 60]
