@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oilwake.functions.dates import utc_day
 from oilwake.functions.text import text_array, words
 from oilwake.markets import WATCHED_KEYWORDS
-from oilwake.operators.ranking import first_per_key
+from oilwake.operators.ranking import winning_versions
 
 # Of several sightings of a story, the least in these columns came first.
 SIGHTING_ORDER = ("fetched_at", "entry_id")
@@ -16,7 +16,7 @@ SIGHTING_ORDER = ("fetched_at", "entry_id")
 
 def first_sightings(headlines: DataFrame) -> DataFrame:
     """One row per story, as the feed reader first saw it; later edits are ignored."""
-    return first_per_key(headlines, ["id"], SIGHTING_ORDER)
+    return winning_versions(headlines, ["id"], SIGHTING_ORDER, newest=False)
 
 
 def matched_keywords(keywords: Sequence[str] = WATCHED_KEYWORDS) -> Column:
