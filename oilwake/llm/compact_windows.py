@@ -132,6 +132,48 @@ def similar_spans(mine: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> li
     return _merged_passages(shared, np.sort(here), rule)
 
 
+def all_similar_spans(
+    mine: np.ndarray, theirs: np.ndarray, bounds: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Rows of stretch number, start and end: the ``similar_spans`` of many stretches at once.
+
+    Every stretch is at least as long as the shortest passage.
+    """
+
+    def stretch_of(place: np.ndarray) -> np.ndarray:
+        return bounds.searchsorted(place, "right") - 1
+
+    same = mine == theirs
+    rest = np.flatnonzero(~same)
+    own = stretch_of(rest) << 32
+    _, here, there = np.intersect1d(own | mine[rest], own | theirs[rest], return_indices=True)
+    here, there = rest[here], rest[there]
+
+    # A token out of line is lacking in all its passages but those that hold its equal too.
+    lacking = _depth(rest - rule.tokens + 1, rest + 1, len(mine))
+    lacking -= _depth(
+        np.maximum(here, there) - rule.tokens + 1, np.minimum(here, there) + 1, len(mine)
+    )
+    similar = lacking <= rule.slack
+    similar[bounds[1:, None] - np.arange(1, rule.tokens)] = False
+
+    firsts, lasts = (true_ranges(similar) - [0, 1]).T
+    stretch, apart = stretch_of(firsts), np.ones(len(firsts) + 1, bool)
+    apart[1:-1] = (firsts[1:] - lasts[:-1] > rule.tokens) | (stretch[1:] != stretch[:-1])
+    stretch, firsts, lasts = stretch[apart[:-1]], firsts[apart[:-1]], lasts[apart[1:]]
+    same[here] = True
+    matched = np.flatnonzero(same)
+    starts = matched[matched.searchsorted(firsts)]
+    ends = matched[matched.searchsorted(lasts + rule.tokens) - 1] + rule.shingle_words
+    spans = np.stack([stretch, starts - bounds[stretch], ends - bounds[stretch]])
+    return spans[:, ends - starts >= rule.min_words]
+
+
+def uncovered(ranges: np.ndarray, covers: np.ndarray, size: int) -> np.ndarray:
+    """The ``true_ranges`` in some of the ``ranges`` and in no cover. Both are starts over ends."""
+    return true_ranges((_depth(*ranges, size) > 0) & (_depth(*covers, size) == 0))
+
+
 def true_ranges(mask: np.ndarray) -> np.ndarray:
     """Rows of start and end: the maximal half-open ranges in which ``mask`` holds."""
     padded = np.zeros(len(mask) + 2, bool)
@@ -214,6 +256,21 @@ def sketch(tokens: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
+def sketches(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    """The ``sketch`` of each of many short, half-open ranges of the tokens."""
+    steps = np.arange((ends - starts).max(initial=0))
+    inside = steps < (ends - starts)[:, None]
+    ordered = tokens.view(np.uint64).take(starts[:, None] + steps, mode="clip")
+    ordered[~inside] = np.iinfo(np.uint64).max
+    ordered.sort()
+    firsts = np.zeros(ordered.shape, np.int64)
+    firsts[:, 1:] = (ordered[:, 1:] != ordered[:, :-1]) * steps[1:]
+    ordered += (steps - np.maximum.accumulate(firsts, axis=1)).view(np.uint64)
+    bits = np.zeros((len(starts), 64 * SKETCH_PARTS), bool)
+    bits[inside.nonzero()[0], mix(ordered[inside]) % bits.shape[1]] = True
+    return np.packbits(bits, axis=1).view(np.int64).tolist()
+
+
 def _utmost_spans(held: np.ndarray, rule: PassageRule) -> list[tuple[int, int]]:
     """All that a source could remove if it has only the tokens marked in ``held``."""
     so_far = bounds_of(held)
@@ -245,5 +302,6 @@ def _depth(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """How many of the half-open ranges cover each of the places from 0 to ``size - 1``."""
     starts = np.minimum(np.maximum(starts, 0), size)
     ends = np.minimum(np.maximum(ends, starts), size)
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size])
+    steps = np.bincount(starts, minlength=size + 1)
+    np.subtract.at(steps, ends, 1)
+    return steps.cumsum(out=steps)[:size]

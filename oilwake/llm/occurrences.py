@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oilwake.llm.arrays import bounds_of, mix, owners, places
+from oilwake.llm.arrays import BATCH_BYTES, bounds_of, mix, owners, places, slices_of_about
 
 # Occurrences are numpy records of a hash ``key``, a ``doc_id``, further whole numbers, and last
 # these: how many holders of the key the record stands for, and whether they lie in several texts.
@@ -20,9 +20,14 @@ TALLY = [("holders", "i8"), ("several", "?")]
 PACKS = "bucket long, records binary"
 
 Extract = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+Emit = Callable[[np.ndarray, np.ndarray], pa.RecordBatch | pa.Table]
 
 _RECORDS_PER_PACK = 256
 _RECORDS_PER_BUCKET = 1 << 18
+# A key is frequent in a chunk of a task's records that has more than so many copies of it.
+_FEW_COPIES = 8
+# Frequent keys have few tallies to hand to every share, so their shares can be small.
+_FREQUENT_RECORDS_PER_SHARE = 1 << 14
 
 
 def bucket_count(spark: SparkSession, occurrences: int) -> int:
@@ -30,6 +35,63 @@ def bucket_count(spark: SparkSession, occurrences: int) -> int:
     return max(occurrences // _RECORDS_PER_BUCKET, 8 * spark.sparkContext.defaultParallelism)
 
 
+def match_repeats(
+    rows: DataFrame,
+    extract: Extract,
+    kind: np.dtype,
+    buckets: int,
+    emit: Emit,
+    schema: str,
+    stage: Callable[[DataFrame], DataFrame],
+    across_texts: bool = False,
+) -> DataFrame:
+    """What ``beside_earliest`` gives for the ``repeated_keys``, in one pass over ``rows``.
+
+    Most occurrences are matched in the bucket of their key. For a frequent key a task sends only a
+    tally there, and its occurrences wait for the total elsewhere, so it does not crowd its bucket.
+    ``stage`` stores a table that is read several times.
+    """
+    pending = "_bucket long, _load long, _tallies binary, _waiting binary"
+
+    def part(packs: pa.RecordBatch | pa.Table, name: str, load: int = 0) -> pa.Table:
+        loads = packs["load"] if "load" in packs.schema.names else pa.repeat(load, len(packs))
+        return pa.table({"_bucket": packs["bucket"], "_load": loads, name: packs["records"]})
+
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _chunks(extract(batches)):
+            frequent = _is_frequent(records["key"])
+            waiting = records.compress(frequent)
+            yield from stacked(
+                part(_tally_packs(waiting, buckets), "_tallies"),
+                part(pack(waiting, "doc_id", buckets), "_waiting"),
+                part(pack(records.compress(~frequent), "key", buckets), "records"),
+            ).to_batches()
+
+    def within_bucket(packs: pa.Table) -> pa.Table:
+        records = unpack(packs, kind, ["_tallies", "records"])
+        frequent = len(unpack(packs, kind, ["_tallies"]))
+        key = numbered(records["key"])
+        tallies = _tallied(records, key)
+        repeats = np.flatnonzero(_is_repeated(tallies, across_texts)[key])
+        awaited, own = np.split(repeats, [repeats.searchsorted(frequent)])
+        totals = pack(tallies.take(np.unique(key[awaited])), "key", buckets)
+        return stacked(
+            part(totals, "_tallies", pc.sum(packs["_load"]).as_py()),
+            packs.select(["_bucket", "_load", "_waiting"]).drop_null(),
+            emit(records.take(own), tallies.take(key[own])),
+        )
+
+    dealt = rows.mapInArrow(within_task, f"{pending}, records binary")
+    met = stage(dealt.groupBy("_bucket").applyInArrow(within_bucket, f"{pending}, {schema}"))
+    matched = met.where(F.col("_load").isNull()).drop("_bucket", "_load", "_tallies", "_waiting")
+    totals = met.select("_bucket", "_tallies", "_load").dropna().toDF("bucket", "records", "load")
+    if totals.isEmpty():
+        return matched
+    waiting = *stored(met, "_waiting", kind), buckets
+    rest = beside_earliest(*waiting, totals, emit, schema, _FREQUENT_RECORDS_PER_SHARE)
+    return matched.unionByName(stage(rest))
+
+
 def repeated_keys(
     rows: DataFrame, extract: Extract, kind: np.dtype, buckets: int, across_texts: bool = False
 ) -> DataFrame:
@@ -40,16 +102,12 @@ def repeated_keys(
     """
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _chunks(extract(batches)):
-            packs = pack(_tallied(records), "key", buckets)
-            bucket = packs["bucket"].to_numpy()
-            loads = np.bincount(_bucket_of(records["key"], buckets))[bucket]
-            yield packs.append_column("load", pa.array(loads * (np.diff(bucket, prepend=-1) > 0)))
+        return (_tally_packs(records, buckets) for records in _chunks(extract(batches)))
 
     def within_bucket(packs: pa.Table) -> pa.Table:
-        tallies = _tallied(unpack(packs, kind))
-        repeated = tallies["several"] if across_texts else tallies["holders"] > 1
-        kept = pa.table(pack(tallies.compress(repeated), "key", buckets))
+        records = unpack(packs, kind)
+        tallies = _tallied(records, numbered(records["key"]))
+        kept = pa.table(pack(tallies.compress(_is_repeated(tallies, across_texts)), "key", buckets))
         return kept.append_column("load", pa.repeat(pc.sum(packs["load"]), len(kept)))
 
     tallied = rows.mapInArrow(within_task, f"{PACKS}, load long")
@@ -62,8 +120,9 @@ def beside_earliest(
     kind: np.dtype,
     buckets: int,
     repeated: DataFrame,
-    emit: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
+    emit: Emit,
     schema: str,
+    records_per_share: int | None = None,
 ) -> DataFrame:
     """What ``emit`` makes of the occurrences of the ``repeated`` keys and of each one's tally.
 
@@ -79,7 +138,7 @@ def beside_earliest(
         at = found.fill_null(-1).to_numpy()
         return pa.table(emit(records.compress(at >= 0), tallies.take(at[at >= 0])))
 
-    shares = F.ceil(F.col("load") / (2 * _RECORDS_PER_BUCKET))
+    shares = F.ceil(F.col("load") / (records_per_share or 2 * _RECORDS_PER_BUCKET))
     crowded = repeated.select("bucket", shares.alias("shares")).where("shares > 1").distinct()
     share = F.coalesce(F.pmod(F.xxhash64("records"), "shares"), F.lit(0)).alias("share")
     own = (
@@ -114,8 +173,27 @@ def pack(records: np.ndarray, by: str, buckets: int) -> pa.RecordBatch:
     return pa.record_batch([owners(packs), contents], ["bucket", "records"])
 
 
-def unpack(packs: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(packs["records"].to_pylist()), kind)
+def unpack(
+    packs: pa.RecordBatch | pa.Table, kind: np.dtype, columns: Iterable[str] = ("records",)
+) -> np.ndarray:
+    contents = (each for name in columns for each in packs[name].to_pylist() if each)
+    return np.frombuffer(b"".join(contents), kind)
+
+
+def stored(packs: DataFrame, column: str, kind: np.dtype) -> tuple[DataFrame, Extract, np.dtype]:
+    """The ``rows``, ``extract`` and ``kind`` of occurrences that lie packed in a column."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for rows in slices_of_about(pc.binary_length(batch[column]), BATCH_BYTES):
+                yield unpack(batch[rows], kind, [column])
+
+    return packs.select(column).dropna(), extract, kind
+
+
+def stacked(*parts: pa.RecordBatch | pa.Table) -> pa.Table:
+    """The rows of all parts, with null in the columns that one lacks."""
+    return pa.concat_tables(map(pa.table, parts), promote_options="default")
 
 
 def numbered(values: np.ndarray) -> np.ndarray:
@@ -139,9 +217,26 @@ def _chunks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.frombuffer(waiting, records.dtype)
 
 
-def _tallied(records: np.ndarray) -> np.ndarray:
-    """For each key its least record, field by field, with the tally of all its records."""
-    key = numbered(records["key"])
+def _is_frequent(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    frequent = ordered[_FEW_COPIES:][ordered[_FEW_COPIES:] == ordered[:-_FEW_COPIES]]
+    return pc.is_in(pa.array(keys), pa.array(frequent)).to_numpy(zero_copy_only=False)
+
+
+def _is_repeated(tallies: np.ndarray, across_texts: bool) -> np.ndarray:
+    return tallies["several"] if across_texts else tallies["holders"] > 1
+
+
+def _tally_packs(records: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Packs of tallies. The first of each bucket has the number of its records as ``load``."""
+    packs = pack(_tallied(records, numbered(records["key"])), "key", buckets)
+    bucket = packs["bucket"].to_numpy()
+    loads = np.bincount(_bucket_of(records["key"], buckets))[bucket]
+    return packs.append_column("load", pa.array(loads * (np.diff(bucket, prepend=-1) > 0)))
+
+
+def _tallied(records: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """For each ``numbered`` key its least record, field by field, with the tally of all of them."""
     sizes = np.bincount(key)
     earliest = np.empty(len(sizes), np.int64)
     earliest[key] = np.arange(len(key))

@@ -3,7 +3,8 @@ import pyarrow as pa
 import pytest
 
 from oilwake.llm import occurrences
-from oilwake.llm.occurrences import TALLY, as_records, beside_earliest, repeated_keys
+from oilwake.llm.corpus import staged
+from oilwake.llm.occurrences import TALLY, as_records, beside_earliest, match_repeats, repeated_keys
 
 
 @pytest.mark.parametrize("across_texts", [False, True])
@@ -32,3 +33,37 @@ def test_every_repeat_meets_its_earliest_holder_and_a_common_key_is_shared_out(
     expected = [*((*pair, -5, len(common)) for pair in common), (1, 4, 4, 2), (1, 9, 4, 2)]
     assert sorted(row[:4] for row in met) == expected + [(2, 3, 3, 2)] * (0 if across_texts else 2)
     assert max(row.together for row in met) < len(common) / 2
+
+
+@pytest.mark.parametrize("across_texts", [False, True])
+def test_one_pass_matches_rare_and_frequent_keys_and_shares_out_the_latter(spark, across_texts):
+    kind = np.dtype([("key", "i8"), ("doc_id", "i8"), *TALLY])
+    extracted = spark.sparkContext.accumulator(0)
+
+    def extract(batches):
+        for batch in batches:
+            extracted.add(len(batch))
+            yield as_records(kind, key=batch["key"], doc_id=batch["doc_id"], holders=1)
+
+    def emit(own, tally):
+        columns = own["key"], own["doc_id"], tally["doc_id"], tally["holders"]
+        names = ["key", "doc_id", "first", "holders", "together"]
+        return pa.record_batch([*map(pa.array, columns), np.full(len(own), len(own))], names)
+
+    common = [(-7, doc_id) for doc_id in range(80_000)]
+    single = [(key, key) for key in range(10, 500)]
+    one_text = [(2, 3)] * 2 + [(3, 3)] * 20
+    # Key 4 is frequent in the first task only, and its earliest holder lies in the last.
+    local = [(4, doc_id) for doc_id in range(10, 30)]
+    pairs = [(1, 9), *one_text, *local, *common, *single, (1, 4), (4, -5)]
+    source = spark.createDataFrame(pairs, "key long, doc_id long"), extract, kind, 4
+    schema = "key long, doc_id long, first long, holders long, together long"
+    met = match_repeats(*source, emit, schema, lambda rows: staged(rows, "met"), across_texts)
+    met = met.collect()
+
+    expected = [*((*pair, 0, len(common)) for pair in common), (1, 4, 4, 2), (1, 9, 4, 2)]
+    expected += [(*pair, -5, 21) for pair in [*local, (4, -5)]]
+    expected += [] if across_texts else [(*pair, 3, one_text.count(pair)) for pair in one_text]
+    assert sorted(row[:4] for row in met) == sorted(expected)
+    assert max(row.together for row in met) < len(common) / 2
+    assert extracted.value == len(pairs)

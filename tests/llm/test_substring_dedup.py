@@ -1,10 +1,22 @@
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from oilwake.llm import queries, substring_dedup
-from oilwake.llm.compact_windows import compact_windows, covered_ranges, flanks, true_ranges
+from oilwake.llm.arrays import bounds_of
+from oilwake.llm.compact_windows import (
+    PassageRule,
+    all_similar_spans,
+    compact_windows,
+    covered_ranges,
+    flanks,
+    similar_spans,
+    sketch,
+    sketches,
+    true_ranges,
+)
 from oilwake.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from oilwake.llm.words import Sequences
 from tests.llm.brute_force import runs, split, words_in_earlier_runs
@@ -42,6 +54,27 @@ def test_covered_ranges_are_those_of_a_count_at_every_place():
     ]
 
 
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(12, 2, 60), PassageRule(3, 2, 100)])
+@pytest.mark.parametrize("vocabulary", [3, 20, 1 << 32])
+def test_stretches_compared_together_give_the_spans_of_each_alone(rule, vocabulary):
+    random = np.random.default_rng(3)
+    bounds = bounds_of(random.integers(rule.tokens, 6 * rule.tokens, 400))
+    mine, other = random.integers(0, vocabulary, (2, bounds[-1]), np.uint32)
+    theirs = np.where(random.random(len(mine)) < 0.15, other, mine)
+    expected = [
+        [stretch, *span]
+        for stretch, (first, stop) in enumerate(pairwise(bounds))
+        for span in similar_spans(mine[first:stop], theirs[first:stop], rule)
+    ]
+    assert expected and all_similar_spans(mine, theirs, bounds, rule).T.tolist() == expected
+
+
+def test_ranges_sketched_together_give_the_sketch_of_each_alone():
+    random = np.random.default_rng(4)
+    tokens, ranges = random.integers(-20, 20, 150), np.sort(random.integers(0, 151, (300, 2)))
+    assert sketches(tokens, *ranges.T) == [sketch(tokens[start:end]) for start, end in ranges]
+
+
 def test_the_query_removes_repeats_and_only_repeats(spark, data_dir):
     texts, cleaned = sample(data_dir), by_id(queries.substring_dedup(spark, data_dir))
     certain, possible = words_in_earlier_runs(texts, 50), words_in_earlier_runs(texts, 5)
@@ -155,6 +188,13 @@ def test_tokens_travel_in_packs_and_not_a_row_each(spark, staged_rows):
     assert 0 < staged_rows["tokens"] + staged_rows["common"] < len(original)
 
 
+def test_matched_windows_travel_in_packs_and_not_a_row_each(spark, staged_rows):
+    text = prose(50_000, 6)
+    cleaned = remove_repeated_passages(documents(spark, [text, text]))
+    assert column(cleaned, "n_removed_words") == {0: 0, 1: 50_000}
+    assert 0 < staged_rows["matches"] < 5000
+
+
 def test_odd_repetitive_and_very_long_texts(spark):
     long = prose(100_000, 3)
     texts = [*ODD_TEXTS, long, "la " * 20_000, f"é {long}", "la " * 60]
