rescore_news_and_signals: skip the join for months replaced whole

Symptom: Upserting the rescored rows joined every touched month to the batch to find what stays, though most months keep nothing.
Evidence: On 0.07 GB of input that join shuffled 92 MB, with 3,841,269 stored rows, to keep 39,575.
Fix: A large upsert compares each folder's row count with its replaced keys, and joins only the folders that keep rows, to the batch rows of those months.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3237 -> 1534 s, shuffle 12.60 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.41 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 692 -> 692 MB; at 6 GB of input CPU 14419 -> 9880 s, shuffle 82.55 -> 25.39 GB, spill 9.66 -> 9.35 GB, read 18.15 -> 9.61 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 2282 -> 2282 MB; with hot keys, at 1 GB of input CPU 2567 -> 2341 s, shuffle 12.60 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 1.41 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 692 -> 692 MB.

@@ -241,8 +241,11 @@ class KeyedTable:
         untouched = [part for part in draft.base.parts if part not in hits]
         if self._reads_seed(draft.base):
             kept = self._seed
-        elif hits:
+        elif hits and is_small(rows):
             kept = self._scan(list(hits))
+        elif hits and (parts := self._partly_hit(draft.base, hits)):
+            kept = self._scan(parts)
+            batch = batch.where(self.cluster().isin(*map(_cluster_of, parts)))
         else:
             return untouched
         if hits:
@@ -251,6 +254,12 @@ class KeyedTable:
             kept = kept.join(broadcast_if_small(batch, rows), self._key, "left_anti")
         return untouched + self._save_clustered(draft, kept)
 
+    def _partly_hit(self, base: Version, hits: Mapping[str, int]) -> list[str]:
+        """The parts with more rows than ``hits``. The others leave nothing and need no join."""
+        stored = self._rows_by_part(replace(base, parts=tuple(hits)))
+        sizes = stored.groupBy("_part").count().collect()
+        return [part for part, size in sizes if size > hits[part]]
+
     def _partitioned_alike(self, batch: DataFrame, rows: int, stored: DataFrame) -> list[DataFrame]:
         """Both sides of a join on the key, in tasks that sort a bounded number of rows."""
         tasks = tasks_for_rows(rows + stored.count())
