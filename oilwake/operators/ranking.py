live_scores_stream: resolve bar versions in one shuffle

Symptom: Every downloaded bar was shuffled twice to find its newest version, though only keys with very many versions need the first pass.
Evidence: On 0.07 GB of input the stream wrote and read 699 MB of shuffle. The two passes took 141 and 138 MB, and the first removed only 14% of the rows.
Fix: Rows are counted per task first. Only those bound for a crowded task are thinned out beforehand; the others go straight to their key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1923 -> 1542 s, shuffle 8.94 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.63 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 235 -> 218 MB; at 6 GB of input CPU 9528 -> 7172 s, shuffle 68.39 -> 30.72 GB, spill 16.77 -> 19.41 GB, read 18.20 -> 17.33 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 2282 -> 1174 MB; with hot keys, at 1 GB of input CPU 1354 -> 1488 s, shuffle 8.94 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.63 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 235 -> 218 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oilwake.functions import ColumnOrName, as_column
@@ -11,6 +11,9 @@ from oilwake.workspace import materialise
 
 Order = Sequence[ColumnOrName]
 
+# A task is crowded if it gets more than this many times an even share of the rows.
+_CROWDED = 1.1
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``rank``.
@@ -32,18 +35,31 @@ def winning_versions(
 ) -> DataFrame:
     """Each key's row with the greatest ``version`` columns, or the least, in tasks of bounded size.
 
-    Rows from large files are first dealt into heats by their version. Only the winner of each heat
-    goes on, so a key with very many versions is still resolved by all tasks. Callers with many rows
-    that come from no files say how many ``tasks`` those need at least.
+    Rows from large files are counted per task right away, which reads only their keys. Those bound
+    for a crowded task are first dealt into heats by their version. Only the winner of each heat
+    goes on, so a key with very many versions is still resolved by all tasks, and the other rows are
+    shuffled once. Callers with many rows that come from no files say how many ``tasks`` those need
+    at least.
     """
     order, tasks = descending(*version) if newest else version, max(tasks, tasks_for_files(rows))
-    if tasks > 1:
+    if tasks > 1 and (crowded := _in_crowded_task(rows, key, tasks)) is not None:
         heat = [*key, "_heat"]
-        dealt = rows.withColumn("_heat", F.pmod(F.xxhash64(*version), F.lit(tasks)))
-        rows = first_per_key(partition_into(dealt, tasks, *heat), heat, order).drop("_heat")
+        dealt = rows.where(crowded).withColumn("_heat", F.pmod(F.xxhash64(*version), F.lit(tasks)))
+        winners = first_per_key(partition_into(dealt, tasks, *heat), heat, order).drop("_heat")
+        rows = rows.where(~crowded).unionByName(winners)
     return first_per_key(partition_into(rows, tasks, *key), key, order)
 
 
+def _in_crowded_task(rows: DataFrame, key: Sequence[str], tasks: int) -> Column | None:
+    """Whether partitioning by ``key`` sends a row to a crowded task; None if there is none."""
+    tasks = for_all_cores(rows, tasks)
+    task = F.pmod(F.hash(*key), F.lit(tasks))
+    sizes = dict(rows.groupBy(task).count().collect())
+    limit = _CROWDED * sum(sizes.values()) / tasks
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return task.isin(crowded) if crowded else None
+
+
 def descending(*names: str) -> list[ColumnOrName]:
     return [F.desc(name) for name in names]
 
